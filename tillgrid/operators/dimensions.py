@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgrid.columns import CATEGORY, CITY, ITEM, SHOP, SUB_TYPE, TYPE
+from tillgrid.concurrency import map_concurrently
 from tillgrid.functions.names import city_of, sub_type_of, type_of
-from tillgrid.operators.joins import join_lookup
+from tillgrid.operators.joins import Lookup, join_lookup
 
 
 def shop_codes(shops: DataFrame) -> DataFrame:
@@ -37,13 +38,21 @@ def with_category(rows: DataFrame, items: DataFrame) -> DataFrame:
     return join_lookup(rows, categorized, [ITEM], "inner")
 
 
-def with_attributes(
-    sales: DataFrame, items: DataFrame, categories: DataFrame, shops: DataFrame
-) -> DataFrame:
-    """Add the item's name and category, the category's name and the shop's name, where listed."""
-    described_items = join_lookup(items, categories, [CATEGORY])
-    enriched = join_lookup(join_lookup(sales, described_items, [ITEM]), shops, [SHOP])
-    return enriched.select(*sales.columns, "item_name", CATEGORY, "item_category_name", "shop_name")
+class Attributes:
+    """The raw item, category and shop tables, measured once for any number of joins."""
+
+    def __init__(self, items: DataFrame, categories: DataFrame, shops: DataFrame) -> None:
+        tables = [items, categories, shops]
+        lookups = map_concurrently(items.sparkSession, Lookup.measure, tables)
+        self._lookups = dict(zip([ITEM, CATEGORY, SHOP], lookups))
+
+    def attach_to(self, sales: DataFrame) -> DataFrame:
+        """Add the item's name and category, and the category's and shop's names, where listed."""
+        enriched = sales
+        for key, lookup in self._lookups.items():
+            enriched = lookup.join_to(enriched, [key])
+        added = ["item_name", CATEGORY, "item_category_name", "shop_name"]
+        return enriched.select(*sales.columns, *added)
 
 
 def _code(column: str) -> Column:

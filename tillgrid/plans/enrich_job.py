@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tillgrid.operators.dimensions import with_attributes
-from tillgrid.sources.csv_files import CsvFolder
-from tillgrid.sources.tables import HISTORY_TABLES
+from tillgrid.operators.dimensions import Attributes
+from tillgrid.sources.tables import Inputs
 
 
-def enrich_sales(spark: SparkSession, folder: CsvFolder) -> DataFrame:
-    """Load the CSV inputs and attach names and categories to the sales, losing and adding none."""
-    inputs = folder.read(spark, HISTORY_TABLES)
-    return with_attributes(
-        inputs.daily_sales, inputs.item_catalog, inputs.item_categories, inputs.shops
-    )
+def enrich_sales(inputs: Inputs) -> DataFrame:
+    """Attach names and categories to the sales, losing and adding no row."""
+    attributes = Attributes(inputs.item_catalog, inputs.item_categories, inputs.shops)
+    return attributes.attach_to(inputs.daily_sales)

@@ -16,19 +16,22 @@ from tillgrid.profiling import assortment, coverage, inventory, trends
 from tillgrid.profiling.distributions import AMOUNT_COLUMNS, Distributions
 from tillgrid.sources.stored import write_table
 from tillgrid.sources.tables import Inputs
+from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 from tillgrid.workspace import checkpoint, materialize
 
 HEADLINE = "headline"
 
 
-def run_profile_job(inputs: Inputs, output_dir: str) -> dict[str, DataFrame]:
+def run_profile_job(
+    inputs: Inputs, output_dir: str, timeline: Timeline = DEFAULT_TIMELINE
+) -> dict[str, DataFrame]:
     """Write every report as a table, and return them as read back, by name.
 
     The last one, ``headline``, is a single row of the main figures.
     """
     # Each report needs only a column or two, so text inputs are parsed once and kept as columns.
     inputs = replace(inputs, daily_sales=materialize(inputs.daily_sales, "profiled-sales"))
-    reports = _reports(inputs)
+    reports = _reports(inputs, timeline)
     written = map_concurrently(
         inputs.spark, lambda name: write_table(reports[name](), output_dir, name), reports
     )
@@ -37,7 +40,7 @@ def run_profile_job(inputs: Inputs, output_dir: str) -> dict[str, DataFrame]:
     return saved | {HEADLINE: headline}
 
 
-def _reports(inputs: Inputs) -> dict[str, Callable[[], DataFrame]]:
+def _reports(inputs: Inputs, timeline: Timeline) -> dict[str, Callable[[], DataFrame]]:
     sales, items, tests = inputs.daily_sales, inputs.item_catalog, inputs.test_pairs
     numeric = (*CELL, *AMOUNT_COLUMNS)
     values = Distributions(sales, numeric)
@@ -49,7 +52,7 @@ def _reports(inputs: Inputs) -> dict[str, Callable[[], DataFrame]]:
         "table_shapes": lambda: inventory.shapes(inputs.by_name()),
         "distinct_values": lambda: inventory.names_in_use(inputs.shops, inputs.item_categories),
         "distinct_counts": lambda: inventory.cardinalities(sales, items, inputs.shops),
-        "catalog_growth": lambda: assortment.growth(sales),
+        "catalog_growth": lambda: assortment.growth(sales, timeline),
         "item_coverage": lambda: coverage.key_coverage(tests, sales, ITEM),
         "shop_coverage": lambda: coverage.key_coverage(tests, sales, SHOP),
         "test_grid": lambda: coverage.grid_figures(tests),

@@ -33,7 +33,7 @@ RUN_DATE = date(2024, 11, 1)
 
 def sales_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily sale, loaded from CSV, with its item's, category's and shop's attributes."""
-    return enrich_sales(spark, export_to_csv(spark, data_dir, HISTORY_TABLES))
+    return enrich_sales(export_to_csv(spark, data_dir, HISTORY_TABLES).read(spark, HISTORY_TABLES))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows the building of wide feature plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One feature build generates several hundred classes, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Sales compress to a few bytes per row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
     # The streams never forget a key, so their state must be able to outgrow the heap.

@@ -14,10 +14,10 @@ from tillgrid.features.trends import revenue_levels
 from tillgrid.functions.dates import parse_day_first, year_month
 from tillgrid.functions.numbers import line_revenue, net_sum
 from tillgrid.operators.cleaning import latest_versions
-from tillgrid.operators.dimensions import with_attributes
-from tillgrid.sources.tables import SCHEMAS
-from tillgrid.streaming.job import StreamJob
-from tillgrid.streaming.tables import AppendTable, UpsertTable
+from tillgrid.operators.dimensions import Attributes
+from tillgrid.sources.tables import SCHEMAS, read_table
+from tillgrid.streaming.job import AggregateJob, StreamJob
+from tillgrid.streaming.tables import AppendTable
 from tillgrid.workspace import cached
 
 POSTING = [SALE_ID, POSTED_AT]
@@ -27,18 +27,12 @@ class EnrichedSalesStream(StreamJob):
     """Every posting once, with its item's and shop's attributes and its revenue."""
 
     source_table = "sales_feed"
-    output_mode = "append"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        items: DataFrame,
-        categories: DataFrame,
-        shops: DataFrame,
-    ) -> None:
+
+    def __init__(self, spark: SparkSession, folder: str, dimensions_dir: str) -> None:
+        """``dimensions_dir`` holds the item, category and shop tables, which stand still."""
         super().__init__(spark, folder)
-        self._dimensions = (items, categories, shops)
+        names = ("item_catalog", "item_categories", "shops")
+        self._attributes = Attributes(*(read_table(spark, dimensions_dir, name) for name in names))
         schema = (
             f"{SCHEMAS['sales_feed']}, item_name string, item_category_id bigint, "
             "item_category_name string, shop_name string, revenue double"
@@ -52,32 +46,23 @@ class EnrichedSalesStream(StreamJob):
         # Joining per batch, not in the stream, lets a catalog too large to broadcast be salted.
         revenue = line_revenue(F.col(PRICE), F.col(COUNT)).cast("double")
         with cached(rows) as postings:
-            enriched = with_attributes(postings, *self._dimensions)
+            enriched = self._attributes.attach_to(postings)
             self._sales.write(enriched.withColumn("revenue", revenue), batch_id)
 
     def result(self) -> DataFrame:
         return self._sales.read()
 
 
-class CurrentSalesStream(StreamJob):
+class CurrentSalesStream(AggregateJob):
     """The latest version of every posted sale, and when the sale was first posted."""
 
     source_table = "sales_feed"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = f"{SCHEMAS['sales_feed']}, first_posted_at timestamp_ntz"
-        self._sales = UpsertTable(spark, f"{folder}/current_sales", schema, [SALE_ID])
+    table_name = "current_sales"
+    keys = (SALE_ID,)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return latest_versions(stream)
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._sales.upsert(rows, batch_id)
-
-    def result(self) -> DataFrame:
-        return self._sales.read()
-
 
 class ShopRevenueStream(CurrentSalesStream):
     """Each shop's monthly revenue from the current versions of posted sales.
@@ -86,14 +71,14 @@ class ShopRevenueStream(CurrentSalesStream):
     Revenue is decimal, so what is taken back cancels exactly.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    @property
+    def _totals(self) -> AppendTable:
         schema = "date_block_num int, shop_id bigint, sale_count bigint, revenue decimal(38,7)"
-        self._totals = AppendTable(spark, f"{folder}/shop_revenue", schema)
+        return AppendTable(self.spark, f"{self.folder}/shop_revenue", schema)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        new = self._sales.upsert(rows, batch_id)
-        replaced = self._sales.replaced_by(new, batch_id)
+        new = self.table.upsert(rows, batch_id)
+        replaced = self.table.replaced_by(new, batch_id)
         totals = (
             self._totals_before(batch_id)
             .unionByName(_contributions(new, 1))
@@ -112,18 +97,12 @@ class ShopRevenueStream(CurrentSalesStream):
         return self._totals.batches(latest).select(BLOCK, SHOP, "sale_count", "revenue")
 
 
-class FeedLatenessStream(StreamJob):
+class FeedLatenessStream(AggregateJob):
     """Per day of posting: how many sales were posted, and how long after they were made."""
 
     source_table = "sales_feed"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = (
-            "posted_day date, postings bigint, undated bigint, after_month_end bigint, "
-            "mean_delay_days double, max_delay_days int"
-        )
-        self._days = UpsertTable(spark, f"{folder}/lateness", schema, ["posted_day"])
+    table_name = "lateness"
+    keys = ("posted_day",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         postings = stream.select(*POSTING, DATE_TEXT).dropDuplicates(POSTING)
@@ -140,12 +119,6 @@ class FeedLatenessStream(StreamJob):
             F.max(F.datediff(posted, sold)).alias("max_delay_days"),
         )
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._days.upsert(rows, batch_id)
-
-    def result(self) -> DataFrame:
-        return self._days.read()
-
 
 def _contributions(sales: DataFrame, sign: int) -> DataFrame:
     revenue = line_revenue(F.col(PRICE), F.col(COUNT) * sign)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillgrid.sources.tables import SCHEMAS, read_table
+from tillgrid.streaming.tables import UpsertTable
+from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 
 
 class StreamJob(ABC):
@@ -20,11 +23,14 @@ class StreamJob(ABC):
     """
 
     source_table: ClassVar[str]
-    output_mode: ClassVar[str] = "update"
+    output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, timeline: Timeline = DEFAULT_TIMELINE
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self.timeline = timeline
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -71,3 +77,23 @@ class StreamJob(ABC):
             table.where(turn == delivery).write.mode("append").parquet(inbox)
             self.catch_up(inbox)
         return self.result()
+
+
+class AggregateJob(StreamJob):
+    """A job whose query is an aggregate by ``keys``. Each batch stores the groups that changed."""
+
+    output_mode = "update"
+    table_name: ClassVar[str]
+    keys: ClassVar[tuple[str, ...]]
+
+    @cached_property
+    def table(self) -> UpsertTable:
+        no_input = self.spark.createDataFrame([], SCHEMAS[self.source_table])
+        schema = self.transform(no_input).schema.toDDL()
+        return UpsertTable(self.spark, f"{self.folder}/{self.table_name}", schema, self.keys)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.upsert(rows, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillgrid.sources.tables import read_table
 from tillgrid.streaming.feed import (
     CurrentSalesStream,
     EnrichedSalesStream,
@@ -23,9 +22,7 @@ def stream_sales_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting once, with its item's, category's and shop's attributes and its revenue."""
-    names = ("item_catalog", "item_categories", "shops")
-    dimensions = [read_table(spark, data_dir, name) for name in names]
-    job = EnrichedSalesStream(spark, scratch_folder(spark, "enrich-stream"), *dimensions)
+    job = EnrichedSalesStream(spark, scratch_folder(spark, "enrich-stream"), data_dir)
     return job.replay(data_dir)
 
 

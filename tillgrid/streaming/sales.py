@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.columns import BLOCK, CELL, COUNT, NET_UNITS, PAIR, SALE_DATE, SHOP, TARGET
@@ -12,12 +12,10 @@ from tillgrid.features.recency import SINCE_LAST
 from tillgrid.functions.numbers import net_sum
 from tillgrid.operators.cleaning import with_readable_date
 from tillgrid.profiling.trends import TOTAL_UNITS, with_smoothed_units
-from tillgrid.streaming.job import StreamJob
-from tillgrid.streaming.tables import UpsertTable
-from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
+from tillgrid.streaming.job import AggregateJob
 
 
-class TrainingPanelStream(StreamJob):
+class TrainingPanelStream(AggregateJob):
     """The dense monthly panel.
 
     Only the unclipped totals of cells with sales are kept. Zero cells and clipping are added on
@@ -25,69 +23,45 @@ class TrainingPanelStream(StreamJob):
     """
 
     source_table = "daily_sales"
-
-    def __init__(
-        self, spark: SparkSession, folder: str, timeline: Timeline = DEFAULT_TIMELINE
-    ) -> None:
-        super().__init__(spark, folder)
-        self._timeline = timeline
-        schema = "date_block_num int, shop_id bigint, item_id bigint, net_units double"
-        self._totals = UpsertTable(spark, f"{folder}/monthly_totals", schema, CELL)
+    table_name = "monthly_totals"
+    keys = CELL
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        cells = stream.where(self._timeline.in_history()).groupBy(*CELL)
+        cells = stream.where(self.timeline.in_history()).groupBy(*CELL)
         return cells.agg(net_sum(COUNT).alias(NET_UNITS))
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._totals.upsert(rows, batch_id)
-
     def result(self) -> DataFrame:
-        panel = Panel.of(History.of_units(self._totals.read()), timeline=self._timeline)
+        panel = Panel.of(History.of_units(self.table.read()), timeline=self.timeline)
         return panel.with_columns({NET_UNITS: net_units()}).cells().select(*CELL, NET_UNITS, TARGET)
 
 
-class ShopDailyTrendStream(StreamJob):
+class ShopDailyTrendStream(AggregateJob):
     """Each shop's units per day and their mean over seven trading days.
 
     The mean is taken on reading, since one late sale changes it for the six days after as well.
     """
 
     source_table = "daily_sales"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = "shop_id bigint, sale_date date, total_units double"
-        self._totals = UpsertTable(spark, f"{folder}/daily_totals", schema, [SHOP, SALE_DATE])
+    table_name = "daily_totals"
+    keys = (SHOP, SALE_DATE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         days = with_readable_date(stream).groupBy(SHOP, SALE_DATE)
         return days.agg(net_sum(COUNT).alias(TOTAL_UNITS))
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._totals.upsert(rows, batch_id)
-
     def result(self) -> DataFrame:
-        return with_smoothed_units(self._totals.read(), [SHOP])
+        return with_smoothed_units(self.table.read(), [SHOP])
 
 
-class PairRecencyStream(StreamJob):
+class PairRecencyStream(AggregateJob):
     """Each pair's first, previous and latest months with a sale. Returns cancel nothing."""
 
     source_table = "daily_sales"
-
-    def __init__(
-        self, spark: SparkSession, folder: str, timeline: Timeline = DEFAULT_TIMELINE
-    ) -> None:
-        super().__init__(spark, folder)
-        self._timeline = timeline
-        schema = (
-            "shop_id bigint, item_id bigint, selling_blocks int, "
-            "first_block int, previous_block int, last_block int"
-        )
-        self._pairs = UpsertTable(spark, f"{folder}/pair_recency", schema, PAIR)
+    table_name = "pair_recency"
+    keys = PAIR
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        sold = stream.where(self._timeline.in_history() & (F.col(COUNT) > 0))
+        sold = stream.where(self.timeline.in_history() & (F.col(COUNT) > 0))
         # A pair's state is its set of months, which the timeline bounds.
         pairs = sold.groupBy(*PAIR).agg(F.sort_array(F.collect_set(BLOCK)).alias("blocks"))
         return pairs.select(
@@ -98,9 +72,6 @@ class PairRecencyStream(StreamJob):
             F.array_max("blocks").alias("last_block"),
         )
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._pairs.upsert(rows, batch_id)
-
     def result(self) -> DataFrame:
-        since_last = self._timeline.test_block - F.col("last_block")
-        return self._pairs.read().withColumn(SINCE_LAST, since_last)
+        since_last = self.timeline.test_block - F.col("last_block")
+        return self.table.read().withColumn(SINCE_LAST, since_last)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.columns import COUNT, NET_UNITS
@@ -21,15 +21,14 @@ class UploadStream(StreamJob):
     """Appends good lines to ``sales`` and bad ones to ``quarantine``, and logs every file."""
 
     source_table = "sales_files"
-    output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.sales = AppendTable(spark, f"{folder}/sales", f"{_LINE}, sale_date date, {_NUMBERS}")
-        self.quarantine = AppendTable(
-            spark, f"{folder}/quarantine", f"{_LINE}, raw_line string, status string"
-        )
-        self._log = AppendTable(spark, f"{folder}/file_log", _LOG)
+    @property
+    def sales(self) -> AppendTable:
+        return self._table("sales", f"{_LINE}, sale_date date, {_NUMBERS}")
+
+    @property
+    def quarantine(self) -> AppendTable:
+        return self._table("quarantine", f"{_LINE}, raw_line string, status string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -41,10 +40,13 @@ class UploadStream(StreamJob):
                 self.spark, lambda table: table.write(contents[table], batch_id), contents
             )
             # The log comes last, so that a logged file's lines are sure to be there.
-            self._log.write(_file_log(rows, lines), batch_id)
+            self._table("file_log", _LOG).write(_file_log(rows, lines), batch_id)
 
     def result(self) -> DataFrame:
-        return self._log.read()
+        return self._table("file_log", _LOG).read()
+
+    def _table(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
 
 
 def _file_log(files: DataFrame, lines: DataFrame) -> DataFrame:
