@@ -20,7 +20,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = table_path(data_dir, name)
             files = f"{path}/*.parquet" if Path(path).is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_definition(result: DataFrame, data_dir: str, definition: str) -> None:

@@ -77,7 +77,9 @@ def with_curve_clusters(curves: DataFrame, clusters: int = 5, starts: int = 3) -
     """Add a ``cluster_id`` for similar curves, from the tightest of several k-means runs."""
     shares = [name for name in curves.columns if name != ITEM]
     points = checkpoint(VectorAssembler(inputCols=shares, outputCol="features").transform(curves))
-    if points.isEmpty():
+    # K-means needs at least two clusters, and a distinct point for each.
+    clusters = points.select(*shares).distinct().limit(clusters).count()
+    if clusters < 2:
         return curves.withColumn("cluster_id", F.lit(0))
     runs = [KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3) for seed in range(starts)]
     models = map_concurrently(curves.sparkSession, lambda run: run.fit(points), runs)
