@@ -13,6 +13,7 @@ from tillgrid.features.history import UNITS_BY_SHOP, map_of
 from tillgrid.features.panel import Panel
 from tillgrid.functions.numbers import clip, net_sum, or_zero
 from tillgrid.functions.windows import lag_name, months_earlier
+from tillgrid.operators.joins import Lookup
 from tillgrid.operators.nulls import all_present
 from tillgrid.operators.partitioning import spread
 
@@ -38,6 +39,11 @@ class Encoding:
         if ITEM in self.keys and len(self.keys) > 2:
             raise ValueError(f"an item can be combined with only one shop column: {self}")
 
+    @property
+    def shop_key(self) -> str | None:
+        """For an encoding by item, the shop column that it also goes by, if any."""
+        return next((key for key in self.keys if key != ITEM), None)
+
     def outputs(self, same_month: bool = True) -> dict[str, int]:
         """How many months back each of its columns looks, by column name."""
         lags = (0, *self.lags) if same_month else self.lags
@@ -76,76 +82,80 @@ def add_mean_encodings(
     items, so zero cells are never visited. A same-month mean contains the cell's own target: turn
     ``same_month`` off for a model's input.
     """
-    source = panel = panel.checkpointed()
+    panel = panel.checkpointed()
+    items, shops = panel.items, Lookup.measure(panel.shop_months())
     for encoding in encodings:
+        outputs = encoding.outputs(same_month)
         if ITEM in encoding.keys:
-            panel, means = _with_item_means(panel, source, encoding)
-        else:
-            means = {name: F.col(f"_{name}") for name in encoding.outputs()}
+            picks = {_held(name): ("mean", lag) for name, lag in outputs.items()}
+            panel = panel.with_item_history(_item_means(items, shops, encoding.shop_key), picks)
         panel = panel.with_columns(
-            {
-                name: F.when(panel.presence.had_cell(lag) | encoding.bridged, means[name])
-                for name, lag in encoding.outputs(same_month).items()
-            }
+            {name: _cell_mean(panel, encoding, name, lag) for name, lag in outputs.items()}
         )
+
     of_groups = [encoding for encoding in encodings if ITEM not in encoding.keys]
     if not of_groups:
         return panel
     keys = sorted({key for encoding in of_groups for key in encoding.keys} or {SHOP})
-    return panel.with_group_values(_group_means(source, of_groups, keys), keys)
-
-
-def _with_item_means(
-    panel: Panel, source: Panel, encoding: Encoding
-) -> tuple[Panel, dict[str, Column]]:
-    """The panel with an item's means at hand, and the expression for each output column."""
-    shop_keys = [key for key in encoding.keys if key != ITEM]
-    shop_group = F.col(shop_keys[0]) if shop_keys else F.lit(0)
-    shop_count = F.count("*").over(Window.partitionBy(BLOCK, *shop_keys))
-    shops = source.shop_lookup.table.where(all_present(shop_keys)).select(
-        SHOP, BLOCK, shop_group.alias("shop_group"), shop_count.alias("shops")
-    )
-    sold = _sold_cells(spread(source.items, ITEM), [ITEM])
+    means = _group_means(_group_totals(items, shops, keys), of_groups, keys)
+    wanted = [_held(name) for encoding in of_groups for name in encoding.outputs(same_month)]
+    return panel.with_group_values(means.select(BLOCK, *keys, *wanted), keys)
+
+
+def _held(name: str) -> str:
+    """What a cell column's value is called while it lies in the item or shop table."""
+    return f"_{name}"
+
+
+def _cell_mean(panel: Panel, encoding: Encoding, name: str, lag: int) -> Column:
+    mean = F.col(_held(name))
+    if encoding.keys == (ITEM,):
+        mean = or_zero(mean)
+    elif ITEM in encoding.keys:
+        mean = F.when(F.isnotnull(encoding.shop_key), or_zero(mean[F.col(encoding.shop_key)]))
+    return mean if encoding.bridged else F.when(panel.presence.had_cell(lag), mean)
+
+
+def _item_means(items: DataFrame, shops: Lookup, shop_key: str | None) -> DataFrame:
+    """Each item-month's mean over all shops, or a map with its mean for each ``shop_key``."""
+    items = spread(items, ITEM)
+    if shop_key == SHOP:
+        targets = F.transform_values(UNITS_BY_SHOP, lambda _, units: clip(units))
+        return items.select(ITEM, BLOCK, targets.alias("mean"))
+    keys = [shop_key] if shop_key else []
+    shop_count = F.count("*").over(Window.partitionBy(BLOCK, *keys)).alias("shops")
+    counted = shops.table.where(all_present(keys)).select(SHOP, BLOCK, *keys, shop_count)
     means = (
-        replace(source.shop_lookup, table=shops)
-        .join_to(sold, [SHOP, BLOCK], "inner")
-        .groupBy(ITEM, BLOCK, "shop_group")
+        replace(shops, table=counted)
+        .join_to(_sold_cells(items, [ITEM]), [SHOP, BLOCK], "inner")
+        .groupBy(ITEM, BLOCK, *keys)
         .agg((F.sum(TARGET) / F.max("shops")).alias("mean"))
     )
-    if shop_keys:
-        means = means.groupBy(ITEM, BLOCK).agg(map_of("shop_group", "mean").alias("mean"))
+    return means.groupBy(ITEM, BLOCK).agg(map_of(shop_key, "mean").alias("mean")) if keys else means
 
-    def cell_mean(picked: Column) -> Column:
-        if not shop_keys:
-            return or_zero(picked)
-        return F.when(shop_group.isNotNull(), or_zero(picked[shop_group]))
 
-    outputs = encoding.outputs()
-    panel = panel.with_item_history(means, {f"_{n}": ("mean", lag) for n, lag in outputs.items()})
-    return panel, {name: cell_mean(F.col(f"_{name}")) for name in outputs}
+def _group_means(totals: DataFrame, encodings: Sequence[Encoding], keys: list[str]) -> DataFrame:
+    """Every encoding's means and lags, rolled up from one row per month and finest group.
 
-
-def _group_means(panel: Panel, encodings: Sequence[Encoding], keys: list[str]) -> DataFrame:
-    """Every encoding's means and lags, rolled up from one row per month and finest group."""
+    The windows see shops times categories rows a month, however many items and sales there are.
+    """
     means, lags = {}, {}
     for encoding in encodings:
         group = Window.partitionBy(BLOCK, *encoding.keys)
         mean = F.sum("total").over(group) / F.sum("cells").over(group)
-        means[f"_{encoding.name}"] = F.when(all_present(encoding.keys), mean)
+        means[_held(encoding.name)] = F.when(all_present(encoding.keys), mean)
         for name, lag in encoding.outputs(same_month=False).items():
-            lags[f"_{name}"] = months_earlier(f"_{encoding.name}", lag, keys)
-    monthly = spread(_group_totals(panel, keys), BLOCK).withColumns(means).drop("total", "cells")
+            lags[_held(name)] = months_earlier(_held(encoding.name), lag, keys)
+    monthly = spread(totals, BLOCK).withColumns(means)
     return spread(monthly, *keys).withColumns(lags)
 
 
-def _group_totals(panel: Panel, keys: list[str]) -> DataFrame:
+def _group_totals(items: DataFrame, shops: Lookup, keys: list[str]) -> DataFrame:
     """The summed target and the number of cells, by month and ``keys``."""
-    shop_keys = [key for key in keys if key in panel.shops.columns]
-    item_keys = [key for key in keys if key not in shop_keys]
-    shops = panel.shop_lookup
-    item_counts = panel.items.groupBy(BLOCK, *item_keys).agg(F.count("*").alias("cells"))
+    item_keys = [key for key in keys if key in items.columns]
+    item_counts = items.groupBy(BLOCK, *item_keys).agg(F.count("*").alias("cells"))
     sizes = shops.join_to(item_counts, [BLOCK], "inner").select(BLOCK, *keys, "cells")
-    sold = shops.join_to(_sold_cells(panel.items, item_keys), [SHOP, BLOCK], "inner")
+    sold = shops.join_to(_sold_cells(items, item_keys), [SHOP, BLOCK], "inner")
     return (
         sizes.unionByName(sold.select(BLOCK, *keys, TARGET), allowMissingColumns=True)
         .groupBy(BLOCK, *keys)

@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.columns import (
@@ -32,7 +31,7 @@ from tillgrid.concurrency import map_concurrently
 from tillgrid.features.history import UNITS_BY_SHOP, History, map_of
 from tillgrid.features.presence import Presence
 from tillgrid.functions.numbers import clip, or_zero
-from tillgrid.operators.joins import Lookup
+from tillgrid.operators.joins import Lookup, join_lookup
 from tillgrid.operators.partitioning import spread
 from tillgrid.session import limit_generated_code
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
@@ -41,7 +40,9 @@ from tillgrid.workspace import checkpoint
 ITEM_ATTRIBUTES = (CATEGORY, TYPE, SUB_TYPE)
 SHOP_ATTRIBUTES = (CITY,)
 
-_PAIR_IDS = "_pair_id_by_shop"
+_KEY = "_key"
+_TEST_PAIRS = "_test_pairs"
+_TEST_SHOP = "_test_shop"
 
 
 def net_units() -> Column:
@@ -49,18 +50,6 @@ def net_units() -> Column:
     return or_zero(F.col(UNITS_BY_SHOP)[F.col(SHOP)])
 
 
-@dataclass(frozen=True)
-class _GroupValues:
-    """A monthly table keyed by shop and item attributes, packed in a struct so that nulls match."""
-
-    values: Lookup
-    keys: Sequence[str]
-
-    def join_to(self, cells: DataFrame) -> DataFrame:
-        keyed = cells.withColumn("_group", F.struct(*self.keys))
-        return self.values.join_to(keyed, [BLOCK, "_group"]).drop("_group")
-
-
 @dataclass(frozen=True)
 class Panel:
     """An immutable description of the panel; ``cells()`` gives it as a DataFrame.
@@ -68,9 +57,9 @@ class Panel:
     Attributes:
         timeline: The months that the panel covers.
         items: One row per active item and month, with the values that belong to it.
-        shops: One row per active shop and month, likewise.
-        columns: The cells' columns in order, as expressions over the joined tables.
-        groups: Further tables to join, for groups that cut across shops and items.
+        shops: One row per active shop and month, likewise. Once it holds values that differ by
+            kind of item, it also has the attributes that tell the kinds apart, and a row for each.
+        columns: The cells' columns in order, as expressions over the two tables.
         stored: Cells that were computed earlier. If given, new columns are joined onto them.
     """
 
@@ -78,7 +67,6 @@ class Panel:
     items: DataFrame
     shops: DataFrame
     columns: Mapping[str, Column]
-    groups: tuple[_GroupValues, ...] = ()
     stored: DataFrame | None = None
 
     @classmethod
@@ -98,9 +86,11 @@ class Panel:
         columns = _passed_through(CELL) | {TARGET: F.when(timeline.in_history(), clip(net_units()))}
         if test_pairs is not None:
             tests = test_pairs.withColumn(BLOCK, F.lit(timeline.test_block))
-            items = items.unionByName(_test_items(tests), allowMissingColumns=True)
+            pairs = F.collect_list(F.struct(F.col(SHOP).alias(_TEST_SHOP), PAIR_ID))
+            test_items = tests.groupBy(ITEM, BLOCK).agg(pairs.alias(_TEST_PAIRS))
+            items = items.unionByName(test_items, allowMissingColumns=True)
             shops = shops.unionByName(tests.select(SHOP, BLOCK).distinct())
-            columns[PAIR_ID] = F.col(_PAIR_IDS)[F.col(SHOP)]
+            columns[PAIR_ID] = F.col(PAIR_ID)
         return cls(timeline, spread(items, ITEM), shops, columns)._with_presence()
 
     @classmethod
@@ -119,10 +109,11 @@ class Panel:
     def presence(self) -> Presence:
         return Presence(self.timeline.months)
 
-    @cached_property
-    def shop_lookup(self) -> Lookup:
-        """The shop-months, computed and measured once."""
-        return Lookup.measure(checkpoint(self.shops))
+    def shop_months(self) -> DataFrame:
+        """``shops`` with just one row per shop and month, and only the cells' own columns."""
+        shops = self.shops.drop(*self._kind_keys())
+        own = shops.select(*[name for name in shops.columns if name in self.columns])
+        return own.distinct() if self._kind_keys() else own
 
     def with_columns(self, columns: Mapping[str, Column]) -> Panel:
         """Add cell columns, or replace those of the same name."""
@@ -153,8 +144,9 @@ class Panel:
 
     def with_group_values(self, table: DataFrame, keys: Sequence[str]) -> Panel:
         """Let cell columns refer to values of a table with one row per month and ``keys``."""
-        keyed = checkpoint(table.withColumn("_group", F.struct(*keys)).drop(*keys))
-        return replace(self, groups=(*self.groups, _GroupValues(Lookup.measure(keyed), keys)))
+        shared = [key for key in keys if key in self.shops.columns]
+        values = _with_key(table, shared).drop(BLOCK, *shared)
+        return replace(self, shops=_with_key(self.shops, shared).join(values, _KEY).drop(_KEY))
 
     def for_blocks(self, blocks: Collection[int]) -> Panel:
         """Only the cells of ``blocks``. They still know in which other months they had a cell."""
@@ -179,22 +171,29 @@ class Panel:
     def cells(self) -> DataFrame:
         """One row per cell. A filter on the block takes effect before cells are multiplied out."""
         limit_generated_code(self.items.sparkSession)
-        cells = self._multiply_out() if self.stored is None else self._extend(self.stored)
-        for group in self.groups:
-            cells = group.join_to(cells)
+        cells = self._multiply_out() if self.stored is None else self._extend_stored()
         names = sorted(self.columns, key=lambda name: name == PAIR_ID)
         return cells.select(*[self.columns[name].alias(name) for name in names])
 
     def _multiply_out(self) -> DataFrame:
-        cells = self.shop_lookup.join_to(self.items, [BLOCK], "inner")
-        if _PAIR_IDS not in self.items.columns:
-            return cells
-        return cells.where(self.timeline.in_history() | F.map_contains_key(_PAIR_IDS, F.col(SHOP)))
-
-    def _extend(self, cells: DataFrame) -> DataFrame:
-        known = [name for name in cells.columns if name not in CELL]
-        shops = replace(self.shop_lookup, table=self.shop_lookup.table.drop(*known))
-        return shops.join_to(cells.join(self.items.drop(*known), [ITEM, BLOCK]), [SHOP, BLOCK])
+        """Join each item-month to all the month's shops, or to just those it is to be forecast in."""
+        items, shops, keys = self.items, checkpoint(self.shops), self._kind_keys()
+        if _TEST_PAIRS in items.columns:
+            items = items.select("*", F.inline_outer(_TEST_PAIRS))
+            shops = shops.withColumn(_TEST_SHOP, F.when(~self.timeline.in_history(), F.col(SHOP)))
+            keys.append(_TEST_SHOP)
+        return _join_shops(items, shops, keys)
+
+    def _extend_stored(self) -> DataFrame:
+        known = [name for name in self.stored.columns if name not in CELL]
+        items = Lookup.measure(checkpoint(self.items).drop(UNITS_BY_SHOP, *known))
+        # An item-month has one cell per shop, so no key of this join is hot.
+        cells = self.stored.join(items.hinted(), [ITEM, BLOCK])
+        return _join_shops(cells, checkpoint(self.shops), [SHOP, *self._kind_keys()])
+
+    def _kind_keys(self) -> list[str]:
+        """The item attributes by which ``shops`` is broken down."""
+        return [name for name in self.shops.columns if name != BLOCK and name in self.items.columns]
 
     def _with_presence(self) -> Panel:
         items, shops = self.presence.mark(self.items, ITEM), self.presence.mark(self.shops, SHOP)
@@ -207,16 +206,16 @@ class Panel:
         return months.groupBy(key).agg(map_of(BLOCK, values).alias("_series"))
 
 
-def _test_items(tests: DataFrame) -> DataFrame:
-    """Each test item with its pair ids by shop; a repeated pair puts its id on a further row."""
-    listing = F.row_number().over(Window.partitionBy(ITEM, SHOP).orderBy(PAIR_ID))
-    return (
-        spread(tests, ITEM)
-        .withColumn("listing", listing)
-        .groupBy(ITEM, BLOCK, "listing")
-        .agg(map_of(SHOP, PAIR_ID).alias(_PAIR_IDS))
-        .drop("listing")
-    )
+def _with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pack the block and ``keys`` into a struct, in which null attributes match each other."""
+    return rows.withColumn(_KEY, F.struct(BLOCK, *keys))
+
+
+def _join_shops(rows: DataFrame, shops: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The block is a join key of its own as well, so that a filter on it reaches both sides."""
+    repeated = [name for name in rows.columns if name != BLOCK]
+    keyed = _with_key(shops, keys).drop(*repeated)
+    return join_lookup(_with_key(rows, keys), keyed, [BLOCK, _KEY], "inner")
 
 
 def _join_by_item(items: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:

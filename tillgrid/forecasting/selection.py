@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.columns import SPLIT, TARGET
@@ -124,18 +124,19 @@ def screen_features(cells: DataFrame, features: Sequence[str], by: str = SPLIT)
 
     The correlation is null where the feature or the target is constant.
     """
-    value = F.col("value")
-    varies = (F.min(value) < F.max(value)) & (F.min(TARGET) < F.max(TARGET))
-    spread = F.sqrt(F.var_pop(value) * F.var_pop(TARGET))
-    return (
-        cells.unpivot([by, TARGET], list(features), "feature_name", "value")
-        .groupBy(by, "feature_name")
-        .agg(
-            F.avg(value).alias("mean_value"),
-            F.avg((value == 0).cast("int")).alias("zero_share"),
-            F.when(varies, F.try_divide(F.covar_pop(value, TARGET), spread)).alias("correlation"),
+
+    def figures(feature: str) -> Column:
+        varies = (F.min(feature) < F.max(feature)) & (F.min(TARGET) < F.max(TARGET))
+        spread = F.sqrt(F.var_pop(feature) * F.var_pop(TARGET))
+        return F.struct(
+            F.lit(feature).alias("feature_name"),
+            (F.sum(feature) / F.count("*")).alias("mean_value"),
+            (F.count_if(F.col(feature) == 0) / F.count("*")).alias("zero_share"),
+            F.when(varies, F.try_divide(F.covar_pop(feature, TARGET), spread)).alias("correlation"),
         )
-    )
+
+    per_group = cells.groupBy(by).agg(F.array(*map(figures, features)).alias("figures"))
+    return per_group.select(by, F.inline("figures"))
 
 
 def _add_greedily(folds: Sequence[_Fold], max_lag: int, penalty: float) -> Iterator[_Candidate]:

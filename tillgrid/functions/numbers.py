@@ -40,7 +40,9 @@ def add_up(terms: Iterable[Column]) -> Column:
 
 def line_revenue(price: Column, count: Column) -> Column:
     """Price times count as a decimal; negative for a return, null if either is null."""
-    return price * count.cast("decimal(24,6)")
+    # A double becomes a decimal by way of text, which whole counts, the usual case, can skip.
+    whole, exact = F.floor(count), "decimal(24,6)"
+    return price * F.when(count == whole, whole.cast(exact)).otherwise(count.cast(exact))
 
 
 def mean_of(total: Column, count: Column) -> Column:

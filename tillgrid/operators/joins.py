@@ -41,10 +41,14 @@ class Lookup:
         limit = DEFAULT_BROADCAST_LIMIT if setting is None else int(setting)
         return cls(table, _size_in_bytes(table) <= limit)
 
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small; for joins that have no hot key."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join by broadcast if the table is small, else by a shuffle that splits the hot keys."""
         if self.is_small:
-            return rows.join(F.broadcast(self.table), list(keys), how)
+            return rows.join(self.hinted(), list(keys), how)
         return salted_join(rows, self.table, keys, how)
 
 

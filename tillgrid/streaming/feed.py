@@ -17,10 +17,19 @@ from tillgrid.operators.cleaning import latest_versions
 from tillgrid.operators.dimensions import Attributes
 from tillgrid.sources.tables import SCHEMAS, read_table
 from tillgrid.streaming.job import AggregateJob, StreamJob
-from tillgrid.streaming.tables import AppendTable
+from tillgrid.streaming.tables import AppendTable, TotalsTable
 from tillgrid.workspace import cached
 
-POSTING = [SALE_ID, POSTED_AT]
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Use update mode.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregate merges them in
+    each task first. A batch's time is logged by Spark, so it is the same if the batch is run again.
+    """
+    arrivals = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return arrivals.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
 class EnrichedSalesStream(StreamJob):
@@ -40,7 +49,7 @@ class EnrichedSalesStream(StreamJob):
         self._sales = AppendTable(spark, f"{folder}/enriched_sales", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(POSTING)
+        return first_deliveries(stream)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Joining per batch, not in the stream, lets a catalog too large to broadcast be salted.
@@ -72,53 +81,53 @@ class ShopRevenueStream(CurrentSalesStream):
     """
 
     @property
-    def _totals(self) -> AppendTable:
+    def _totals(self) -> TotalsTable:
         schema = "date_block_num int, shop_id bigint, sale_count bigint, revenue decimal(38,7)"
-        return AppendTable(self.spark, f"{self.folder}/shop_revenue", schema)
+        combine = {"sale_count": F.sum, "revenue": net_sum}
+        return TotalsTable(self.spark, f"{self.folder}/shop_revenue", schema, combine)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         new = self.table.upsert(rows, batch_id)
         replaced = self.table.replaced_by(new, batch_id)
-        totals = (
-            self._totals_before(batch_id)
-            .unionByName(_contributions(new, 1))
-            .unionByName(_contributions(replaced, -1))
-            .groupBy(BLOCK, SHOP)
-            .agg(F.sum("sale_count").alias("sale_count"), net_sum("revenue").alias("revenue"))
-        )
-        self._totals.write(totals.where(F.col("sale_count") > 0), batch_id)
+        self._totals.add(_contributions(new, 1).union(_contributions(replaced, -1)), batch_id)
 
     def result(self) -> DataFrame:
-        return revenue_levels(self._totals_before(None), "sale_count").drop("shop_avg_revenue")
-
-    def _totals_before(self, batch_id: int | None) -> DataFrame:
-        """The totals are one row per shop and month, so every batch writes them in full."""
-        latest = self._totals.batch_ids(before=batch_id)[-1:]
-        return self._totals.batches(latest).select(BLOCK, SHOP, "sale_count", "revenue")
+        trading = self._totals.read().where(F.col("sale_count") > 0)
+        return revenue_levels(trading, "sale_count").drop("shop_avg_revenue")
 
 
-class FeedLatenessStream(AggregateJob):
+class FeedLatenessStream(StreamJob):
     """Per day of posting: how many sales were posted, and how long after they were made."""
 
     source_table = "sales_feed"
-    table_name = "lateness"
-    keys = ("posted_day",)
+
+    @property
+    def _days(self) -> TotalsTable:
+        sums = ["postings", "undated", "after_month_end", "delay_days"]
+        schema = ", ".join(["posted_day date", *[f"{n} bigint" for n in sums], "max_delay_days int"])
+        combine = dict.fromkeys(sums, net_sum) | {"max_delay_days": F.max}
+        return TotalsTable(self.spark, f"{self.folder}/lateness", schema, combine)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        postings = stream.select(*POSTING, DATE_TEXT).dropDuplicates(POSTING)
-        days = postings.select(
-            F.col(POSTED_AT).cast("date").alias("posted_day"),
-            parse_day_first(F.col(DATE_TEXT)).alias(SALE_DATE),
-        )
-        posted, sold = F.col("posted_day"), F.col(SALE_DATE)
-        return days.groupBy(posted).agg(
-            F.count("*").alias("postings"),
-            F.count_if(sold.isNull()).alias("undated"),
-            F.count_if(year_month(sold) < year_month(posted)).alias("after_month_end"),
-            F.avg(F.datediff(posted, sold)).alias("mean_delay_days"),
-            F.max(F.datediff(posted, sold)).alias("max_delay_days"),
+        postings = first_deliveries(stream.select(SALE_ID, POSTED_AT, DATE_TEXT))
+        posted, sold = F.col(POSTED_AT).cast("date"), F.col(SALE_DATE)
+        return postings.withColumn(SALE_DATE, parse_day_first(F.col(DATE_TEXT))).select(
+            posted.alias("posted_day"),
+            F.lit(1).alias("postings"),
+            sold.isNull().cast("int").alias("undated"),
+            (year_month(sold) < year_month(posted)).cast("int").alias("after_month_end"),
+            F.datediff(posted, sold).alias("delay_days"),
+            F.datediff(posted, sold).alias("max_delay_days"),
         )
 
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self._days.add(rows, batch_id)
+
+    def result(self) -> DataFrame:
+        mean_delay = F.try_divide("delay_days", F.col("postings") - F.col("undated"))
+        days = self._days.read().withColumn("delay_days", mean_delay)
+        return days.withColumnRenamed("delay_days", "mean_delay_days")
+
 
 def _contributions(sales: DataFrame, sign: int) -> DataFrame:
     revenue = line_revenue(F.col(PRICE), F.col(COUNT) * sign)

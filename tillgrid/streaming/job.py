@@ -23,7 +23,6 @@ class StreamJob(ABC):
     """
 
     source_table: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(
         self, spark: SparkSession, folder: str, timeline: Timeline = DEFAULT_TIMELINE
@@ -54,7 +53,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(reader.parquet(inbox))
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
@@ -82,7 +81,6 @@ class StreamJob(ABC):
 class AggregateJob(StreamJob):
     """A job whose query is an aggregate by ``keys``. Each batch stores the groups that changed."""
 
-    output_mode = "update"
     table_name: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
 

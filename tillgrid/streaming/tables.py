@@ -6,10 +6,10 @@ and readers skip folders that aren't finished, so each batch counts exactly once
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.operators.ordering import first_per_key
@@ -17,6 +17,8 @@ from tillgrid.sources.stored import finished_tables, write_table
 
 BATCH_ID = "batch_id"
 
+Aggregate = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -97,3 +99,25 @@ class UpsertTable:
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self._keys, [F.desc(BATCH_ID)]).drop(BATCH_ID)
+
+
+class TotalsTable:
+    """Running totals over few keys, such as shops and months, which every batch writes in full."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, Aggregate]
+    ) -> None:
+        """``combine`` says how each total takes in new values. The other columns are the key."""
+        self._versions = AppendTable(spark, path, schema)
+        self._combine = combine
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Fold a batch's changes into the totals as they stood before that batch."""
+        rows = self.read(before=batch_id).unionByName(changes)
+        groups = rows.groupBy(*[name for name in rows.columns if name not in self._combine])
+        totals = [aggregate(name).alias(name) for name, aggregate in self._combine.items()]
+        self._versions.write(groups.agg(*totals), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest totals, optionally those before a given batch."""
+        return self._versions.batches(self._versions.batch_ids(before)[-1:]).drop(BATCH_ID)

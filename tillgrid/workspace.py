@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
 import weakref
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_setup = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _local_folder().name
+    with _setup:
+        return _local_folder().name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -40,8 +43,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if rows in _checkpoints:
         return rows
     context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    with _setup:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_folder(rows.sparkSession))
     saved = rows.checkpoint()
     _checkpoints.add(saved)
     return saved
