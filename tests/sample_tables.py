@@ -66,8 +66,8 @@ SMALL_CHAIN = {
         sale(3, 2, 10, "80", 5, "08.04.2022"),
     ],
     "item_catalog": [(10, "Teapot", 0), (11, "Lamp", 1), (12, "Repair", 2)],
-    "item_categories": [(0, "Home - Tea-ware"), (1, "Light - LED"), (2, "Service"), (3, "Art - LED")],
-    "shops": [(0, '!Umbria Mall "North"'), (2, 'Olden Mall "River", 2'), (57, 'Umbria Mall "North"')],
+    "item_categories": [(0, "Home - Tea-ware"), (1, "Light - LED"), (2, "Service")],
+    "shops": [(0, '!Umber Mall "North"'), (2, 'Olden "River", 2'), (57, 'Umber Mall "North"')],
     "test_pairs": [(0, 0, 10), (1, 0, 12), (2, 2, 10), (3, 2, 12)],
 }
 
@@ -79,7 +79,7 @@ _ODD_DATES = [None, "", "31.02.2023", "7.3.23", "2023-03-05", " 5.3.2023", "5.3.
 def awkward_chain(seed: int = 0) -> dict[str, list[tuple]]:
     """A small chain with every oddity that the tables allow."""
     chance = random.Random(seed)
-    names = [None, "", " a ", 'say "hi", \\', "two\nlines", "cr\r\nlf", "é", "é", "😀", "～"]
+    names = [None, "", " a ", 'say "hi", \\', "two\nlines", "cr\r\nlf", "é", "e\u0301", "😀", "～"]
     return {
         "daily_sales": _awkward_sales(chance),
         "item_catalog": [
@@ -132,7 +132,8 @@ def _awkward_sales(chance: random.Random) -> list[tuple]:
             _random_sale(chance, block, chance.choice(shops), chance.choice(items))
             for _ in range(40)
         ]
-    nets_to_zero = [sale(14, 60, 20, "0.1", 3), *[sale(15, 60, 20, "0.1", -1)] * 3, sale(16, 60, 20, "0")]
+    returns = [sale(15, 60, 20, "0.1", -1)] * 3
+    nets_to_zero = [sale(14, 60, 20, "0.1", 3), *returns, sale(16, 60, 20, "0")]
     mean_price_of_zero = [sale(13, 1, 21, "4"), sale(14, 1, 21, "-4"), sale(15, 1, 21, None)]
     huge = [sale(30, 1, 3, "999999999999.999999", 1), sale(31, 0, 5, "2", 10**13)]
     return sales + sales[::25] + nets_to_zero + mean_price_of_zero + huge
@@ -164,7 +165,7 @@ _AWKWARD_UPLOADS = [
     "",
     UPLOAD_HEADER,
     f"{UPLOAD_HEADER}\n1.2.2023,13,1,2,3.5,1\n\n1.2.2023,13,1,2,,NaN\n1.2.2023,13,1\n",
-    f"﻿{UPLOAD_HEADER}\r\n31.2.2023,13,1,2,3,1\r\nx,13,1,2,3,one\r\n1.2.2023,13,1,2,3,1\r",
+    f"\ufeff{UPLOAD_HEADER}\r\n31.2.2023,13,1,2,3,1\r\nx,13,1,2,3,one\r\n1.2.2023,13,1,2,3,1\r",
     "item_cnt_day,item_price,item_id,shop_id,date_block_num,date\n-2,9.000001,5,4,3,01.04.2022",
     f"{UPLOAD_HEADER},date\n1.2.2023,13,1,2,3.5,1",
     f"\n{UPLOAD_HEADER}\n1.2.2023,13,1,2,3.5,1",

@@ -59,3 +59,9 @@ def test_an_unknown_table_name_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["enrich", "--input", "in", "--output", "out", "--file", "stores=stores.csv"])
     assert "expected TABLE=NAME" in capsys.readouterr().err
+
+
+def test_a_refused_run_ends_with_its_reason(spark, small_chain_dir, tmp_path):
+    folders = ["--input", small_chain_dir, "--format", "parquet", "--output", str(tmp_path)]
+    with pytest.raises(SystemExit, match="preprocessed_data_step_4 is missing"):
+        main(["features", *folders, "--resume-from", "4"])

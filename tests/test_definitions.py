@@ -39,6 +39,7 @@ QUERIES = [
     features.price_trend,
     features.price_trend_latest,
     features.revenue_trend,
+    features.revenue_trend_gaps,
     features.recency_features,
     features.recency_from_sales,
     features.sentinel_fill,
@@ -65,6 +66,7 @@ QUERIES = [
     profiling.pair_segments,
     forecasting.last_month_backtest,
     forecasting.smoothed_demand_forecast,
+    forecasting.daily_demand_forecast,
     forecasting.price_elasticity,
 ]
 

@@ -58,9 +58,9 @@ def test_city_is_the_first_word_less_one_mark(apply):
 
 
 def test_category_names_are_cut_at_ascii_hyphens(apply):
-    categories = ["Tea - Mini-packs", "Yarn\xa0-\tFlax", "Pots -", " Sale ", "A – B", "", None]
-    assert apply(names.type_of, categories) == ["Tea", "Yarn", "Pots", "Sale", "A – B", None, None]
-    assert apply(names.sub_type_of, categories) == ["Mini", "Flax", "", " Sale ", "A – B", None, None]
+    texts = ["Tea - Mini-packs", "Yarn\xa0-\tFlax", "Pots -", " Sale ", "A – B", "", None]
+    assert apply(names.type_of, texts) == ["Tea", "Yarn", "Pots", "Sale", "A – B", None, None]
+    assert apply(names.sub_type_of, texts) == ["Mini", "Flax", "", " Sale ", "A – B", None, None]
 
 
 def test_match_text_and_words_ignore_case_and_punctuation(apply):

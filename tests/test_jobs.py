@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, rows_of
 from tests.sample_tables import SMALL_TIMELINE, frame, sale
 from tillgrid.columns import BLOCK
+from tillgrid.errors import InputError, InvalidRunError, SnapshotError
 from tillgrid.features.builder import FeatureOptions
 from tillgrid.plans.export import labelled_rows
-from tillgrid.plans.feature_job import FeatureRun, NoRowsError, run_feature_job
+from tillgrid.plans.feature_job import FeatureRun, run_feature_job
 from tillgrid.plans.history_job import Shape, run_history_job
 from tillgrid.plans.late_sales import PanelStore
 from tillgrid.plans.monthly_refresh import FeatureStore
-from tillgrid.sources.snapshots import SnapshotError, Snapshots
+from tillgrid.sources.snapshots import Snapshots
 from tillgrid.sources.tables import read_inputs
 
 OPTIONS = FeatureOptions(SMALL_TIMELINE)
@@ -66,6 +67,12 @@ def test_a_resumed_run_takes_earlier_columns_from_the_snapshot(spark, inputs, fu
     assert rows_of(rows.select("date_avg_item_cnt").distinct()) == [(-7.0,)]
 
 
+def test_a_run_cannot_go_on_under_other_options(inputs, full_run):
+    resumed = replace(full_run[0], resume_from=2, save_after=())
+    with pytest.raises(SnapshotError, match="other options"):
+        run_feature_job(inputs, resumed, replace(OPTIONS, leak_free=True))
+
+
 def test_steps_can_be_left_out_and_a_second_run_replaces_the_tables(inputs, tmp_path):
     run = new_run(tmp_path, steps=(1, 5, 6))
     run_feature_job(inputs, run, OPTIONS)
@@ -81,16 +88,16 @@ def test_steps_can_be_left_out_and_a_second_run_replaces_the_tables(inputs, tmp_
         ({"steps": (2, 3)}, "must build the panel"),
         ({"resume_from": 6}, "no snapshot"),
         ({"steps": (1,), "save_after": (2,)}, "no table to save"),
-        ({"steps": (1, 7)}, "not a valid Step"),
+        ({"steps": (1, 7)}, "no steps"),
     ],
 )
 def test_impossible_runs_are_refused(tmp_path, choices, problem):
-    with pytest.raises(ValueError, match=problem):
+    with pytest.raises(InvalidRunError, match=problem):
         new_run(tmp_path, **choices)
 
 
 def test_the_job_stops_without_rows_or_without_its_snapshot(spark, inputs, empty_dir, tmp_path):
-    with pytest.raises(NoRowsError):
+    with pytest.raises(InputError):
         run_feature_job(read_inputs(spark, empty_dir), new_run(tmp_path))
     with pytest.raises(SnapshotError):
         run_feature_job(inputs, new_run(tmp_path, resume_from=3))
@@ -114,8 +121,9 @@ def test_a_refresh_needs_only_the_new_month_and_leaves_the_others(spark, inputs,
 
     rebuilt = run_feature_job(inputs, new_run(tmp_path), replace(OPTIONS, leak_free=True))
     assert_same_rows(store.features(), labelled_rows(rebuilt[:2]).drop("pair_id", "split_name"))
-    with pytest.raises(ValueError, match="stored already"):
-        store.add_month(inputs, 2)
+    for out_of_order in (2, 5):
+        with pytest.raises(InvalidRunError, match="ends at block 3"):
+            store.add_month(inputs, out_of_order)
 
 
 def test_late_sales_can_be_merged_repeated_and_corrected(spark, tmp_path):

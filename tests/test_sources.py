@@ -11,8 +11,9 @@ from pyspark.errors import AnalysisException
 
 from tests.comparison import rows_of
 from tests.sample_tables import UPLOAD_HEADER, frame, sale
+from tillgrid.errors import InputError, SnapshotError
 from tillgrid.sources.csv_files import CsvFolder, read_csv, write_csv
-from tillgrid.sources.snapshots import SnapshotError, Snapshots
+from tillgrid.sources.snapshots import Snapshots
 from tillgrid.sources.stored import MonthlyTable
 from tillgrid.sources.tables import SCHEMAS, read_inputs
 from tillgrid.sources.uploads import load_uploads
@@ -29,7 +30,7 @@ def load_sales(spark, tmp_path):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@example([" a ", "a\r\nb", "\r", "\n", '"', '""', "\\", '\\"', "a,b", "#x", "﻿a", "\0", "NaN"])
+@example([" a ", "a\r\nb", "\r", "\n", '"', '""', "\\", '\\"', "a,b", "#x", "\ufeffa", "\0", "NaN"])
 @given(st.lists(st.none() | st.text() | st.text('",\\\r\n \t#'), min_size=20, max_size=40))
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     schema, path = "name string, id int", str(tmp_path_factory.mktemp("csv") / "names")
@@ -39,13 +40,13 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
 
 
 def test_columns_bind_by_header_name(load_sales):
-    header = "﻿item_cnt_day,note,item_price,item_id,shop_id,date_block_num,date"
+    header = "\ufeffitem_cnt_day,note,item_price,item_id,shop_id,date_block_num,date"
     loaded = load_sales(f"{header}\r\nNaN,ignored,2.5,3,4,5,1.1.2022\r\n")
     assert rows_of(loaded) == [sale(5, 4, 3, "2.5", None, "1.1.2022")]
 
 
 def test_a_missing_column_fails(load_sales):
-    with pytest.raises(ValueError, match="item_price"):
+    with pytest.raises(InputError, match="item_price"):
         load_sales("date,date_block_num,shop_id,item_id,item_cnt_day\n")
 
 
@@ -96,8 +97,9 @@ def test_missing_empty_and_unfinished_snapshots_are_refused(spark, tmp_path):
 
 def test_a_monthly_table_replaces_only_the_named_months_even_by_nothing(spark, tmp_path):
     schema, table = "date_block_num int, units double", MonthlyTable(spark, str(tmp_path / "t"))
-    table.create(frame(spark, schema, [(-1, 1), (1, 1), (2, 1)]))
+    table.create(frame(spark, schema, [(-1, 1), (1, 1), (2, 1)]), last_block=3)
+    assert table.blocks() == [-1, 1, 2, 3]
     table.replace(frame(spark, schema, [(-1, 9), (1, 9)]), [1, 2])
     assert rows_of(table.read()) == [(-1, 1), (1, 9)]
     with pytest.raises(AnalysisException, match="already exists"):
-        table.create(frame(spark, schema, []))
+        table.create(frame(spark, schema, []), last_block=3)

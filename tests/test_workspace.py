@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tillgrid.concurrency import map_concurrently
+from tillgrid.errors import InvalidRunError
 from tillgrid.workspace import cached, checkpoint, scratch_folder, shared_folder
 
 
@@ -27,7 +28,7 @@ def test_checkpoints_and_scratch_tables_go_to_the_configured_folder(spark):
 
 def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
     assert Path(shared_folder(session_without_shared_folder("local[2]"))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(InvalidRunError, match="spark.checkpoint.dir"):
         shared_folder(session_without_shared_folder("yarn"))
 
 

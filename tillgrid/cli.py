@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tillgrid.errors import InvalidRunError, JobError
 from tillgrid.features.builder import FeatureOptions
 from tillgrid.forecasting.demand import fit_boosted_trees, forecast_next_month, validate_model
 from tillgrid.forecasting.model_inputs import model_cells
@@ -47,7 +48,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillgrid").setLevel(logging.INFO)
-    args.run(build_session(args.master), args)
+    try:
+        args.run(build_session(args.master, dict(args.conf)), args)
+    except JobError as error:
+        raise SystemExit(f"tillgrid: {error}") from error
 
 
 def _features(spark: SparkSession, args: Namespace) -> None:
@@ -127,7 +131,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     if job is not feed.EnrichedSalesStream:
         return job(spark, args.output, _timeline(args))
     if not args.dimensions:
-        raise SystemExit(f"{args.job} needs --dimensions")
+        raise InvalidRunError(f"{args.job} needs --dimensions")
     return job(spark, args.output, args.dimensions)
 
 
@@ -141,9 +145,16 @@ def _timeline(args: Namespace) -> Timeline:
     return Timeline(args.months, args.warm_up, args.first_year)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not name or not value:
+        raise ArgumentTypeError(f"expected a name, = and a value, not {text!r}")
+    return name, value
+
+
 def _file_name(text: str) -> tuple[str, str]:
-    table, _, name = text.partition("=")
-    if table not in INPUT_TABLES or not name:
+    table, name = _assignment(text)
+    if table not in INPUT_TABLES:
         raise ArgumentTypeError(f"expected TABLE=NAME with one of {', '.join(INPUT_TABLES)}")
     return table, name
 
@@ -153,6 +164,7 @@ def _parser() -> ArgumentParser:
     add = common.add_argument
     add("--output", required=True, help="folder to write to")
     add("--master", help="Spark master; leave out under spark-submit")
+    add("--conf", type=_assignment, action="append", default=[], metavar="SETTING=VALUE")
     add("--months", type=int, default=DEFAULT_TIMELINE.months, help="length of the history")
     add("--warm-up", type=int, default=DEFAULT_TIMELINE.warm_up, help="months that only feed lags")
     add("--first-year", type=int, default=DEFAULT_TIMELINE.first_year, help="year of block 0")

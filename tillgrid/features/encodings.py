@@ -24,14 +24,12 @@ class Encoding:
 
     Zero cells and the cell itself count, and there is no smoothing. The mean is null where a key is
     null and in the month to forecast. A lag is the mean on the same pair's cell that many months
-    earlier. It is null if the pair had no cell then, unless ``bridged`` lets the group's mean of
-    that month stand anyway.
+    earlier. It is null if the pair had no cell then, even when its group had a mean.
     """
 
     name: str
     keys: tuple[str, ...]
     lags: tuple[int, ...] = (1,)
-    bridged: bool = False
 
     def __post_init__(self) -> None:
         if any(lag < 1 for lag in self.lags):
@@ -102,6 +100,11 @@ def add_mean_encodings(
     return panel.with_group_values(means.select(BLOCK, *keys, *wanted), keys)
 
 
+def item_mean_targets(panel: Panel) -> DataFrame:
+    """Each item's ``mean`` target over all shops, for every month of the history that has it."""
+    return _item_means(panel.items, Lookup.measure(panel.shop_months()), shop_key=None)
+
+
 def _held(name: str) -> str:
     """What a cell column's value is called while it lies in the item or shop table."""
     return f"_{name}"
@@ -113,7 +116,7 @@ def _cell_mean(panel: Panel, encoding: Encoding, name: str, lag: int) -> Column:
         mean = or_zero(mean)
     elif ITEM in encoding.keys:
         mean = F.when(F.isnotnull(encoding.shop_key), or_zero(mean[F.col(encoding.shop_key)]))
-    return mean if encoding.bridged else F.when(panel.presence.had_cell(lag), mean)
+    return F.when(panel.presence.had_cell(lag), mean)
 
 
 def _item_means(items: DataFrame, shops: Lookup, shop_key: str | None) -> DataFrame:

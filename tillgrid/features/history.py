@@ -20,20 +20,6 @@ def map_of(key: str | Column, value: str | Column) -> Column:
     return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
 
-def item_months(cell_totals: DataFrame, *more: Column) -> DataFrame:
-    """Totals per block, shop and item gathered into one row per item and month."""
-    return (
-        spread(cell_totals, ITEM)
-        .groupBy(ITEM, BLOCK)
-        .agg(
-            F.sum("price_total").alias("price_total"),
-            F.sum("priced_rows").alias("priced_rows"),
-            map_of(SHOP, NET_UNITS).alias(UNITS_BY_SHOP),
-            *more,
-        )
-    )
-
-
 @dataclass(frozen=True)
 class History:
     """Sales by item and month, and by shop and month, for every block that has any.
@@ -50,7 +36,7 @@ class History:
     def of(cls, sales: DataFrame) -> History:
         """A lazy view for a single use, which reads only the sales columns that the use needs."""
         revenue = sales_totals(sales, [SHOP, BLOCK]).select(SHOP, BLOCK, "revenue")
-        return cls(item_months(sales_totals(sales, CELL)), revenue)
+        return cls(_gathered(sales_totals(sales, CELL)), revenue)
 
     @classmethod
     def of_units(cls, units: DataFrame) -> History:
@@ -63,7 +49,21 @@ class History:
     def summarize(cls, sales: DataFrame) -> History:
         """Read the sales once and write the summary to the shared folder, for repeated use."""
         revenue_by_shop = map_of(SHOP, "revenue").alias("revenue_by_shop")
-        summary = materialize(item_months(sales_totals(sales, CELL), revenue_by_shop), "history")
+        summary = materialize(_gathered(sales_totals(sales, CELL), revenue_by_shop), "history")
         revenue = summary.select(BLOCK, F.explode("revenue_by_shop").alias(SHOP, "revenue"))
         shop_months = revenue.groupBy(SHOP, BLOCK).agg(F.sum("revenue").alias("revenue"))
         return cls(summary.drop("revenue_by_shop"), shop_months)
+
+
+def _gathered(cell_totals: DataFrame, *more: Column) -> DataFrame:
+    """Totals per block, shop and item gathered into one row per item and month."""
+    return (
+        spread(cell_totals, ITEM)
+        .groupBy(ITEM, BLOCK)
+        .agg(
+            F.sum("price_total").alias("price_total"),
+            F.sum("priced_rows").alias("priced_rows"),
+            map_of(SHOP, NET_UNITS).alias(UNITS_BY_SHOP),
+            *more,
+        )
+    )

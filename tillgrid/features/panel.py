@@ -40,6 +40,9 @@ from tillgrid.workspace import checkpoint
 ITEM_ATTRIBUTES = (CATEGORY, TYPE, SUB_TYPE)
 SHOP_ATTRIBUTES = (CITY,)
 
+# For each value to take from a monthly table, by its new name: the column, and how many months back.
+Picks = Mapping[str, tuple[str, int]]
+
 _KEY = "_key"
 _TEST_PAIRS = "_test_pairs"
 _TEST_SHOP = "_test_shop"
@@ -86,6 +89,7 @@ class Panel:
         columns = _passed_through(CELL) | {TARGET: F.when(timeline.in_history(), clip(net_units()))}
         if test_pairs is not None:
             tests = test_pairs.withColumn(BLOCK, F.lit(timeline.test_block))
+            # Like its units, an item's list of test pairs is no longer than the list of shops.
             pairs = F.collect_list(F.struct(F.col(SHOP).alias(_TEST_SHOP), PAIR_ID))
             test_items = tests.groupBy(ITEM, BLOCK).agg(pairs.alias(_TEST_PAIRS))
             items = items.unionByName(test_items, allowMissingColumns=True)
@@ -129,15 +133,12 @@ class Panel:
         panel = replace(self, shops=self.shops.join(attributes, SHOP, "left"))
         return panel.with_columns(_passed_through(attributes.columns))
 
-    def with_item_history(self, table: DataFrame, picks: Mapping[str, tuple[str, int]]) -> Panel:
-        """Let cell columns refer to values of a table with one row per item and month.
-
-        ``picks`` maps each new name to a column of ``table`` and how many months back to take it.
-        """
+    def with_item_history(self, table: DataFrame, picks: Picks) -> Panel:
+        """Let cell columns refer to values of a table with one row per item and month."""
         items = _join_by_item(self.items, self._series(table, ITEM, picks))
         return replace(self, items=_pick(items, picks))
 
-    def with_shop_history(self, table: DataFrame, picks: Mapping[str, tuple[str, int]]) -> Panel:
+    def with_shop_history(self, table: DataFrame, picks: Picks) -> Panel:
         """Like ``with_item_history``, for a table with one row per shop and month."""
         shops = self.shops.join(self._series(table, SHOP, picks), SHOP, "left")
         return replace(self, shops=_pick(shops, picks))
@@ -176,7 +177,7 @@ class Panel:
         return cells.select(*[self.columns[name].alias(name) for name in names])
 
     def _multiply_out(self) -> DataFrame:
-        """Join each item-month to all the month's shops, or to just those it is to be forecast in."""
+        """Join each item-month to all the month's shops, or to those it is to be forecast in."""
         items, shops, keys = self.items, checkpoint(self.shops), self._kind_keys()
         if _TEST_PAIRS in items.columns:
             items = items.select("*", F.inline_outer(_TEST_PAIRS))
@@ -199,7 +200,7 @@ class Panel:
         items, shops = self.presence.mark(self.items, ITEM), self.presence.mark(self.shops, SHOP)
         return replace(self, items=items, shops=shops)
 
-    def _series(self, table: DataFrame, key: str, picks: Mapping[str, tuple[str, int]]) -> DataFrame:
+    def _series(self, table: DataFrame, key: str, picks: Picks) -> DataFrame:
         """One row per key with its months in a map, to be joined on the key alone."""
         values = F.struct(*dict.fromkeys(column for column, _ in picks.values()))
         months = table.where(F.col(BLOCK).between(0, self.timeline.test_block))
@@ -223,7 +224,7 @@ def _join_by_item(items: DataFrame, table: DataFrame, how: str = "left") -> Data
     return spread(items, ITEM).join(table.hint("merge"), ITEM, how)
 
 
-def _pick(side: DataFrame, picks: Mapping[str, tuple[str, int]]) -> DataFrame:
+def _pick(side: DataFrame, picks: Picks) -> DataFrame:
     series, block = F.col("_series"), F.col(BLOCK)
     values = {name: series[block - ago][column] for name, (column, ago) in picks.items()}
     return side.withColumns(values).drop("_series")

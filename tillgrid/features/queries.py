@@ -13,6 +13,7 @@ from tillgrid.features.panel import Panel
 from tillgrid.features.recency import LAST_BLOCK, SINCE_LAST, add_recency, with_sale_recency
 from tillgrid.features.trends import (
     PRICE_TREND,
+    REVENUE_TREND,
     add_latest_price_change,
     add_price_trend,
     add_revenue_trend,
@@ -108,6 +109,20 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_columns(panel, add_revenue_trend(panel, history))
 
 
+def revenue_trend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many cells have no revenue trend and why. The export fills these with 0."""
+    panel, history = _panel_with_test_pairs(spark, data_dir)
+    cells = add_recency(add_revenue_trend(panel, history)).cells()
+    missing, since_last = F.isnull(REVENUE_TREND), F.col(SINCE_LAST)
+    return cells.groupBy(BLOCK).agg(
+        F.count("*").alias("cell_count"),
+        F.count_if(missing).alias("missing_cells"),
+        F.count_if(since_last.isNull()).alias("first_of_pair"),
+        F.count_if(since_last > 1).alias("after_gap"),
+        F.count_if(missing & (since_last == 1)).alias("zero_baseline"),
+    )
+
+
 def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months since a pair was last in the panel, and since the pair and the item first were."""
     panel, _ = _panel_with_test_pairs(spark, data_dir)

@@ -5,8 +5,7 @@ WITH panel_cells AS MATERIALIZED (
 )
 SELECT now.date_block_num, now.shop_id, now.item_id, now.date_item_avg_price, k::INT AS k,
        past.price_delta AS delta
-FROM panel_cells now
-CROSS JOIN range(1, 7) AS lags(k)
+FROM (SELECT *, unnest(range(1, 7)) AS k FROM panel_cells) now
 LEFT JOIN panel_cells past
     ON past.shop_id = now.shop_id AND past.item_id = now.item_id
     AND past.date_block_num = now.date_block_num - k

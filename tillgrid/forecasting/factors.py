@@ -66,7 +66,7 @@ def _members(sold: DataFrame, key: str) -> DataFrame:
 
 
 def _factor(others_by_month: np.ndarray) -> Column:
-    """A member's factor, given for each month the summed product of the other two over its cells."""
+    """A member's factor, given each month's summed product of the other two over its cells."""
     others = F.lit(others_by_month)
     divisor = F.aggregate("blocks", F.lit(0.0), lambda total, block: total + others[block])
     return or_zero(F.try_divide("units", divisor))

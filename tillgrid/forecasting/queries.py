@@ -12,6 +12,7 @@ from tillgrid.features.encodings import STANDARD_ENCODINGS, add_mean_encodings,
 from tillgrid.features.history import History
 from tillgrid.features.panel import Panel
 from tillgrid.forecasting.baselines import naive_errors, smoothed_forecast
+from tillgrid.forecasting.daily import split_into_days
 from tillgrid.forecasting.demand import forecast_next_month, sale_probabilities, validate_model
 from tillgrid.forecasting.elasticity import category_elasticities
 from tillgrid.forecasting.factors import fit_demand_factors
@@ -39,6 +40,12 @@ def smoothed_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothed_forecast(panel, read_table(spark, data_dir, "test_pairs"))
 
 
+def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test pair's smoothed forecast, spread over the month's days by its shop's week."""
+    monthly = smoothed_demand_forecast(spark, data_dir).drop("history_cells")
+    return split_into_days(monthly, read_sales(spark, data_dir))
+
+
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each lagged feature follows the target, in training and in validation."""
     cells = FeatureBuilder(read_inputs(spark, data_dir, HISTORY_TABLES)).build().cells()

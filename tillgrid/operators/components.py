@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two id columns. Nodes without a row in the result are their own roots. This is the
     large-star, small-star method of Kiveris et al. (2014): links are re-pointed at lesser
-    neighbours until they form stars, which takes few rounds even for long chains.
+    neighbours until they form stars, which takes few passes even for long chains.
     """
     edges = checkpoint(_pointing_down(links))
     while not _forms_stars(edges):

@@ -25,6 +25,8 @@ BROADCAST_LIMIT_SETTING = "spark.tillgrid.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _WORD_BYTES = 8
+# Salts are hashed to partitions, and some collide. Smaller pieces even that out.
+_SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -72,27 +74,25 @@ def salted_join(
     # At most one key per shuffle partition can be hot, which bounds this broadcast.
     hot = F.broadcast(_hot_keys(rows, keys))
     hot_key = F.struct(*keys) == F.col("_hot_key")
-    shares = F.coalesce("_shares", F.lit(1))
+    salts = F.coalesce("_salts", F.lit(1))
     salted = (
         rows.withColumn("_partition", F.spark_partition_id())
         .join(hot, hot_key, "left")
-        .select(*rows.columns, (F.col("_partition") % shares).alias("_salt"))
+        .select(*rows.columns, (F.col("_partition") % salts).alias("_salt"))
     )
     copied = table.join(hot, hot_key, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt")
+        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys, null included, with more than one partition's share of the rows."""
+    """The keys, null included, with more than a partition's share of the rows, and their salts."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = counts.agg(F.sum("_rows")).scalar() / shuffle_partitions(rows.sparkSession)
-    shares = counts.select(
-        F.struct(*keys).alias("_hot_key"),
-        F.ceil(F.col("_rows") / share).cast("int").alias("_shares"),
-    )
-    return checkpoint(shares.where(F.col("_shares") > 1))
+    salts = F.ceil(F.col("_rows") / share * _SALTS_PER_PARTITION).cast("int")
+    hot = counts.where(F.col("_rows") > share)
+    return checkpoint(hot.select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts")))
 
 
 def _size_in_bytes(table: DataFrame) -> int:

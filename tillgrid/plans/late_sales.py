@@ -42,7 +42,8 @@ class PanelStore:
             self._panel: Panel.of(History.of_units(units), timeline=self._timeline).cells(),
             self._booked_units: units.hint("rebalance", BLOCK),
         }
-        map_concurrently(self._spark, lambda table: table.create(rows[table]), rows)
+        last_block = self._timeline.valid_block
+        map_concurrently(self._spark, lambda table: table.create(rows[table], last_block), rows)
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Apply the latest version of every posted sale, and say what became of each cell.

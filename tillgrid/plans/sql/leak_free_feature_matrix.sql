@@ -17,8 +17,7 @@ usual_revenues AS (
 ),
 lags AS (
     SELECT now.date_block_num, now.shop_id, now.item_id, k, past.date_block_num AS past_block
-    FROM looking_ahead now
-    CROSS JOIN range(1, 7) AS steps(k)
+    FROM (SELECT *, unnest(range(1, 7)) AS k FROM looking_ahead) now
     LEFT JOIN looking_ahead past
         ON past.shop_id = now.shop_id AND past.item_id = now.item_id
         AND past.date_block_num = now.date_block_num - k

@@ -49,5 +49,6 @@ def limit_generated_code(spark: SparkSession) -> None:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle before any are merged."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to spread work over: the session's setting, or else one per core."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(setting or spark.sparkContext.defaultParallelism)

@@ -27,12 +27,15 @@ class MonthlyTable:
     spark: SparkSession
     path: str
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the table, which must not exist yet."""
+    def create(self, rows: DataFrame, last_block: int) -> None:
+        """Write the table, which must not exist yet.
+
+        ``last_block`` gets a partition even if it has no rows. That shows how far the table reaches,
+        and gives an empty table a schema.
+        """
         rows.write.partitionBy(BLOCK).parquet(self.path)
-        if not self.blocks():
-            # Without rows Spark writes no file, and a table without files has no schema.
-            self.replace(rows, [0])
+        if last_block not in self.blocks():
+            self.replace(rows, [last_block])
 
     def replace(self, rows: DataFrame, blocks: Collection[int]) -> None:
         """Make each of ``blocks`` hold exactly its ``rows``, even none. Other blocks stay as is."""

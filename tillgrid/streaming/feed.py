@@ -104,7 +104,10 @@ class FeedLatenessStream(StreamJob):
     @property
     def _days(self) -> TotalsTable:
         sums = ["postings", "undated", "after_month_end", "delay_days"]
-        schema = ", ".join(["posted_day date", *[f"{n} bigint" for n in sums], "max_delay_days int"])
+        schema = (
+            "posted_day date, postings bigint, undated bigint, after_month_end bigint, "
+            "delay_days bigint, max_delay_days int"
+        )
         combine = dict.fromkeys(sums, net_sum) | {"max_delay_days": F.max}
         return TotalsTable(self.spark, f"{self.folder}/lateness", schema, combine)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +37,12 @@ class Timeline:
     def test_block(self) -> int:
         return self.months
 
+    def days_of(self, block: int) -> list[date]:
+        """The calendar days of a block."""
+        years, month_index = divmod(block, 12)
+        year, month = self.first_year + years, month_index + 1
+        return [date(year, month, day + 1) for day in range(calendar.monthrange(year, month)[1])]
+
     def in_history(self) -> Column:
         """Whether a row's block is one of the history's months."""
         return F.col(BLOCK).between(0, self.valid_block)

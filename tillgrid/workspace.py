@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillgrid.errors import InvalidRunError
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
@@ -28,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        raise InvalidRunError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor reaches")
     with _setup:
         return _local_folder().name
 
