@@ -125,14 +125,17 @@ class Panel:
 
     def with_item_attributes(self, attributes: DataFrame) -> Panel:
         """Add the columns of a table with one row per item; null for items that it lacks."""
-        panel = replace(self, items=_join_by_item(self.items, attributes))
-        return panel.with_columns(_passed_through(attributes.columns))
+        return self.with_item_values(attributes).with_columns(_passed_through(attributes.columns))
 
     def with_shop_attributes(self, attributes: DataFrame) -> Panel:
         """Add the columns of a table with one row per shop; null for shops that it lacks."""
         panel = replace(self, shops=self.shops.join(attributes, SHOP, "left"))
         return panel.with_columns(_passed_through(attributes.columns))
 
+    def with_item_values(self, table: DataFrame) -> Panel:
+        """Let cell columns refer to values of a table with one row per item."""
+        return replace(self, items=_join_by_item(self.items, table))
+
     def with_item_history(self, table: DataFrame, picks: Picks) -> Panel:
         """Let cell columns refer to values of a table with one row per item and month."""
         items = _join_by_item(self.items, self._series(table, ITEM, picks))

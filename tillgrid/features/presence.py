@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgrid.columns import BLOCK, ITEM, SHOP
+from tillgrid.functions.numbers import add_up
 
 # A mask is cut into 64-bit words whose sign bit stays clear.
 MONTHS_PER_WORD = 63
@@ -39,6 +40,10 @@ class Presence:
         word, bit = divmod(months_ago - 1, MONTHS_PER_WORD)
         return _pair_word(word).bitwiseAND(1 << bit) != 0
 
+    def earlier_cells(self) -> Column:
+        """How many cells the pair has in earlier months."""
+        return add_up(F.bit_count(_pair_word(word)) for word in self._words())
+
     def since_last_cell(self) -> Column:
         """Months since the pair's previous cell; null on its first."""
         return F.coalesce(*[_nearest(_pair_word(word), word) for word in self._words()])

@@ -10,6 +10,7 @@ from tillgrid.features.builder import FeatureBuilder
 from tillgrid.features.encodings import SEASONAL_LAGS, Encoding, add_mean_encodings
 from tillgrid.features.history import History
 from tillgrid.features.panel import Panel
+from tillgrid.features.positions import add_positions
 from tillgrid.features.recency import LAST_BLOCK, SINCE_LAST, add_recency, with_sale_recency
 from tillgrid.features.trends import (
     PRICE_TREND,
@@ -22,7 +23,7 @@ from tillgrid.features.trends import (
 )
 from tillgrid.operators.lags import with_group_mean, with_lags
 from tillgrid.operators.nulls import fill_sentinels
-from tillgrid.operators.ordering import preview, with_position
+from tillgrid.operators.ordering import preview
 from tillgrid.operators.totals import sales_totals
 from tillgrid.sources.tables import read_inputs, read_sales, read_table
 
@@ -43,8 +44,7 @@ def combined_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's place when the whole panel is sorted by month, and when it is sorted by pair."""
-    by_month = with_position(training_panel(spark, data_dir), CELL, "month_position")
-    return with_position(by_month, [SHOP, ITEM, BLOCK], "pair_position")
+    return add_positions(Panel.of(History.of(read_sales(spark, data_dir)))).cells()
 
 
 def preview_rows(

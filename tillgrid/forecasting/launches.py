@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -23,7 +22,7 @@ from tillgrid.workspace import checkpoint
 
 # A word says something about demand only if this many items have it in their names.
 MIN_ITEMS_PER_WORD = 30
-# A trait that this many training cells share gets half of the effect that they show.
+# A trait that this many training cells share gets about half of the effect that they show.
 CELLS_FOR_HALF_EFFECT = 20
 TRAIT_BUCKETS = 2**15
 
@@ -36,11 +35,11 @@ def forecast_launches(panel: Panel, items: DataFrame, held_out_months: int = 6)
     doesn't count, as its items weren't new. ``panel`` needs category and type codes.
     """
     cells = panel.launches().with_item_attributes(_common_words(items)).cells()
-    launches = checkpoint(
-        cells.where(F.col(BLOCK).between(1, panel.timeline.valid_block)).select(
-            *CELL, TARGET, _traits().alias("traits")
-        )
+    described = cells.where(F.col(BLOCK).between(1, panel.timeline.valid_block)).select(
+        *CELL, TARGET, _traits().alias("traits")
     )
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS)
+    launches = checkpoint(hashing.transform(described).drop("traits"))
     is_held_out = F.col(BLOCK) >= panel.timeline.months - held_out_months
     train, held_out = launches.where(~is_held_out), launches.where(is_held_out)
     if training_cells := train.count():
@@ -109,9 +108,8 @@ def _traits() -> Column:
     return F.concat(traits, F.coalesce("words", F.array()))
 
 
-def _trait_model(training_cells: int) -> Pipeline:
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS)
-    regression = LinearRegression(
+def _trait_model(training_cells: int) -> LinearRegression:
+    return LinearRegression(
         labelCol=TARGET,
         regParam=CELLS_FOR_HALF_EFFECT / training_cells,
         standardization=False,
@@ -119,4 +117,3 @@ def _trait_model(training_cells: int) -> Pipeline:
         maxIter=25,
         tol=1e-4,
     )
-    return Pipeline(stages=[hashing, regression])

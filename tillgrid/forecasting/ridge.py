@@ -86,13 +86,11 @@ class MonthlyMoments:
         totals = (
             partial.select(BLOCK, F.posexplode("products").alias("place", "product"))
             .groupBy(BLOCK, "place")
-            .agg(F.sum("product"))
+            .agg(F.sum("product").alias("total"))
+            .groupBy(BLOCK)
+            .agg(F.sort_array(F.collect_list(F.struct("place", "total")))["total"])
         )
-        self._products: dict[int, np.ndarray] = {}
-        for block, place, total in totals.collect():
-            if block not in self._products:
-                self._products[block] = np.zeros(self._width**2)
-            self._products[block][place] = total
+        self._products = {block: np.array(products) for block, products in totals.collect()}
 
     @property
     def blocks(self) -> list[int]:

@@ -8,6 +8,7 @@ which give the same result.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,18 +89,24 @@ def _within_fences(prices: Column) -> Column:
     span = F.element_at(prices, -1).rows_through - 1 - first_rank
 
     def value_at(rank: Column) -> Column:
-        return F.filter(prices, lambda price: price.rows_through > first_rank + rank)[0].value
+        return F.filter(prices, lambda price: price.rows_through > rank)[0].value
 
-    def quartile(quarters: int) -> Column:
-        position = span * quarters
-        below, above = value_at(F.shiftright(position, 2)), value_at(F.shiftright(position + 3, 2))
-        return below + (above - below) * (position % 4 / 4).cast("decimal(3,2)")
+    def quartile(quarter_ranks: Column) -> Column:
+        ranks = [first_rank + F.shiftright(quarter_ranks + up, 2) for up in (0, 3)]
+        part = (quarter_ranks % 4 / 4).cast("decimal(3,2)")
+        around = F.transform(F.array(*ranks), value_at)
+        return _once(around, lambda pair: pair[0] + (pair[1] - pair[0]) * part)
 
     def keep(limits: Column) -> Column:
         return F.filter(prices, lambda p: p.value.between(limits.low_fence, limits.high_fence))
 
-    # The one-element array has the fences computed once, not once per price.
-    return F.transform(F.array(F.struct(*fences(quartile(1), quartile(3)))), keep)[0]
+    box = F.transform(F.array(span, span * 3), quartile)
+    return _once(_once(box, lambda ends: F.struct(*fences(ends[0], ends[1]))), keep)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Inside a fold Spark would otherwise compute ``value`` at every mention."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _trim_across_rows(counts: DataFrame) -> DataFrame:

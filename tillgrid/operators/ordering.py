@@ -39,29 +39,31 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str, first: int =
     )
 
 
-def with_running_total(
-    rows: DataFrame, group: str, order: Column, weight: str, running: str, total: str
+def with_running_totals(
+    rows: DataFrame, order: Column, weights: Sequence[str], group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row of a group, and over the whole group.
+    """Add each weight's sum up to and including the row, and over the row's whole ``group``.
 
-    A group may be of any size. ``group`` must not be null, and ``order`` must not tie within it.
+    They are named ``<weight>_through`` and ``<weight>_total``. A group may be of any size. Its keys
+    must not be null, and ``order`` must not tie within it.
     """
     ranged = checkpoint(
-        rows.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id())
-    )
-    whole_group = Window.partitionBy(group)
-    ranges = ranged.groupBy(group, "_range").agg(F.sum(weight).alias(weight))
-    starts = ranges.select(
-        group,
-        "_range",
-        (F.sum(weight).over(whole_group.orderBy("_range")) - F.col(weight)).alias("_start"),
-        F.sum(weight).over(whole_group).alias(total),
-    )
-    in_range = Window.partitionBy(group, "_range").orderBy(order)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(starts, [group, "_range"]).select(
-        *rows.columns, (F.col("_start") + F.sum(weight).over(so_far)).alias(running), total
+        rows.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id())
     )
+    whole_group = Window.partitionBy(*group)
+    ranges_so_far = whole_group.orderBy("_range")
+    in_range = Window.partitionBy(*group, "_range").orderBy(order)
+    rows_so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    per_range, per_row = [], []
+    for name in weights:
+        weight, start, total = F.sum(name), f"_{name}_start", f"{name}_total"
+        per_range.append((weight.over(ranges_so_far) - F.col(name)).alias(start))
+        per_range.append(weight.over(whole_group).alias(total))
+        per_row += [(F.col(start) + weight.over(rows_so_far)).alias(f"{name}_through"), total]
+    ranges = ranged.groupBy(*group, "_range").agg(*[F.sum(name).alias(name) for name in weights])
+    starts = ranges.select(*group, "_range", *per_range)
+    return ranged.join(starts, [*group, "_range"]).select(*rows.columns, *per_row)
 
 
 def with_label_codes(rows: DataFrame, column: str, name: str) -> DataFrame:

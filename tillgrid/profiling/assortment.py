@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillgrid.columns import BLOCK, CATEGORY, CELL, COUNT, ITEM, NET_UNITS, PAIR, SHOP
 from tillgrid.functions.numbers import TARGET_RANGE, clip, net_sum
 from tillgrid.operators.joins import join_lookup
-from tillgrid.operators.ordering import with_running_total
+from tillgrid.operators.ordering import with_running_totals
 from tillgrid.operators.reshape import union_all
 from tillgrid.operators.totals import sales_totals
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
@@ -102,8 +102,8 @@ def category_ranking(sales: DataFrame, items: DataFrame) -> DataFrame:
 
     # Ranking distinct totals by a running count keeps a large category out of a single task.
     ties = categorized.groupBy(CATEGORY, "item_units").agg(F.count("*").alias("tied"))
-    counted = with_running_total(ties, CATEGORY, F.desc("item_units"), "tied", "through", "size")
-    rank = (F.col("through") - F.col("tied") + 1).alias("category_rank")
+    counted = with_running_totals(ties, F.desc("item_units"), ["tied"], [CATEGORY])
+    rank = (F.col("tied_through") - F.col("tied") + 1).alias("category_rank")
     ranks = counted.join(totals, CATEGORY).select(CATEGORY, "item_units", "category_units", rank)
     ranked = join_lookup(sold, checkpoint(ranks), [CATEGORY, "item_units"])
     return ranked.select(ITEM, *ranks.columns)

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.operators.ordering import first_per_key
 from tillgrid.sources.stored import finished_tables, write_table
 
 BATCH_ID = "batch_id"
@@ -87,9 +86,14 @@ class UpsertTable:
         return self._latest(self._versions())
 
     def replaced_by(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The rows that the keys of ``rows`` had before a batch."""
-        keys = rows.select(*self._keys)
-        return self._latest(self._versions(before=batch_id).join(keys, self._keys, "semi"))
+        """The rows that the keys of ``rows`` had before a batch.
+
+        Only the range of their leading key is read, so with rising ids most old files are skipped.
+        """
+        leading = F.col(self._keys[0])
+        in_range = leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
+        candidates = self._versions(before=batch_id).where(in_range)
+        return self._latest(candidates.join(rows.select(*self._keys), self._keys, "semi"))
 
     def _versions(self, before: int | None = None) -> DataFrame:
         full = self._full_copies.batch_ids(before)[-1:]
@@ -98,7 +102,9 @@ class UpsertTable:
         return changes.unionByName(self._full_copies.batches(full)) if full else changes
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self._keys, [F.desc(BATCH_ID)]).drop(BATCH_ID)
+        values = versions.drop(*self._keys, BATCH_ID).columns
+        latest = [F.max_by(name, BATCH_ID).alias(name) for name in values]
+        return versions.groupBy(*self._keys).agg(*latest)
 
 
 class TotalsTable:
