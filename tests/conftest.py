@@ -23,7 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -79,6 +79,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_chain())
 
 
+@pytest.fixture(scope="session")
+def unsold_dir(tmp_path_factory) -> str:
+    """A chain with shops, items and test pairs, but not one sale."""
+    no_sales = {"daily_sales": [], "sales_feed": [], "sales_files": []}
+    return write_tables(tmp_path_factory.mktemp("unsold"), awkward_chain() | no_sales)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

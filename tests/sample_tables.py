@@ -72,7 +72,7 @@ SMALL_CHAIN = {
 }
 
 _SHOPS = [0, 1, 10, 11, 57, 200, -3]
-_ITEMS = [*range(1, 13), 2**40, -5]
+_ITEMS = [*range(1, 13), 2**63 - 1, -(2**63)]
 _ODD_DATES = [None, "", "31.02.2023", "7.3.23", "2023-03-05", " 5.3.2023", "5.3.2023\n", "1.1.0000"]
 
 
@@ -136,7 +136,8 @@ def _awkward_sales(chance: random.Random) -> list[tuple]:
     nets_to_zero = [sale(14, 60, 20, "0.1", 3), *returns, sale(16, 60, 20, "0")]
     mean_price_of_zero = [sale(13, 1, 21, "4"), sale(14, 1, 21, "-4"), sale(15, 1, 21, None)]
     huge = [sale(30, 1, 3, "999999999999.999999", 1), sale(31, 0, 5, "2", 10**13)]
-    return sales + sales[::25] + nets_to_zero + mean_price_of_zero + huge
+    far_off = [sale(2**31 - 1, date="31.12.9999"), sale(-(2**31), date="1.1.0001")]
+    return sales + sales[::25] + nets_to_zero + mean_price_of_zero + huge + far_off
 
 
 def _awkward_feed(chance: random.Random) -> list[tuple]:

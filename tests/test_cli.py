@@ -24,7 +24,8 @@ def csv_dir(spark, small_chain_dir, tmp_path_factory):
         ("enrich", "enriched_sales", 9),
         ("profile", "catalog_growth", 4),
         ("validate", "input_validation", 13),
-        ("forecast", "forecast", 4),
+        ("forecast --features expected_units is_new_item --penalty 0.1", "forecast", 4),
+        ("study", "feature_importance", 33),
         ("refresh --create --block 2", "features", 4),
     ],
 )

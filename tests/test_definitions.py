@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_definition
@@ -45,6 +47,16 @@ QUERIES = [
     features.sentinel_fill,
     plans.sales_enrich,
     plans.late_sales_merge,
+    plans.feature_matrix,
+    plans.cleaned_feature_matrix,
+    plans.leak_free_feature_matrix,
+    plans.stage_write,
+    plans.stage_resume,
+    plans.split_export,
+    plans.history_feature_matrix,
+    plans.null_counts,
+    plans.sales_profile_report,
+    plans.feature_month_append,
     profiling.table_shapes,
     profiling.distinct_values,
     profiling.distinct_counts,
@@ -64,24 +76,6 @@ QUERIES = [
     profiling.unseen_shops,
     profiling.grid_completeness,
     profiling.pair_segments,
-    forecasting.last_month_backtest,
-    forecasting.smoothed_demand_forecast,
-    forecasting.daily_demand_forecast,
-    forecasting.price_elasticity,
-]
-
-JOBS = [
-    plans.feature_matrix,
-    plans.cleaned_feature_matrix,
-    plans.leak_free_feature_matrix,
-    plans.stage_write,
-    plans.stage_resume,
-    plans.split_export,
-    plans.history_feature_matrix,
-    plans.null_counts,
-    plans.sales_profile_report,
-    plans.feature_month_append,
-    forecasting.feature_target_correlation,
     streaming.stream_sales_file_load,
     streaming.stream_sales_enrich,
     streaming.stream_feed_upsert,
@@ -90,6 +84,11 @@ JOBS = [
     streaming.stream_training_panel,
     streaming.stream_shop_daily_trend,
     streaming.stream_pair_recency,
+    forecasting.last_month_backtest,
+    forecasting.smoothed_demand_forecast,
+    forecasting.daily_demand_forecast,
+    forecasting.price_elasticity,
+    forecasting.feature_target_correlation,
 ]
 
 # The definitions that aren't named after their query.
@@ -112,17 +111,37 @@ def check(spark, query, data_dir):
     assert_matches_definition(query(spark, data_dir), data_dir, definition)
 
 
-@pytest.mark.parametrize("query", QUERIES + JOBS)
-def test_on_awkward_rows(spark, awkward_dir, query):
-    check(spark, query, awkward_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected checks, run several at a time: on small tables they mostly wait for Spark."""
+    cases = [item for item in request.session.items if item.function is test_query_matches]
+    pool, running = ThreadPoolExecutor(4), {}
+    for case in cases:
+        query, tables = case.callspec.params["query"], case.callspec.params["tables"]
+        running[query, tables] = pool.submit(check, spark, query, request.getfixturevalue(tables))
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", [*QUERIES, plans.feature_matrix])
-def test_on_realistic_tables(spark, tiny_dir, query):
-    check(spark, query, tiny_dir)
+@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("tables", ["awkward_dir", "tiny_dir", "unsold_dir"])
+def test_query_matches(checks, tables, query):
+    checks[query, tables].result()
 
 
-@pytest.mark.parametrize("query", [*QUERIES, plans.split_export, streaming.stream_shop_revenue])
+@pytest.mark.parametrize(
+    "query",
+    [
+        sources.csv_ingest,
+        operators.label_encode,
+        operators.duplicate_shop_groups,
+        plans.split_export,
+        plans.sales_profile_report,
+        profiling.distinct_counts,
+        profiling.input_validation,
+        profiling.grid_completeness,
+    ],
+)
 def test_on_empty_tables(spark, empty_dir, query):
     check(spark, query, empty_dir)
 

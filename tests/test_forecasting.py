@@ -1,6 +1,7 @@
 """Models against brute-force fits, and their accuracy on held-out months."""
 
 import itertools
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from tillgrid.forecasting.demand import (
     validate_model,
 )
 from tillgrid.forecasting.model_inputs import MODEL_FEATURES, model_cells
-from tillgrid.forecasting.ridge import MonthlyMoments
+from tillgrid.forecasting.ridge import MonthlyMoments, fit_ridge
 from tillgrid.forecasting.selection import compare_candidates, feature_importance
 from tillgrid.sources.tables import read_inputs, read_table
 from tillgrid.workspace import materialize
@@ -73,7 +74,7 @@ def test_validation_targets_do_not_reach_the_model(cells):
 
 
 def test_boosted_trees_can_stand_in_for_the_linear_model(cells):
-    errors = validate_model(cells, lambda *data: fit_boosted_trees(*data, trees=3)).errors.first()
+    errors = validate_model(cells, partial(fit_boosted_trees, trees=3)).errors.first()
     assert errors.rmse_model < min(errors.rmse_train_mean, errors.rmse_item_mean)
 
 
@@ -96,11 +97,15 @@ def test_sale_probabilities_are_calibrated_and_rank_well(cells, last_month):
     assert area_under_roc(scored.probability, scored.sold) > naive + 0.02
 
 
-def test_selection_ranks_candidates_and_finds_that_the_item_matters(cells):
+def test_selection_ranks_candidates_and_its_choice_forecasts_well(cells):
     ranking = compare_candidates(cells).toPandas().sort_values("candidate_rank")
     assert ranking.mean_rmse.is_monotonic_increasing and set(ranking.validation_months) == {3}
     assert list(ranking.chosen) == [True] + [False] * (len(ranking) - 1)
-    assert "date_item_avg_item_cnt" in ranking.encodings.iloc[0]
+    best = ranking.iloc[0]
+    assert "date_item_avg_item_cnt" in best.feature_groups.split()
+    learn = partial(fit_ridge, penalty=best.penalty)
+    errors = validate_model(cells, learn, best.features.split()).errors.first()
+    assert errors.rmse_model <= best.worst_rmse and errors.rmse_model < errors.rmse_item_mean
 
 
 def test_importance_ranks_every_feature(cells):
@@ -127,6 +132,13 @@ def test_errors_from_moments_equal_those_over_all_rows_and_all_shuffles(spark):
     assert moments.rmse(model, shuffled="a") ** 2 == pytest.approx(shuffled)
 
 
+def test_a_constant_feature_gets_no_weight(spark):
+    rows = [(0, 0.1, x, 3 * x + 0.7) for x in np.linspace(0, 1, 77)]
+    cells = frame(spark, f"{BLOCK} int, fixed double, x double, {TARGET} double", rows)
+    model = fit_ridge(cells, ["fixed", "x"], penalty=1e-9)
+    assert model.weights == {"fixed": 0, "x": pytest.approx(3)}
+
+
 def test_the_linear_model_is_the_exact_ridge_solution(spark, tiny_dir):
     train = defined(tiny_dir, "feature_matrix").query("split_name == 'train'")
     design = train.filter(like="avg_item_cnt_lagged").assign(intercept=1.0)

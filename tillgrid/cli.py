@@ -6,14 +6,16 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tillgrid.errors import InvalidRunError, JobError
 from tillgrid.features.builder import FeatureOptions
 from tillgrid.forecasting.demand import fit_boosted_trees, forecast_next_month, validate_model
-from tillgrid.forecasting.model_inputs import model_cells
-from tillgrid.forecasting.ridge import fit_ridge
+from tillgrid.forecasting.model_inputs import MODEL_FEATURES, model_cells
+from tillgrid.forecasting.ridge import DEFAULT_PENALTY, fit_ridge
+from tillgrid.forecasting.selection import compare_candidates, feature_importance
 from tillgrid.plans.enrich_job import enrich_sales
 from tillgrid.plans.feature_job import FeatureRun, clean_inputs, run_feature_job
 from tillgrid.plans.history_job import run_history_job
@@ -30,8 +32,6 @@ from tillgrid.streaming import feed, sales, uploads
 from tillgrid.streaming.job import StreamJob
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 
-LEARNERS = {"ridge": fit_ridge, "trees": fit_boosted_trees}
-
 STREAMS = {
     "uploads": uploads.UploadStream,
     "enriched-sales": feed.EnrichedSalesStream,
@@ -93,10 +93,21 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Judge a demand model on the last month, then forecast the test pairs."""
-    timeline, learn = _timeline(args), LEARNERS[args.model]
+    timeline, features = _timeline(args), args.features
+    learn = fit_boosted_trees if args.model == "trees" else partial(fit_ridge, penalty=args.penalty)
     cells = model_cells(_inputs(spark, args), timeline)
-    write_table(validate_model(cells, learn, timeline).errors, args.output, "errors").show()
-    forecast_next_month(cells, args.output, learn, timeline)
+    validation = validate_model(cells, learn, features, timeline)
+    write_table(validation.errors, args.output, "errors").show()
+    forecast_next_month(cells, args.output, learn, features, timeline)
+
+
+def _study(spark: SparkSession, args: Namespace) -> None:
+    """Compare feature sets and penalties for the forecast, and rank the features."""
+    timeline = _timeline(args)
+    cells = model_cells(_inputs(spark, args, HISTORY_TABLES), timeline)
+    write_table(feature_importance(cells, timeline=timeline), args.output, "feature_importance")
+    ranking = write_table(compare_candidates(cells, timeline=timeline), args.output, "candidates")
+    ranking.where("chosen").show(truncate=False, vertical=True)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -198,7 +209,11 @@ def _parser() -> ArgumentParser:
     command("validate", _validate)
 
     add = command("forecast", _forecast)
-    add("--model", choices=LEARNERS, default="ridge")
+    add("--model", choices=["ridge", "trees"], default="ridge")
+    add("--features", nargs="+", choices=MODEL_FEATURES, default=MODEL_FEATURES, metavar="NAME")
+    add("--penalty", type=float, default=DEFAULT_PENALTY, help="of the ridge model")
+
+    command("study", _study)
 
     add = command("refresh", _refresh)
     add("--block", type=int, required=True, help="the month that has closed")

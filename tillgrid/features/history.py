@@ -35,8 +35,13 @@ class History:
     @classmethod
     def of(cls, sales: DataFrame) -> History:
         """A lazy view for a single use, which reads only the sales columns that the use needs."""
-        revenue = sales_totals(sales, [SHOP, BLOCK]).select(SHOP, BLOCK, "revenue")
-        return cls(_gathered(sales_totals(sales, CELL)), revenue)
+        return cls(_gathered(sales_totals(sales, CELL)), _shop_revenue(sales))
+
+    @classmethod
+    def without_units(cls, sales: DataFrame) -> History:
+        """A lazy view that needs no shuffle by cell; for trends and recency, but no target."""
+        totals = sales_totals(sales, [ITEM, BLOCK])
+        return cls(totals.select(ITEM, BLOCK, "price_total", "priced_rows"), _shop_revenue(sales))
 
     @classmethod
     def of_units(cls, units: DataFrame) -> History:
@@ -55,6 +60,10 @@ class History:
         return cls(summary.drop("revenue_by_shop"), shop_months)
 
 
+def _shop_revenue(sales: DataFrame) -> DataFrame:
+    return sales_totals(sales, [SHOP, BLOCK]).select(SHOP, BLOCK, "revenue")
+
+
 def _gathered(cell_totals: DataFrame, *more: Column) -> DataFrame:
     """Totals per block, shop and item gathered into one row per item and month."""
     return (

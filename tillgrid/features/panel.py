@@ -40,7 +40,7 @@ from tillgrid.workspace import checkpoint
 ITEM_ATTRIBUTES = (CATEGORY, TYPE, SUB_TYPE)
 SHOP_ATTRIBUTES = (CITY,)
 
-# For each value to take from a monthly table, by its new name: the column, and how many months back.
+# Values to take from a monthly table, by their new names: the column, and how many months back.
 Picks = Mapping[str, tuple[str, int]]
 
 _KEY = "_key"
@@ -79,14 +79,18 @@ class Panel:
         test_pairs: DataFrame | None = None,
         timeline: Timeline = DEFAULT_TIMELINE,
     ) -> Panel:
-        """Each history month's shops times its items, with the zero-filled, clipped target.
+        """Each history month's shops times its items.
 
-        ``test_pairs`` become the cells of the month to forecast, with a null target. A pair
-        that is listed twice, as after merging shops, gets a cell for each of its ids.
+        If the history has units, the cells get their zero-filled, clipped target. ``test_pairs``
+        become the cells of the month to forecast, with a null target. A pair that is listed twice,
+        as after merging shops, gets a cell for each of its ids.
         """
-        items = history.item_months.where(timeline.in_history()).select(ITEM, BLOCK, UNITS_BY_SHOP)
+        units = [UNITS_BY_SHOP] if UNITS_BY_SHOP in history.item_months.columns else []
+        items = history.item_months.where(timeline.in_history()).select(ITEM, BLOCK, *units)
         shops = history.shop_months.where(timeline.in_history()).select(SHOP, BLOCK)
-        columns = _passed_through(CELL) | {TARGET: F.when(timeline.in_history(), clip(net_units()))}
+        columns = _passed_through(CELL)
+        if units:
+            columns[TARGET] = F.when(timeline.in_history(), clip(net_units()))
         if test_pairs is not None:
             tests = test_pairs.withColumn(BLOCK, F.lit(timeline.test_block))
             # Like its units, an item's list of test pairs is no longer than the list of shops.

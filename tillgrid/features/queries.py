@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.columns import BLOCK, CATEGORY, CELL, ITEM, SHOP, TARGET
+from tillgrid.columns import BLOCK, CATEGORY, CELL, ITEM, PAIR_ID, SHOP, TARGET
 from tillgrid.features.builder import FeatureBuilder
 from tillgrid.features.encodings import SEASONAL_LAGS, Encoding, add_mean_encodings
 from tillgrid.features.history import History
@@ -57,8 +57,7 @@ def preview_rows(
 
 def calendar_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell with its pair's target exactly 1, 2, 3, 6 and 12 months earlier."""
-    panel, _ = _panel_with_test_pairs(spark, data_dir)
-    return with_lags(panel.cells().select(*CELL, TARGET), TARGET, SEASONAL_LAGS)
+    return with_lags(_targets_and_test_pairs(spark, data_dir), TARGET, SEASONAL_LAGS)
 
 
 def mean_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,25 +92,25 @@ def shop_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's monthly item price, and the latest move of that price from its all-time mean."""
-    panel, history = _panel_with_test_pairs(spark, data_dir)
+    panel, history = _panel_without_target(spark, data_dir)
     return _new_columns(panel, add_price_trend(panel, history))
 
 
 def price_trend_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's most recent known price within six months, against the item's mean."""
-    panel, history = _panel_with_test_pairs(spark, data_dir)
+    panel, history = _panel_without_target(spark, data_dir)
     return _new_columns(panel, add_latest_price_change(panel, history))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell with last month's revenue of its shop, relative to that shop's usual month."""
-    panel, history = _panel_with_test_pairs(spark, data_dir)
+    panel, history = _panel_without_target(spark, data_dir)
     return _new_columns(panel, add_revenue_trend(panel, history))
 
 
 def revenue_trend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many cells have no revenue trend and why. The export fills these with 0."""
-    panel, history = _panel_with_test_pairs(spark, data_dir)
+    panel, history = _panel_without_target(spark, data_dir)
     cells = add_recency(add_revenue_trend(panel, history)).cells()
     missing, since_last = F.isnull(REVENUE_TREND), F.col(SINCE_LAST)
     return cells.groupBy(BLOCK).agg(
@@ -125,25 +124,29 @@ def revenue_trend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months since a pair was last in the panel, and since the pair and the item first were."""
-    panel, _ = _panel_with_test_pairs(spark, data_dir)
+    panel, _ = _panel_without_target(spark, data_dir)
     return _new_columns(panel, add_recency(panel))
 
 
 def recency_from_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months since a pair's last and first real sale, and since the item's first."""
-    panel, _ = _panel_with_test_pairs(spark, data_dir)
-    return with_sale_recency(panel.cells().select(*CELL, TARGET)).drop(TARGET)
+    return with_sale_recency(_targets_and_test_pairs(spark, data_dir)).drop(TARGET)
 
 
 def sentinel_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price trend and recency, with markers that a model can take in place of nulls."""
-    panel, history = _panel_with_test_pairs(spark, data_dir)
+    panel, history = _panel_without_target(spark, data_dir)
     cells = add_recency(add_price_trend(panel, history)).cells()
     return fill_sentinels(cells.select(*CELL, PRICE_TREND, LAST_BLOCK, SINCE_LAST), SENTINELS)
 
 
-def _panel_with_test_pairs(spark: SparkSession, data_dir: str) -> tuple[Panel, History]:
+def _targets_and_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     history = History.of(read_sales(spark, data_dir))
+    return Panel.of(history, read_table(spark, data_dir, "test_pairs")).cells().drop(PAIR_ID)
+
+
+def _panel_without_target(spark: SparkSession, data_dir: str) -> tuple[Panel, History]:
+    history = History.without_units(read_sales(spark, data_dir))
     return Panel.of(history, read_table(spark, data_dir, "test_pairs")), history
 
 

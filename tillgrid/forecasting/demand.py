@@ -50,7 +50,10 @@ def fit_boosted_trees(
 
 
 def validate_model(
-    cells: DataFrame, learn: Learner = fit_ridge, timeline: Timeline = DEFAULT_TIMELINE
+    cells: DataFrame,
+    learn: Learner = fit_ridge,
+    features: Sequence[str] = MODEL_FEATURES,
+    timeline: Timeline = DEFAULT_TIMELINE,
 ) -> Validation:
     """Fit on the training months and predict the validation month.
 
@@ -58,7 +61,7 @@ def validate_model(
     """
     splits = timeline.splits()
     train = cells.where(splits["train"])
-    scored = _predict(learn(train, MODEL_FEATURES), cells.where(splits["valid"]))
+    scored = _predict(learn(train, features), cells.where(splits["valid"]))
     scored = checkpoint(scored.select(*PAIR, TARGET, PREDICTION, ITEM_MEAN_LAST_MONTH))
     forecasts = {
         "rmse_model": F.col(PREDICTION),
@@ -73,10 +76,11 @@ def forecast_next_month(
     cells: DataFrame,
     output_dir: str,
     learn: Learner = fit_ridge,
+    features: Sequence[str] = MODEL_FEATURES,
     timeline: Timeline = DEFAULT_TIMELINE,
 ) -> DataFrame:
     """Fit on all labelled months, predict every test pair, and write the table ``forecast``."""
-    model = learn(cells.where(timeline.in_history()), MODEL_FEATURES)
+    model = learn(cells.where(timeline.in_history()), features)
     scored = _predict(model, cells.where(timeline.splits()["test"]))
     forecast = checkpoint(scored.select(PAIR_ID, *PAIR, PREDICTION))
     write_table(forecast.select(PAIR_ID, PREDICTION), output_dir, "forecast")
@@ -84,7 +88,7 @@ def forecast_next_month(
 
 
 def sale_probabilities(cells: DataFrame, timeline: Timeline = DEFAULT_TIMELINE) -> DataFrame:
-    """For each cell of the validation month: whether it sold, and a logistic model's odds of it."""
+    """For each cell of the validation month: whether it sold, and a logistic model's chance."""
     splits = timeline.splits()
     labelled = cells.withColumn("sold", F.col(TARGET) > 0)
     log_odds = _fit_log_odds(labelled.where(splits["train"]))

@@ -19,6 +19,9 @@ from tillgrid.columns import BLOCK, TARGET
 from tillgrid.functions.numbers import add_up
 
 PREDICTION = "prediction"
+DEFAULT_PENALTY = 0.001
+
+_ROUNDING_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -104,10 +107,15 @@ class MonthlyMoments:
         cells = round(products[-1, -1])
         averages = products / max(cells, 1)
         means = averages[-1, :-1]
-        return Moments(self._columns, cells, means, averages[:-1, :-1] - np.outer(means, means))
+        covariances = averages[:-1, :-1] - np.outer(means, means)
+        # What rounding leaves of a constant column's variance is cleared, so that its weight is 0.
+        varies = np.diag(covariances) > _ROUNDING_NOISE * means**2
+        return Moments(self._columns, cells, means, covariances * np.outer(varies, varies))
 
 
-def fit_ridge(cells: DataFrame, features: Sequence[str], penalty: float = 0.001) -> LinearModel:
+def fit_ridge(
+    cells: DataFrame, features: Sequence[str], penalty: float = DEFAULT_PENALTY
+) -> LinearModel:
     """Fit the target of all ``cells``."""
     months = MonthlyMoments(cells, features)
     return months.over(months.blocks).fit(features, penalty)

@@ -14,14 +14,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.columns import SPLIT, TARGET
-from tillgrid.features.encodings import Encoding
-from tillgrid.forecasting.model_inputs import CONTEXT_FEATURES, MODEL_ENCODINGS, MODEL_FEATURES
-from tillgrid.forecasting.ridge import Moments, MonthlyMoments
+from tillgrid.forecasting.model_inputs import (
+    CONTEXT_FEATURES,
+    INTERACTION_FEATURES,
+    MODEL_ENCODINGS,
+    MODEL_FEATURES,
+)
+from tillgrid.forecasting.ridge import DEFAULT_PENALTY, Moments, MonthlyMoments
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 
+# Features that are taken or left together, each with the number of months that it looks back.
+FEATURE_GROUPS = {
+    **{encoding.name: encoding.outputs(same_month=False) for encoding in MODEL_ENCODINGS},
+    "interactions": dict.fromkeys(INTERACTION_FEATURES, 1),
+}
+
 _CANDIDATE_SCHEMA = (
-    "candidate_rank int, chosen boolean, encodings string, max_lag int, penalty double, "
-    "feature_count int, validation_months int, mean_rmse double, worst_rmse double"
+    "candidate_rank int, chosen boolean, feature_groups string, max_lag int, penalty double, "
+    "validation_months int, mean_rmse double, worst_rmse double, features string"
 )
 _IMPORTANCE_SCHEMA = (
     "importance_rank int, feature_name string, weight double, validation_rmse double, "
@@ -46,14 +56,13 @@ class _Fold:
 
 @dataclass(frozen=True)
 class _Candidate:
-    encodings: tuple[Encoding, ...]
+    groups: tuple[str, ...]
     max_lag: int
     penalty: float
 
     def features(self) -> list[str]:
-        outputs = [encoding.outputs(same_month=False).items() for encoding in self.encodings]
-        lags = [name for name, lag in itertools.chain(*outputs) if lag <= self.max_lag]
-        return [*CONTEXT_FEATURES, *lags]
+        lags = itertools.chain(*[FEATURE_GROUPS[group].items() for group in self.groups])
+        return [*CONTEXT_FEATURES, *[name for name, lag in lags if lag <= self.max_lag]]
 
     def errors(self, folds: Sequence[_Fold]) -> list[float]:
         return [fold.rmse(self.features(), self.penalty) for fold in folds]
@@ -66,10 +75,11 @@ def compare_candidates(
     validation_months: int = 3,
     timeline: Timeline = DEFAULT_TIMELINE,
 ) -> DataFrame:
-    """Rank choices of encodings, lags and penalty by their mean error over the last few months.
+    """Rank choices of feature groups, lags and penalty by their mean error in the last months.
 
     Each of those months is predicted by a model fitted on all months before it. For every lag limit
-    and penalty, encodings are added one at a time, the most helpful first.
+    and penalty, groups are added one at a time, the most helpful first. The chosen row's features
+    and penalty can be handed to the forecast.
     """
     months = MonthlyMoments(cells.where(timeline.in_history()), MODEL_FEATURES)
     folds = [_Fold.at(months, block) for block in months.blocks[1:][-validation_months:]]
@@ -80,13 +90,13 @@ def compare_candidates(
         (
             rank,
             rank == 1,
-            ", ".join(encoding.name for encoding in candidate.encodings),
+            " ".join(candidate.groups),
             candidate.max_lag,
             candidate.penalty,
-            len(candidate.features()),
             len(folds),
             fmean(candidate.errors(folds)),
             max(candidate.errors(folds)),
+            " ".join(candidate.features()),
         )
         for rank, candidate in enumerate(tried, start=1)
     ]
@@ -94,7 +104,7 @@ def compare_candidates(
 
 
 def feature_importance(
-    cells: DataFrame, penalty: float = 0.001, timeline: Timeline = DEFAULT_TIMELINE
+    cells: DataFrame, penalty: float = DEFAULT_PENALTY, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Rank the features by how much the validation error grows when each is shuffled.
 
@@ -141,8 +151,8 @@ def screen_features(cells: DataFrame, features: Sequence[str], by: str = SPLIT)
 
 def _add_greedily(folds: Sequence[_Fold], max_lag: int, penalty: float) -> Iterator[_Candidate]:
     chosen = ()
-    while remaining := [encoding for encoding in MODEL_ENCODINGS if encoding not in chosen]:
-        extended = [_Candidate((*chosen, encoding), max_lag, penalty) for encoding in remaining]
+    while remaining := [group for group in FEATURE_GROUPS if group not in chosen]:
+        extended = [_Candidate((*chosen, group), max_lag, penalty) for group in remaining]
         best = min(extended, key=lambda candidate: fmean(candidate.errors(folds)))
         yield best
-        chosen = best.encodings
+        chosen = best.groups

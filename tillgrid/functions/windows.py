@@ -11,8 +11,8 @@ from tillgrid.columns import BLOCK
 
 
 def by_month(*keys: str) -> WindowSpec:
-    """The rows that share ``keys``, in block order."""
-    return Window.partitionBy(*keys).orderBy(BLOCK)
+    """The rows that share ``keys``, in block order; 64 bits wide, so no frame can overflow."""
+    return Window.partitionBy(*keys).orderBy(F.col(BLOCK).cast("bigint"))
 
 
 def lag_name(column: str, months: int) -> str:

@@ -22,20 +22,20 @@ def validate(inputs: Inputs, timeline: Timeline = DEFAULT_TIMELINE) -> DataFrame
     each date is parsed and each id looked up once however often it occurs.
     """
     sales = inputs.daily_sales
-    references = {
+    listings = {
         "unknown_item": (sales, ITEM, inputs.item_catalog),
         "unknown_shop": (sales, SHOP, inputs.shops),
         "unknown_category": (inputs.item_catalog, CATEGORY, inputs.item_categories),
     }
     if inputs.test_pairs is not None:
-        references["unknown_test_item"] = (inputs.test_pairs, ITEM, inputs.item_catalog)
-        references["unknown_test_shop"] = (inputs.test_pairs, SHOP, inputs.shops)
+        listings["unknown_test_item"] = (inputs.test_pairs, ITEM, inputs.item_catalog)
+        listings["unknown_test_shop"] = (inputs.test_pairs, SHOP, inputs.shops)
     return union_all(
         [
             _check_calendar(sales, timeline),
             _check_amounts(sales),
             _check_repeats(sales),
-            *[_check_reference(rule, *reference) for rule, reference in references.items()],
+            *[_check_listed(rule, *listing) for rule, listing in listings.items()],
         ]
     )
 
@@ -64,7 +64,7 @@ def _check_repeats(sales: DataFrame) -> DataFrame:
     return _tally(sales.groupBy(*sales.columns).count(), {"repeated_row": F.col("count") - 1})
 
 
-def _check_reference(rule: str, rows: DataFrame, key: str, listing: DataFrame) -> DataFrame:
+def _check_listed(rule: str, rows: DataFrame, key: str, listing: DataFrame) -> DataFrame:
     listed = listing.select(key, F.lit(True).alias("listed"))
     counts = rows.groupBy(key).count().join(listed, key, "left")
     return _tally(counts, {rule: _rows_if(F.isnull("listed"))})

@@ -30,8 +30,8 @@ class MonthlyTable:
     def create(self, rows: DataFrame, last_block: int) -> None:
         """Write the table, which must not exist yet.
 
-        ``last_block`` gets a partition even if it has no rows. That shows how far the table reaches,
-        and gives an empty table a schema.
+        ``last_block`` gets a partition even if it has no rows. That shows how far the table
+        reaches, and gives an empty table a schema.
         """
         rows.write.partitionBy(BLOCK).parquet(self.path)
         if last_block not in self.blocks():

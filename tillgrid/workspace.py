@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
-        raise InvalidRunError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor reaches")
+        raise InvalidRunError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
     with _setup:
         return _local_folder().name
 
