@@ -1,5 +1,7 @@
 """Streams count every row once, whatever fails in between."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,6 +59,15 @@ def test_uploads_end_up_in_the_tables_that_the_log_describes(spark, tmp_path):
     assert (job.sales.read().count(), job.quarantine.read().count()) == tuple(logged) == (3, 11)
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
+    job, inbox = UploadStream(spark, str(tmp_path)), tmp_path / "inbox"
+    job.catch_up(deliver_in_two_files(inbox, "sales_files"))
+    pq.write_table(arrow_table("sales_files", [(777, "found.csv", None)]), inbox / "old.parquet")
+    os.utime(inbox / "old.parquet", (1e9, 1e9))
+    job.catch_up(str(inbox))
+    assert rows_of(job.result().where("file_id = 777")) == [(777, "found.csv", 0, 0, 0)]
+
+
 def test_readers_skip_unfinished_batches(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert rows_of(table.read()) == []

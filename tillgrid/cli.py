@@ -24,7 +24,7 @@ from tillgrid.plans.monthly_refresh import FeatureStore
 from tillgrid.plans.profile_job import HEADLINE, run_profile_job
 from tillgrid.profiling.validation import validate
 from tillgrid.session import build_session
-from tillgrid.sources.csv_files import CsvFolder
+from tillgrid.sources.csv_files import TABLES_WITH_NAMES, CsvFolder
 from tillgrid.sources.stored import write_table
 from tillgrid.sources.tables import HISTORY_TABLES, INPUT_TABLES, SCHEMAS, Inputs, read_inputs
 from tillgrid.sources.uploads import load_uploads
@@ -149,7 +149,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
 def _inputs(spark: SparkSession, args: Namespace, tables: Sequence[str] = INPUT_TABLES) -> Inputs:
     if args.format == "parquet":
         return read_inputs(spark, args.input, tables)
-    return CsvFolder(args.input, dict(args.file)).read(spark, tables)
+    return CsvFolder(args.input, dict(args.file), frozenset(args.multiline)).read(spark, tables)
 
 
 def _timeline(args: Namespace) -> Timeline:
@@ -185,6 +185,7 @@ def _parser() -> ArgumentParser:
     add("--input", required=True, help="folder of the input tables")
     add("--format", choices=["csv", "parquet"], default="csv")
     add("--file", type=_file_name, action="append", default=[], metavar="TABLE=NAME")
+    add("--multiline", nargs="*", default=TABLES_WITH_NAMES, help="tables with breaks in values")
 
     parser = ArgumentParser(prog="tillgrid")
     commands = parser.add_subparsers(required=True, metavar="JOB")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.columns import BLOCK, CATEGORY, ITEM, NET_UNITS
-from tillgrid.operators.dimensions import with_category
+from tillgrid.operators.dimensions import categorized
 from tillgrid.operators.totals import mean_price, sales_totals
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 
@@ -33,7 +33,7 @@ def category_elasticities(
     variation = F.sum("variation")
     slope = F.when(variation >= MIN_PRICE_VARIATION, F.try_divide(F.sum("covariation"), variation))
     return (
-        with_category(per_item, items)
+        per_item.join(categorized(items), ITEM)
         .groupBy(CATEGORY)
         .agg(
             F.count("*").alias("item_count"),

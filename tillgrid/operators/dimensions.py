@@ -32,10 +32,9 @@ def item_codes(items: DataFrame, categories: DataFrame) -> DataFrame:
     return join_lookup(items, codes, [CATEGORY]).select(ITEM, CATEGORY, TYPE, SUB_TYPE)
 
 
-def with_category(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the item's category, keeping only the rows whose item has one."""
-    categorized = items.select(ITEM, CATEGORY).where(F.col(CATEGORY).isNotNull())
-    return join_lookup(rows, categorized, [ITEM], "inner")
+def categorized(items: DataFrame) -> DataFrame:
+    """The id and category of every item that has one."""
+    return items.select(ITEM, CATEGORY).where(F.col(CATEGORY).isNotNull())
 
 
 class Attributes:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillgrid.columns import BLOCK, CATEGORY, COUNT, PRICE
 from tillgrid.concurrency import map_concurrently
 from tillgrid.functions.numbers import net_sum
-from tillgrid.operators.dimensions import with_category
+from tillgrid.operators.dimensions import categorized
+from tillgrid.operators.joins import join_lookup
 from tillgrid.operators.quantiles import (
     QUARTILES,
     estimated_quantiles,
@@ -85,7 +86,7 @@ def estimated_price_quartiles(
     sales: DataFrame, items: DataFrame, rank_error: float = 0.01
 ) -> DataFrame:
     """Estimated quartiles of the prices of each category's sales in each month."""
-    priced = with_category(sales.where(F.col(PRICE).isNotNull()), items)
+    priced = join_lookup(sales.where(F.isnotnull(PRICE)), categorized(items), [ITEM], "inner")
     estimates = estimated_quantiles(PRICE, list(QUARTILES.values()), rank_error)
     return priced.groupBy(BLOCK, CATEGORY).agg(
         F.count("*").alias("value_count"),

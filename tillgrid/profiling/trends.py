@@ -12,7 +12,7 @@ from tillgrid.functions.dates import year_month
 from tillgrid.functions.numbers import net_sum, relative_change
 from tillgrid.functions.windows import trailing_mean
 from tillgrid.operators.cleaning import with_readable_date
-from tillgrid.operators.dimensions import with_category
+from tillgrid.operators.dimensions import categorized
 from tillgrid.operators.totals import mean_price, sales_totals
 
 TOTAL_UNITS = "total_units"
@@ -62,7 +62,7 @@ def item_summary_by_month(sales: DataFrame, items: DataFrame) -> DataFrame:
     """Mean price and net units per calendar month, shop and item, for items with a category."""
     month = year_month(F.col(SALE_DATE)).alias("year_month")
     totals = sales_totals(with_readable_date(sales), [month, SHOP, ITEM])
-    return with_category(totals, items).select(
+    return totals.join(categorized(items), ITEM).select(
         "year_month",
         SHOP,
         ITEM,

@@ -30,7 +30,10 @@ MAX_GENERATED_METHOD_BYTES = 3000
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Without ``master``, the one given to spark-submit applies."""
+    """Get or create a session. ``settings`` take precedence over those above.
+
+    Without ``master``, the one given to spark-submit applies.
+    """
     builder = SparkSession.builder.appName("tillgrid").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)

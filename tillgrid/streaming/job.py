@@ -48,6 +48,8 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Read ``inbox`` every ``interval``, such as "1 minute", or else until it is caught up."""
         reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
+        # By default Spark ignores a file that was last changed a week before the newest one.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
