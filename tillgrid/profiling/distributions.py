@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgrid.columns import BLOCK, CATEGORY, COUNT, PRICE
+from tillgrid.columns import BLOCK, CATEGORY, COUNT, ITEM, PRICE
 from tillgrid.concurrency import map_concurrently
 from tillgrid.functions.numbers import net_sum
 from tillgrid.operators.dimensions import categorized
