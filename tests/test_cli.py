@@ -66,3 +66,11 @@ def test_a_refused_run_ends_with_its_reason(spark, small_chain_dir, tmp_path):
     folders = ["--input", small_chain_dir, "--format", "parquet", "--output", str(tmp_path)]
     with pytest.raises(SystemExit, match="preprocessed_data_step_4 is missing"):
         main(["features", *folders, "--resume-from", "4"])
+
+
+def test_running_and_listing_ready_made_queries(spark, small_chain_dir, tmp_path, capsys):
+    main(["query", "unseen_items", "--input", small_chain_dir, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "unseen_items")).where("unseen").count() == 1
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "seasonal_sales" in capsys.readouterr().out

@@ -3,6 +3,7 @@
 import math
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -30,15 +31,18 @@ def test_dates_are_day_first_with_or_without_padding(apply):
     assert apply(dates.parse_day_first, texts) == [date(2023, 3, 5)] * 2 + [date(2024, 2, 29)]
 
 
+def test_the_separator_can_be_chosen(apply):
+    slashed = partial(dates.parse_day_first, separator="/")
+    assert apply(slashed, ["5/3/2023", "5.3.2023"]) == [date(2023, 3, 5), None]
+
+
 def test_other_texts_are_no_date(apply):
     texts = [None, "", "31.02.2023", "7.3.23", "2023-03-05", "5.3.2023\n", "5.3.+2023", "٥.3.2023"]
     assert apply(dates.parse_day_first, texts) == [None] * len(texts)
 
 
 def test_strict_parsing_fails_on_unreadable_text_but_not_on_null(apply):
-    def strict(text):
-        return dates.parse_day_first(text, strict=True)
-
+    strict = partial(dates.parse_day_first, strict=True)
     assert apply(strict, ["1.1.2022", None]) == [date(2022, 1, 1), None]
     with pytest.raises(SparkRuntimeException, match="unreadable sale date: '31.02.2023'"):
         apply(strict, ["31.02.2023"])

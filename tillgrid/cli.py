@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tillgrid.catalog import ready_made_queries
 from tillgrid.errors import InvalidRunError, JobError
 from tillgrid.features.builder import FeatureOptions
 from tillgrid.forecasting.demand import fit_boosted_trees, forecast_next_month, validate_model
@@ -137,6 +138,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(args.inbox, args.interval, args.files_per_batch).awaitTermination()
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries and write its result."""
+    result = ready_made_queries()[args.name](spark, args.input)
+    write_table(result, args.output, args.name).show()
+
+
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     job = STREAMS[args.job]
     if job is not feed.EnrichedSalesStream:
@@ -171,31 +178,55 @@ def _file_name(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    common = ArgumentParser(add_help=False)
-    add = common.add_argument
+    parser = ArgumentParser(prog="tillgrid")
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    jobs = {
+        "features": (_features, _input_options, _feature_options),
+        "history": (_history, _input_options),
+        "enrich": (_enrich, _input_options),
+        "profile": (_profile, _input_options),
+        "validate": (_validate, _input_options),
+        "forecast": (_forecast, _input_options, _model_options),
+        "study": (_study, _input_options),
+        "refresh": (_refresh, _input_options, _refresh_options),
+        "merge-late": (_merge_late, _timeline_options, _merge_options),
+        "load-uploads": (_load_uploads, _upload_options),
+        "stream": (_stream, _timeline_options, _stream_options),
+        "query": (_query, _query_options),
+    }
+    for name, (run, *option_sets) in jobs.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_options in (_common_options, *option_sets):
+            add_options(command)
+    return parser
+
+
+def _common_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("--output", required=True, help="folder to write to")
     add("--master", help="Spark master; leave out under spark-submit")
     add("--conf", type=_assignment, action="append", default=[], metavar="SETTING=VALUE")
+
+
+def _timeline_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("--months", type=int, default=DEFAULT_TIMELINE.months, help="length of the history")
     add("--warm-up", type=int, default=DEFAULT_TIMELINE.warm_up, help="months that only feed lags")
     add("--first-year", type=int, default=DEFAULT_TIMELINE.first_year, help="year of block 0")
 
-    reading = ArgumentParser(add_help=False, parents=[common])
-    add = reading.add_argument
+
+def _input_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("--input", required=True, help="folder of the input tables")
     add("--format", choices=["csv", "parquet"], default="csv")
     add("--file", type=_file_name, action="append", default=[], metavar="TABLE=NAME")
     add("--multiline", nargs="*", default=TABLES_WITH_NAMES, help="tables with breaks in values")
+    _timeline_options(command)
 
-    parser = ArgumentParser(prog="tillgrid")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-
-    def command(name: str, run: Callable, parent: ArgumentParser = reading) -> Callable:
-        subparser = commands.add_parser(name, parents=[parent], help=run.__doc__)
-        subparser.set_defaults(run=run)
-        return subparser.add_argument
 
-    add = command("features", _features)
+def _feature_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("--snapshots", help="folder for snapshots; by default inside the output folder")
     add("--run-date", type=date.fromisoformat, default=date.today())
     add("--resume-from", type=int, default=0, metavar="STEP", help="start from this snapshot")
@@ -204,33 +235,42 @@ def _parser() -> ArgumentParser:
     add("--leak-free", action="store_true", help="use no figure of a row's own or a later month")
     add("--clean", action="store_true", help="trim outliers and merge duplicate shops first")
 
-    command("history", _history)
-    command("enrich", _enrich)
-    command("profile", _profile)
-    command("validate", _validate)
 
-    add = command("forecast", _forecast)
+def _model_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("--model", choices=["ridge", "trees"], default="ridge")
     add("--features", nargs="+", choices=MODEL_FEATURES, default=MODEL_FEATURES, metavar="NAME")
     add("--penalty", type=float, default=DEFAULT_PENALTY, help="of the ridge model")
 
-    command("study", _study)
 
-    add = command("refresh", _refresh)
+def _refresh_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("--block", type=int, required=True, help="the month that has closed")
     add("--create", action="store_true", help="start the store with all months up to that one")
 
-    add = command("merge-late", _merge_late, common)
+
+def _merge_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("--feed", required=True, help="Parquet table of postings")
     add("--create-from", metavar="SALES", help="first store the panel of this Parquet table")
 
-    add = command("load-uploads", _load_uploads, common)
-    add("--uploads", required=True, help="Parquet table of raw uploads")
 
-    add = command("stream", _stream, common)
+def _upload_options(command: ArgumentParser) -> None:
+    command.add_argument("--uploads", required=True, help="Parquet table of raw uploads")
+
+
+def _stream_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("job", choices=STREAMS)
     add("--inbox", required=True, help="folder in which Parquet files arrive")
     add("--interval", help='keep running at this interval, such as "1 minute"')
     add("--files-per-batch", type=int)
     add("--dimensions", help="folder of the Parquet item, category and shop tables")
-    return parser
+
+
+def _query_options(command: ArgumentParser) -> None:
+    queries = ready_made_queries()
+    command.add_argument("name", choices=queries, metavar="NAME", help="one of those below")
+    command.add_argument("--input", required=True, help="folder of the Parquet tables")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())

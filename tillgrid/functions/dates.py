@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day.month.year with optional padding. The pattern rejects what the parser alone would let pass:
-# longer or signed numbers, and the year 0.
-DAY_FIRST_FORMAT = "d.M.yyyy"
-DAY_FIRST_PATTERN = r"\A[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}\z"
+# Day, month and year with optional padding. The patterns reject what the parser alone would let
+# pass: longer or signed numbers, and the year 0.
+_PART_FORMATS = ("d", "M", "yyyy")
+_PART_PATTERNS = ("[0-9]{1,2}", "[0-9]{1,2}", "(?!0000)[0-9]{4}")
 
 
-def parse_day_first(text: Column, strict: bool = False) -> Column:
+def parse_day_first(text: Column, strict: bool = False, separator: str = ".") -> Column:
     """The day that a text such as ``5.3.2023`` names.
 
     Any other text gives null, or fails the job if ``strict``. Null always gives null.
     """
-    day = F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_date(text, DAY_FIRST_FORMAT))
+    is_well_formed = text.rlike(rf"\A{re.escape(separator).join(_PART_PATTERNS)}\z")
+    day = F.when(is_well_formed, F.try_to_date(text, separator.join(_PART_FORMATS)))
     if not strict:
         return day
     failure = F.raise_error(F.concat(F.lit("unreadable sale date: '"), text, F.lit("'")))
