@@ -17,15 +17,16 @@ from tillgrid.operators.base_prices import base_prices
 from tillgrid.operators.cleaning import merge_shops, trim_outliers
 from tillgrid.operators.components import connected_components
 from tillgrid.operators.duplicates import similar_shops
-from tillgrid.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, salted_join
+from tillgrid.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, join_lookups, salted_join
 from tillgrid.operators.lags import with_group_mean, with_lags
 from tillgrid.operators.narrowing import narrow
 from tillgrid.operators.nulls import fill_sentinels, nulls_per_column, zero_fill
 from tillgrid.operators.ordering import sort_rows, with_position
 from tillgrid.operators.quantiles import quantile, ranked_values
 from tillgrid.operators.queries import duplicate_shop_groups
+from tillgrid.plans.enrich_job import enrich_sales
 from tillgrid.profiling.distributions import Distributions
-from tillgrid.sources.tables import read_sales
+from tillgrid.sources.tables import read_inputs, read_sales
 
 
 def test_a_lookup_is_measured_in_bytes_not_rows(spark, configure):
@@ -43,13 +44,15 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_salted_join_spreads_identical_hot_rows(spark, configure):
+def test_salted_joins_spread_identical_hot_rows(spark, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
-    key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("id")
-    rows = spark.range(6400, numPartitions=32).select(key)
-    joined = salted_join(rows, spark.range(6400), ["id"])
-    sizes = joined.groupBy(F.spark_partition_id()).count()
-    assert sizes.agg(F.max("count")).first()[0] < 6400 / 6
+    key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id"))
+    rows = spark.range(6400, numPartitions=32).select(*[key.alias(name) for name in "abc"])
+    lookups = {name: Lookup.measure(spark.range(6400).toDF(name)) for name in "abc"}
+    for joined in (salted_join(rows, lookups["a"].table, ["a"]), join_lookups(rows, lookups)):
+        sizes = joined.groupBy(F.spark_partition_id()).count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        assert total == 6400 and largest < total / 6
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -62,7 +65,7 @@ def test_positions_follow_the_global_order_with_nulls_last(spark):
     assert numbered == [(value, place) for place, value in enumerate(ordered, start=1)]
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @example([1, 2, 3, 4])
 @example([5] * 1000 + [6])
 @given(st.lists(st.integers(-5, 5) | st.integers(-(10**12), 10**12), min_size=1))
@@ -80,6 +83,11 @@ def test_a_value_on_a_fence_is_within_the_whiskers(spark):
     assert rows_of(figures) == [("item_price", 0.1, 0.2, 0.3, 0.1, 0.6, 1, 1)]
 
 
+def test_a_filter_on_enriched_sales_reaches_the_scan(spark, small_chain_dir, capsys):
+    enrich_sales(read_inputs(spark, small_chain_dir)).where("item_cnt_day = 2").explain("formatted")
+    assert "EqualTo(item_cnt_day,2.0)" in capsys.readouterr().out
+
+
 def test_the_count_cutoff_comes_from_the_sales_that_pass_the_price_cutoff(spark):
     amounts = [("-1", 1), ("10", 1), ("20", 2), ("30", 3), ("40", -1), ("1000", 9)]
     sales = frame(spark, "daily_sales", [sale(price=p, count=c) for p, c in amounts])

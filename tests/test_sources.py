@@ -29,7 +29,7 @@ def load_sales(spark, tmp_path):
     return load
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @example([" a ", "a\r\nb", "\r", "\n", '"', '""', "\\", '\\"', "a,b", "#x", "\ufeffa", "\0", "NaN"])
 @given(st.lists(st.none() | st.text() | st.text('",\\\r\n \t#'), min_size=20, max_size=40))
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):

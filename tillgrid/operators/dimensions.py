@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillgrid.columns import CATEGORY, CITY, ITEM, SHOP, SUB_TYPE, TYPE
 from tillgrid.concurrency import map_concurrently
 from tillgrid.functions.names import city_of, sub_type_of, type_of
-from tillgrid.operators.joins import Lookup, join_lookup
+from tillgrid.operators.joins import Lookup, join_lookup, join_lookups
 
 
 def shop_codes(shops: DataFrame) -> DataFrame:
@@ -41,17 +41,14 @@ class Attributes:
     """The raw item, category and shop tables, measured once for any number of joins."""
 
     def __init__(self, items: DataFrame, categories: DataFrame, shops: DataFrame) -> None:
-        tables = [items, categories, shops]
+        tables = [join_lookup(items, categories, [CATEGORY]), shops]
         lookups = map_concurrently(items.sparkSession, Lookup.measure, tables)
-        self._lookups = dict(zip([ITEM, CATEGORY, SHOP], lookups))
+        self._lookups = dict(zip([ITEM, SHOP], lookups))
 
     def attach_to(self, sales: DataFrame) -> DataFrame:
         """Add the item's name and category, and the category's and shop's names, where listed."""
-        enriched = sales
-        for key, lookup in self._lookups.items():
-            enriched = lookup.join_to(enriched, [key])
         added = ["item_name", CATEGORY, "item_category_name", "shop_name"]
-        return enriched.select(*sales.columns, *added)
+        return join_lookups(sales, self._lookups).select(*sales.columns, *added)
 
 
 def _code(column: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +61,21 @@ def join_lookup(
     return Lookup.measure(table).join_to(rows, keys, how)
 
 
+def join_lookups(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+    """Left-join several tables, each on the column of ``rows`` that it is listed under.
+
+    Hot keys and salts all come from ``rows`` as given, so no join is run twice to find them, and no
+    join's partitioning can bunch up the next one's.
+    """
+    joined = _with_partition(rows)
+    for key, lookup in lookups.items():
+        if lookup.is_small:
+            joined = lookup.join_to(joined, [key])
+        else:
+            joined = _join_on_salt(joined, lookup.table, [key], _hot_keys(rows, [key]), "left")
+    return joined.drop("_partition")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -70,23 +85,29 @@ def salted_join(
     partition: unlike a hash it separates identical rows, and unlike a random number it comes out
     the same when a lost task is run again.
     """
-    keys = list(keys)
-    # At most one key per shuffle partition can be hot, which bounds this broadcast.
-    hot = F.broadcast(_hot_keys(rows, keys))
-    hot_key = F.struct(*keys) == F.col("_hot_key")
+    hot = _hot_keys(rows, keys)
+    return _join_on_salt(_with_partition(rows), table, keys, hot, how).drop("_partition")
+
+
+def _with_partition(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_partition", F.spark_partition_id())
+
+
+def _join_on_salt(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame, how: str
+) -> DataFrame:
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        # At most one key per shuffle partition can be hot, which bounds this broadcast.
+        marked = side.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
     salts = F.coalesce("_salts", F.lit(1))
-    salted = (
-        rows.withColumn("_partition", F.spark_partition_id())
-        .join(hot, hot_key, "left")
-        .select(*rows.columns, (F.col("_partition") % salts).alias("_salt"))
-    )
-    copied = table.join(hot, hot_key, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
+    salted = with_salt(rows, F.col("_partition") % salts)
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys, null included, with more than a partition's share of the rows, and their salts."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = counts.agg(F.sum("_rows")).scalar() / shuffle_partitions(rows.sparkSession)
