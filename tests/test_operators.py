@@ -44,10 +44,11 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_salted_joins_spread_identical_hot_rows(spark, configure):
+@pytest.mark.parametrize("partitions", [1, 32])
+def test_salted_joins_spread_identical_hot_rows(spark, configure, partitions):
     configure({"spark.sql.shuffle.partitions": "32"})
     key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id"))
-    rows = spark.range(6400, numPartitions=32).select(*[key.alias(name) for name in "abc"])
+    rows = spark.range(6400, numPartitions=partitions).select(*[key.alias(name) for name in "abc"])
     lookups = {name: Lookup.measure(spark.range(6400).toDF(name)) for name in "abc"}
     for joined in (salted_join(rows, lookups["a"].table, ["a"]), join_lookups(rows, lookups)):
         sizes = joined.groupBy(F.spark_partition_id()).count()
@@ -55,6 +56,16 @@ def test_salted_joins_spread_identical_hot_rows(spark, configure):
         assert total == 6400 and largest < total / 6
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_row_id_can_serve_as_the_salt(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(6400, numPartitions=1).withColumn("key", F.lit(7))
+    joined = salted_join(rows, frame(spark, "key int", [(7,)]), ["key"], "inner", row_id=["id"])
+    sizes = joined.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    assert total == 6400 and largest < total / 6
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_positions_follow_the_global_order_with_nulls_last(spark):
     ordered = [*range(-100, 100), None]

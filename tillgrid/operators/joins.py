@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 
 from tillgrid.functions.numbers import add_up, net_sum, or_zero
 from tillgrid.session import shuffle_partitions
-from tillgrid.workspace import checkpoint
+from tillgrid.workspace import checkpoint, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tillgrid.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -47,18 +47,24 @@ class Lookup:
         """The table, marked for broadcast if it is small; for joins that have no hot key."""
         return F.broadcast(self.table) if self.is_small else self.table
 
-    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """Join by broadcast if the table is small, else by a shuffle that splits the hot keys."""
+    def join_to(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "left", row_id: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join by broadcast if the table is small, else by ``salted_join``."""
         if self.is_small:
             return rows.join(self.hinted(), list(keys), how)
-        return salted_join(rows, self.table, keys, how)
+        return salted_join(rows, self.table, keys, how, row_id)
 
 
 def join_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_id: Sequence[str] = (),
 ) -> DataFrame:
     """Measure ``table`` and join it to ``rows``; ``how`` is ``inner`` or one of the left joins."""
-    return Lookup.measure(table).join_to(rows, keys, how)
+    return Lookup.measure(table).join_to(rows, keys, how, row_id)
 
 
 def join_lookups(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
@@ -67,30 +73,39 @@ def join_lookups(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     Hot keys and salts all come from ``rows`` as given, so no join is run twice to find them, and no
     join's partitioning can bunch up the next one's.
     """
-    joined = _with_partition(rows)
+    if not all(lookup.is_small for lookup in lookups.values()):
+        rows = _with_seed(rows, row_id=())
+    joined = rows
     for key, lookup in lookups.items():
         if lookup.is_small:
             joined = lookup.join_to(joined, [key])
         else:
             joined = _join_on_salt(joined, lookup.table, [key], _hot_keys(rows, [key]), "left")
-    return joined.drop("_partition")
+    return joined.drop("_seed")
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_id: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it would fill.
 
-    Only the rows of ``table`` that match a hot key are copied. The salt is the number of a row's
-    partition: unlike a hash it separates identical rows, and unlike a random number it comes out
-    the same when a lost task is run again.
+    Only the rows of ``table`` that match a hot key are copied. ``row_id`` names columns that tell
+    the rows apart; the salt is then their hash, and ``rows`` is read twice. Without them it is the
+    row's position, which separates even identical rows of one partition.
     """
-    hot = _hot_keys(rows, keys)
-    return _join_on_salt(_with_partition(rows), table, keys, hot, how).drop("_partition")
+    rows = _with_seed(rows, row_id)
+    return _join_on_salt(rows, table, keys, _hot_keys(rows, keys), how).drop("_seed")
 
 
-def _with_partition(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_partition", F.spark_partition_id())
+def _with_seed(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    if row_id:
+        return rows.withColumn("_seed", F.xxhash64(*row_id))
+    # Positions are stored, since a task that is run again might meet its rows in another order.
+    return materialize(rows.withColumn("_seed", F.monotonically_increasing_id()), "numbered")
 
 
 def _join_on_salt(
@@ -102,7 +117,7 @@ def _join_on_salt(
         return marked.select(*side.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    salted = with_salt(rows, F.col("_partition") % salts)
+    salted = with_salt(rows, F.pmod("_seed", salts).cast("int"))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
