@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillgrid.definitions import sql_definition
 from tillgrid.sources.tables import SCHEMAS, table_path
@@ -48,6 +50,22 @@ def rows_of(result: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row) for row in result.orderBy(*(order or result.columns)).collect()]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets the physical plans of all the actions in the block, once it has ended."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions(after: int) -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest_first = store.executionsList().reverseIterator()
+        while latest_first.hasNext() and (execution := latest_first.next()).executionId() > after:
+            yield execution
+
+    last = next((execution.executionId() for execution in executions(-1)), -1)
+    yield plans
+    plans += [execution.physicalPlanDescription() for execution in executions(last)]
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

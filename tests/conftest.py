@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.sample_tables import SMALL_CHAIN, awkward_chain, write_tables
+from tillgrid import workspace
 from tillgrid.operators.joins import BROADCAST_LIMIT_SETTING
 from tillgrid.session import build_session
 
@@ -21,6 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -59,6 +62,13 @@ def as_if_large(configure) -> None:
     )
 
 
+@pytest.fixture
+def shared_dir(spark, tmp_path, monkeypatch) -> Path:
+    """An empty folder that takes the scratch tables of this test."""
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -80,6 +80,7 @@ def awkward_chain(seed: int = 0) -> dict[str, list[tuple]]:
     """A small chain with every oddity that the tables allow."""
     chance = random.Random(seed)
     names = [None, "", " a ", 'say "hi", \\', "two\nlines", "cr\r\nlf", "é", "e\u0301", "😀", "～"]
+    names.append('quote " and \0')
     return {
         "daily_sales": _awkward_sales(chance),
         "item_catalog": [

@@ -23,3 +23,8 @@ SPLIT = "split_name"
 
 PAIR = (SHOP, ITEM)
 CELL = (BLOCK, SHOP, ITEM)
+
+
+def quoted(name: str) -> str:
+    """A column name from outside, written so that a dot in it isn't read as a field access."""
+    return "`" + name.replace("`", "``") + "`"

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillgrid.concurrency import map_concurrently
 from tillgrid.operators.dimensions import Attributes
 from tillgrid.sources.tables import Inputs
+from tillgrid.workspace import checkpoint
 
 
 def enrich_sales(inputs: Inputs) -> DataFrame:
     """Attach names and categories to the sales, losing and adding no row."""
-    attributes = Attributes(inputs.item_catalog, inputs.item_categories, inputs.shops)
+    # The lists are kept between measuring and joining them, so that no CSV is parsed twice.
+    lists = (inputs.item_catalog, inputs.item_categories, inputs.shops)
+    attributes = Attributes(*map_concurrently(inputs.spark, checkpoint, lists))
     return attributes.attach_to(inputs.daily_sales)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillgrid.columns import PAIR
+
 _SALE = (
     "date_text string, date_block_num int, shop_id bigint, item_id bigint, "
     "item_price decimal(18,6), item_cnt_day double"
@@ -65,6 +67,12 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_sales")
 
 
+def read_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test pairs with whatever other columns they were delivered with."""
+    pairs = spark.read.parquet(table_path(data_dir, "test_pairs"))
+    return pairs.withColumns({name: pairs[name].cast("bigint") for name in PAIR})
+
+
 def read_inputs(spark: SparkSession, data_dir: str, tables: Sequence[str] = INPUT_TABLES) -> Inputs:
     """The inputs from Parquet."""
     return Inputs(**{name: read_table(spark, data_dir, name) for name in tables})

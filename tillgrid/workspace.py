@@ -53,10 +53,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return saved
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that each reader can skip columns and rows."""
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
