@@ -14,6 +14,12 @@ def glob(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
     return [PurePosixPath(status.getPath().toString()) for status in system.globStatus(path) or []]
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """A path with its file system and all its folders spelled out."""
+    system, path = _locate(spark, name)
+    return system.makeQualified(path).toString()
+
+
 def read_bytes(spark: SparkSession, file: str) -> bytes:
     """The content of a small file."""
     system, path = _locate(spark, file)
@@ -27,15 +33,23 @@ def read_bytes(spark: SparkSession, file: str) -> bytes:
 def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a small file, which appears whole or not at all. It must not exist yet."""
     folder, _, name = file.rpartition("/")
-    system, path = _locate(spark, file)
-    _, draft = _locate(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
-    stream = system.create(draft)
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    system, path = _locate(spark, draft)
+    stream = system.create(path)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(file)
+    rename(spark, draft, file)
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Move a file or folder to a place that is still free."""
+    (system, source), (_, target) = _locate(spark, old), _locate(spark, new)
+    if system.exists(target):
+        raise FileExistsError(new)
+    if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"can't move {old} to {new}")
 
 
 def _locate(spark: SparkSession, name: str):

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgrid import files
 from tillgrid.columns import BLOCK
-from tillgrid.concurrency import map_concurrently
+from tillgrid.errors import InvalidRunError
+from tillgrid.operators.reshape import union_all
+
+_FINISHED = "_SUCCESS"
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -22,7 +26,12 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A table with one partition per block, in which single months can be replaced."""
+    """A table with one partition per block, in which single months can be replaced.
+
+    A month counts only once it is marked as finished. New months are written beside the table and
+    then moved in. Those they replace move to ``_replaced``, where readers find them if a run stops
+    in between, and where they are left for the owner to expire. There may be one writer at a time.
+    """
 
     spark: SparkSession
     path: str
@@ -33,36 +42,74 @@ class MonthlyTable:
         ``last_block`` gets a partition even if it has no rows. That shows how far the table
         reaches, and gives an empty table a schema.
         """
-        rows.write.partitionBy(BLOCK).parquet(self.path)
-        if last_block not in self.blocks():
-            self.replace(rows, [last_block])
+        self._write_months(rows, self.path, [last_block])
+        for block in self._months_in(self.path):
+            self._mark_finished(block)
 
     def replace(self, rows: DataFrame, blocks: Collection[int]) -> None:
-        """Make each of ``blocks`` hold exactly its ``rows``, even none. Other blocks stay as is."""
+        """Make each of ``blocks`` hold exactly its ``rows``, even none, from one pass over them."""
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        self._write_months(rows.where(F.col(BLOCK).isin(list(blocks))), draft, blocks)
+        shelf = f"{self.path}/_replaced/{max(self._shelves(), default=0) + 1}"
+        present = self._months_in(self.path)
+        for block in sorted(blocks):
+            if block in present:
+                files.rename(self.spark, _month(self.path, block), _month(shelf, block))
+            files.rename(self.spark, _month(draft, block), _month(self.path, block))
+            self._mark_finished(block)
+
+    def read(self, blocks: Collection[int] | None = None) -> DataFrame:
+        """All finished months, or just ``blocks``."""
+        months: dict[str, list[str]] = {}
+        for block, folder in self._homes().items():
+            if blocks is None or block in blocks:
+                months.setdefault(folder, []).append(_month(folder, block))
+        if not months:
+            raise InvalidRunError(f"{self.path} has no finished month to read")
+        rows = union_all(
+            self.spark.read.option("basePath", folder).parquet(*months[folder]) for folder in months
+        )
+        return rows.select(F.col(BLOCK).cast("int"), *rows.drop(BLOCK).columns)
 
-        def replace_block(block: int) -> None:
-            month = rows.where(F.col(BLOCK) == block).drop(BLOCK)
-            write_table(month, self.path, f"{BLOCK}={block}")
+    def blocks(self) -> list[int]:
+        """The blocks that have a finished partition."""
+        return sorted(self._homes())
 
-        map_concurrently(self.spark, replace_block, blocks)
+    def _homes(self) -> dict[int, str]:
+        """The folder that holds each block's latest finished partition."""
+        shelves = [f"{self.path}/_replaced/{number}" for number in self._shelves()]
+        return {
+            _block_of(name): folder
+            for folder in (*shelves, self.path)
+            for name in finished_tables(self.spark, folder, f"{BLOCK}=*")
+        }
 
-    def read(self) -> DataFrame:
-        rows = self.spark.read.parquet(self.path)
-        return rows.select(F.col(BLOCK).cast("int"), *rows.drop(BLOCK).columns)
+    def _shelves(self) -> list[int]:
+        return sorted(int(each.name) for each in files.glob(self.spark, f"{self.path}/_replaced/*"))
 
-    def blocks(self) -> list[int]:
-        """The blocks that have a partition."""
-        folders = _glob(self.spark, f"{self.path}/{BLOCK}=*")
-        return sorted(int(folder.name.partition("=")[2]) for folder in folders)
+    def _months_in(self, folder: str) -> list[int]:
+        return sorted(_block_of(each.name) for each in files.glob(self.spark, _month(folder, "*")))
+
+    def _write_months(self, rows: DataFrame, folder: str, even_empty: Collection[int]) -> None:
+        rows.write.partitionBy(BLOCK).parquet(folder)
+        for block in set(even_empty) - set(self._months_in(folder)):
+            rows.limit(0).drop(BLOCK).write.parquet(_month(folder, block))
+
+    def _mark_finished(self, block: int) -> None:
+        marker = f"{_month(self.path, block)}/{_FINISHED}"
+        if not files.glob(self.spark, marker):
+            files.write_bytes(self.spark, marker, b"")
 
 
 def finished_tables(spark: SparkSession, folder: str, name_pattern: str) -> list[str]:
     """The names of the tables in ``folder`` that match a glob and were written to the end."""
-    return [marker.parent.name for marker in _glob(spark, f"{folder}/{name_pattern}/_SUCCESS")]
+    markers = files.glob(spark, f"{folder}/{name_pattern}/{_FINISHED}")
+    return [marker.parent.name for marker in markers]
+
+
+def _month(folder: str, block: int | str) -> str:
+    return f"{folder}/{BLOCK}={block}"
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
-    """List through Hadoop, which reaches every file system that Spark can write to."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [PurePosixPath(status.getPath().toString()) for status in found or []]
+def _block_of(folder_name: str) -> int:
+    return int(folder_name.partition("=")[2])
