@@ -39,10 +39,14 @@ def add_up(terms: Iterable[Column]) -> Column:
 
 
 def line_revenue(price: Column, count: Column) -> Column:
-    """Price times count as a decimal; negative for a return, null if either is null."""
+    """Price times count as a decimal; negative for a return, null if either is null.
+
+    It has six decimals and room for 32 digits before them. Beyond that the job fails.
+    """
     # A double becomes a decimal by way of text, which whole counts, the usual case, can skip.
-    whole, exact = F.floor(count), "decimal(24,6)"
-    return price * F.when(count == whole, whole.cast(exact)).otherwise(count.cast(exact))
+    whole, exact = F.floor(count), "decimal(38,6)"
+    is_whole = (count == whole) & (F.abs(count) < 2.0**53)
+    return price * F.when(is_whole, whole.cast(exact)).otherwise(count.cast(exact))
 
 
 def mean_of(total: Column, count: Column) -> Column:
