@@ -1,14 +1,16 @@
 """Streams count every row once, whatever fails in between."""
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_definition, rows_of
-from tests.sample_tables import arrow_table, awkward_chain, frame
+from tests.sample_tables import arrow_table, awkward_chain, frame, sale
 from tillgrid.streaming.feed import EnrichedSalesStream, FeedLatenessStream, ShopRevenueStream
+from tillgrid.streaming.job import STATE_SETTINGS
 from tillgrid.streaming.sales import TrainingPanelStream
 from tillgrid.streaming.tables import AppendTable, UpsertTable
 from tillgrid.streaming.uploads import UploadStream
@@ -84,4 +86,31 @@ def test_compaction_keeps_the_rows_and_shortens_reads(spark, tmp_path):
         table.upsert(frame(spark, SCHEMA, batches[batch_id]), batch_id)
     assert rows_of(table.read()) == [(1, "c"), (2, None), (3, "b")]
     assert not any("batch_id=0" in path for path in table.read().inputFiles())
-    assert rows_of(table.replaced_by(frame(spark, SCHEMA, batches[1]), 1)) == [(2, "a")]
+
+
+def test_the_oldest_sale_is_corrected_from_state_alone(spark, tmp_path):
+    job, inbox = ShopRevenueStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(name, postings):
+        rows = [(sale_id, datetime(2022, 3, day), *row) for sale_id, day, row in postings]
+        pq.write_table(arrow_table("sales_feed", rows), inbox / name)
+        query = job.start(str(inbox))
+        query.awaitTermination()
+        return query.recentProgress[0].stateOperators[0]
+
+    deliver("first.parquet", [(at, 2, sale()) for at in range(2000)])
+    (inbox / "first.parquet").unlink()
+    state = deliver("second.parquet", [(0, 3, sale(1, count=5)), (1999, 1, sale(count=99))])
+    assert state.numRowsUpdated == 2 and "rocksdbPutCount" in state.customMetrics
+    assert rows_of(job.result().drop("delta_revenue")) == [(0, 1, 1999, 19990), (1, 1, 1, 50)]
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_a_state_store_that_the_caller_chose_is_kept(spark, configure, tmp_path):
+    store = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    configure({"spark.sql.streaming.stateStore.providerClass": store})
+    inbox = deliver_in_two_files(tmp_path / "inbox", "sales_feed")
+    query = FeedLatenessStream(spark, str(tmp_path)).start(inbox)
+    query.awaitTermination()
+    assert "rocksdbPutCount" not in query.recentProgress[0].stateOperators[0].customMetrics

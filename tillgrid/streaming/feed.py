@@ -17,6 +17,7 @@ from tillgrid.operators.cleaning import latest_versions
 from tillgrid.operators.dimensions import Attributes
 from tillgrid.sources.tables import SCHEMAS, read_table
 from tillgrid.streaming.job import AggregateJob, StreamJob
+from tillgrid.streaming.revisions import SIGN, revisions
 from tillgrid.streaming.tables import AppendTable, TotalsTable
 from tillgrid.workspace import cached
 
@@ -73,23 +74,29 @@ class CurrentSalesStream(AggregateJob):
         return latest_versions(stream)
 
 
-class ShopRevenueStream(CurrentSalesStream):
+class ShopRevenueStream(StreamJob):
     """Each shop's monthly revenue from the current versions of posted sales.
 
     A batch adds its sales' new versions to the totals and takes back the versions they replace.
     Revenue is decimal, so what is taken back cancels exactly.
     """
 
+    source_table = "sales_feed"
+
     @property
     def _totals(self) -> TotalsTable:
-        schema = "date_block_num int, shop_id bigint, sale_count bigint, revenue decimal(38,7)"
+        schema = "date_block_num int, shop_id bigint, sale_count bigint, revenue decimal(38,6)"
         combine = {"sale_count": F.sum, "revenue": net_sum}
         return TotalsTable(self.spark, f"{self.folder}/shop_revenue", schema, combine)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        revenue = line_revenue(F.col(PRICE), F.col(COUNT)).alias("revenue")
+        changes = revisions(stream.select(SALE_ID, POSTED_AT, BLOCK, SHOP, revenue))
+        signed = (F.col("revenue") * F.col(SIGN)).alias("revenue")
+        return changes.select(BLOCK, SHOP, F.col(SIGN).alias("sale_count"), signed)
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        new = self.table.upsert(rows, batch_id)
-        replaced = self.table.replaced_by(new, batch_id)
-        self._totals.add(_contributions(new, 1).union(_contributions(replaced, -1)), batch_id)
+        self._totals.add(rows, batch_id)
 
     def result(self) -> DataFrame:
         trading = self._totals.read().where(F.col("sale_count") > 0)
@@ -130,8 +137,3 @@ class FeedLatenessStream(StreamJob):
         mean_delay = F.try_divide("delay_days", F.col("postings") - F.col("undated"))
         days = self._days.read().withColumn("delay_days", mean_delay)
         return days.withColumnRenamed("delay_days", "mean_delay_days")
-
-
-def _contributions(sales: DataFrame, sign: int) -> DataFrame:
-    revenue = line_revenue(F.col(PRICE), F.col(COUNT) * sign)
-    return sales.select(BLOCK, SHOP, F.lit(sign).alias("sale_count"), revenue.alias("revenue"))

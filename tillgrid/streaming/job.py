@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import ClassVar
 
@@ -14,12 +17,23 @@ from tillgrid.sources.tables import SCHEMAS, read_table
 from tillgrid.streaming.tables import UpsertTable
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 
+# The streams never forget a key, so their state must be able to outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current. Started again on the same folder, it goes on from there.
 
     No job has a watermark, because no sale is ever too late to count. State therefore grows with
-    the number of keys, and belongs in RocksDB on a cluster, as ``build_session`` sets up.
+    the number of keys, and is kept in RocksDB unless the session names another store.
     """
 
     source_table: ClassVar[str]
@@ -53,14 +67,15 @@ class StreamJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(reader.parquet(inbox))
             .writeStream.outputMode("update")
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with _state_settings(self.spark):
+            return writer.start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the files that have arrived since the last run, and stop."""
@@ -97,3 +112,17 @@ class AggregateJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset, just while a starting query copies its settings."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -72,29 +72,18 @@ class UpsertTable:
         self._keys = list(keys)
         self._compact_every = compact_every
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch's rows, at most one per key, and read them back."""
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch's rows, at most one per key."""
         written = self._changes.write(rows, batch_id)
         if (batch_id + 1) % self._compact_every == 0:
             changed = written.withColumn(BATCH_ID, F.lit(batch_id))
             current = self._latest(self._versions(before=batch_id).unionByName(changed))
             self._full_copies.write(current, batch_id)
-        return written
 
     def read(self) -> DataFrame:
         """Every key's current row."""
         return self._latest(self._versions())
 
-    def replaced_by(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The rows that the keys of ``rows`` had before a batch.
-
-        Only the range of their leading key is read, so with rising ids most old files are skipped.
-        """
-        leading = F.col(self._keys[0])
-        in_range = leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
-        candidates = self._versions(before=batch_id).where(in_range)
-        return self._latest(candidates.join(rows.select(*self._keys), self._keys, "semi"))
-
     def _versions(self, before: int | None = None) -> DataFrame:
         full = self._full_copies.batch_ids(before)[-1:]
         later = [at for at in self._changes.batch_ids(before) if not full or at > full[0]]

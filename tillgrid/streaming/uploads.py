@@ -54,6 +54,6 @@ def _file_log(files: DataFrame, lines: DataFrame) -> DataFrame:
     outcomes = lines.groupBy("file_id").agg(
         F.count_if(is_ok).alias("ok_lines"),
         F.count_if(~is_ok).alias("bad_lines"),
-        F.sum(COUNT).alias(NET_UNITS),
+        F.sum(F.when(is_ok, F.col(COUNT))).alias(NET_UNITS),
     )
     return files.select("file_id", "file_name").join(outcomes, "file_id", "left").fillna(0)
