@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillgrid import files
-from tillgrid.workspace import checkpoint, scratch_folder
+from tillgrid.shipping import ship_package
+from tillgrid.workspace import checkpoint
 
 Batches = Iterable[pa.RecordBatch]
 # The columns of a piece of output, in the order of its schema: lists, NumPy or Arrow arrays.
@@ -26,16 +20,12 @@ Columns = Sequence
 
 PIECE_BYTES = 1 << 20
 
-_PACKAGE_FOLDER = Path(__file__).parents[1]
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-_supplying = threading.Lock()
-
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``function``."""
-    _supply_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -109,19 +99,3 @@ def _whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
             yield batch.slice(0, last_group)
         unfinished = [batch.slice(last_group)]
     yield from unfinished
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once, so that they needn't have it installed."""
-    with _supplying:
-        if spark.sparkContext in _supplied:
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in _PACKAGE_FOLDER.rglob("*.py"):
-                name = source.relative_to(_PACKAGE_FOLDER.parent).as_posix()
-                archive.writestr(name, source.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _supplied.add(spark.sparkContext)
