@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +27,18 @@ def parse_day_first(text: Column, strict: bool = False, separator: str = ".") ->
     return F.coalesce(day, F.when(text.isNotNull(), failure))
 
 
+def parse_any_date(text: Column, separators: Iterable[str]) -> Column:
+    """The day of a text that is day-first with one of ``separators``, or is ``yyyy-mm-dd``."""
+    is_iso = text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    day_first = [parse_day_first(text, separator=separator) for separator in separators]
+    return F.coalesce(*day_first, F.when(is_iso, F.try_to_date(text, "yyyy-MM-dd")))
+
+
+def day_first_text(day: Column) -> Column:
+    """A day as the sales history writes it, such as ``05.03.2023``."""
+    return F.date_format(day, "dd.MM.yyyy")
+
+
 def year_month(day: Column) -> Column:
     """The calendar month as a number such as 202303."""
     return F.year(day) * 100 + F.month(day)

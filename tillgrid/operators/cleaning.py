@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.columns import COUNT, DATE_TEXT, POSTED_AT, PRICE, SALE_DATE, SALE_ID, SHOP
-from tillgrid.functions.dates import date_parts, parse_day_first
+from tillgrid.functions.dates import date_parts, day_first_text, parse_day_first
 from tillgrid.operators.quantiles import estimated_quantiles, ranked_values, value_at_or_above
 
 # Shops that are listed twice: the id to give up, and the id to keep.
@@ -64,6 +64,13 @@ def merge_shops(rows: DataFrame, mapping: Mapping[int, int] = DUPLICATE_SHOPS) -
     return rows.withColumn(SHOP, F.coalesce(*replacements, F.col(SHOP)))
 
 
+def with_dotted_dates(sales: DataFrame, separators: Iterable[str]) -> DataFrame:
+    """Rewrite day-first dates that have one of ``separators`` as every report reads them."""
+    text = F.col(DATE_TEXT)
+    rewritten = [day_first_text(parse_day_first(text, separator=mark)) for mark in separators]
+    return sales.withColumn(DATE_TEXT, F.coalesce(*rewritten, text))
+
+
 def with_date_parts(sales: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``sale_date``, its parts and labels. A bad date gives nulls, or fails if ``strict``."""
     dated = sales.withColumn(SALE_DATE, parse_day_first(F.col(DATE_TEXT), strict))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgrid.columns import CELL, COUNT, ITEM, NET_UNITS, PRICE, SHOP
+from tillgrid.columns import CELL, COUNT, ITEM, NET_UNITS, PRICE, SHOP, quoted
 from tillgrid.concurrency import map_concurrently
 from tillgrid.functions.numbers import net_sum
 from tillgrid.operators.cleaning import OUTLIER_PROBABILITY
+from tillgrid.operators.ordering import preview
 from tillgrid.profiling import assortment, coverage, inventory, trends
 from tillgrid.profiling.distributions import AMOUNT_COLUMNS, Distributions
 from tillgrid.sources.stored import write_table
@@ -45,7 +47,11 @@ def _reports(inputs: Inputs, timeline: Timeline) -> dict[str, Callable[[], DataF
     numeric = (*CELL, *AMOUNT_COLUMNS)
     values = Distributions(sales, numeric)
     days = checkpoint(trends.daily_units(sales))
-    return {
+    previews = {
+        f"{name}_preview": partial(preview, table, list(map(quoted, table.columns)))
+        for name, table in inputs.by_name().items()
+    }
+    return previews | {
         "numeric_summary": lambda: values.summary(numeric),
         "box_plots": lambda: values.box_plots(AMOUNT_COLUMNS),
         "quantiles": lambda: values.quantiles(AMOUNT_COLUMNS),

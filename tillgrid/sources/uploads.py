@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgrid.columns import BLOCK, COUNT, ITEM, PRICE, SALE_DATE, SHOP
+from tillgrid.columns import BLOCK, COUNT, DATE_TEXT, ITEM, PRICE, SALE_DATE, SHOP
 from tillgrid.concurrency import map_concurrently
 from tillgrid.functions.dates import parse_day_first
 from tillgrid.operators.partitioning import spread
@@ -15,6 +16,7 @@ from tillgrid.sources.stored import write_table
 from tillgrid.workspace import cached
 
 OK = "ok"
+BAD_DATE = "bad_date"
 
 _AMOUNT = r"(|NaN|-?[0-9]{1,12}(\.[0-9]{1,6})?)"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -49,7 +51,7 @@ def load_uploads(files: DataFrame, output_dir: str) -> LoadedUploads:
 
 
 def judge_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty line after a header, with its ``status`` and, if good, its values.
+    """One row per non-empty line after a header, with its ``status`` and what can be read.
 
     The status is the first that applies of ``bad_header`` (the file doesn't name exactly the six
     columns, in any order), ``bad_width``, ``bad_number``, ``bad_date`` and ``ok``. Uploads have no
@@ -59,15 +61,16 @@ def judge_lines(files: DataFrame) -> DataFrame:
     texts = lines.withColumns(
         {name: F.get("fields", F.col("places")[at]) for at, name in enumerate(HEADER)}
     ).withColumn(SALE_DATE, parse_day_first(F.col("date")))
-    is_ok = F.col("status") == OK
+    has_numbers = F.col("status").isin(OK, BAD_DATE)
     return texts.withColumn("status", _status()).select(
         "file_id",
         "line_no",
         "raw_line",
         "status",
-        F.when(is_ok, F.col(SALE_DATE)).alias(SALE_DATE),
+        F.col("date").alias(DATE_TEXT),
+        SALE_DATE,
         *[
-            F.when(is_ok & ~F.col(name).isin("", "NaN"), F.col(name).cast(kind)).alias(name)
+            F.when(has_numbers & ~F.col(name).isin("", "NaN"), F.col(name).cast(kind)).alias(name)
             for name, (_, kind) in NUMBER_FIELDS.items()
         ],
     )
@@ -75,12 +78,13 @@ def judge_lines(files: DataFrame) -> DataFrame:
 
 def good_lines(lines: DataFrame) -> DataFrame:
     """The typed sales among judged lines, with the file and line that each came from."""
-    return lines.where(F.col("status") == OK).drop("raw_line", "status")
+    return lines.where(F.col("status") == OK).drop("raw_line", "status", DATE_TEXT)
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame, accepted: Collection[str] = (OK,)) -> DataFrame:
     """The rejected lines, with their raw text and the reason."""
-    return lines.where(F.col("status") != OK).select("file_id", "line_no", "raw_line", "status")
+    rejected = lines.where(~F.col("status").isin(*accepted))
+    return rejected.select("file_id", "line_no", "raw_line", "status")
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
@@ -111,6 +115,6 @@ def _status() -> Column:
         F.when(F.col("places").isNull(), "bad_header")
         .when(F.size("fields") != len(HEADER), "bad_width")
         .when(~good_numbers, "bad_number")
-        .when(F.col(SALE_DATE).isNull(), "bad_date")
+        .when(F.col(SALE_DATE).isNull(), BAD_DATE)
         .otherwise(OK)
     )
