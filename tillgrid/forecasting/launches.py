@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,39 +15,70 @@ from tillgrid.features.panel import Panel
 from tillgrid.forecasting.ridge import PREDICTION
 from tillgrid.functions.dates import month_of_year
 from tillgrid.functions.names import words_of
-from tillgrid.functions.numbers import clip, net_sum
+from tillgrid.functions.numbers import clip, net_sum, or_zero
 from tillgrid.operators.joins import join_lookup
 from tillgrid.operators.totals import sales_totals
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 from tillgrid.workspace import checkpoint
 
-# A word says something about demand only if this many items have it in their names.
-MIN_ITEMS_PER_WORD = 30
 # A trait that this many training cells share gets about half of the effect that they show.
 CELLS_FOR_HALF_EFFECT = 20
-TRAIT_BUCKETS = 2**15
+# The same for a word. It counts items, since the cells of one item are one piece of evidence.
+ITEMS_FOR_HALF_EFFECT = 30
 
+_EVERY_TRAIT = 2**31 - 1
 
-def forecast_launches(panel: Panel, items: DataFrame, held_out_months: int = 6) -> DataFrame:
+
+def forecast_launches(
+    panel: Panel,
+    items: DataFrame,
+    held_out_months: int = 6,
+    items_for_half_effect: float = ITEMS_FOR_HALF_EFFECT,
+) -> DataFrame:
     """Predict the first-month cells of the items launched in the history's last months.
 
-    A new item has no past, so the model learns from earlier launches what the shop, the category,
-    the shop's taste for the item's type, the season and the words of the name each add. Block 0
-    doesn't count, as its items weren't new. ``panel`` needs category and type codes.
+    A new item has no past, so a ridge model learns from earlier launches what the shop, the
+    category, the shop's taste for the item's type and the season each add. Every word of the name
+    then explains some of what is left. Block 0 doesn't count, as its items weren't new. ``panel``
+    needs category and type codes.
     """
-    cells = panel.launches().with_item_attributes(_common_words(items)).cells()
-    described = cells.where(F.col(BLOCK).between(1, panel.timeline.valid_block)).select(
-        *CELL, TARGET, _traits().alias("traits")
-    )
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS)
-    launches = checkpoint(hashing.transform(described).drop("traits"))
+    cells = panel.launches().cells().where(F.col(BLOCK).between(1, panel.timeline.valid_block))
+    launches = checkpoint(cells.select(*CELL, TARGET, _traits().alias("traits")))
     is_held_out = F.col(BLOCK) >= panel.timeline.months - held_out_months
-    train, held_out = launches.where(~is_held_out), launches.where(is_held_out)
+    train = launches.where(~is_held_out)
     if training_cells := train.count():
-        scored = _trait_model(training_cells).fit(train).transform(held_out)
+        scored = _trait_model(training_cells).fit(train).transform(launches)
     else:
-        scored = held_out.withColumn(PREDICTION, F.lit(0.0))
-    return scored.select(*CELL, TARGET, clip(F.col(PREDICTION)).alias(PREDICTION))
+        scored = launches.withColumn(PREDICTION, F.lit(0.0))
+    scored = checkpoint(scored.select(*CELL, TARGET, PREDICTION))
+
+    surprise = F.avg(F.when(~is_held_out, F.col(TARGET) - F.col(PREDICTION))).alias("surprise")
+    named = scored.groupBy(ITEM).agg(surprise).join(items, ITEM)
+    effects = name_effects(named, items_for_half_effect)
+    prediction = clip(F.col(PREDICTION) + or_zero("name_effect")).alias(PREDICTION)
+    return scored.where(is_held_out).join(effects, ITEM, "left").select(*CELL, TARGET, prediction)
+
+
+def name_effects(items: DataFrame, items_for_half_effect: float) -> DataFrame:
+    """Each item's ``name_effect``: the part of its ``surprise`` that its words would predict.
+
+    ``surprise`` is null where it isn't known. A word's effect is the mean surprise of the other
+    items that have it, shrunk smoothly by their number. The vocabulary stays a distributed table,
+    so it may be of any size. Words that go together would count one cause several times, so the
+    sums are scaled down by their slope against the known surprises.
+    """
+    words = items.select(ITEM, "surprise", F.explode(words_of(F.col("item_name"))).alias("word"))
+    words, surprise = checkpoint(words), F.col("surprise")
+    seen = words.groupBy("word").agg(net_sum(surprise).alias("total"), F.count(surprise).alias("n"))
+    others = F.col("n") - surprise.isNotNull().cast("int")
+    effect = (F.col("total") - or_zero(surprise)) / (others + items_for_half_effect)
+    known = join_lookup(words, checkpoint(seen), ["word"], row_id=[ITEM])
+    sums = checkpoint(known.groupBy(ITEM, "surprise").agg(F.sum(effect).alias("sum")))
+
+    # Adding 1 above and below pulls the slope towards 1 while there is little evidence.
+    fit = (net_sum(surprise * F.col("sum")) + 1) / (net_sum(F.col("sum") ** 2) + 1)
+    slope = sums.where(surprise.isNotNull()).agg(clip(fit, (0.0, 1.0))).first()[0]
+    return sums.select(ITEM, (F.col("sum") * slope).alias("name_effect"))
 
 
 def launch_curves(
@@ -86,30 +118,22 @@ def with_curve_clusters(curves: DataFrame, clusters: int = 5, starts: int = 3) -
     return tightest.transform(points).select(*curves.columns, F.col(PREDICTION).alias("cluster_id"))
 
 
-def _common_words(items: DataFrame) -> DataFrame:
-    """Each item with those words of its name that many items share."""
-    words = items.select(ITEM, F.explode(words_of(F.col("item_name"))).alias("word"))
-    counts = words.groupBy("word").count()
-    common = checkpoint(counts.where(F.col("count") >= MIN_ITEMS_PER_WORD).select("word"))
-    kept = join_lookup(words, common, ["word"], "inner")
-    return kept.groupBy(ITEM).agg(F.collect_list("word").alias("words"))
-
-
 def _traits() -> Column:
     def trait(label: str, *values: str | Column) -> Column:
-        return F.concat_ws(":", F.lit(label), *values)
+        return F.format_string(label + ":%s" * len(values), *values)
 
-    traits = F.array(
+    return F.array(
         trait("shop", SHOP),
         trait("category", CATEGORY),
         trait("taste", SHOP, TYPE),
         trait("season", month_of_year(F.col(BLOCK))),
     )
-    return F.concat(traits, F.coalesce("words", F.array()))
 
 
-def _trait_model(training_cells: int) -> LinearRegression:
-    return LinearRegression(
+def _trait_model(training_cells: int) -> Pipeline:
+    """Each trait has a slot of its own. The lists of shops and categories bound their number."""
+    slots = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_TRAIT)
+    regression = LinearRegression(
         labelCol=TARGET,
         regParam=CELLS_FOR_HALF_EFFECT / training_cells,
         standardization=False,
@@ -117,3 +141,4 @@ def _trait_model(training_cells: int) -> LinearRegression:
         maxIter=25,
         tol=1e-4,
     )
+    return Pipeline(stages=[slots, regression])
