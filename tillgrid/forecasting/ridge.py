@@ -59,19 +59,16 @@ class Moments:
         intercept = self.means[y] - self.means[x] @ weights
         return LinearModel(float(intercept), dict(zip(features, weights.tolist())))
 
-    def rmse(self, model: LinearModel, shuffled: str | None = None) -> float:
-        """The root mean squared error of a model's unclipped predictions on these cells.
+    def mean(self, column: str) -> float:
+        return float(self.means[self.columns.index(column)])
 
-        With ``shuffled``, the squared error is averaged over all permutations of that feature,
-        which keep its mean and variance and take away its covariance with every other column.
-        """
+    def rmse(self, model: LinearModel) -> float:
+        """The root mean squared error of a model's unclipped predictions on these cells."""
         error = np.zeros(len(self.columns))
         error[self._places(model.weights)] = list(model.weights.values())
         error[self.columns.index(TARGET)] = -1.0
-        is_shuffled = np.array([name == shuffled for name in self.columns])
-        covariances = self.covariances * np.equal.outer(is_shuffled, is_shuffled)
         bias = model.intercept + self.means @ error
-        return float(np.sqrt(max(error @ covariances @ error, 0.0) + bias**2))
+        return float(np.sqrt(max(error @ self.covariances @ error, 0.0) + bias**2))
 
     def _places(self, names: Iterable[str]) -> list[int]:
         return [self.columns.index(name) for name in names]

@@ -1,19 +1,21 @@
 """Which features and settings the demand model should use, and how much each feature matters.
 
-Errors here are those of unclipped predictions, which follow exactly from the monthly moments.
+The search runs on the monthly moments, which give unclipped errors at no cost. Every error that is
+reported or ranked on is then measured on the cells, with clipping as in the published forecast.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgrid.columns import SPLIT, TARGET
+from tillgrid.columns import BLOCK, SPLIT, TARGET
+from tillgrid.forecasting.clipped_errors import clipped_rmse, shuffled_rmse
 from tillgrid.forecasting.model_inputs import (
     CONTEXT_FEATURES,
     INTERACTION_FEATURES,
@@ -64,7 +66,7 @@ class _Candidate:
         lags = itertools.chain(*[FEATURE_GROUPS[group].items() for group in self.groups])
         return [*CONTEXT_FEATURES, *[name for name, lag in lags if lag <= self.max_lag]]
 
-    def errors(self, folds: Sequence[_Fold]) -> list[float]:
+    def errors(self, folds: Collection[_Fold]) -> list[float]:
         return [fold.rmse(self.features(), self.penalty) for fold in folds]
 
 
@@ -82,10 +84,15 @@ def compare_candidates(
     and penalty can be handed to the forecast.
     """
     months = MonthlyMoments(cells.where(timeline.in_history()), MODEL_FEATURES)
-    folds = [_Fold.at(months, block) for block in months.blocks[1:][-validation_months:]]
+    folds = {block: _Fold.at(months, block) for block in months.blocks[1:][-validation_months:]}
     settings = itertools.product(max_lags, penalties) if folds else []
-    tried = [candidate for setting in settings for candidate in _add_greedily(folds, *setting)]
-    tried.sort(key=lambda candidate: (fmean(candidate.errors(folds)), len(candidate.features())))
+    tried = [each for setting in settings for each in _add_greedily(folds.values(), *setting)]
+    models = {
+        block: [fold.train.fit(candidate.features(), candidate.penalty) for candidate in tried]
+        for block, fold in folds.items()
+    }
+    errors = dict(zip(tried, zip(*clipped_rmse(cells, MODEL_FEATURES, models).values())))
+    tried.sort(key=lambda candidate: (fmean(errors[candidate]), len(candidate.features())))
     rows = [
         (
             rank,
@@ -94,8 +101,8 @@ def compare_candidates(
             candidate.max_lag,
             candidate.penalty,
             len(folds),
-            fmean(candidate.errors(folds)),
-            max(candidate.errors(folds)),
+            fmean(errors[candidate]),
+            max(errors[candidate]),
             " ".join(candidate.features()),
         )
         for rank, candidate in enumerate(tried, start=1)
@@ -111,20 +118,21 @@ def feature_importance(
     The growth when the model is fitted again without it shows whether others could stand in.
     """
     months = MonthlyMoments(cells.where(timeline.in_history()), MODEL_FEATURES)
-    fold = _Fold.at(months, timeline.valid_block)
-    model = fold.train.fit(MODEL_FEATURES, penalty)
-    error = fold.valid.rmse(model)
-
-    def shuffled(feature: str) -> float:
-        return fold.valid.rmse(model, shuffled=feature) - error
-
-    def left_out(feature: str) -> float:
-        return fold.rmse([name for name in MODEL_FEATURES if name != feature], penalty) - error
-
-    ranking = sorted(MODEL_FEATURES, key=shuffled, reverse=True) if fold.valid.cells else []
+    block = timeline.valid_block
+    if block not in months.blocks:
+        return cells.sparkSession.createDataFrame([], _IMPORTANCE_SCHEMA)
+    train, valid = months.over(range(block)), cells.where(F.col(BLOCK) == block)
+    model = train.fit(MODEL_FEATURES, penalty)
+    refits = [
+        train.fit([name for name in MODEL_FEATURES if name != feature], penalty)
+        for feature in MODEL_FEATURES
+    ]
+    error, *left_out = clipped_rmse(valid, MODEL_FEATURES, {block: [model, *refits]})[block]
+    permuted = shuffled_rmse(valid, model)[block]
+    ranking = sorted(zip(permuted, MODEL_FEATURES, left_out), reverse=True)
     rows = [
-        (rank, feature, model.weights[feature], error, shuffled(feature), left_out(feature))
-        for rank, feature in enumerate(ranking, start=1)
+        (rank, feature, model.weights[feature], error, shuffled - error, without - error)
+        for rank, (shuffled, feature, without) in enumerate(ranking, start=1)
     ]
     return cells.sparkSession.createDataFrame(rows, _IMPORTANCE_SCHEMA)
 
@@ -149,7 +157,7 @@ def screen_features(cells: DataFrame, features: Sequence[str], by: str = SPLIT)
     return per_group.select(by, F.inline("figures"))
 
 
-def _add_greedily(folds: Sequence[_Fold], max_lag: int, penalty: float) -> Iterator[_Candidate]:
+def _add_greedily(folds: Collection[_Fold], max_lag: int, penalty: float) -> Iterator[_Candidate]:
     chosen = ()
     while remaining := [group for group in FEATURE_GROUPS if group not in chosen]:
         extended = [_Candidate((*chosen, group), max_lag, penalty) for group in remaining]
