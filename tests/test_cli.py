@@ -4,9 +4,10 @@ import shutil
 
 import pytest
 
+from tests.sample_tables import SMALL_CHAIN, sale, write_tables
 from tillgrid.cli import main
 from tillgrid.sources.csv_files import CsvFolder
-from tillgrid.sources.tables import read_inputs, table_path
+from tillgrid.sources.tables import read_inputs, read_sales, table_path
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +24,7 @@ def csv_dir(spark, small_chain_dir, tmp_path_factory):
         ("history", "history_features", 8),
         ("enrich", "enriched_sales", 9),
         ("profile", "catalog_growth", 4),
+        ("profile", "daily_sales_preview", 5),
         ("validate", "input_validation", 13),
         ("forecast --features expected_units is_new_item --penalty 0.1", "forecast", 4),
         ("study", "feature_importance", 33),
@@ -36,6 +38,30 @@ def test_jobs_that_start_from_csv(spark, csv_dir, tmp_path, command, table, rows
     assert spark.read.parquet(str(tmp_path / table)).count() == rows
 
 
+def test_fitting_and_scoring_in_separate_runs(spark, small_chain_dir, tmp_path):
+    options = f"--format parquet --months 4 --warm-up 1 --run-name may --output {tmp_path}".split()
+    with pytest.raises(SystemExit, match="no saved model"):
+        main(["score", "--input", small_chain_dir, *options])
+    for job in ("fit", "score"):
+        main([job, "--input", small_chain_dir, *options])
+    assert spark.read.parquet(str(tmp_path / "may" / "forecast")).dropna().count() == 4
+
+
+def test_consolidating_never_replaces_its_own_input(spark, small_chain_dir, tmp_path):
+    main(["consolidate", "--input", small_chain_dir, "--output", str(tmp_path)])
+    assert read_sales(spark, str(tmp_path)).count() == 9
+    with pytest.raises(SystemExit, match="would replace"):
+        main(["consolidate", "--input", small_chain_dir, "--output", f"{small_chain_dir}/"])
+
+
+def test_dates_may_have_other_separators(spark, tmp_path):
+    sales = [sale(date=text) for text in ("1.1.2022", "2/1/2022", "3-1-2022")]
+    tables = write_tables(tmp_path / "tables", SMALL_CHAIN | {"daily_sales": sales})
+    folders = ["--input", tables, "--format", "parquet", "--output", str(tmp_path)]
+    main(["profile", *folders, "--date-separators", "/"])
+    assert spark.read.parquet(str(tmp_path / "daily_trend")).count() == 2
+
+
 def test_merging_late_sales(spark, awkward_dir, tmp_path, capsys):
     sales, feed = (table_path(awkward_dir, name) for name in ("daily_sales", "sales_feed"))
     main(["merge-late", "--create-from", sales, "--feed", feed, "--output", str(tmp_path)])

@@ -47,6 +47,7 @@ QUERIES = [
     features.sentinel_fill,
     plans.sales_enrich,
     plans.late_sales_merge,
+    plans.sales_consolidation,
     plans.feature_matrix,
     plans.cleaned_feature_matrix,
     plans.leak_free_feature_matrix,
@@ -89,6 +90,7 @@ QUERIES = [
     forecasting.daily_demand_forecast,
     forecasting.price_elasticity,
     forecasting.feature_target_correlation,
+    forecasting.feature_drift,
 ]
 
 # The definitions that aren't named after their query.
@@ -156,6 +158,7 @@ def test_on_empty_tables(spark, empty_dir, query):
         operators.outlier_trim,
         features.panel_sort,
         features.mean_encode,
+        features.mean_encoding_suite,
         profiling.describe_numeric,
         profiling.item_category_totals,
         streaming.stream_sales_enrich,

@@ -6,16 +6,21 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of
-from tests.sample_tables import SMALL_TIMELINE, frame, sale
+from tests.comparison import assert_same_rows, executed_plans, rows_of
+from tests.sample_tables import SMALL_TIMELINE, frame, sale, write_tables
 from tillgrid.columns import BLOCK, CATEGORY, CELL, CITY, COUNT, ITEM, PRICE, SHOP, TARGET, TYPE
 from tillgrid.features.builder import FeatureBuilder, FeatureOptions
 from tillgrid.features.encodings import Encoding, add_mean_encodings
 from tillgrid.features.history import History
 from tillgrid.features.panel import Panel
-from tillgrid.features.queries import training_panel
+from tillgrid.features.queries import calendar_lag, price_trend, revenue_trend_gaps, training_panel
 from tillgrid.features.recency import ITEM_AGE, PAIR_AGE, SINCE_LAST, add_recency
-from tillgrid.features.trends import PRICE_TREND, REVENUE_TREND, add_latest_price_change
+from tillgrid.features.trends import (
+    PRICE_TREND,
+    REVENUE_TREND,
+    add_latest_price_change,
+    revenue_levels,
+)
 from tillgrid.operators.lags import with_lagged_group_mean
 from tillgrid.sources.tables import read_inputs
 from tillgrid.timeline import Timeline
@@ -101,11 +106,48 @@ def test_cells_are_never_shuffled_sorted_or_windowed(spark, small_chain_dir, cap
     assert not re.search(r"\b(Exchange|Sort|Window|CartesianProduct)\b|NestedLoop|Python", plan)
 
 
-def test_the_panel_reads_only_the_columns_and_months_it_needs(spark, small_chain_dir, capsys):
-    training_panel(spark, small_chain_dir).explain("formatted")
-    plan = capsys.readouterr().out
-    assert "LessThanOrEqual(date_block_num,33)" in plan
-    assert PRICE not in plan and "date_text" not in plan
+def sales_scans(spark, query, data_dir):
+    with executed_plans(spark) as plans:
+        query(spark, data_dir).collect()
+    scans = [scan for plan in plans for scan in re.findall(r"\) Scan parquet.*(?:\n.+)+", plan)]
+    return [scan for scan in scans if "daily_sales" in scan]
+
+
+def test_the_panel_reads_only_the_columns_and_months_it_needs_once(spark, small_chain_dir):
+    (scan,) = sales_scans(spark, training_panel, small_chain_dir)
+    assert "LessThanOrEqual(date_block_num,33)" in scan
+    assert PRICE not in scan and "date_text" not in scan
+    (scan,) = sales_scans(spark, price_trend, small_chain_dir)
+    assert COUNT not in scan
+
+
+def test_lags_of_the_target_sort_no_cells(spark, small_chain_dir):
+    lagged = calendar_lag(spark, small_chain_dir)
+    with executed_plans(spark) as plans:
+        lagged.collect()
+    assert not any(f"{SHOP}#" in sort for sort in re.findall(r"\) Sort\b.*\nInput.*", plans[0]))
+
+
+def test_building_a_panel_leaves_the_session_as_it_was(spark, small_chain_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = session.conf.getAll
+    training_panel(session, small_chain_dir).collect()
+    assert session.conf.getAll == before
+
+
+def test_a_huge_count_still_has_a_revenue(spark):
+    sales = frame(spark, "daily_sales", [sale(price="999999999999.5", count=1e18), sale(1)])
+    levels = revenue_levels(History.of(sales).shop_months)
+    assert rows_of(levels.select("date_shop_total_revenue")) == [(10,), (9.999999999995e29,)]
+
+
+def test_missing_revenue_trends_are_counted_by_their_cause(spark, tmp_path):
+    # Shop 2 nets to zero, item 2 skips block 1, and item 3 is new in block 2.
+    sales = [sale(0, 1, 1), sale(0, 2, 2), sale(1, 1, 1), sale(1, 2, 1, count=-1)]
+    sales += [sale(2, 1, item) for item in (1, 2, 3)]
+    gaps = revenue_trend_gaps(spark, write_tables(tmp_path, {"daily_sales": sales}))
+    assert rows_of(gaps) == [(0, 4, 4, 4, 0, 0), (1, 2, 1, 0, 0, 1), (2, 3, 2, 1, 1, 0)]
 
 
 @pytest.mark.parametrize("arguments", [((ITEM,), (0,)), ((ITEM, SHOP, CITY), (1,))])

@@ -1,6 +1,5 @@
 """Models against brute-force fits, and their accuracy on held-out months."""
 
-import itertools
 from functools import partial
 
 import numpy as np
@@ -9,20 +8,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.sample_tables import frame
+from tests.sample_tables import frame, sale, write_tables
 from tillgrid.columns import BLOCK, CELL, ITEM, PAIR, SHOP, TARGET
 from tillgrid.definitions import sql_definition
 from tillgrid.forecasting import queries
+from tillgrid.forecasting.clipped_errors import clipped_rmse, shuffled_rmse
 from tillgrid.forecasting.demand import (
     fit_boosted_trees,
     forecast_next_month,
     sale_probabilities,
     validate_model,
 )
+from tillgrid.forecasting.launches import name_effects
 from tillgrid.forecasting.model_inputs import MODEL_FEATURES, model_cells
-from tillgrid.forecasting.ridge import MonthlyMoments, fit_ridge
+from tillgrid.forecasting.ridge import LinearModel, MonthlyMoments, fit_ridge
 from tillgrid.forecasting.selection import compare_candidates, feature_importance
 from tillgrid.sources.tables import read_inputs, read_table
+from tillgrid.timeline import Timeline
 from tillgrid.workspace import materialize
 
 
@@ -57,13 +59,14 @@ def last_month(panel):
     return month.assign(item_mean=month[ITEM].map(item_means).fillna(0))
 
 
-def test_the_model_beats_both_naive_forecasts(cells, panel, last_month):
-    validation = validate_model(cells)
-    scored = last_month.merge(validation.predictions.toPandas(), validate="1:1")
+def test_the_model_beats_both_naive_forecasts(spark, medium_dir, shared_dir, panel, last_month):
+    predictions = queries.forecast_validation(spark, medium_dir)
+    scored = last_month.merge(predictions.toPandas(), validate="1:1")
     assert len(scored) == len(last_month) and scored.prediction.between(0, 20).all()
     train_mean = panel[panel[BLOCK].between(12, 32)][TARGET].mean()
     errors = [rmse(f, scored[TARGET]) for f in (scored.prediction, train_mean, scored.item_mean)]
-    assert list(validation.errors.first()) == pytest.approx(errors)
+    saved = spark.read.parquet(f"{shared_dir}/validation-*/errors")
+    assert list(saved.first()) == pytest.approx(errors)
     assert errors[0] < 0.95 * min(errors[1:])
 
 
@@ -78,18 +81,19 @@ def test_boosted_trees_can_stand_in_for_the_linear_model(cells):
     assert errors.rmse_model < min(errors.rmse_train_mean, errors.rmse_item_mean)
 
 
-def test_every_test_pair_gets_a_plausible_forecast(spark, medium_dir, cells, last_month, tmp_path):
-    forecast = forecast_next_month(cells, str(tmp_path))
+def test_every_test_pair_gets_a_plausible_forecast(spark, medium_dir, shared_dir, last_month):
+    forecast = queries.forecast_test_pairs(spark, medium_dir)
     assert_same_rows(forecast.drop("prediction"), read_table(spark, medium_dir, "test_pairs"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "forecast")), forecast.drop(*PAIR))
+    assert_same_rows(spark.read.parquet(f"{shared_dir}/forecast-*/forecast"), forecast.drop(*PAIR))
     assert forecast.toPandas().prediction.between(0, 20).all()
     known = last_month.merge(forecast.toPandas())
     assert known.prediction.corr(known[TARGET]) > 0.6
     assert 0.5 < known.prediction.mean() / known[TARGET].mean() < 2
 
 
-def test_sale_probabilities_are_calibrated_and_rank_well(cells, last_month):
-    scored = last_month.merge(sale_probabilities(cells).toPandas(), validate="1:1")
+def test_sale_probabilities_are_calibrated_and_rank_well(spark, medium_dir, last_month):
+    probabilities = queries.sale_probability(spark, medium_dir)
+    scored = last_month.merge(probabilities.toPandas(), validate="1:1")
     assert len(scored) == len(last_month) and scored.sold.equals(scored[TARGET] > 0)
     assert scored.probability.between(0, 1).all()
     assert scored.probability.mean() == pytest.approx(scored.sold.mean(), abs=0.03)
@@ -97,39 +101,51 @@ def test_sale_probabilities_are_calibrated_and_rank_well(cells, last_month):
     assert area_under_roc(scored.probability, scored.sold) > naive + 0.02
 
 
-def test_selection_ranks_candidates_and_its_choice_forecasts_well(cells):
-    ranking = compare_candidates(cells).toPandas().sort_values("candidate_rank")
+def test_selection_ranks_candidates_and_its_choice_forecasts_well(spark, medium_dir, cells):
+    ranking = queries.forecast_model_selection(spark, medium_dir).sort("candidate_rank").toPandas()
     assert ranking.mean_rmse.is_monotonic_increasing and set(ranking.validation_months) == {3}
     assert list(ranking.chosen) == [True] + [False] * (len(ranking) - 1)
     best = ranking.iloc[0]
     assert "date_item_avg_item_cnt" in best.feature_groups.split()
     learn = partial(fit_ridge, penalty=best.penalty)
-    errors = validate_model(cells, learn, best.features.split()).errors.first()
-    assert errors.rmse_model <= best.worst_rmse and errors.rmse_model < errors.rmse_item_mean
-
-
-def test_importance_ranks_every_feature(cells):
-    ranking = feature_importance(cells).toPandas().sort_values("importance_rank")
+    folds = [validate_model(cells, learn, best.features.split(), Timeline(n)) for n in (32, 33, 34)]
+    errors = pd.concat(fold.errors.toPandas() for fold in folds)
+    assert best.mean_rmse == pytest.approx(errors.rmse_model.mean())
+    assert best.worst_rmse == pytest.approx(errors.rmse_model.max())
+    assert (errors.rmse_model < errors.rmse_item_mean).all()
+
+
+def test_importance_ranks_every_feature_of_the_published_model(spark, medium_dir, cells):
+    ranking = queries.forecast_feature_importance(spark, medium_dir).toPandas()
+    ranking = ranking.sort_values("importance_rank")
+    (error,) = set(ranking.validation_rmse)
+    assert error == pytest.approx(validate_model(cells).errors.first().rmse_model)
     assert sorted(ranking.feature_name) == sorted(MODEL_FEATURES)
     increases = ranking.set_index("feature_name").rmse_increase_when_shuffled
     assert increases.is_monotonic_decreasing
     assert increases["expected_units"] > 10 * abs(increases["revenue_move"])
 
 
-def test_errors_from_moments_equal_those_over_all_rows_and_all_shuffles(spark):
+def test_errors_from_moments_equal_those_over_all_rows(spark):
     a, b, y = np.random.default_rng(0).normal(size=(3, 5))
     schema = f"{BLOCK} int, a double, b double, {TARGET} double"
     months = MonthlyMoments(frame(spark, schema, zip([0, 0, 1, 1, 1], a, b, y)), ["a", "b"])
     moments = months.over([0, 1])
     model = moments.fit(["a", "b"], 0.1)
+    forecast = model.intercept + model.weights["a"] * a + model.weights["b"] * b
+    assert moments.rmse(model) == pytest.approx(rmse(forecast, y))
 
-    def squared_error(values):
-        forecast = model.intercept + model.weights["a"] * np.array(values) + model.weights["b"] * b
-        return rmse(forecast, y) ** 2
 
-    assert moments.rmse(model) ** 2 == pytest.approx(squared_error(a))
-    shuffled = np.mean([squared_error(values) for values in itertools.permutations(a)])
-    assert moments.rmse(model, shuffled="a") ** 2 == pytest.approx(shuffled)
+def test_clipped_and_shuffled_errors_equal_those_worked_out_in_memory(spark):
+    chance = np.random.default_rng(0)
+    a, b = np.sort(chance.normal(0, 9, (2, 20_000)))
+    rows = [(0, 1, item, *values) for item, values in enumerate(zip(a, b, a.clip(0, 20)))]
+    schema = f"{BLOCK} int, {SHOP} bigint, {ITEM} bigint, a double, b double, {TARGET} double"
+    month, model = frame(spark, schema, rows), LinearModel(1.0, {"a": 2.0, "b": 0.0})
+    error = rmse((1 + 2 * a).clip(0, 20), a.clip(0, 20))
+    permuted = rmse((1 + 2 * chance.permutation(a)).clip(0, 20), a.clip(0, 20))
+    assert clipped_rmse(month, ["a", "b"], {0: [model]}) == {0: [pytest.approx(error)]}
+    assert shuffled_rmse(month, model)[0] == pytest.approx([permuted, error], rel=0.02)
 
 
 def test_a_constant_feature_gets_no_weight(spark):
@@ -177,6 +193,26 @@ def test_launches_are_forecast_from_earlier_launches(spark, medium_dir, panel):
     assert 0.5 < forecast.prediction.mean() / train_mean < 2
 
 
+def test_even_a_word_seen_once_counts_but_less_than_a_common_one(spark):
+    known = [(1, "Zither", 4.0), *((at, "Deluxe", 4.0) for at in range(10, 40))]
+    new = [(2, "zither", None), (3, "deluxe", None), (4, "unheard of", None), (5, None, None)]
+    items = frame(spark, "item_id bigint, item_name string, surprise double", known + new)
+    effects = dict(name_effects(items, items_for_half_effect=30).where("item_id < 10").collect())
+    assert effects == pytest.approx({1: 0, 2: 4 / 31, 3: 2, 4: 0})
+
+
+def test_a_month_is_spread_over_the_weekdays_on_which_the_shop_sells(spark, tmp_path):
+    # Shop 1 sold 3 units on a Monday and 1 on a Friday. November 2024 has four and five of those.
+    sales = [sale(33, count=3, date="7.10.2024"), sale(33, count=1, date="11.10.2024")]
+    sales.append(sale(33, shop=2, count=6, date=None))
+    tables = write_tables(tmp_path, {"daily_sales": sales, "test_pairs": [(1, 1, 1), (2, 2, 1)]})
+    daily = queries.daily_demand_forecast(spark, tables).toPandas()
+    assert daily.groupby(SHOP).forecast.sum().to_dict() == pytest.approx({1: 4, 2: 6})
+    by_day = {(row.shop_id, row.sale_date.day): row.forecast for row in daily.itertuples()}
+    shown = [by_day[1, 4], by_day[1, 1], by_day[1, 2], by_day[2, 2]]
+    assert shown == pytest.approx([4 * 3 / 17, 4 * 1 / 17, 0, 6 / 30])
+
+
 def test_launch_curves_fall_into_tight_clusters(spark, medium_dir):
     result = queries.item_lifecycle_clusters(spark, medium_dir)
     curves = run_sql(medium_dir, sql_definition("launch_curves"))

@@ -1,23 +1,29 @@
 """The batch jobs: stopping and resuming, running twice, and what they leave untouched."""
 
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of
-from tests.sample_tables import SMALL_TIMELINE, frame, sale
+from tests.comparison import assert_same_rows, executed_plans, rows_of
+from tests.sample_tables import SMALL_TIMELINE, UPLOAD_HEADER, frame, sale
 from tillgrid.columns import BLOCK
 from tillgrid.errors import InputError, InvalidRunError, SnapshotError
-from tillgrid.features.builder import FeatureOptions
+from tillgrid.features.builder import FeatureBuilder, FeatureOptions, Step
+from tillgrid.features.panel import Panel
+from tillgrid.plans import history_job
+from tillgrid.plans.consolidation import consolidate_sales
+from tillgrid.plans.enrich_job import enrich_sales
 from tillgrid.plans.export import labelled_rows
-from tillgrid.plans.feature_job import FeatureRun, run_feature_job
+from tillgrid.plans.feature_job import Cleaning, FeatureRun, run_feature_job
 from tillgrid.plans.history_job import Shape, run_history_job
 from tillgrid.plans.late_sales import PanelStore
 from tillgrid.plans.monthly_refresh import FeatureStore
+from tillgrid.sources.csv_files import CsvFolder
 from tillgrid.sources.snapshots import Snapshots
-from tillgrid.sources.tables import read_inputs
+from tillgrid.sources.tables import HISTORY_TABLES, read_inputs, read_sales
 
 OPTIONS = FeatureOptions(SMALL_TIMELINE)
 
@@ -73,6 +79,52 @@ def test_a_run_cannot_go_on_under_other_options(inputs, full_run):
         run_feature_job(inputs, resumed, replace(OPTIONS, leak_free=True))
 
 
+def test_a_run_cannot_go_on_under_other_cleaning(inputs, full_run, tmp_path):
+    with pytest.raises(SnapshotError, match="other options"):
+        raw = replace(full_run[0], resume_from=2, save_after=())
+        run_feature_job(inputs, raw, OPTIONS, Cleaning())
+    run_feature_job(inputs, new_run(tmp_path, steps=[1], save_after=[1]), OPTIONS, Cleaning())
+    for other in (None, Cleaning(duplicate_shops={2: 0})):
+        with pytest.raises(SnapshotError, match="other options"):
+            run_feature_job(inputs, new_run(tmp_path, resume_from=1), OPTIONS, other)
+
+
+def test_a_snapshot_knows_which_steps_it_holds(inputs, full_run, tmp_path):
+    run = new_run(tmp_path, snapshot_prefix="trial")
+    run_feature_job(inputs, replace(run, steps=(1, 3, 5), save_after=[5]), OPTIONS)
+    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["trial_step_5"]
+    with pytest.raises(InvalidRunError, match=r"already holds steps \[3\]"):
+        run_feature_job(inputs, replace(run, resume_from=5, steps=(2, 3)), OPTIONS)
+    tables = run_feature_job(inputs, replace(run, resume_from=5, steps=(2, 4, 6)), OPTIONS)
+    expected = labelled_rows(full_run[1])
+    assert_same_rows(labelled_rows(tables).select(*expected.columns), expected)
+
+
+def test_going_on_from_a_snapshot_neither_shuffles_nor_sorts_it(spark, inputs, full_run, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "5"})
+    panel = Panel.from_cells(Snapshots(full_run[0].snapshot_dir).load(spark, 2), SMALL_TIMELINE)
+    cells = FeatureBuilder(inputs, OPTIONS).add(panel, Step.PRICE_TREND, Step.RECENCY).cells()
+    with executed_plans(spark) as plans:
+        assert len(cells.collect()) == 16
+    movers = re.findall(r"\) (?:Exchange|BroadcastExchange|Sort)\b.*\nInput.*", plans[0])
+    assert "ShuffledHashJoin" in plans[0] and any("_price_change_1" in each for each in movers)
+    assert not any("date_avg_item_cnt" in each for each in movers)
+
+
+def test_other_columns_of_the_test_pairs_reach_the_test_table(inputs, tmp_path):
+    pairs = inputs.test_pairs.select("shop_id", "item_id", F.lit("planning").alias("asked.by"))
+    asked = replace(inputs, test_pairs=pairs)
+    whole = run_feature_job(asked, new_run(tmp_path, steps=(1, 5, 6), save_after=[1]), OPTIONS)
+    marks = labelled_rows(whole).select("split_name", F.col("`asked.by`").alias("by")).distinct()
+    assert rows_of(marks) == [("test", "planning"), ("train", None), ("valid", None)]
+    expected = sorted(whole[2].rows.collect())
+    resumed = run_feature_job(asked, new_run(tmp_path, resume_from=1, steps=(5, 6)), OPTIONS)
+    assert sorted(resumed[2].rows.collect()) == expected
+    with pytest.raises(InputError, match="city_id"):
+        clashing = replace(inputs, test_pairs=pairs.withColumn("city_id", F.lit(1)))
+        run_feature_job(clashing, new_run(tmp_path), OPTIONS)
+
+
 def test_steps_can_be_left_out_and_a_second_run_replaces_the_tables(inputs, tmp_path):
     run = new_run(tmp_path, steps=(1, 5, 6))
     run_feature_job(inputs, run, OPTIONS)
@@ -112,6 +164,26 @@ def test_the_history_job_reports_shapes_and_nulls(inputs, tmp_path):
     assert audit["delta_revenue_lagged_1"] == [3, 3]
 
 
+def test_the_audit_shows_the_nulls_that_a_broken_fill_leaves(spark, monkeypatch):
+    unfilled = frame(spark, "item_cnt double, other int", [(None, None), (None, 1), (1, 1)])
+    assert rows_of(history_job.null_audit(unfilled)) == [("item_cnt", 2, 0), ("other", 1, 1)]
+    monkeypatch.setattr(history_job, "zero_fill", lambda rows, marker: rows)
+    assert rows_of(history_job.null_audit(unfilled)) == [("item_cnt", 2, 2), ("other", 1, 1)]
+
+
+def test_a_half_written_month_blocks_the_next_until_it_is_added_again(spark, inputs, tmp_path):
+    store = FeatureStore(spark, str(tmp_path), OPTIONS)
+    store.create(inputs, last_block=1)
+    store.add_month(inputs, 2)
+    (tmp_path / "features" / f"{BLOCK}=2" / "_SUCCESS").unlink()
+    assert rows_of(store.features().select(BLOCK).distinct()) == [(1,)]
+    with pytest.raises(InvalidRunError, match="ends at block 1"):
+        store.add_month(inputs, 3)
+    for block in (2, 3):
+        store.add_month(inputs, block)
+    assert rows_of(store.features().groupBy(BLOCK).count()) == [(1, 2), (2, 2), (3, 4)]
+
+
 def test_a_refresh_needs_only_the_new_month_and_leaves_the_others(spark, inputs, tmp_path):
     store = FeatureStore(spark, str(tmp_path), OPTIONS)
     store.create(inputs, last_block=2)
@@ -150,3 +222,34 @@ def test_late_sales_can_be_merged_repeated_and_corrected(spark, tmp_path):
         (2, 1, 1, 4, None, "inserted"),
     ]
     assert files_by_month(tmp_path / "panel")[f"{BLOCK}=0"] == first_month
+    assert [row[-1] for row in merge()] == ["unchanged"] * 3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_enriching_parses_each_csv_once(spark, inputs, tmp_path):
+    CsvFolder(str(tmp_path)).write(inputs)
+    with executed_plans(spark) as plans:
+        assert enrich_sales(CsvFolder(str(tmp_path)).read(spark, HISTORY_TABLES)).count() == 9
+    assert sum(len(re.findall(r"\) Scan csv", plan)) for plan in plans) == len(HISTORY_TABLES)
+
+
+def test_three_sources_become_one_table_that_the_feature_job_reads(spark, tmp_path):
+    history = frame(spark, "daily_sales", [sale(date="2022-01-31")] * 6 + [sale(date="1/2-2022")])
+    postings = [(7, datetime(2022, 3, day), *sale(count=day, date="5/3/2022")) for day in (1, 2, 2)]
+    text = f"{UPLOAD_HEADER}\n9-4-2022,3,1,1,10,4\nsoon,3,1,1,10,5\n1.1.2022,x,1,1,10,6"
+    uploads = frame(spark, "sales_files", [(2, "a.csv", text), (1, "a.csv", text)])
+    feed = frame(spark, "sales_feed", postings)
+    for _ in range(2):
+        sales = consolidate_sales(history, feed, uploads, str(tmp_path))
+    shown = sales.select("source_name", "source_id", "line_no", "date_text", "item_cnt_day")
+    assert rows_of(shown) == [
+        ("feed", 7, None, "05.03.2022", 2),
+        ("history", None, None, None, 1),
+        *[("history", None, None, "31.01.2022", 1)] * 6,
+        ("upload", 1, 2, "09.04.2022", 4),
+        ("upload", 1, 3, None, 5),
+    ]
+    assert read_sales(spark, str(tmp_path)).dropna().count() == 8
+    saved = {path.name: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
+    assert rows_of(saved["quarantine"]) == [(1, 4, "1.1.2022,x,1,1,10,6", "bad_number")]
+    assert [saved[f"{name}_preview"].count() for name in ("history", "feed", "upload")] == [5, 3, 2]

@@ -23,7 +23,7 @@ from tillgrid.operators.narrowing import narrow
 from tillgrid.operators.nulls import fill_sentinels, nulls_per_column, zero_fill
 from tillgrid.operators.ordering import sort_rows, with_position
 from tillgrid.operators.quantiles import quantile, ranked_values
-from tillgrid.operators.queries import duplicate_shop_groups
+from tillgrid.operators.queries import approx_outlier_trim, duplicate_shop_groups, narrow_ids
 from tillgrid.plans.enrich_job import enrich_sales
 from tillgrid.profiling.distributions import Distributions
 from tillgrid.sources.tables import read_inputs, read_sales
@@ -173,3 +173,20 @@ def test_base_prices_are_the_same_within_and_across_rows(spark, tmp_path, max_pr
     assert_matches_definition(prices, data_dir, "item_price_outlier_rounds")
     passes = dict(rows_of(prices.select("item_id", "trim_rounds")))
     assert passes[1] > 2 and (passes[2], passes[3]) == (0, 1)
+
+
+def test_the_trimmed_sales_are_written_as_reported(spark, tiny_dir, shared_dir):
+    report = approx_outlier_trim(spark, tiny_dir).collect()
+    _, _, price, count, _ = report[0]
+    plausible = f"0 < item_price AND item_price < {price} AND 0 < item_cnt_day"
+    expected = read_sales(spark, tiny_dir).where(f"{plausible} AND item_cnt_day < {count}")
+    written = spark.read.parquet(f"{shared_dir}/trim-*/trimmed_sales")
+    assert_same_rows(written, expected)
+    assert written.count() == sum(month.kept_rows for month in report) > 0
+
+
+def test_narrowed_sales_are_written_without_changing_a_value(spark, awkward_dir, shared_dir):
+    types = dict(narrow_ids(spark, awkward_dir).select("column_name", "stored_type").collect())
+    written, sales = spark.read.parquet(f"{shared_dir}/narrow-*/*"), read_sales(spark, awkward_dir)
+    assert types["shop_id"] == "smallint" and types.items() <= set(written.dtypes)
+    assert_same_rows(written.to(sales.schema), sales)

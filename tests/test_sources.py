@@ -8,9 +8,11 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
+from tests.comparison import executed_plans, rows_of
 from tests.sample_tables import UPLOAD_HEADER, frame, sale
+from tillgrid import files
 from tillgrid.errors import InputError, SnapshotError
 from tillgrid.sources.csv_files import CsvFolder, read_csv, write_csv
 from tillgrid.sources.snapshots import Snapshots
@@ -78,17 +80,22 @@ def test_uploads_are_split_into_typed_sales_and_a_quarantine(spark, tmp_path):
     ]
 
 
-def test_a_snapshot_replaces_an_older_one(spark, tmp_path):
-    snapshots = Snapshots(str(tmp_path))
-    snapshots.save(spark.range(5), 2)
-    snapshots.save(spark.range(2), 2)
-    assert rows_of(snapshots.load(spark, 2)) == [(0,), (1,)]
+def cells(spark, count):
+    return frame(spark, "item_id bigint, date_block_num int", [(at, 0) for at in range(count)])
+
+
+def test_a_snapshot_replaces_an_older_one_and_leaves_the_catalog_as_it_was(spark, tmp_path):
+    snapshots = Snapshots(str(tmp_path / "the chain's snapshots"))
+    snapshots.save(cells(spark, 5), 2)
+    snapshots.save(cells(spark, 2), 2)
+    assert rows_of(snapshots.load(spark, 2)) == [(0, 0), (1, 0)]
+    assert spark.catalog.listTables() == []
 
 
 def test_missing_empty_and_unfinished_snapshots_are_refused(spark, tmp_path):
     snapshots = Snapshots(str(tmp_path))
-    snapshots.save(spark.range(0), 2)
-    snapshots.save(spark.range(5), 3)
+    snapshots.save(cells(spark, 0), 2)
+    snapshots.save(cells(spark, 5), 3)
     (tmp_path / snapshots.name(3) / "_SUCCESS").unlink()
     for step, problem in [(1, "missing"), (2, "empty"), (3, "not finished")]:
         with pytest.raises(SnapshotError, match=problem):
@@ -103,3 +110,30 @@ def test_a_monthly_table_replaces_only_the_named_months_even_by_nothing(spark, t
     assert rows_of(table.read()) == [(-1, 1), (1, 9)]
     with pytest.raises(AnalysisException, match="already exists"):
         table.create(frame(spark, schema, []), last_block=3)
+
+
+def test_a_failed_replacement_leaves_the_old_months_readable(spark, tmp_path, monkeypatch):
+    schema, table = "date_block_num int, units double", MonthlyTable(spark, str(tmp_path / "t"))
+    table.create(frame(spark, schema, [(1, 1), (2, 1)]), last_block=2)
+    new = frame(spark, schema, [(1, 9), (2, 9)])
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(new.withColumn("units", F.raise_error("disk full").cast("double")), [1, 2])
+    assert rows_of(table.read()) == [(1, 1), (2, 1)]
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "write_bytes", lambda *_: 1 / 0)
+        table.replace(new, [1, 2])
+    assert rows_of(table.read()) == [(1, 1), (2, 1)]
+
+    with executed_plans(spark) as plans:
+        table.replace(new, [1, 2])
+    assert len(plans) == 1
+    assert rows_of(table.read()) == [(1, 9), (2, 9)]
+    assert rows_of(spark.read.parquet(table.path)) == [(9, 1), (9, 2)]
+
+
+def test_test_pairs_keep_their_other_columns_and_need_no_id(spark, small_chain_dir, tmp_path):
+    CsvFolder(str(tmp_path)).write(read_inputs(spark, small_chain_dir))
+    (tmp_path / "asked.csv").write_text("asked.by,item_id,shop_id\nplanning,10,2\n")
+    pairs = CsvFolder(str(tmp_path), {"test_pairs": "asked.csv"}).read(spark).test_pairs
+    assert pairs.first().asDict() == {"shop_id": 2, "item_id": 10, "asked.by": "planning"}

@@ -5,20 +5,25 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tillgrid import files
 from tillgrid.catalog import ready_made_queries
 from tillgrid.errors import InvalidRunError, JobError
 from tillgrid.features.builder import FeatureOptions
 from tillgrid.forecasting.demand import fit_boosted_trees, forecast_next_month, validate_model
+from tillgrid.forecasting.encoding_model import EncodingModel, encoded_cells, score_request
 from tillgrid.forecasting.model_inputs import MODEL_FEATURES, model_cells
 from tillgrid.forecasting.ridge import DEFAULT_PENALTY, fit_ridge
 from tillgrid.forecasting.selection import compare_candidates, feature_importance
+from tillgrid.operators.cleaning import with_dotted_dates
+from tillgrid.plans.consolidation import DATE_SEPARATORS, SALES_SOURCES, consolidate_sales
 from tillgrid.plans.enrich_job import enrich_sales
-from tillgrid.plans.feature_job import FeatureRun, clean_inputs, run_feature_job
+from tillgrid.plans.feature_job import Cleaning, FeatureRun, run_feature_job
 from tillgrid.plans.history_job import run_history_job
 from tillgrid.plans.late_sales import PanelStore
 from tillgrid.plans.monthly_refresh import FeatureStore
@@ -26,8 +31,17 @@ from tillgrid.plans.profile_job import HEADLINE, run_profile_job
 from tillgrid.profiling.validation import validate
 from tillgrid.session import build_session
 from tillgrid.sources.csv_files import TABLES_WITH_NAMES, CsvFolder
+from tillgrid.sources.snapshots import DEFAULT_PREFIX
 from tillgrid.sources.stored import write_table
-from tillgrid.sources.tables import HISTORY_TABLES, INPUT_TABLES, SCHEMAS, Inputs, read_inputs
+from tillgrid.sources.tables import (
+    HISTORY_TABLES,
+    INPUT_TABLES,
+    SCHEMAS,
+    Inputs,
+    read_inputs,
+    read_request,
+    read_table,
+)
 from tillgrid.sources.uploads import load_uploads
 from tillgrid.streaming import feed, sales, uploads
 from tillgrid.streaming.job import StreamJob
@@ -58,12 +72,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Build the train, validation and test feature tables."""
     snapshot_dir = args.snapshots or f"{args.output}/snapshots"
-    run = FeatureRun(
-        args.output, snapshot_dir, args.run_date, args.resume_from, args.steps, args.save_after
-    )
-    inputs = _inputs(spark, args)
+    choices = (args.run_date, args.resume_from, args.steps, args.save_after, args.snapshot_prefix)
+    run = FeatureRun(args.output, snapshot_dir, *choices)
+    cleaning = Cleaning() if args.clean else None
     options = FeatureOptions(_timeline(args), leak_free=args.leak_free)
-    for table in run_feature_job(clean_inputs(inputs) if args.clean else inputs, run, options):
+    for table in run_feature_job(_inputs(spark, args), run, options, cleaning):
         print(f"{args.output}/{table.table_name}")
 
 
@@ -111,6 +124,28 @@ def _study(spark: SparkSession, args: Namespace) -> None:
     ranking.where("chosen").show(truncate=False, vertical=True)
 
 
+def _fit(spark: SparkSession, args: Namespace) -> None:
+    """Fit the explainable linear model and save it under a run name."""
+    timeline = _timeline(args)
+    cells = encoded_cells(_inputs(spark, args, HISTORY_TABLES), timeline)
+    EncodingModel.fit(cells, timeline=timeline).save(spark, args.output, args.run_name)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Forecast and explain the test pairs with the model that a run saved in the output folder."""
+    model, inputs = EncodingModel.load(spark, args.output, args.run_name), _inputs(spark, args)
+    scored = score_request(model, inputs.test_pairs, inputs, _timeline(args))
+    write_table(scored, f"{args.output}/{args.run_name}", "forecast")
+
+
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Unite the history, the posted feed and the uploads into one table of daily sales."""
+    if files.qualified(spark, args.input) == files.qualified(spark, args.output):
+        raise InvalidRunError("the output would replace the history that it is made from")
+    tables = [read_table(spark, args.input, name) for name in SALES_SOURCES]
+    consolidate_sales(*tables, args.output, args.date_separators)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Add a closed month to the stored feature table."""
     store = FeatureStore(spark, args.output, FeatureOptions(_timeline(args)))
@@ -154,9 +189,14 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
 
 
 def _inputs(spark: SparkSession, args: Namespace, tables: Sequence[str] = INPUT_TABLES) -> Inputs:
-    if args.format == "parquet":
-        return read_inputs(spark, args.input, tables)
-    return CsvFolder(args.input, dict(args.file), frozenset(args.multiline)).read(spark, tables)
+    if args.format == "csv":
+        folder = CsvFolder(args.input, dict(args.file), frozenset(args.multiline))
+        inputs = folder.read(spark, tables)
+    else:
+        inputs = read_inputs(spark, args.input, HISTORY_TABLES)
+        if "test_pairs" in tables:
+            inputs = replace(inputs, test_pairs=read_request(spark, args.input))
+    return replace(inputs, daily_sales=with_dotted_dates(inputs.daily_sales, args.date_separators))
 
 
 def _timeline(args: Namespace) -> Timeline:
@@ -188,6 +228,9 @@ def _parser() -> ArgumentParser:
         "validate": (_validate, _input_options),
         "forecast": (_forecast, _input_options, _model_options),
         "study": (_study, _input_options),
+        "fit": (_fit, _input_options, _run_options),
+        "score": (_score, _input_options, _run_options),
+        "consolidate": (_consolidate, _consolidation_options),
         "refresh": (_refresh, _input_options, _refresh_options),
         "merge-late": (_merge_late, _timeline_options, _merge_options),
         "load-uploads": (_load_uploads, _upload_options),
@@ -222,12 +265,14 @@ def _input_options(command: ArgumentParser) -> None:
     add("--format", choices=["csv", "parquet"], default="csv")
     add("--file", type=_file_name, action="append", default=[], metavar="TABLE=NAME")
     add("--multiline", nargs="*", default=TABLES_WITH_NAMES, help="tables with breaks in values")
+    add("--date-separators", nargs="+", default=(), help="what dates may have besides dots")
     _timeline_options(command)
 
 
 def _feature_options(command: ArgumentParser) -> None:
     add = command.add_argument
     add("--snapshots", help="folder for snapshots; by default inside the output folder")
+    add("--snapshot-prefix", default=DEFAULT_PREFIX, help="how the snapshots' names begin")
     add("--run-date", type=date.fromisoformat, default=date.today())
     add("--resume-from", type=int, default=0, metavar="STEP", help="start from this snapshot")
     add("--steps", type=int, nargs="+", metavar="STEP", help="steps to run; by default the rest")
@@ -243,6 +288,16 @@ def _model_options(command: ArgumentParser) -> None:
     add("--penalty", type=float, default=DEFAULT_PENALTY, help="of the ridge model")
 
 
+def _run_options(command: ArgumentParser) -> None:
+    command.add_argument("--run-name", required=True, help="names the model's folder")
+
+
+def _consolidation_options(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("--input", required=True, help="folder of the Parquet history, feed and uploads")
+    add("--date-separators", nargs="+", default=DATE_SEPARATORS)
+
+
 def _refresh_options(command: ArgumentParser) -> None:
     add = command.add_argument
     add("--block", type=int, required=True, help="the month that has closed")

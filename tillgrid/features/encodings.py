@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -85,8 +85,8 @@ def add_mean_encodings(
     for encoding in encodings:
         outputs = encoding.outputs(same_month)
         if ITEM in encoding.keys:
-            picks = {_held(name): ("mean", lag) for name, lag in outputs.items()}
-            panel = panel.with_item_history(_item_means(items, shops, encoding.shop_key), picks)
+            months_back = {_held(name): lag for name, lag in outputs.items()}
+            panel = _with_item_means(panel, shops, encoding.shop_key, months_back)
         panel = panel.with_columns(
             {name: _cell_mean(panel, encoding, name, lag) for name, lag in outputs.items()}
         )
@@ -100,9 +100,11 @@ def add_mean_encodings(
     return panel.with_group_values(means.select(BLOCK, *keys, *wanted), keys)
 
 
-def item_mean_targets(panel: Panel) -> DataFrame:
-    """Each item's ``mean`` target over all shops, for every month of the history that has it."""
-    return _item_means(panel.items, Lookup.measure(panel.shop_months()), shop_key=None)
+def add_item_mean(panel: Panel, name: str, months_back: int) -> Panel:
+    """Add the item's mean target over all shops in an earlier month, had the pair a cell or not."""
+    shops = Lookup.measure(panel.shop_months())
+    panel = _with_item_means(panel, shops, None, {_held(name): months_back})
+    return panel.with_columns({name: F.col(_held(name))})
 
 
 def _held(name: str) -> str:
@@ -119,22 +121,34 @@ def _cell_mean(panel: Panel, encoding: Encoding, name: str, lag: int) -> Column:
     return F.when(panel.presence.had_cell(lag), mean)
 
 
-def _item_means(items: DataFrame, shops: Lookup, shop_key: str | None) -> DataFrame:
-    """Each item-month's mean over all shops, or a map with its mean for each ``shop_key``."""
-    items = spread(items, ITEM)
+def _with_item_means(
+    panel: Panel, shops: Lookup, shop_key: str | None, months_back: Mapping[str, int]
+) -> Panel:
+    """Hold each item-month's mean over all shops, or a map with its mean for each ``shop_key``.
+
+    The units are in the item-month's own row, so it only needs to be told the month's shops.
+    """
+    units = F.col(UNITS_BY_SHOP)
     if shop_key == SHOP:
-        targets = F.transform_values(UNITS_BY_SHOP, lambda _, units: clip(units))
-        return items.select(ITEM, BLOCK, targets.alias("mean"))
-    keys = [shop_key] if shop_key else []
-    shop_count = F.count("*").over(Window.partitionBy(BLOCK, *keys)).alias("shops")
-    counted = shops.table.where(all_present(keys)).select(SHOP, BLOCK, *keys, shop_count)
-    means = (
-        replace(shops, table=counted)
-        .join_to(_sold_cells(items, [ITEM]), [SHOP, BLOCK], "inner")
-        .groupBy(ITEM, BLOCK, *keys)
-        .agg((F.sum(TARGET) / F.max("shops")).alias("mean"))
-    )
-    return means.groupBy(ITEM, BLOCK).agg(map_of(shop_key, "mean").alias("mean")) if keys else means
+        return panel.with_own_history(F.transform_values(units, lambda _, n: clip(n)), months_back)
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + or_zero(clip(value)))
+
+    def group_mean(_: Column, members: Column) -> Column:
+        return total(F.transform(members, lambda shop: units[shop])) / F.size(members)
+
+    if shop_key:
+        groups = shops.table.where(F.isnotnull(shop_key)).groupBy(BLOCK, shop_key)
+        groups = groups.agg(F.sort_array(F.collect_list(SHOP)).alias("members"))
+        months = groups.groupBy(BLOCK).agg(map_of(shop_key, "members").alias("_shops"))
+        mean = F.transform_values("_shops", group_mean)
+    else:
+        months = shops.table.groupBy(BLOCK).agg(F.count("*").alias("_shops"))
+        mean = total(F.map_values(units)) / F.col("_shops")
+    items = replace(shops, table=months).join_to(panel.items, [BLOCK], row_id=[ITEM])
+    panel = replace(panel, items=items).with_own_history(mean, months_back)
+    return replace(panel, items=panel.items.drop("_shops"))
 
 
 def _group_means(totals: DataFrame, encodings: Sequence[Encoding], keys: list[str]) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillgrid.columns import BLOCK, CELL, ITEM, NET_UNITS, SHOP
 from tillgrid.operators.partitioning import spread
-from tillgrid.operators.totals import sales_totals
-from tillgrid.workspace import materialize
+from tillgrid.operators.totals import sales_figures, sales_totals
+from tillgrid.workspace import checkpoint, materialize
 
 UNITS_BY_SHOP = "units_by_shop"
 
@@ -38,17 +38,24 @@ class History:
         return cls(_gathered(sales_totals(sales, CELL)), _shop_revenue(sales))
 
     @classmethod
-    def without_units(cls, sales: DataFrame) -> History:
-        """A lazy view that needs no shuffle by cell; for trends and recency, but no target."""
-        totals = sales_totals(sales, [ITEM, BLOCK])
-        return cls(totals.select(ITEM, BLOCK, "price_total", "priced_rows"), _shop_revenue(sales))
+    def without_units(cls, sales: DataFrame, *figures: str) -> History:
+        """One scan and no shuffle by cell; for recency, and for the trends of the named totals."""
+        sides = sales.groupingSets([[ITEM, BLOCK], [SHOP, BLOCK]], *CELL).agg(*sales_figures())
+        sides = checkpoint(sides.select(*CELL, *figures))
+        return cls(sides.where(F.isnull(SHOP)).drop(SHOP), sides.where(F.isnull(ITEM)).drop(ITEM))
+
+    @classmethod
+    def of_counts(cls, sales: DataFrame) -> History:
+        """One scan of the counts alone; for the target and its means, but no trends."""
+        return cls.of_units(sales_totals(sales, CELL))
 
     @classmethod
     def of_units(cls, units: DataFrame) -> History:
-        """From one row of ``net_units`` per block, shop and item; it knows no prices or revenue."""
+        """From one pass over ``net_units`` per block, shop and item; without prices or revenue."""
         by_shop = map_of(SHOP, NET_UNITS).alias(UNITS_BY_SHOP)
-        by_item = spread(units, ITEM).groupBy(ITEM, BLOCK).agg(by_shop)
-        return cls(by_item, units.select(SHOP, BLOCK).distinct())
+        by_item = checkpoint(spread(units, ITEM).groupBy(ITEM, BLOCK).agg(by_shop))
+        shops = by_item.select(F.explode(F.map_keys(UNITS_BY_SHOP)).alias(SHOP), BLOCK)
+        return cls(by_item, shops.distinct())
 
     @classmethod
     def summarize(cls, sales: DataFrame) -> History:

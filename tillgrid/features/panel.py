@@ -21,21 +21,25 @@ from tillgrid.columns import (
     CELL,
     CITY,
     ITEM,
+    PAIR,
     PAIR_ID,
     SHOP,
+    SPLIT,
     SUB_TYPE,
     TARGET,
     TYPE,
+    quoted,
 )
 from tillgrid.concurrency import map_concurrently
+from tillgrid.errors import InputError
 from tillgrid.features.history import UNITS_BY_SHOP, History, map_of
 from tillgrid.features.presence import Presence
 from tillgrid.functions.numbers import clip, or_zero
-from tillgrid.operators.joins import Lookup, join_lookup
+from tillgrid.functions.windows import months_earlier
+from tillgrid.operators.joins import join_lookup
 from tillgrid.operators.partitioning import spread
-from tillgrid.session import limit_generated_code
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
-from tillgrid.workspace import checkpoint
+from tillgrid.workspace import checkpoint, materialize
 
 ITEM_ATTRIBUTES = (CATEGORY, TYPE, SUB_TYPE)
 SHOP_ATTRIBUTES = (CITY,)
@@ -46,6 +50,7 @@ Picks = Mapping[str, tuple[str, int]]
 _KEY = "_key"
 _TEST_PAIRS = "_test_pairs"
 _TEST_SHOP = "_test_shop"
+_TEST_ROW = "_test_row"
 
 
 def net_units() -> Column:
@@ -64,6 +69,7 @@ class Panel:
             kind of item, it also has the attributes that tell the kinds apart, and a row for each.
         columns: The cells' columns in order, as expressions over the two tables.
         stored: Cells that were computed earlier. If given, new columns are joined onto them.
+        carried: The columns that the test pairs brought along.
     """
 
     timeline: Timeline
@@ -71,6 +77,7 @@ class Panel:
     shops: DataFrame
     columns: Mapping[str, Column]
     stored: DataFrame | None = None
+    carried: Collection[str] = ()
 
     @classmethod
     def of(
@@ -83,7 +90,8 @@ class Panel:
 
         If the history has units, the cells get their zero-filled, clipped target. ``test_pairs``
         become the cells of the month to forecast, with a null target. A pair that is listed twice,
-        as after merging shops, gets a cell for each of its ids.
+        as after merging shops, gets a cell for each of its rows. Their other columns, such as
+        ``pair_id``, are carried along and are null in the history.
         """
         units = [UNITS_BY_SHOP] if UNITS_BY_SHOP in history.item_months.columns else []
         items = history.item_months.where(timeline.in_history()).select(ITEM, BLOCK, *units)
@@ -91,15 +99,19 @@ class Panel:
         columns = _passed_through(CELL)
         if units:
             columns[TARGET] = F.when(timeline.in_history(), clip(net_units()))
+        carried = {}
         if test_pairs is not None:
-            tests = test_pairs.withColumn(BLOCK, F.lit(timeline.test_block))
+            block = F.lit(timeline.test_block).alias(BLOCK)
+            tests = test_pairs.select(*PAIR, block, F.struct("*").alias(_TEST_ROW))
             # Like its units, an item's list of test pairs is no longer than the list of shops.
-            pairs = F.collect_list(F.struct(F.col(SHOP).alias(_TEST_SHOP), PAIR_ID))
+            pairs = F.collect_list(F.struct(F.col(SHOP).alias(_TEST_SHOP), _TEST_ROW))
             test_items = tests.groupBy(ITEM, BLOCK).agg(pairs.alias(_TEST_PAIRS))
             items = items.unionByName(test_items, allowMissingColumns=True)
             shops = shops.unionByName(tests.select(SHOP, BLOCK).distinct())
-            columns[PAIR_ID] = F.col(PAIR_ID)
-        return cls(timeline, spread(items, ITEM), shops, columns)._with_presence()
+            carried = {name: F.col(_TEST_ROW)[name] for name in test_pairs.drop(*PAIR).columns}
+            _refuse_clashes(carried, columns)
+        panel = cls(timeline, spread(items, ITEM), shops, columns | carried, carried=tuple(carried))
+        return panel._with_presence()
 
     @classmethod
     def from_cells(cls, cells: DataFrame, timeline: Timeline = DEFAULT_TIMELINE) -> Panel:
@@ -125,6 +137,7 @@ class Panel:
 
     def with_columns(self, columns: Mapping[str, Column]) -> Panel:
         """Add cell columns, or replace those of the same name."""
+        _refuse_clashes(self.carried, columns)
         return replace(self, columns={**self.columns, **columns})
 
     def with_item_attributes(self, attributes: DataFrame) -> Panel:
@@ -145,6 +158,15 @@ class Panel:
         items = _join_by_item(self.items, self._series(table, ITEM, picks))
         return replace(self, items=_pick(items, picks))
 
+    def with_own_history(self, value: Column, months_back: Mapping[str, int]) -> Panel:
+        """Let cell columns refer to earlier months' values of an expression over ``items``."""
+        lags = {
+            name: months_earlier("_value", ago, [ITEM]) if ago else F.col("_value")
+            for name, ago in months_back.items()
+        }
+        items = spread(self.items, ITEM).withColumn("_value", value)
+        return replace(self, items=items.withColumns(lags).drop("_value"))
+
     def with_shop_history(self, table: DataFrame, picks: Picks) -> Panel:
         """Like ``with_item_history``, for a table with one row per shop and month."""
         shops = self.shops.join(self._series(table, SHOP, picks), SHOP, "left")
@@ -176,9 +198,18 @@ class Panel:
         items, shops = map_concurrently(self.items.sparkSession, checkpoint, sides)
         return replace(self, items=items, shops=shops)
 
+    def for_export(self) -> Panel:
+        """The months after the warm-up, stored now so that each split reads only its own."""
+        late = self.items.where(self.timeline.after_warm_up())
+        items = materialize(late.withColumn(SPLIT, self.timeline.split_name()), "items", SPLIT)
+        return replace(self, items=spread(items.drop(SPLIT), ITEM))
+
+    def by_item_month(self) -> Panel:
+        """The same panel, with its cells coming out partitioned as snapshots are bucketed."""
+        return replace(self, items=spread(self.items, ITEM, BLOCK)) if self.stored is None else self
+
     def cells(self) -> DataFrame:
         """One row per cell. A filter on the block takes effect before cells are multiplied out."""
-        limit_generated_code(self.items.sparkSession)
         cells = self._multiply_out() if self.stored is None else self._extend_stored()
         names = sorted(self.columns, key=lambda name: name == PAIR_ID)
         return cells.select(*[self.columns[name].alias(name) for name in names])
@@ -194,9 +225,9 @@ class Panel:
 
     def _extend_stored(self) -> DataFrame:
         known = [name for name in self.stored.columns if name not in CELL]
-        items = Lookup.measure(checkpoint(self.items).drop(UNITS_BY_SHOP, *known))
-        # An item-month has one cell per shop, so no key of this join is hot.
-        cells = self.stored.join(items.hinted(), [ITEM, BLOCK])
+        items = self.items.drop(UNITS_BY_SHOP, *known)
+        # A snapshot is bucketed by these keys, so only the item side moves and nothing is sorted.
+        cells = self.stored.join(items.hint("shuffle_hash"), [ITEM, BLOCK])
         return _join_shops(cells, checkpoint(self.shops), [SHOP, *self._kind_keys()])
 
     def _kind_keys(self) -> list[str]:
@@ -238,4 +269,9 @@ def _pick(side: DataFrame, picks: Picks) -> DataFrame:
 
 
 def _passed_through(names: Sequence[str]) -> dict[str, Column]:
-    return {name: F.col(name) for name in names}
+    return {name: F.col(quoted(name)) for name in names}
+
+
+def _refuse_clashes(carried: Collection[str], computed: Collection[str]) -> None:
+    if clashes := sorted(set(carried) & set(computed)):
+        raise InputError(f"the test pairs bring columns that the panel computes itself: {clashes}")

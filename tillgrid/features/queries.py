@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.columns import BLOCK, CATEGORY, CELL, ITEM, PAIR_ID, SHOP, TARGET
+from tillgrid.columns import BLOCK, CATEGORY, CELL, ITEM, PAIR, SHOP, TARGET
 from tillgrid.features.builder import FeatureBuilder
 from tillgrid.features.encodings import SEASONAL_LAGS, Encoding, add_mean_encodings
 from tillgrid.features.history import History
@@ -13,6 +13,7 @@ from tillgrid.features.panel import Panel
 from tillgrid.features.positions import add_positions
 from tillgrid.features.recency import LAST_BLOCK, SINCE_LAST, add_recency, with_sale_recency
 from tillgrid.features.trends import (
+    PRICE_FIGURES,
     PRICE_TREND,
     REVENUE_TREND,
     add_latest_price_change,
@@ -21,11 +22,12 @@ from tillgrid.features.trends import (
     price_levels,
     revenue_levels,
 )
-from tillgrid.operators.lags import with_group_mean, with_lags
+from tillgrid.operators.lags import with_group_mean
 from tillgrid.operators.nulls import fill_sentinels
 from tillgrid.operators.ordering import preview
 from tillgrid.operators.totals import sales_totals
 from tillgrid.sources.tables import read_inputs, read_sales, read_table
+from tillgrid.timeline import DEFAULT_TIMELINE
 
 # What a model is given for "no price move known" and for "never seen before".
 SENTINELS = {PRICE_TREND: 0, SINCE_LAST: -1}
@@ -33,18 +35,18 @@ SENTINELS = {PRICE_TREND: 0, SINCE_LAST: -1}
 
 def training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's shops times its items, with the zero-filled, clipped monthly target."""
-    return Panel.of(History.of(read_sales(spark, data_dir))).cells()
+    return Panel.of(_sold_units(spark, data_dir)).cells()
 
 
 def combined_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training panel and the test pairs, with city, category, type and subtype codes."""
     inputs = read_inputs(spark, data_dir)
-    return FeatureBuilder(inputs, history=History.of(inputs.daily_sales)).panel().cells()
+    return FeatureBuilder(inputs, history=_sold_units(spark, data_dir)).panel().cells()
 
 
 def panel_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's place when the whole panel is sorted by month, and when it is sorted by pair."""
-    return add_positions(Panel.of(History.of(read_sales(spark, data_dir)))).cells()
+    return add_positions(Panel.of(_sold_units(spark, data_dir))).cells()
 
 
 def preview_rows(
@@ -52,12 +54,15 @@ def preview_rows(
 ) -> DataFrame:
     """The first cells of one month of the panel, by shop and item."""
     sales = read_sales(spark, data_dir).where(F.col(BLOCK) == block)
-    return preview(Panel.of(History.of(sales)).cells(), [SHOP, ITEM], count)
+    return preview(Panel.of(History.of_counts(sales)).cells(), [SHOP, ITEM], count)
 
 
 def calendar_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell with its pair's target exactly 1, 2, 3, 6 and 12 months earlier."""
-    return with_lags(_targets_and_test_pairs(spark, data_dir), TARGET, SEASONAL_LAGS)
+    # The mean of a single cell is its target.
+    own_units = Encoding(TARGET, (ITEM, SHOP), SEASONAL_LAGS)
+    panel = _targets_and_test_pairs(spark, data_dir)
+    return add_mean_encodings(panel, [own_units], same_month=False).cells()
 
 
 def mean_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +81,7 @@ def lagged_mean_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_encoding_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven standard monthly group means of the target and their nineteen lags."""
     inputs = read_inputs(spark, data_dir)
-    panel = FeatureBuilder(inputs, history=History.of(inputs.daily_sales)).panel()
+    panel = FeatureBuilder(inputs, history=_sold_units(spark, data_dir)).panel()
     return _new_columns(panel, add_mean_encodings(panel))
 
 
@@ -92,25 +97,25 @@ def shop_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's monthly item price, and the latest move of that price from its all-time mean."""
-    panel, history = _panel_without_target(spark, data_dir)
+    panel, history = _panel_without_target(spark, data_dir, *PRICE_FIGURES)
     return _new_columns(panel, add_price_trend(panel, history))
 
 
 def price_trend_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's most recent known price within six months, against the item's mean."""
-    panel, history = _panel_without_target(spark, data_dir)
+    panel, history = _panel_without_target(spark, data_dir, *PRICE_FIGURES)
     return _new_columns(panel, add_latest_price_change(panel, history))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell with last month's revenue of its shop, relative to that shop's usual month."""
-    panel, history = _panel_without_target(spark, data_dir)
+    panel, history = _panel_without_target(spark, data_dir, "revenue")
     return _new_columns(panel, add_revenue_trend(panel, history))
 
 
 def revenue_trend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many cells have no revenue trend and why. The export fills these with 0."""
-    panel, history = _panel_without_target(spark, data_dir)
+    panel, history = _panel_without_target(spark, data_dir, "revenue")
     cells = add_recency(add_revenue_trend(panel, history)).cells()
     missing, since_last = F.isnull(REVENUE_TREND), F.col(SINCE_LAST)
     return cells.groupBy(BLOCK).agg(
@@ -130,29 +135,38 @@ def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recency_from_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months since a pair's last and first real sale, and since the item's first."""
-    return with_sale_recency(_targets_and_test_pairs(spark, data_dir)).drop(TARGET)
+    return with_sale_recency(_targets_and_test_pairs(spark, data_dir).cells()).drop(TARGET)
 
 
 def sentinel_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price trend and recency, with markers that a model can take in place of nulls."""
-    panel, history = _panel_without_target(spark, data_dir)
+    panel, history = _panel_without_target(spark, data_dir, *PRICE_FIGURES)
     cells = add_recency(add_price_trend(panel, history)).cells()
     return fill_sentinels(cells.select(*CELL, PRICE_TREND, LAST_BLOCK, SINCE_LAST), SENTINELS)
 
 
-def _targets_and_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = History.of(read_sales(spark, data_dir))
-    return Panel.of(history, read_table(spark, data_dir, "test_pairs")).cells().drop(PAIR_ID)
+def _sold_units(spark: SparkSession, data_dir: str) -> History:
+    return History.of_counts(read_sales(spark, data_dir).where(DEFAULT_TIMELINE.in_history()))
 
 
-def _panel_without_target(spark: SparkSession, data_dir: str) -> tuple[Panel, History]:
-    history = History.without_units(read_sales(spark, data_dir))
-    return Panel.of(history, read_table(spark, data_dir, "test_pairs")), history
+def _test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "test_pairs").select(*PAIR)
+
+
+def _targets_and_test_pairs(spark: SparkSession, data_dir: str) -> Panel:
+    return Panel.of(_sold_units(spark, data_dir), _test_pairs(spark, data_dir))
+
+
+def _panel_without_target(
+    spark: SparkSession, data_dir: str, *figures: str
+) -> tuple[Panel, History]:
+    history = History.without_units(read_sales(spark, data_dir), *figures)
+    return Panel.of(history, _test_pairs(spark, data_dir)), history
 
 
 def _panel_with_categories(spark: SparkSession, data_dir: str) -> Panel:
     categories = read_table(spark, data_dir, "item_catalog").select(ITEM, CATEGORY)
-    return Panel.of(History.of(read_sales(spark, data_dir))).with_item_attributes(categories)
+    return Panel.of(_sold_units(spark, data_dir)).with_item_attributes(categories)
 
 
 def _new_columns(before: Panel, after: Panel) -> DataFrame:

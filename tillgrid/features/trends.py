@@ -23,6 +23,8 @@ REVENUE_TREND = "delta_revenue_lagged_1"
 PRICE_TREND = "perc_detla_price_lagged"
 
 PRICE_LAGS = (1, 2, 3, 4, 5, 6)
+# The totals that a history needs for price trends.
+PRICE_FIGURES = ("price_total", "priced_rows")
 
 
 def price_levels(item_months: DataFrame) -> DataFrame:

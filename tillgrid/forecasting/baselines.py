@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.columns import BLOCK, ITEM, PAIR, SHOP, TARGET
-from tillgrid.features.encodings import Encoding, add_mean_encodings, item_mean_targets
+from tillgrid.features.encodings import Encoding, add_item_mean, add_mean_encodings
 from tillgrid.features.panel import Panel
 from tillgrid.functions.numbers import clip, or_zero, root_mean_squared
 
@@ -17,13 +17,8 @@ def naive_errors(panel: Panel) -> DataFrame:
     They are zero, the pair's units a month and a year earlier, and the item's mean a month earlier.
     A forecast whose cells don't exist is zero.
     """
-    panel = panel.checkpointed()
-    cells = (
-        add_mean_encodings(panel, [Encoding("own", (ITEM, SHOP), (1, 12))], same_month=False)
-        .with_item_history(item_mean_targets(panel), {"item_mean": ("mean", 1)})
-        .with_columns({"item_mean": F.col("item_mean")})
-        .cells()
-    )
+    panel = add_mean_encodings(panel, [Encoding("own", (ITEM, SHOP), (1, 12))], same_month=False)
+    cells = add_item_mean(panel, "item_mean", months_back=1).cells()
     forecasts = {
         "rmse_zero": F.lit(0),
         "rmse_last_month": or_zero("own_lagged_1"),

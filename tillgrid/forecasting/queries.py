@@ -7,18 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgrid.columns import SPLIT
-from tillgrid.features.builder import FeatureBuilder
-from tillgrid.features.encodings import STANDARD_ENCODINGS, add_mean_encodings, lag_columns
+from tillgrid.features.builder import FEATURE_STEPS, FeatureBuilder
 from tillgrid.features.history import History
 from tillgrid.features.panel import Panel
 from tillgrid.forecasting.baselines import naive_errors, smoothed_forecast
 from tillgrid.forecasting.daily import split_into_days
 from tillgrid.forecasting.demand import forecast_next_month, sale_probabilities, validate_model
+from tillgrid.forecasting.diagnostics import drift_report, error_report
 from tillgrid.forecasting.elasticity import category_elasticities
+from tillgrid.forecasting.encoding_model import PENALTY, EncodingModel, encoded_cells
 from tillgrid.forecasting.factors import fit_demand_factors
 from tillgrid.forecasting.launches import forecast_launches, launch_curves, with_curve_clusters
 from tillgrid.forecasting.model_inputs import model_cells
-from tillgrid.forecasting.ridge import MonthlyMoments
 from tillgrid.forecasting.selection import compare_candidates, feature_importance, screen_features
 from tillgrid.operators.nulls import LAG_MARKER, columns_containing, zero_fill
 from tillgrid.sources.stored import write_table
@@ -31,12 +31,12 @@ log = logging.getLogger(__name__)
 
 def last_month_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the naive forecasts that any model must beat, month by month."""
-    return naive_errors(Panel.of(History.of(read_sales(spark, data_dir))))
+    return naive_errors(Panel.of(History.of_counts(read_sales(spark, data_dir))))
 
 
 def smoothed_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair's forecast from exponentially smoothing its own monthly history."""
-    panel = Panel.of(History.of(read_sales(spark, data_dir)))
+    panel = Panel.of(History.of_counts(read_sales(spark, data_dir)))
     return smoothed_forecast(panel, read_table(spark, data_dir, "test_pairs"))
 
 
@@ -54,18 +54,30 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_features(labelled, columns_containing(cells, LAG_MARKER))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's values and gaps in the last two months are from those of training."""
+    builder = FeatureBuilder(read_inputs(spark, data_dir))
+    panel = builder.panel()
+    cells = zero_fill(builder.add(panel, *FEATURE_STEPS).cells())
+    return drift_report(cells, [name for name in cells.columns if name not in panel.columns])
+
+
 def forecast_linear_model(
-    spark: SparkSession, data_dir: str, *, penalty: float = 0.01
+    spark: SparkSession, data_dir: str, *, penalty: float = PENALTY
 ) -> DataFrame:
     """The terms of a ridge model of the lagged mean encodings, fitted on the training months."""
-    cells = add_mean_encodings(_coded_panel(spark, data_dir), same_month=False).cells()
-    features = lag_columns(STANDARD_ENCODINGS)
-    months = MonthlyMoments(zero_fill(cells.where(DEFAULT_TIMELINE.splits()["train"])), features)
-    model = months.over(months.blocks).fit(features, penalty)
-    terms = [("intercept", model.intercept), *model.weights.items()] if months.blocks else []
+    model = EncodingModel.fit(encoded_cells(read_inputs(spark, data_dir, HISTORY_TABLES)), penalty)
+    terms = [("intercept", model.intercept), *model.weights.items()] if model.weights else []
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
+def forecast_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear model's validation error and bias by city, shop, category, item and item age."""
+    cells = encoded_cells(read_inputs(spark, data_dir, HISTORY_TABLES))
+    valid = cells.where(DEFAULT_TIMELINE.splits()["valid"])
+    return error_report(EncodingModel.fit(cells).explain(valid))
+
+
 def forecast_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand model's predictions for the validation month. Its error is saved and logged."""
     validation = validate_model(_labelled_model_cells(spark, data_dir))
@@ -119,7 +131,7 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _coded_panel(spark: SparkSession, data_dir: str) -> Panel:
     inputs = read_inputs(spark, data_dir, HISTORY_TABLES)
-    return FeatureBuilder(inputs, history=History.of(inputs.daily_sales)).panel()
+    return FeatureBuilder(inputs, history=History.of_counts(inputs.daily_sales)).panel()
 
 
 def _labelled_model_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,12 @@ def sales_totals(sales: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     Repeated rows count, returns subtract and nulls add nothing. Every figure can be summed further,
     and Spark neither reads nor computes those that a query leaves unused.
     """
-    return sales.groupBy(*keys).agg(
+    return sales.groupBy(*keys).agg(*sales_figures())
+
+
+def sales_figures() -> tuple[Column, ...]:
+    """The aggregates of ``sales_totals``."""
+    return (
         net_sum(COUNT).alias(NET_UNITS),
         F.count("*").alias("sale_rows"),
         F.sum(PRICE).alias("price_total"),

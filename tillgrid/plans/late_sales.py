@@ -10,17 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.columns import BLOCK, CELL, COUNT, NET_UNITS, POSTED_AT, SALE_ID, TARGET
+from tillgrid.columns import BLOCK, CELL, COUNT, NET_UNITS, POSTED_AT, SALE_ID, SHOP, TARGET
 from tillgrid.concurrency import map_concurrently
-from tillgrid.features.history import History
+from tillgrid.features.history import UNITS_BY_SHOP, History
 from tillgrid.features.panel import Panel
-from tillgrid.functions.numbers import net_sum
+from tillgrid.functions.numbers import net_sum, or_zero
 from tillgrid.operators.cleaning import latest_versions
 from tillgrid.operators.totals import sales_totals
 from tillgrid.sources.stored import MonthlyTable
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 from tillgrid.workspace import checkpoint
 
+# A merged month keeps, beside each target, the one that it had before its latest merge.
+_PREVIOUS = "previous_cnt"
+
 
 class PanelStore:
     """A folder with the training panel, partitioned by month, and what it was built from."""
@@ -53,22 +56,21 @@ class PanelStore:
         postings = self._record(feed)
         blocks = self._touched_blocks(postings, feed)
         touched = F.col(BLOCK).isin(blocks)
-        before = checkpoint(self.panel().where(touched).withColumnRenamed(TARGET, "previous_cnt"))
-
-        late = latest_versions(postings).select(*CELL, F.col(COUNT).alias(NET_UNITS))
-        combined = self._booked_units.read().unionByName(late).where(touched)
-        units = checkpoint(combined.groupBy(*CELL).agg(net_sum(NET_UNITS).alias(NET_UNITS)))
-        rebuilt = Panel.of(History.of_units(units), timeline=self._timeline).checkpointed()
-        self._panel.replace(rebuilt.cells(), blocks)
-
-        after = self.panel()
-        untouched = after.where(~touched).withColumn("previous_cnt", F.col(TARGET))
-        compared = after.where(touched).join(before, list(CELL), "left")
-        return _with_change_kind(untouched.unionByName(compared))
+        if blocks:
+            late = latest_versions(postings).select(*CELL, F.col(COUNT).alias(NET_UNITS))
+            combined = self._booked_units.read().unionByName(late).where(touched)
+            units = combined.groupBy(*CELL).agg(net_sum(NET_UNITS).alias(NET_UNITS))
+            rebuilt = Panel.of(History.of_units(units), timeline=self._timeline)
+            before = Panel.from_cells(self.panel().where(touched), self._timeline)
+            self._panel.replace(_with_previous_targets(rebuilt, before).cells(), blocks)
+
+        untouched = self.panel().where(~touched).withColumn(_PREVIOUS, F.col(TARGET))
+        merged = untouched.unionByName(self._panel.read(blocks)) if blocks else untouched
+        return _with_change_kind(merged)
 
     def panel(self) -> DataFrame:
         """The stored panel."""
-        return self._panel.read()
+        return self._panel.read().select(*CELL, TARGET)
 
     def _record(self, feed: DataFrame) -> DataFrame:
         """Add the feed to the stored postings, where repeats do no harm, and return them all."""
@@ -83,7 +85,17 @@ class PanelStore:
         return [block for (block,) in touched.select(BLOCK).distinct().collect()]
 
 
+def _with_previous_targets(panel: Panel, before: Panel) -> Panel:
+    """A cell was there before if its item and its shop were, so no cell is joined to another."""
+    old_shops = before.shops.withColumn("open", F.lit(True))
+    panel = panel.with_item_history(before.items, {"_old_units": (UNITS_BY_SHOP, 0)})
+    panel = panel.with_shop_history(old_shops, {"_was_open": ("open", 0)})
+    old_units = F.col("_old_units")
+    previous = F.when(old_units.isNotNull() & F.col("_was_open"), or_zero(old_units[F.col(SHOP)]))
+    return panel.with_columns({_PREVIOUS: previous})
+
+
 def _with_change_kind(cells: DataFrame) -> DataFrame:
-    previous = F.col("previous_cnt")
+    previous = F.col(_PREVIOUS)
     kind = F.when(previous.isNull(), "inserted").when(previous != F.col(TARGET), "updated")
     return cells.withColumn("change_kind", kind.otherwise("unchanged"))

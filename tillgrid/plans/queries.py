@@ -11,12 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgrid.columns import DATE_TEXT
 from tillgrid.features.builder import FEATURE_STEPS, FeatureBuilder, FeatureOptions, Step
 from tillgrid.operators.nulls import null_cells
 from tillgrid.operators.reshape import union_all
+from tillgrid.plans.consolidation import SALES_SOURCES, consolidate_sales
 from tillgrid.plans.enrich_job import enrich_sales
 from tillgrid.plans.export import export_splits, labelled_rows
-from tillgrid.plans.feature_job import FeatureRun, clean_inputs, run_feature_job
+from tillgrid.plans.feature_job import Cleaning, FeatureRun, run_feature_job
 from tillgrid.plans.history_job import before_last_fill, null_audit, run_history_job
 from tillgrid.plans.late_sales import PanelStore
 from tillgrid.plans.monthly_refresh import FeatureStore
@@ -44,8 +46,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature tables after outliers were trimmed and duplicate shops merged."""
-    inputs = clean_inputs(read_inputs(spark, data_dir))
-    return labelled_rows(run_feature_job(inputs, _new_run(spark)))
+    inputs = read_inputs(spark, data_dir)
+    return labelled_rows(run_feature_job(inputs, _new_run(spark), cleaning=Cleaning()))
 
 
 def leak_free_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def stage_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_export(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Publish the three dated feature tables, and report on each as read back."""
-    cells = FeatureBuilder(read_inputs(spark, data_dir)).build().checkpointed().cells()
+    cells = FeatureBuilder(read_inputs(spark, data_dir)).build().for_export().cells()
     published = export_splits(cells, scratch_folder(spark, "splits"), run_date)
     return union_all(table.summary() for table in published)
 
@@ -124,6 +126,12 @@ def late_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.merge(read_table(spark, data_dir, "sales_feed"))
 
 
+def sales_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history, the posted feed and the uploads as one dated table, with each sale's origin."""
+    tables = [read_table(spark, data_dir, name) for name in SALES_SOURCES]
+    return consolidate_sales(*tables, scratch_folder(spark, "consolidated")).drop(DATE_TEXT)
+
+
 def _new_run(spark: SparkSession) -> FeatureRun:
     folder = scratch_folder(spark, "features")
     return FeatureRun(f"{folder}/tables", f"{folder}/snapshots", RUN_DATE)

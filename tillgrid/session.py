@@ -16,16 +16,12 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Sales compress to a few bytes per row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
-    # The streams never forget a key, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # The JVM takes seconds to optimize a method of a few thousand bytes, and above 8,000 it only
+    # interprets it. A join with fifty computed columns gets there, unless Spark compiles such a
+    # stage operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
 }
 
-MAX_GENERATED_METHOD_BYTES = 3000
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,18 +36,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def limit_generated_code(spark: SparkSession) -> None:
-    """Stop Spark from fusing a stage into one very large method, unless the session has a limit.
-
-    The JVM takes seconds to optimize a method of a few thousand bytes, and above 8,000 it only
-    interprets it, ten times slower. A join with fifty computed columns gets there. Over the limit
-    Spark compiles such a stage operator by operator instead.
-    """
-    setting = "spark.sql.codegen.hugeMethodLimit"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, MAX_GENERATED_METHOD_BYTES)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks to spread work over: the session's setting, or else one per core."""
     setting = spark.conf.get("spark.sql.shuffle.partitions", None)
