@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ def prose(seed: int, words: int, per_line: int = 12) -> str:
     return "\n".join(" ".join(found[at : at + per_line]) for at in range(0, words, per_line))
 
 
+ITEM = prose(777, 20, per_line=20)
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Odd texts, a very long one, extreme and null ids, a repeated row and a repeated id."""
     return [
@@ -50,10 +55,19 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def documents(spark: SparkSession, rows, *more: str, partitions: int = 3) -> DataFrame:
     """Rows of ``doc_id``, ``text`` and ``more`` string columns, beside all the clashing names."""
-    schema = pa.schema([("doc_id", pa.int64()), *((name, pa.string()) for name in ("text", *more))])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     extras = [F.lit("extra").alias(name) for name in CLASHING_NAMES]
-    return spark.createDataFrame(table).select("*", *extras).coalesce(partitions).checkpoint()
+    docs = spark.createDataFrame(_table(rows, more)).select("*", *extras)
+    return docs.coalesce(partitions).checkpoint()
+
+
+def write_corpus(folder: Path, rows) -> str:
+    """Write such rows, with ``lang`` and ``source``, beside a few benchmark items and labels."""
+    docs = _table(rows, ("lang", "source", *CLASHING_NAMES))
+    pq.write_table(docs, folder / "documents.parquet")
+    items = {"item_id": [10, 9, 8], "text": [ITEM, "two words", None]}
+    pq.write_table(pa.table(items), folder / "benchmark.parquet")
+    pq.write_table(pa.table({"doc_id": [0, 1], "toxic": [0, None]}), folder / "labels.parquet")
+    return str(folder)
 
 
 def in_any_order(rows) -> list[tuple]:
@@ -62,6 +76,11 @@ def in_any_order(rows) -> list[tuple]:
     return sorted(map(_plain, rows), key=repr)
 
 
+def _table(rows, more) -> pa.Table:
+    schema = pa.schema([("doc_id", pa.int64()), *((name, pa.string()) for name in ("text", *more))])
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def _plain(value):
     if isinstance(value, tuple):
         return tuple(map(_plain, value))
