@@ -60,6 +60,7 @@ class TokenStore:
     id_type: str
     shard_tokens: Sequence[int]
     part_keys: Sequence[int]
+    version: str
 
     @classmethod
     def open(cls, path: str) -> TokenStore:
@@ -95,7 +96,7 @@ class TokenStore:
         """The records of the keys that ``part`` holds, and which keys those are."""
         if not self.part_keys[part]:
             return np.zeros(0, _RECORD), np.zeros(len(hashes), bool)
-        function, records = _index_part(f"{self.path}/index/{part}.npz")
+        function, records = _index_part(f"{self.path}/index/{part}.npz", self.version)
         slots = function.slots(hashes)
         found = (slots >= 0) & (records["fingerprint"][slots] == hashes[:, 1])
         return records[slots[found]], found
@@ -165,6 +166,7 @@ def write_token_store(
         "id_type": id_type,
         "shard_tokens": [tokens.get(shard, 0) for shard in range(shards)],
         "part_keys": [keys.get(part, 0) for part in range(parts)],
+        "version": uuid.uuid4().hex,
     }
     with _create(f"{path}/manifest.json") as file:
         file.write(json.dumps(manifest).encode())
@@ -207,7 +209,8 @@ def _write_index_part(path: str, batches: Batches) -> Iterator[Columns]:
 
 
 @functools.lru_cache(maxsize=16)
-def _index_part(file: str) -> tuple[PerfectHash, np.ndarray]:
+def _index_part(file: str, version: str) -> tuple[PerfectHash, np.ndarray]:
+    """``version`` keeps a cached part from serving a later store in the same place."""
     with np.load(io.BytesIO(_read(file))) as arrays:
         return PerfectHash(arrays["level_words"], arrays["words"]), arrays["records"]
 
