@@ -56,6 +56,8 @@ def remove_repeated_spans(
     is binary. Buckets above ``bucket_limit`` fragments are dealt again, with no effect on the
     result.
 
+    ``docs`` is read three times, so it should be a stored table, whose order is repeatable.
+
     A null text is empty. Every row is an occurrence whatever its id, so repeated rows remove each
     other like any copies. Other columns are ignored, and no rows give no rows.
     """
