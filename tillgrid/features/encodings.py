@@ -100,6 +100,16 @@ def add_mean_encodings(
     return panel.with_group_values(means.select(BLOCK, *keys, *wanted), keys)
 
 
+def add_overall_mean(panel: Panel, keys: Sequence[str], name: str) -> Panel:
+    """Add the mean target over all months of the cells that share shop columns or item codes."""
+    panel, group = panel.checkpointed(), Window.partitionBy(*keys)
+    totals = _group_totals(panel.items, Lookup.measure(panel.shop_months()), list(keys))
+    labelled = F.when(panel.timeline.in_history(), F.col("cells"))
+    mean = F.when(all_present(keys), F.sum("total").over(group) / F.sum(labelled).over(group))
+    panel = panel.with_group_values(totals.select(BLOCK, *keys, mean.alias(_held(name))), keys)
+    return panel.with_columns({name: F.col(_held(name))})
+
+
 def add_item_mean(panel: Panel, name: str, months_back: int) -> Panel:
     """Add the item's mean target over all shops in an earlier month, had the pair a cell or not."""
     shops = Lookup.measure(panel.shop_months())

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from tillgrid.columns import BLOCK, CATEGORY, CELL, ITEM, PAIR, SHOP, TARGET
 from tillgrid.features.builder import FeatureBuilder
-from tillgrid.features.encodings import SEASONAL_LAGS, Encoding, add_mean_encodings
+from tillgrid.features.encodings import (
+    SEASONAL_LAGS,
+    Encoding,
+    add_mean_encodings,
+    add_overall_mean,
+)
 from tillgrid.features.history import History
 from tillgrid.features.panel import Panel
 from tillgrid.features.positions import add_positions
-from tillgrid.features.recency import LAST_BLOCK, SINCE_LAST, add_recency, with_sale_recency
+from tillgrid.features.recency import LAST_BLOCK, SINCE_LAST, add_recency, add_sale_recency
 from tillgrid.features.trends import (
     PRICE_FIGURES,
     PRICE_TREND,
@@ -22,7 +27,6 @@ from tillgrid.features.trends import (
     price_levels,
     revenue_levels,
 )
-from tillgrid.operators.lags import with_group_mean
 from tillgrid.operators.nulls import fill_sentinels
 from tillgrid.operators.ordering import preview
 from tillgrid.operators.totals import sales_totals
@@ -67,8 +71,9 @@ def calendar_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell with the mean target of its shop and category over all months."""
-    cells = _panel_with_categories(spark, data_dir).checkpointed().cells()
-    return with_group_mean(cells.select(*CELL, CATEGORY, TARGET), [SHOP, CATEGORY])
+    panel, name = _panel_with_categories(spark, data_dir), f"mean_{TARGET}"
+    cells = add_overall_mean(panel, [SHOP, CATEGORY], name).cells()
+    return cells.select(*CELL, CATEGORY, TARGET, name)
 
 
 def lagged_mean_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +140,7 @@ def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recency_from_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months since a pair's last and first real sale, and since the item's first."""
-    return with_sale_recency(_targets_and_test_pairs(spark, data_dir).cells()).drop(TARGET)
+    return add_sale_recency(_targets_and_test_pairs(spark, data_dir)).cells().drop(TARGET)
 
 
 def sentinel_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillgrid.columns import BLOCK, ITEM, SHOP, TARGET
+from tillgrid.columns import BLOCK, ITEM, SHOP
+from tillgrid.features.history import UNITS_BY_SHOP, map_of
 from tillgrid.features.panel import Panel
-from tillgrid.functions.windows import by_month
 
 LAST_BLOCK = "item_shop_last_sale_date"
 SINCE_LAST = "mnths_since_last"
@@ -28,19 +28,22 @@ def add_recency(panel: Panel) -> Panel:
     )
 
 
-def with_sale_recency(cells: DataFrame) -> DataFrame:
+def add_sale_recency(panel: Panel) -> Panel:
     """Add recency by real sales: only earlier cells with a target above 0 count; else null."""
-    block = F.col(BLOCK)
-    sold = F.when(F.col(TARGET) > 0, block)
-    earlier = by_month(ITEM, SHOP).rowsBetween(Window.unboundedPreceding, -1)
-    item_age = block - F.min(sold).over(Window.partitionBy(ITEM))
-    return cells.withColumns(
-        _recency_columns(
-            block - F.max(sold).over(earlier),
-            block - F.min(sold).over(earlier),
-            F.when(item_age > 0, item_age),
-        )
+    sold = panel.items.select(ITEM, BLOCK, F.explode(UNITS_BY_SHOP).alias(SHOP, "units"))
+    # An item's row holds at most one entry per shop and month.
+    pairs = sold.where("units > 0").groupBy(ITEM, SHOP).agg(F.collect_list(BLOCK).alias("months"))
+    items = pairs.groupBy(ITEM).agg(
+        map_of(SHOP, "months").alias("_sold"), F.min(F.array_min("months")).alias("_first_sold")
     )
+    block, months = F.col(BLOCK), F.col("_sold")[F.col(SHOP)]
+    last = F.array_max(F.filter(months, lambda month: month < block))
+
+    def since(month: Column) -> Column:
+        return F.when(month < block, block - month)
+
+    ages = since(last), since(F.array_min(months)), since(F.col("_first_sold"))
+    return panel.with_item_values(items).with_columns(_recency_columns(*ages))
 
 
 def _recency_columns(since_last: Column, pair_age: Column, item_age: Column) -> dict[str, Column]:
