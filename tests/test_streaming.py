@@ -88,7 +88,8 @@ def test_compaction_keeps_the_rows_and_shortens_reads(spark, tmp_path):
     assert not any("batch_id=0" in path for path in table.read().inputFiles())
 
 
-def test_the_oldest_sale_is_corrected_from_state_alone(spark, tmp_path):
+def test_the_oldest_sale_is_corrected_from_state_alone(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "1"})
     job, inbox = ShopRevenueStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
     inbox.mkdir()
 
@@ -101,9 +102,10 @@ def test_the_oldest_sale_is_corrected_from_state_alone(spark, tmp_path):
 
     deliver("first.parquet", [(at, 2, sale()) for at in range(2000)])
     (inbox / "first.parquet").unlink()
-    state = deliver("second.parquet", [(0, 3, sale(1, count=5)), (1999, 1, sale(count=99))])
-    assert state.numRowsUpdated == 2 and "rocksdbPutCount" in state.customMetrics
-    assert rows_of(job.result().drop("delta_revenue")) == [(0, 1, 1999, 19990), (1, 1, 1, 50)]
+    shop, outdated = 2**63 - 2, [(at, 1, sale(count=99)) for at in range(2000)]
+    state = deliver("second.parquet", [(0, 3, sale(1, shop, count=5)), *outdated])
+    assert state.numRowsUpdated == 1 and "rocksdbPutCount" in state.customMetrics
+    assert rows_of(job.result().drop("delta_revenue")) == [(0, 1, 1999, 19990), (1, shop, 1, 50)]
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 

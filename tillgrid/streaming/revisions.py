@@ -42,9 +42,10 @@ def revisions(postings: DataFrame) -> DataFrame:
         arrived = [pa.RecordBatch.from_pandas(part, fields, preserve_index=False) for part in parts]
         versions = pa.concat_batches([*stored, *arrived])
         is_current = _is_latest(versions)
-        state.update((versions.filter(is_current).serialize().to_pybytes(),))
         signs = is_current.astype(np.int32) - (np.arange(len(versions)) < sum(map(len, stored)))
-        yield versions.append_column(SIGN, pa.array(signs)).filter(signs != 0).to_pandas()
+        if signs.any():
+            state.update((versions.filter(is_current).serialize().to_pybytes(),))
+            yield versions.append_column(SIGN, pa.array(signs)).filter(signs != 0).to_pandas()
 
     paged = postings.mapInArrow(thin, columns).withColumn("page", F.shiftright(SALE_ID, _PAGE_BITS))
     return paged.groupBy("page").applyInPandasWithState(
