@@ -73,6 +73,8 @@ QUERIES = [
     profiling.panel_density,
     profiling.approx_best_sellers,
     profiling.item_category_totals,
+    profiling.item_value_classes,
+    profiling.suspected_stockouts,
     profiling.unseen_items,
     profiling.unseen_shops,
     profiling.grid_completeness,

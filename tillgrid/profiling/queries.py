@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillgrid.columns import CELL, ITEM, SHOP
 from tillgrid.profiling import assortment, coverage, distributions, inventory, trends, validation
+from tillgrid.profiling.demand_patterns import stockouts, value_classes
 from tillgrid.profiling.distributions import AMOUNT_COLUMNS, Distributions
 from tillgrid.sources.tables import INPUT_TABLES, read_inputs, read_sales, read_table, table_path
 
@@ -108,6 +109,16 @@ def item_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return assortment.category_ranking(read_sales(spark, data_dir), items)
 
 
+def item_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's ABC class by revenue, and its XYZ class by how steadily it sells."""
+    return value_classes(read_sales(spark, data_dir))
+
+
+def suspected_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pauses in a pair's sales that are too long to be chance, with the units that they cost."""
+    return stockouts(read_sales(spark, data_dir))
+
+
 def unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items to forecast, marking those that have no sales."""
     test_pairs = read_table(spark, data_dir, "test_pairs")
