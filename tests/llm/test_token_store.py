@@ -49,9 +49,9 @@ def store(spark, tmp_path_factory, by_word):
 @pytest.mark.parametrize("count", [0, 1, 2, 50_000])
 def test_the_hash_is_minimal_perfect_and_small(count):
     keys = np.random.default_rng(0).integers(0, 2**64, (count, 2), np.uint64)
-    function = PerfectHash.build(keys)
-    assert sorted(function.slots(keys)) == list(range(count))
-    assert 64 * len(function.words) <= 3.5 * count + 128
+    content = PerfectHash.build(keys).to_bytes()
+    assert sorted(PerfectHash.from_bytes(content).slots(keys)) == list(range(count))
+    assert 8 * len(content) <= 3.5 * count + 192
 
 
 @settings(max_examples=60, deadline=None, derandomize=True)

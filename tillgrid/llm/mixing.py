@@ -6,7 +6,7 @@
    5, ..., and fill the shards in that order. Every prefix of such an order is proportional, so each
    shard gets whole quotas that follow the weights, and rounding doesn't pile up across shards.
 3. A source's documents are laid end to end in a seeded order and cut into blocks. Its seats take
-   the blocks from a seeded one onwards, round and round, so nothing repeats until all has been
+   the blocks from a seeded one onwards, wrapping at the end, so nothing repeats until all has been
    used.
 
 Tokens are words here. Everything is a built-in Spark expression, and neither the sources nor the

@@ -20,7 +20,7 @@ class PerfectHash:
 
     def __init__(self, level_words: np.ndarray, words: np.ndarray) -> None:
         """``words`` are the bitmaps end to end, and ``level_words`` their lengths."""
-        self.level_words, self.words = level_words, words
+        self._level_words, self._words = level_words, words
         counts = np.bitwise_count(words).astype(np.int64)
         self._set_before = np.cumsum(counts) - counts
 
@@ -38,15 +38,26 @@ class PerfectHash:
         lengths = np.array([len(level) for level in levels], np.int64)
         return cls(lengths, np.concatenate([np.zeros(0, "<u8"), *levels]))
 
+    @classmethod
+    def from_bytes(cls, content: bytes) -> PerfectHash:
+        values = np.frombuffer(content, "<u8")
+        first_word = int(values[0]) + 1
+        return cls(values[1:first_word], values[first_word:])
+
+    def to_bytes(self) -> bytes:
+        """Little-endian 64-bit integers: the number of levels, their lengths, and the bitmaps."""
+        header = np.array([len(self._level_words), *self._level_words], "<u8")
+        return header.tobytes() + self._words.tobytes()
+
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """Each key's slot. A key that it wasn't built for gets -1, or the slot of another key."""
         slots, waiting, first_word = np.full(len(keys), -1), np.arange(len(keys)), 0
-        for level, length in enumerate(self.level_words.tolist()):
+        for level, length in enumerate(self._level_words.tolist()):
             if not len(waiting):
                 break
             places, bits = np.divmod(_bit_of(keys[waiting], level, length), 64)
             places, flags = places + first_word, np.uint64(1) << bits.astype(np.uint64)
-            words = self.words[places]
+            words = self._words[places]
             found = (words & flags) != 0
             ranks = self._set_before[places] + np.bitwise_count(words & (flags - np.uint64(1)))
             slots[waiting[found]] = ranks[found]

@@ -4,7 +4,7 @@ A store is a folder that all executors can reach through PyArrow:
 
 ``tokens/N.bin``
     Nothing but little-endian ids, in ascending ``doc_id`` order through all shards.
-``index/N.npz``
+``index/N.hash``, ``index/N.slots``
     For one share of the keys, a perfect hash and, in its slots, each key's fingerprint, shard,
     offset and length. The keys themselves aren't there: the fingerprint turns away those never
     stored.
@@ -20,7 +20,6 @@ when whole and depend only on the input, so a lost task is simply run again.
 from __future__ import annotations
 
 import functools
-import io
 import json
 import re
 import uuid
@@ -67,7 +66,7 @@ class TokenStore:
         return cls(path, **json.loads(_read(f"{path}/manifest.json")))
 
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray:
-        """One document's ids, from one index part and one read of its shard."""
+        """One document's ids, by one read of its slot and one of its shard."""
         hashes = _hash_keys([doc_id], [copy])
         records, found = self._look_up(int(_part_of(hashes, len(self.part_keys))[0]), hashes)
         if not found[0]:
@@ -96,10 +95,13 @@ class TokenStore:
         """The records of the keys that ``part`` holds, and which keys those are."""
         if not self.part_keys[part]:
             return np.zeros(0, _RECORD), np.zeros(len(hashes), bool)
-        function, records = _index_part(f"{self.path}/index/{part}.npz", self.version)
-        slots = function.slots(hashes)
-        found = (slots >= 0) & (records["fingerprint"][slots] == hashes[:, 1])
-        return records[slots[found]], found
+        slots = _hash_function(f"{self.path}/index/{part}.hash", self.version).slots(hashes)
+        # A key without a slot is sent to the first, whose fingerprint turns it away.
+        slots = np.maximum(slots, 0)
+        file, first = f"{self.path}/index/{part}.slots", slots.min()
+        records = _read_values(file, _RECORD, first, np.ptp(slots) + 1)[slots - first]
+        found = records["fingerprint"] == hashes[:, 1]
+        return records[found], found
 
     def _locate(self, batches: Batches) -> Iterator[Columns]:
         for batch in filter(len, batches):
@@ -121,10 +123,7 @@ class TokenStore:
                 yield rows["doc_id"], rows["copy"], shard_starts[shard] + offsets, lengths, payloads
 
     def _read_ids(self, shard: int, offset: int, length: int) -> np.ndarray:
-        width = np.dtype(self.id_type).itemsize
-        system, path = _resolve(f"{self.path}/tokens/{shard}.bin")
-        with system.open_input_file(path) as file:
-            return np.frombuffer(file.read_at(length * width, offset * width), self.id_type)
+        return _read_values(f"{self.path}/tokens/{shard}.bin", self.id_type, offset, length)
 
 
 def write_token_store(
@@ -201,18 +200,16 @@ def _write_index_part(path: str, batches: Batches) -> Iterator[Columns]:
     values = chain([hashes[:, 1]], (rows[name].to_numpy() for name in _RECORD.names[1:]))
     for name, column in zip(_RECORD.names, values):
         records[name][slots] = column
-    content = io.BytesIO()
-    np.savez(content, level_words=function.level_words, words=function.words, records=records)
-    with _create(f"{path}/index/{part}.npz") as file:
-        file.write(content.getbuffer())
+    for kind, content in [("hash", function.to_bytes()), ("slots", records.tobytes())]:
+        with _create(f"{path}/index/{part}.{kind}") as file:
+            file.write(content)
     yield [part], [len(rows)]
 
 
-@functools.lru_cache(maxsize=16)
-def _index_part(file: str, version: str) -> tuple[PerfectHash, np.ndarray]:
-    """``version`` keeps a cached part from serving a later store in the same place."""
-    with np.load(io.BytesIO(_read(file))) as arrays:
-        return PerfectHash(arrays["level_words"], arrays["words"]), arrays["records"]
+@functools.lru_cache(maxsize=512)
+def _hash_function(file: str, version: str) -> PerfectHash:
+    """``version`` keeps a cached function from serving a later store in the same place."""
+    return PerfectHash.from_bytes(_read(file))
 
 
 def _by_part(rows: DataFrame, schema: str, parts: int) -> DataFrame:
@@ -253,6 +250,12 @@ def _read(file: str) -> bytes:
         return stream.read()
 
 
+def _read_values(file: str, kind: np.dtype | str, first: int, count: int) -> np.ndarray:
+    (system, path), width = _resolve(file), np.dtype(kind).itemsize
+    with system.open_input_file(path) as opened:
+        return np.frombuffer(opened.read_at(count * width, first * width), kind)
+
+
 @contextmanager
 def _create(file: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name, and give the file its own once it is whole."""
