@@ -43,6 +43,16 @@ def test_slots_are_gapless_and_do_not_depend_on_partitions(spark, configure):
     assert in_any_order(again.select("doc_id", "shard", "slot")) == places
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_rows_of_a_hot_key_share_a_shard_but_not_a_task(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    docs = documents(spark, [(at, "copy") for at in range(2000)])
+    placed = assign_shards(docs, equal_shards(4), key=F.col("text"))
+    rows = placed.select("shard", "slot", F.spark_partition_id()).collect()
+    assert len({row.shard for row in rows}) == 1 and brute_force.is_gapless(row[:2] for row in rows)
+    assert max(Counter(task for *_, task in rows).values()) < 400
+
+
 def test_no_rows_give_no_rows(spark):
     assert assign_shards(documents(spark, []), equal_shards(3)).count() == 0
 

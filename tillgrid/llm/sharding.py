@@ -47,30 +47,31 @@ def assign_shards(
 ) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
-    ``key`` is the stable record key, by default ``doc_id``. Slots follow a seeded hash of it, so a
-    shard is also shuffled. No task numbers a whole shard: the hash range is cut into lanes, whose
-    sizes tell where each one starts. The number of lanes has no effect on the result.
-
-    Texts play no part. Null is a key like any other. Rows that share a key share a shard and get
-    adjacent slots, in no set order. Input columns named ``shard`` or ``slot`` are replaced, and no
-    rows give no rows.
+    ``key`` is the stable record key, by default ``doc_id``. Slots follow a seeded hash of
+    ``doc_id``, so a shard is also shuffled. No task numbers a whole shard, or all the rows of a hot
+    key: the hash range is cut into lanes, whose sizes tell where each one starts. The number of
+    lanes has no effect on the result.
+
+    Texts play no part. Null is a key like any other. Rows that share a key share a shard, and if
+    they also share the id they get adjacent slots, in no set order. Input columns named ``shard``
+    or ``slot`` are replaced, and no rows give no rows.
     """
     key = corpus.doc_id() if key is None else key
     shard = rendezvous_shard(key, weights, seed)
     lanes = _LANES_PER_PARTITION * shuffle_partitions(docs.sparkSession) // len(weights)
-    draw = F.xxhash64(F.lit(seed), key)
+    draw = F.xxhash64(F.lit(seed), corpus.doc_id())
     placed = docs.select(
         F.struct("*").alias("row"),
         shard.alias("shard"),
         F.shiftright(draw, 64 - max(lanes.bit_length(), 1)).alias("lane"),
         draw.alias("draw"),
-        key.alias("key"),
+        corpus.doc_id(),
     )
     sizes = placed.groupBy("shard", "lane").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     starts = sizes.select("shard", "lane", before.alias("start"))
 
-    place = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("draw", "key"))
+    place = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("draw", "doc_id"))
     # The lanes are bounded by the numbers of shards and shuffle partitions.
     slotted = placed.withColumn("place", place).join(F.broadcast(starts), ["shard", "lane"])
     row = F.col("row").withField("shard", F.col("shard"))
