@@ -30,10 +30,10 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *[F.get(words, start + step) for step in range(REPEAT_WINDOW)])
+    """Hashes clear the many texts without a repeated window. The others' windows are compared."""
 
-    def span(phrase: Column, start: Column) -> Column:
+    def span(start: Column) -> Column:
+        phrase = F.concat_ws(" ", *[F.get(words, start + step) for step in range(REPEAT_WINDOW)])
         end = start + REPEAT_WINDOW
         return F.struct(phrase.alias("phrase"), start.alias("start"), end.alias("end"))
 
@@ -41,14 +41,24 @@ def _repeated_words(words: Column) -> Column:
         def phrase(at: Column) -> Column:
             return F.get(spans, at)["phrase"]
 
-        return F.filter(spans, lambda span, at: span["phrase"].isin(phrase(at - 1), phrase(at + 1)))
+        return F.filter(spans, lambda each, at: each["phrase"].isin(phrase(at - 1), phrase(at + 1)))
 
-    def count(windows: Column) -> Column:
-        twins = let(F.sort_array(F.transform(windows, span)), with_a_twin)
-        covered = covered_length(F.transform(twins, lambda twin: twin.dropFields("phrase")))
-        return F.when(_surplus(windows) == 0, 0).otherwise(covered)
+    spans = F.transform(indexes(F.lit(0), F.size(words) - REPEAT_WINDOW + 1), span)
+    twins = let(F.sort_array(spans), with_a_twin)
+    covered = covered_length(F.transform(twins, lambda twin: twin.dropFields("phrase")))
+    return F.when(let(_window_hashes(words, REPEAT_WINDOW), _surplus) == 0, 0).otherwise(covered)
 
-    return let(F.transform(indexes(F.lit(0), F.size(words) - REPEAT_WINDOW + 1), window), count)
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of up to ``width`` words from each word on, made of two of half the width."""
+    if width == 1:
+        return words
+
+    def doubled(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda left, right: F.xxhash64(left, right))
+
+    return let(_window_hashes(words, width - width // 2), doubled)
 
 
 def _surplus(values: Column) -> Column:
