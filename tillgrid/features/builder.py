@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 
+from pyspark.sql import DataFrame
+
 from tillgrid.columns import CITY, SHOP
+from tillgrid.concurrency import map_concurrently
 from tillgrid.features.encodings import STANDARD_ENCODINGS, Encoding, add_mean_encodings
 from tillgrid.features.history import History
 from tillgrid.features.panel import Panel
 from tillgrid.features.recency import add_recency
 from tillgrid.features.trends import add_price_trend, add_revenue_trend
 from tillgrid.operators.dimensions import item_codes, shop_codes
+from tillgrid.operators.joins import Lookup
 from tillgrid.sources.tables import Inputs
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 
@@ -54,26 +59,23 @@ class FeatureBuilder:
         self,
         inputs: Inputs,
         options: FeatureOptions = DEFAULT_OPTIONS,
-        history: History | None = None,
+        summarize: Callable[[DataFrame], History] = History.summarize,
     ) -> None:
-        """If ``history`` is given, it takes the place of the inputs' daily sales."""
+        """``summarize`` turns the daily sales into a history, when a step first needs one."""
         self.inputs = inputs
         self.options = options
-        self._history = history
-
-    def history(self) -> History:
-        if self._history is None:
-            self._history = History.summarize(self.inputs.daily_sales)
-        return self._history
+        self.history = functools.cache(lambda: summarize(inputs.daily_sales))
 
     def panel(self) -> Panel:
         """The first step: the dense panel and the test pairs, with shop and item codes."""
         inputs = self.inputs
-        return (
-            Panel.of(self.history(), inputs.test_pairs, self.options.timeline)
-            .with_shop_attributes(shop_codes(inputs.shops).select(SHOP, CITY))
-            .with_item_attributes(item_codes(inputs.item_catalog, inputs.item_categories))
-        )
+        parts = [
+            lambda: Panel.of(self.history(), inputs.test_pairs, self.options.timeline),
+            lambda: Lookup.keep(shop_codes(inputs.shops).select(SHOP, CITY)).hinted(),
+            lambda: item_codes(inputs.item_catalog, inputs.item_categories),
+        ]
+        panel, shops, items = map_concurrently(inputs.spark, lambda part: part(), parts)
+        return panel.with_shop_attributes(shops).with_item_attributes(items)
 
     def add(self, panel: Panel, *steps: Step) -> Panel:
         """Add the columns of any of the feature steps. None of them needs another's columns."""

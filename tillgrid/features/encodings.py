@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tillgrid.columns import BLOCK, CATEGORY, CITY, ITEM, SHOP, SUB_TYPE, TARGET, TYPE
 from tillgrid.features.history import UNITS_BY_SHOP, map_of
 from tillgrid.features.panel import Panel
-from tillgrid.functions.numbers import clip, net_sum, or_zero
+from tillgrid.functions.numbers import TARGET_RANGE, net_sum, or_zero
 from tillgrid.functions.windows import lag_name, months_earlier
 from tillgrid.operators.joins import Lookup
 from tillgrid.operators.nulls import all_present
@@ -80,22 +81,24 @@ def add_mean_encodings(
     items, so zero cells are never visited. A same-month mean contains the cell's own target: turn
     ``same_month`` off for a model's input.
     """
-    panel = panel.checkpointed()
-    items, shops = panel.items, Lookup.measure(panel.shop_months())
+    of_groups = [encoding for encoding in encodings if ITEM not in encoding.keys]
+    plain = panel = panel.checkpointed() if of_groups else panel
+    shops = functools.cache(lambda: Lookup.keep(plain.shop_months()))
     for encoding in encodings:
         outputs = encoding.outputs(same_month)
-        if ITEM in encoding.keys:
-            months_back = {_held(name): lag for name, lag in outputs.items()}
-            panel = _with_item_means(panel, shops, encoding.shop_key, months_back)
+        months_back = {_held(name): lag for name, lag in outputs.items()}
+        if {ITEM, SHOP} <= set(encoding.keys):
+            panel = panel.with_own_history(F.col(UNITS_BY_SHOP), months_back)
+        elif ITEM in encoding.keys:
+            panel = _with_item_means(panel, shops(), encoding.shop_key, months_back)
         panel = panel.with_columns(
             {name: _cell_mean(panel, encoding, name, lag) for name, lag in outputs.items()}
         )
 
-    of_groups = [encoding for encoding in encodings if ITEM not in encoding.keys]
     if not of_groups:
         return panel
     keys = sorted({key for encoding in of_groups for key in encoding.keys} or {SHOP})
-    means = _group_means(_group_totals(items, shops, keys), of_groups, keys)
+    means = _group_means(_group_totals(plain.items, shops(), keys), of_groups, keys)
     wanted = [_held(name) for encoding in of_groups for name in encoding.outputs(same_month)]
     return panel.with_group_values(means.select(BLOCK, *keys, *wanted), keys)
 
@@ -122,10 +125,17 @@ def _held(name: str) -> str:
     return f"_{name}"
 
 
+def _target(units: Column) -> Column:
+    """Units clipped to the target's range, with none as its least, in one look at ``units``."""
+    return F.least(F.greatest(units, F.lit(TARGET_RANGE[0])), F.lit(TARGET_RANGE[1]))
+
+
 def _cell_mean(panel: Panel, encoding: Encoding, name: str, lag: int) -> Column:
     mean = F.col(_held(name))
     if encoding.keys == (ITEM,):
         mean = or_zero(mean)
+    elif {ITEM, SHOP} <= set(encoding.keys):
+        mean = _target(mean[F.col(SHOP)])
     elif ITEM in encoding.keys:
         mean = F.when(F.isnotnull(encoding.shop_key), or_zero(mean[F.col(encoding.shop_key)]))
     return F.when(panel.presence.had_cell(lag), mean)
@@ -139,22 +149,21 @@ def _with_item_means(
     The units are in the item-month's own row, so it only needs to be told the month's shops.
     """
     units = F.col(UNITS_BY_SHOP)
-    if shop_key == SHOP:
-        return panel.with_own_history(F.transform_values(units, lambda _, n: clip(n)), months_back)
 
     def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + or_zero(clip(value)))
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + _target(value))
 
     def group_mean(_: Column, members: Column) -> Column:
         return total(F.transform(members, lambda shop: units[shop])) / F.size(members)
 
+    listed = shops.table.coalesce(1) if shops.is_small else shops.table
     if shop_key:
-        groups = shops.table.where(F.isnotnull(shop_key)).groupBy(BLOCK, shop_key)
+        groups = listed.where(F.isnotnull(shop_key)).groupBy(BLOCK, shop_key)
         groups = groups.agg(F.sort_array(F.collect_list(SHOP)).alias("members"))
         months = groups.groupBy(BLOCK).agg(map_of(shop_key, "members").alias("_shops"))
-        mean = F.transform_values("_shops", group_mean)
+        mean = F.map_filter(F.transform_values("_shops", group_mean), lambda _, value: value > 0)
     else:
-        months = shops.table.groupBy(BLOCK).agg(F.count("*").alias("_shops"))
+        months = listed.groupBy(BLOCK).agg(F.count("*").alias("_shops"))
         mean = total(F.map_values(units)) / F.col("_shops")
     items = replace(shops, table=months).join_to(panel.items, [BLOCK], row_id=[ITEM])
     panel = replace(panel, items=items).with_own_history(mean, months_back)
@@ -193,4 +202,4 @@ def _group_totals(items: DataFrame, shops: Lookup, keys: list[str]) -> DataFrame
 def _sold_cells(items: DataFrame, item_keys: list[str]) -> DataFrame:
     """The cells that have sales, with their target."""
     cells = items.select(BLOCK, *item_keys, F.explode(UNITS_BY_SHOP).alias(SHOP, TARGET))
-    return cells.withColumn(TARGET, clip(F.col(TARGET)))
+    return cells.withColumn(TARGET, _target(F.col(TARGET)))

@@ -38,11 +38,17 @@ class History:
         return cls(_gathered(sales_totals(sales, CELL)), _shop_revenue(sales))
 
     @classmethod
-    def without_units(cls, sales: DataFrame, *figures: str) -> History:
-        """One scan and no shuffle by cell; for recency, and for the trends of the named totals."""
+    def of_revenue(cls, sales: DataFrame) -> History:
+        """A lazy view for revenue and recency, whose two sides read different columns."""
+        return cls(sales.select(ITEM, BLOCK).distinct(), _shop_revenue(sales))
+
+    @classmethod
+    def of_prices(cls, sales: DataFrame) -> History:
+        """One scan of the prices alone, with no shuffle by cell; for price trends and recency."""
         sides = sales.groupingSets([[ITEM, BLOCK], [SHOP, BLOCK]], *CELL).agg(*sales_figures())
-        sides = checkpoint(sides.select(*CELL, *figures))
-        return cls(sides.where(F.isnull(SHOP)).drop(SHOP), sides.where(F.isnull(ITEM)).drop(ITEM))
+        sides = checkpoint(sides.select(*CELL, "price_total", "priced_rows"))
+        shop_months = sides.where(F.isnull(ITEM)).select(SHOP, BLOCK)
+        return cls(sides.where(F.isnull(SHOP)).drop(SHOP), shop_months)
 
     @classmethod
     def of_counts(cls, sales: DataFrame) -> History:

@@ -36,7 +36,7 @@ from tillgrid.features.history import UNITS_BY_SHOP, History, map_of
 from tillgrid.features.presence import Presence
 from tillgrid.functions.numbers import clip, or_zero
 from tillgrid.functions.windows import months_earlier
-from tillgrid.operators.joins import join_lookup
+from tillgrid.operators.joins import Lookup
 from tillgrid.operators.partitioning import spread
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 from tillgrid.workspace import checkpoint, materialize
@@ -50,7 +50,6 @@ Picks = Mapping[str, tuple[str, int]]
 _KEY = "_key"
 _TEST_PAIRS = "_test_pairs"
 _TEST_SHOP = "_test_shop"
-_TEST_ROW = "_test_row"
 
 
 def net_units() -> Column:
@@ -101,15 +100,17 @@ class Panel:
             columns[TARGET] = F.when(timeline.in_history(), clip(net_units()))
         carried = {}
         if test_pairs is not None:
-            block = F.lit(timeline.test_block).alias(BLOCK)
-            tests = test_pairs.select(*PAIR, block, F.struct("*").alias(_TEST_ROW))
+            others = test_pairs.drop(*PAIR).columns
+            _refuse_clashes(others, columns)
+            held = {name: f"_carried_{at}" for at, name in enumerate(others)}
+            brought = [F.col(quoted(name)).alias(held[name]) for name in held]
+            tests = test_pairs.withColumn(BLOCK, F.lit(timeline.test_block))
             # Like its units, an item's list of test pairs is no longer than the list of shops.
-            pairs = F.collect_list(F.struct(F.col(SHOP).alias(_TEST_SHOP), _TEST_ROW))
+            pairs = F.collect_list(F.struct(F.col(SHOP).alias(_TEST_SHOP), *brought))
             test_items = tests.groupBy(ITEM, BLOCK).agg(pairs.alias(_TEST_PAIRS))
             items = items.unionByName(test_items, allowMissingColumns=True)
             shops = shops.unionByName(tests.select(SHOP, BLOCK).distinct())
-            carried = {name: F.col(_TEST_ROW)[name] for name in test_pairs.drop(*PAIR).columns}
-            _refuse_clashes(carried, columns)
+            carried = {name: F.col(held[name]) for name in held}
         panel = cls(timeline, spread(items, ITEM), shops, columns | carried, carried=tuple(carried))
         return panel._with_presence()
 
@@ -201,8 +202,11 @@ class Panel:
     def for_export(self) -> Panel:
         """The months after the warm-up, stored now so that each split reads only its own."""
         late = self.items.where(self.timeline.after_warm_up())
-        items = materialize(late.withColumn(SPLIT, self.timeline.split_name()), "items", SPLIT)
-        return replace(self, items=spread(items.drop(SPLIT), ITEM))
+        late = late.withColumn(SPLIT, self.timeline.split_name())
+        sides = [lambda: materialize(late, "items", SPLIT), lambda: checkpoint(self.shops)]
+        items, shops = map_concurrently(late.sparkSession, lambda store: store(), sides)
+        shops = shops.where(self.timeline.after_warm_up())
+        return replace(self, items=spread(items.drop(SPLIT), ITEM), shops=shops)
 
     def by_item_month(self) -> Panel:
         """The same panel, with its cells coming out partitioned as snapshots are bucketed."""
@@ -216,7 +220,7 @@ class Panel:
 
     def _multiply_out(self) -> DataFrame:
         """Join each item-month to all the month's shops, or to those it is to be forecast in."""
-        items, shops, keys = self.items, checkpoint(self.shops), self._kind_keys()
+        items, shops, keys = self.items, self.shops, self._kind_keys()
         if _TEST_PAIRS in items.columns:
             items = items.select("*", F.inline_outer(_TEST_PAIRS))
             shops = shops.withColumn(_TEST_SHOP, F.when(~self.timeline.in_history(), F.col(SHOP)))
@@ -228,7 +232,7 @@ class Panel:
         items = self.items.drop(UNITS_BY_SHOP, *known)
         # A snapshot is bucketed by these keys, so only the item side moves and nothing is sorted.
         cells = self.stored.join(items.hint("shuffle_hash"), [ITEM, BLOCK])
-        return _join_shops(cells, checkpoint(self.shops), [SHOP, *self._kind_keys()])
+        return _join_shops(cells, self.shops, [SHOP, *self._kind_keys()])
 
     def _kind_keys(self) -> list[str]:
         """The item attributes by which ``shops`` is broken down."""
@@ -253,8 +257,8 @@ def _with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _join_shops(rows: DataFrame, shops: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The block is a join key of its own as well, so that a filter on it reaches both sides."""
     repeated = [name for name in rows.columns if name != BLOCK]
-    keyed = _with_key(shops, keys).drop(*repeated)
-    return join_lookup(_with_key(rows, keys), keyed, [BLOCK, _KEY], "inner")
+    keyed = Lookup.keep(_with_key(shops, keys).drop(*repeated))
+    return keyed.join_to(_with_key(rows, keys), [BLOCK, _KEY], "inner", row_id=[ITEM])
 
 
 def _join_by_item(items: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:

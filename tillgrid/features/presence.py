@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.columns import BLOCK, ITEM, SHOP
@@ -27,9 +27,22 @@ class Presence:
 
     def mark(self, side: DataFrame, key: str) -> DataFrame:
         """Add the mask to a table with one row per active month of each shop, or of each item."""
-        active = side.withColumn("_active", F.collect_list(BLOCK).over(Window.partitionBy(key)))
-        words = {_word_name(key, word): _pack(F.col("_active"), word) for word in self._words()}
-        return active.withColumns(words).drop("_active")
+        # One mask per key counts back from the month to forecast. Each row shifts it to its own.
+        age, size = f"({self.months} - {BLOCK})", MONTHS_PER_WORD
+        flags = [
+            f"bit_or(if({age} div {size} = {word}, shiftleft(1L, {age} % {size}), 0)) "
+            f"OVER (PARTITION BY {key})"
+            for word in range(self.months // size + 1)
+        ]
+        first, shift = f"int(({age} + 1) div {size})", f"({age} + 1) % {size}"
+        words = [
+            f"(shiftright(nvl(get(_all, {first} + {word}), 0), {shift}) "
+            f"| shiftleft(nvl(get(_all, {first} + {word + 1}), 0), {size} - {shift})) "
+            f"& {(1 << size) - 1} AS {_word_name(key, word)}"
+            for word in self._words()
+        ]
+        whole = side.selectExpr("*", f"array({', '.join(flags)}) AS _all")
+        return whole.selectExpr("* EXCEPT (_all)", *words)
 
     def had_cell(self, months_ago: int) -> Column:
         """Whether the pair had a cell with a target that many months ago; 0 is this month."""
@@ -38,7 +51,7 @@ class Presence:
         if months_ago > self.months:
             return F.lit(False)
         word, bit = divmod(months_ago - 1, MONTHS_PER_WORD)
-        return _pair_word(word).bitwiseAND(1 << bit) != 0
+        return F.expr(f"{_word_name(ITEM, word)} & {_word_name(SHOP, word)} & {1 << bit} != 0")
 
     def earlier_cells(self) -> Column:
         """How many cells the pair has in earlier months."""
@@ -70,15 +83,6 @@ def _pair_word(word: int) -> Column:
     return F.col(_word_name(ITEM, word)).bitwiseAND(F.col(_word_name(SHOP, word)))
 
 
-def _pack(active_blocks: Column, word: int) -> Column:
-    def add_block(mask: Column, block: Column) -> Column:
-        bit = F.col(BLOCK) - block - (1 + word * MONTHS_PER_WORD)
-        flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-        return F.when(bit.between(0, MONTHS_PER_WORD - 1), mask.bitwiseOR(flag)).otherwise(mask)
-
-    return F.aggregate(active_blocks, F.lit(0).cast("long"), add_block)
-
-
 def _nearest(mask: Column, word: int) -> Column:
     """How many months ago the lowest set bit stands for."""
     return F.when(mask != 0, F.bit_count(mask.bitwiseXOR(mask - 1)) + word * MONTHS_PER_WORD)

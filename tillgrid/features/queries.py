@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from tillgrid.features.panel import Panel
 from tillgrid.features.positions import add_positions
 from tillgrid.features.recency import LAST_BLOCK, SINCE_LAST, add_recency, add_sale_recency
 from tillgrid.features.trends import (
-    PRICE_FIGURES,
     PRICE_TREND,
     REVENUE_TREND,
     add_latest_price_change,
@@ -45,7 +46,7 @@ def training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training panel and the test pairs, with city, category, type and subtype codes."""
     inputs = read_inputs(spark, data_dir)
-    return FeatureBuilder(inputs, history=_sold_units(spark, data_dir)).panel().cells()
+    return FeatureBuilder(inputs, summarize=History.of_counts).panel().cells()
 
 
 def panel_sort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def lagged_mean_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_encoding_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven standard monthly group means of the target and their nineteen lags."""
     inputs = read_inputs(spark, data_dir)
-    panel = FeatureBuilder(inputs, history=_sold_units(spark, data_dir)).panel()
+    panel = FeatureBuilder(inputs, summarize=History.of_counts).panel()
     return _new_columns(panel, add_mean_encodings(panel))
 
 
@@ -102,25 +103,25 @@ def shop_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's monthly item price, and the latest move of that price from its all-time mean."""
-    panel, history = _panel_without_target(spark, data_dir, *PRICE_FIGURES)
+    panel, history = _panel_without_target(spark, data_dir, History.of_prices)
     return _new_columns(panel, add_price_trend(panel, history))
 
 
 def price_trend_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's most recent known price within six months, against the item's mean."""
-    panel, history = _panel_without_target(spark, data_dir, *PRICE_FIGURES)
+    panel, history = _panel_without_target(spark, data_dir, History.of_prices)
     return _new_columns(panel, add_latest_price_change(panel, history))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell with last month's revenue of its shop, relative to that shop's usual month."""
-    panel, history = _panel_without_target(spark, data_dir, "revenue")
+    panel, history = _panel_without_target(spark, data_dir, History.of_revenue)
     return _new_columns(panel, add_revenue_trend(panel, history))
 
 
 def revenue_trend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many cells have no revenue trend and why. The export fills these with 0."""
-    panel, history = _panel_without_target(spark, data_dir, "revenue")
+    panel, history = _panel_without_target(spark, data_dir, History.of_revenue)
     cells = add_recency(add_revenue_trend(panel, history)).cells()
     missing, since_last = F.isnull(REVENUE_TREND), F.col(SINCE_LAST)
     return cells.groupBy(BLOCK).agg(
@@ -134,7 +135,7 @@ def revenue_trend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months since a pair was last in the panel, and since the pair and the item first were."""
-    panel, _ = _panel_without_target(spark, data_dir)
+    panel, _ = _panel_without_target(spark, data_dir, History.of_revenue)
     return _new_columns(panel, add_recency(panel))
 
 
@@ -145,7 +146,7 @@ def recency_from_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentinel_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price trend and recency, with markers that a model can take in place of nulls."""
-    panel, history = _panel_without_target(spark, data_dir, *PRICE_FIGURES)
+    panel, history = _panel_without_target(spark, data_dir, History.of_prices)
     cells = add_recency(add_price_trend(panel, history)).cells()
     return fill_sentinels(cells.select(*CELL, PRICE_TREND, LAST_BLOCK, SINCE_LAST), SENTINELS)
 
@@ -163,9 +164,9 @@ def _targets_and_test_pairs(spark: SparkSession, data_dir: str) -> Panel:
 
 
 def _panel_without_target(
-    spark: SparkSession, data_dir: str, *figures: str
+    spark: SparkSession, data_dir: str, summarize: Callable[[DataFrame], History]
 ) -> tuple[Panel, History]:
-    history = History.without_units(read_sales(spark, data_dir), *figures)
+    history = summarize(read_sales(spark, data_dir))
     return Panel.of(history, _test_pairs(spark, data_dir)), history
 
 

@@ -23,8 +23,6 @@ REVENUE_TREND = "delta_revenue_lagged_1"
 PRICE_TREND = "perc_detla_price_lagged"
 
 PRICE_LAGS = (1, 2, 3, 4, 5, 6)
-# The totals that a history needs for price trends.
-PRICE_FIGURES = ("price_total", "priced_rows")
 
 
 def price_levels(item_months: DataFrame) -> DataFrame:
@@ -95,11 +93,13 @@ def _with_price_changes(
 ) -> tuple[Panel, dict[int, Column]]:
     """The panel with its items' prices at hand, and a cell's price change for each lag."""
     names = {lag: f"_price_change_{lag}" for lag in PRICE_LAGS}
+    # A baseline of all months is the same from every lag, so one change serves them all.
+    source = {lag: lag if past_only else 1 for lag in PRICE_LAGS}
     prices = spread(history.item_months, ITEM).withColumns(
         {"_price": mean_price()}
-        | {name: _price_change(_baseline(ITEM, lag, past_only)) for lag, name in names.items()}
+        | {names[lag]: _price_change(_baseline(ITEM, lag, past_only)) for lag in {*source.values()}}
     )
-    picks = {"_price": ("_price", 0)} | {name: (name, lag) for lag, name in names.items()}
+    picks = {"_price": ("_price", 0)} | {names[lag]: (names[source[lag]], lag) for lag in names}
     changes = {
         lag: F.when(panel.presence.had_cell(lag), F.col(name)) for lag, name in names.items()
     }

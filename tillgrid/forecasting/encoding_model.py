@@ -41,8 +41,7 @@ _REQUEST = "request"
 
 def encoded_cells(inputs: Inputs, timeline: Timeline = DEFAULT_TIMELINE) -> DataFrame:
     """The panel with its codes, recency and the zero-filled ``FEATURES``, for several uses."""
-    history = History.of_counts(inputs.daily_sales)
-    panel = FeatureBuilder(inputs, FeatureOptions(timeline), history).panel()
+    panel = FeatureBuilder(inputs, FeatureOptions(timeline), History.of_counts).panel()
     panel = add_recency(add_mean_encodings(panel, same_month=False))
     return zero_fill(panel.checkpointed().cells())
 

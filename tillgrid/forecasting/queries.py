@@ -131,7 +131,7 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _coded_panel(spark: SparkSession, data_dir: str) -> Panel:
     inputs = read_inputs(spark, data_dir, HISTORY_TABLES)
-    return FeatureBuilder(inputs, history=History.of_counts(inputs.daily_sales)).panel()
+    return FeatureBuilder(inputs, summarize=History.of_counts).panel()
 
 
 def _labelled_model_cells(spark: SparkSession, data_dir: str) -> DataFrame:

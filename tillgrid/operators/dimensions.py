@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillgrid.columns import CATEGORY, CITY, ITEM, SHOP, SUB_TYPE, TYPE
 from tillgrid.concurrency import map_concurrently
 from tillgrid.functions.names import city_of, sub_type_of, type_of
-from tillgrid.operators.joins import Lookup, join_lookup, join_lookups
+from tillgrid.operators.joins import Lookup, join_lookups
 
 
 def shop_codes(shops: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def category_codes(categories: DataFrame) -> DataFrame:
 def item_codes(items: DataFrame, categories: DataFrame) -> DataFrame:
     """Each item's category, type and subtype codes."""
     codes = category_codes(categories).select(CATEGORY, TYPE, SUB_TYPE)
-    return join_lookup(items, codes, [CATEGORY]).select(ITEM, CATEGORY, TYPE, SUB_TYPE)
+    return Lookup.keep(codes).join_to(items, [CATEGORY]).select(ITEM, CATEGORY, TYPE, SUB_TYPE)
 
 
 def categorized(items: DataFrame) -> DataFrame:
@@ -38,12 +38,11 @@ def categorized(items: DataFrame) -> DataFrame:
 
 
 class Attributes:
-    """The raw item, category and shop tables, measured once for any number of joins."""
+    """The raw item, category and shop tables, read and measured once for any number of joins."""
 
     def __init__(self, items: DataFrame, categories: DataFrame, shops: DataFrame) -> None:
-        tables = [join_lookup(items, categories, [CATEGORY]), shops]
-        lookups = map_concurrently(items.sparkSession, Lookup.measure, tables)
-        self._lookups = dict(zip([ITEM, SHOP], lookups))
+        categories, shops = map_concurrently(items.sparkSession, Lookup.keep, [categories, shops])
+        self._lookups = {ITEM: Lookup.keep(categories.join_to(items, [CATEGORY])), SHOP: shops}
 
     def attach_to(self, sales: DataFrame) -> DataFrame:
         """Add the item's name and category, and the category's and shop's names, where listed."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -38,10 +38,17 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame) -> Lookup:
-        """Add up the table's bytes. This runs it, so checkpoint a costly table first."""
-        setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        limit = DEFAULT_BROADCAST_LIMIT if setting is None else int(setting)
-        return cls(table, _size_in_bytes(table) <= limit)
+        """Add up the table's bytes. This runs it, so ``keep`` a costly table instead."""
+        return cls(table, table.agg(_total_bytes(table)).first()[0] <= _broadcast_limit(table))
+
+    @classmethod
+    def keep(cls, table: DataFrame) -> Lookup:
+        """Checkpoint the table, and add up its bytes on the way."""
+        seen = Observation()
+        kept = checkpoint(table.observe(seen, _total_bytes(table).alias("bytes")))
+        if "bytes" not in seen.get:
+            return cls.measure(kept)
+        return cls(kept, seen.get["bytes"] <= _broadcast_limit(table))
 
     def hinted(self) -> DataFrame:
         """The table, marked for broadcast if it is small; for joins that have no hot key."""
@@ -131,11 +138,16 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return checkpoint(hot.select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts")))
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _broadcast_limit(table: DataFrame) -> int:
+    setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+    return DEFAULT_BROADCAST_LIMIT if setting is None else int(setting)
+
+
+def _total_bytes(table: DataFrame) -> Column:
     sizes = [size for field in table.schema for size in _sizes(field.name, field.dataType)]
     fixed = sum(size for size in sizes if isinstance(size, int)) + _WORD_BYTES
     varying = add_up(size for size in sizes if isinstance(size, Column))
-    return table.agg(net_sum(varying + fixed)).first()[0]
+    return net_sum(varying + fixed)
 
 
 def _sizes(column: str, data_type: DataType) -> Iterator[int | Column]:

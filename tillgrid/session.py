@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Sales compress to a few bytes per row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
+    # Lists by item-month are short, yet by default Spark takes to sorting after 128 of them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # The JVM takes seconds to optimize a method of a few thousand bytes, and above 8,000 it only
     # interprets it. A join with fifty computed columns gets there, unless Spark compiles such a
     # stage operator by operator.
