@@ -39,6 +39,8 @@ BUCKET_LIMIT = 1024
 
 _FRAGMENTS_PER_BATCH = 1 << 16
 _ANCHOR_PIECE_BYTES = 4 << 20
+# A periodic text has a fragment at nearly every byte, so they are asked for by 32 bytes at a time.
+_STRETCH_BITS = 5
 _ANCHOR = f"{corpus.DOC_KEY}, start int, anchor bigint, recurs boolean"
 _FRAGMENT = f"{corpus.DOC_KEY}, start int, anchor bigint, text binary"
 _SPAN = f"{corpus.DOC_KEY}, start int, end int"
@@ -66,20 +68,19 @@ def remove_repeated_spans(
     texts = docs.select(corpus.doc_key(), corpus.text_bytes())
     widths = sorted({-(-min_bytes // 2), min_bytes - min_bytes // 10, min_bytes})
 
-    wanted = corpus.with_findings(texts, _shared_starts(texts, min_bytes, widths[0]), "inner")
-    cut = partial(_cut_fragments, min_bytes, widths[0])
+    wanted = corpus.with_findings(texts, _shared_stretches(texts, min_bytes, widths[0]), "inner")
+    cut = partial(_cut_documents, min_bytes, widths[0])
     fragments = materialize(map_texts(wanted, cut, _FRAGMENT), "fragments")
     fragments, copies = _thin_buckets(fragments, min_bytes, widths[1:], bucket_limit)
 
     repeats = map_groups(fragments, "anchor", partial(_sort_and_match, min_bytes), _SPAN)
-    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    found = settle(union_all([repeats, *copies]).groupBy("doc").agg(spans))
+    found = settle(_spans_by_document(union_all([repeats, *copies]), min_bytes))
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start:int,end:int>>, kept binary"
     return map_texts(corpus.with_findings(texts, found), _cut_out, schema)
 
 
-def _shared_starts(texts: DataFrame, window: int, width: int) -> DataFrame:
-    """For each ``doc``, the ``starts`` of the fragments whose anchor occurs more than once."""
+def _shared_stretches(texts: DataFrame, window: int, width: int) -> DataFrame:
+    """For each ``doc``, the ``stretches`` in which a fragment with a recurring anchor starts."""
 
     def list_anchors(piece: pa.RecordBatch) -> Iterator[Columns]:
         salts = piece["doc"].field("text_hash").to_numpy()
@@ -93,7 +94,8 @@ def _shared_starts(texts: DataFrame, window: int, width: int) -> DataFrame:
     anchors = map_texts(texts, list_anchors, _ANCHOR, _ANCHOR_PIECE_BYTES)
     met = F.count("*").over(Window.partitionBy("anchor")) > 1
     shared = anchors.withColumn("recurs", F.col("recurs") | met).where("recurs")
-    return settle(shared.groupBy("doc").agg(F.collect_set("start").alias("starts")))
+    stretches = F.collect_set(F.shiftright("start", _STRETCH_BITS)).alias("stretches")
+    return settle(shared.groupBy("doc").agg(stretches))
 
 
 def _fragments(texts: Iterable[bytes], window: int, width: int) -> Iterator[Iterator[np.ndarray]]:
@@ -110,21 +112,27 @@ def _fragments(texts: Iterable[bytes], window: int, width: int) -> Iterator[Iter
         yield map(np.concatenate, zip(*batch))
 
 
+def _cut_documents(window: int, width: int, piece: pa.RecordBatch) -> Iterator[Columns]:
+    """The fragments that start in the listed ``stretches`` of some documents."""
+    texts, stretches = piece["text"].to_pylist(), piece["stretches"]
+    owners = np.repeat(np.arange(len(piece)), stretches.value_lengths().to_numpy())
+    wanted = (owners << 32) + stretches.flatten().to_numpy()
+    for rows, anchors, starts, ends in _fragments(texts, window, width):
+        chosen = np.isin((rows << 32) + (starts >> _STRETCH_BITS), wanted)
+        rows, starts, ends = rows[chosen], starts[chosen], ends[chosen]
+        yield piece["doc"].take(rows), starts, anchors[chosen], _slices(texts, rows, starts, ends)
+
+
 def _cut_fragments(window: int, width: int, piece: pa.RecordBatch) -> Iterator[Columns]:
-    """The fragments at the ``starts`` of documents, or all of those of a fragment at ``start``."""
-    texts, listed = piece["text"].to_pylist(), "starts" in piece.schema.names
-    if listed:
-        lengths = piece["starts"].value_lengths().to_numpy()
-        owners = np.repeat(np.arange(len(piece)), lengths)
-        wanted = (owners << 32) + piece["starts"].flatten().to_numpy()
+    """The smaller fragments that some fragments fall into under a wider anchor."""
+    texts, origins = piece["text"].to_pylist(), piece["start"].to_numpy()
     for rows, anchors, starts, ends in _fragments(texts, window, width):
-        if listed:
-            chosen = np.isin((rows << 32) + starts, wanted)
-            rows, anchors, starts, ends = (each[chosen] for each in (rows, anchors, starts, ends))
-        places = zip(rows.tolist(), starts.tolist(), ends.tolist())
-        contents = [texts[row][start:end] for row, start, end in places]
-        origins = 0 if listed else piece["start"].to_numpy()[rows]
-        yield piece["doc"].take(rows), origins + starts, anchors, contents
+        contents = _slices(texts, rows, starts, ends)
+        yield piece["doc"].take(rows), origins[rows] + starts, anchors, contents
+
+
+def _slices(texts: list[bytes], *places: np.ndarray) -> list[bytes]:
+    return [texts[row][start:end] for row, start, end in zip(*(each.tolist() for each in places))]
 
 
 def _thin_buckets(
@@ -193,6 +201,14 @@ def _expand(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owners, np.arange(len(owners)) + (starts - np.cumsum(counts) + counts)[owners]
 
 
+def _spans_by_document(spans: DataFrame, window: int) -> DataFrame:
+    """Spans that start within one window's length overlap, so they are merged before listing."""
+    near = spans.groupBy("doc", F.floor(F.col("start") / window))
+    merged = near.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    listed = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return merged.groupBy("doc").agg(listed.alias("spans"))
+
+
 def _cut_out(piece: pa.RecordBatch) -> Iterator[Columns]:
     texts, removed, kept = piece["text"].to_pylist(), [], []
     for text, found in zip(texts, piece["spans"]):
