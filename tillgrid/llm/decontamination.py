@@ -67,7 +67,7 @@ def drop_contaminated(
     """The rows that ``benchmark_overlap`` doesn't find contaminated, with all their columns."""
     overlap = _overlap(docs, benchmark, window_words, min_hit_percent, SIEVE_POWER)
     tainted = Lookup.measure(checkpoint(overlap.where("contaminated").select("doc")))
-    return corpus.with_findings(corpus.keyed_rows(docs), tainted.hinted(), "anti").select("row.*")
+    return corpus.keyed_rows(docs).join(tainted.hinted(), "doc", "anti").select("row.*")
 
 
 class _Sieve:
@@ -76,7 +76,7 @@ class _Sieve:
     def __init__(self, shingles: DataFrame, widths: Sequence[int], power: int) -> None:
         bit = F.shiftrightunsigned("shingle", 64 - power)
         flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
-        # At most one row per 64 bits of the bitmap comes to the driver.
+        # At most one row per 64 bits of the bitmap is collected.
         filled = shingles.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(flag)).toArrow()
         words = np.zeros(max(1 << power >> 6, 1), "<i8")
         words[filled[0].to_numpy()] = filled[1].to_numpy()
