@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -39,12 +40,14 @@ def test_groups_equal_those_from_all_pairs(spark):
     assert len({value for _, value, component in result if component == 7}) > 3
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, capsys):
     docs = documents(spark, ROWS)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     leaders = {group: (least,) for *_, least, group in expected_groups()}
     assert in_any_order(kept.select("doc_id")) == in_any_order(leaders.values())
+    kept.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*(?:row|text)#", capsys.readouterr().out)) == 1
 
 
 @pytest.mark.parametrize("fixed", [0, 2**64 - 1 - 0b10111])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillgrid.sources.tables import table_path
 
-DOC_KEY = "doc struct<doc_id:bigint,text_hash:bigint>"
+_KEY_TYPE = "struct<doc_id:bigint,text_hash:bigint>"
+DOC_KEY = f"doc {_KEY_TYPE}"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -34,7 +35,8 @@ def doc_key() -> Column:
 
     It is never null, and it tells apart different texts that share an id or have none.
     """
-    return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).alias("doc")
+    # With the very type of a stored key, a join needs no cast and its partitioning is reused.
+    return F.struct(doc_id(), F.xxhash64(text())).cast(_KEY_TYPE).alias("doc")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
