@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillgrid.errors import InvalidRunError
 from tillgrid.llm import corpus
+from tillgrid.operators.joins import Lookup
 from tillgrid.session import shuffle_partitions
 
 Weights = Mapping[int, float]
@@ -69,11 +70,11 @@ def assign_shards(
     )
     sizes = placed.groupBy("shard", "lane").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
-    starts = sizes.select("shard", "lane", before.alias("start"))
+    starts = Lookup.keep(sizes.select("shard", "lane", before.alias("start")))
 
     place = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("draw", "doc_id"))
-    # The lanes are bounded by the numbers of shards and shuffle partitions.
-    slotted = placed.withColumn("place", place).join(F.broadcast(starts), ["shard", "lane"])
+    # With too many lanes to broadcast, the join reuses the window's partitioning.
+    slotted = placed.withColumn("place", place).join(starts.hinted(), ["shard", "lane"])
     row = F.col("row").withField("shard", F.col("shard"))
     row = row.withField("slot", F.col("start") + F.col("place") - 1)
     return slotted.select(row.alias("row")).select("row.*")
