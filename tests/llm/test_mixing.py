@@ -62,6 +62,29 @@ def test_documents_are_taken_whole_and_natively(spark, mix):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_the_report_and_the_whole_documents_follow_from_the_slices(mix):
+    tokens, middles, blocks = Counter(), Counter(), set()
+    for piece in mix.slices().collect():
+        tokens[piece.doc_id] += piece.tokens
+        middles[piece.doc_id] += piece.start <= piece.doc_id % 37 // 2 < piece.start + piece.tokens
+        blocks.add((piece.shard, piece.source, piece.block))
+    assert Counter({row.doc_id: row.taken for row in mix.report().collect()}) == tokens
+    assert Counter(row.doc_id for row in mix.documents().collect()) == middles
+    quotas = {(row.shard, row.source): row.blocks for row in mix.quotas().collect()}
+    assert Counter(block[:2] for block in blocks) == quotas
+
+
+def test_whole_documents_are_chosen_without_a_shuffle(mix, capsys):
+    mix.documents().explain("formatted")
+    assert ") Exchange" not in capsys.readouterr().out
+
+
+def test_too_many_sources_to_broadcast_give_the_same_documents(mix, request):
+    expected = in_any_order(mix.documents())
+    request.getfixturevalue("as_if_large")
+    assert in_any_order(mix.documents()) == expected
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_only_the_seed_changes_the_selection(spark, mix):
     docs = documents(spark, ROWS[::-1], "source", partitions=1)

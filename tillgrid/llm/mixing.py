@@ -9,6 +9,9 @@
    the blocks from a seeded one onwards, wrapping at the end, so nothing repeats until all has been
    used.
 
+So what a source gives is one stretch of its order, and the two ends of that stretch tell every
+document how often it is taken: texts stay where they are, and blocks are listed only on request.
+
 Tokens are words here. Everything is a built-in Spark expression, and neither the sources nor the
 documents of one source are ever gathered in one place.
 """
@@ -18,23 +21,22 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillgrid.concurrency import map_concurrently
 from tillgrid.errors import InvalidRunError
 from tillgrid.functions.numbers import net_sum, or_zero
 from tillgrid.llm import corpus
-from tillgrid.llm.expressions import words_of
+from tillgrid.llm.apportionment import claim_order, each_seat, sainte_lague
+from tillgrid.llm.expressions import stripped, words_of
 from tillgrid.operators.joins import Lookup
 from tillgrid.operators.ordering import with_position, with_running_totals
-from tillgrid.operators.partitioning import spread
 from tillgrid.workspace import checkpoint, materialize
 
 # A source's weight, from its name and its rank from 0 in code point order with null last.
 Weigh = Callable[[Column, Column], Column]
 
-_SEATS_PER_ROW = 4096
-
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weigh:
     """Weights by source name. Unlisted sources, and the null source, weigh ``others``."""
@@ -83,88 +85,119 @@ class Mix:
         size = F.size(words_of(corpus.text())).cast("bigint")
         rows = docs.select(corpus.doc_key(), _source_key(), size.alias("size"))
         sizes = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("rows")), "sizes")
-        self._sources = checkpoint(_targets(sizes, settings))
+        steps = [lambda: checkpoint(_targets(sizes, settings)), lambda: self._lay_out(sizes)]
+        targets, laid_out = map_concurrently(docs.sparkSession, lambda step: step(), steps)
 
-        tokens = round(self._sources.agg(net_sum("target")).first()[0], 3)
+        tokens = round(targets.agg(net_sum("target")).first()[0], 3)
         self.block_tokens = int(min(max(tokens // settings.min_blocks, 1), settings.block_tokens))
-        self._seats = self._apportion(round(tokens / self.block_tokens))
-        self._stream = materialize(self._lay_out(sizes), "stream")
+        self._quotas = checkpoint(self._apportion(targets, round(tokens / self.block_tokens)))
+        self._sources = Lookup.keep(self._with_stretches(targets))
+        self._stream = self._sources.join_to(laid_out, ["source_key"], row_id=["doc"])
 
     def quotas(self) -> DataFrame:
         """How many ``blocks`` each ``shard`` gets from each ``source``."""
-        counts = self._seats.groupBy("shard", "rank").agg(F.count("*").alias("blocks"))
-        named = Lookup.measure(self._sources).join_to(counts, ["rank"], row_id=["shard"])
-        return named.select("shard", _source_name(), "blocks")
+        return self._named_quotas().select("shard", _source_name(), "blocks")
 
     def slices(self) -> DataFrame:
         """The mix: each ``shard``'s ``block`` takes ``tokens`` of a document from ``start``."""
-        return self._slices().select(
-            "shard", "block", _source_name(), "doc.doc_id", "start", "tokens"
+        width = self.block_tokens
+        laps = F.explode(F.sequence(F.lit(0), F.lit(self._settings.max_passes)))
+        visits = self._rows().withColumn("lap", laps)
+        at = F.col("offset") + F.col("lap") * F.col("source_size") - F.col("origin")
+        low = F.greatest(at, F.lit(0))
+        high = F.least(at + F.col("size"), F.col("end") - F.col("origin"))
+        seats = F.explode(F.sequence(_whole(low, width) + 1, _whole(high - 1, width) + 1))
+        pieces = visits.where(low < high).withColumn("seat", seats)
+
+        start = F.greatest(low, (F.col("seat") - 1) * width)
+        tokens = (F.least(high, F.col("seat") * width) - start).alias("tokens")
+        return pieces.join(self._blocks(), ["rank", "seat"]).select(
+            "shard", "block", _source_name(), "doc.doc_id", (start - at).alias("start"), tokens
         )
 
     def report(self) -> DataFrame:
         """Per row: ``doc_id``, ``size``, its source's size and target, and the tokens ``taken``."""
-        row = ["doc", "source_key", "copy"]
-        taken = self._slices().groupBy(*row).agg(F.sum("tokens").alias("taken"))
-        return self._stream.join(taken, row, "left").select(
-            "doc.doc_id", "size", "source_size", "target", or_zero("taken").alias("taken")
+        size, whole = F.col("size"), F.col("source_size")
+
+        def tokens_before(edge: Column) -> Column:
+            in_last_lap = F.greatest(edge % whole - F.col("offset"), F.lit(0))
+            return _whole(edge, whole) * size + F.least(in_last_lap, size)
+
+        taken = F.when(size > 0, tokens_before(F.col("end")) - tokens_before(F.col("origin")))
+        return self._rows().select(
+            "doc.doc_id", "size", "source_size", "target", or_zero(taken).alias("taken")
         )
 
     def documents(self) -> DataFrame:
-        """The input rows, each as often as the mix takes its middle token, so that none is cut."""
-        middle = _whole(F.col("size"), 2) - F.col("start")
-        holding = self._slices().where((middle >= 0) & (middle < F.col("tokens")))
-        times = holding.groupBy("doc", "source_key", "rows").count()
-        times = times.withColumn("each", F.round(F.col("count") / F.col("rows")).cast("int"))
-        rows = self._docs.select(corpus.doc_key(), _source_key(), F.struct("*").alias("row"))
-        chosen = rows.join(times.hint("shuffle_hash"), ["doc", "source_key"])
-        return chosen.select(F.inline(F.array_repeat("row", F.col("each"))))
-
-    def _apportion(self, seats: int) -> DataFrame:
-        """One row per block of the mix: its source's ``rank`` and ``seat``, and its ``shard``."""
-        supply = F.col("source_size") * self._settings.max_passes
-        most = _whole(supply + self.block_tokens - 1, self.block_tokens)
-        claims = self._sources.where(F.col("target") > 0).withColumn("most", most)
-        # A large source's quotients are listed by many tasks.
-        firsts = F.explode(F.sequence(F.lit(0), F.col("most") - 1, F.lit(_SEATS_PER_ROW)))
-        claims = spread(claims.withColumn("first", firsts), "rank", "first")
-        last = F.least(F.col("first") + _SEATS_PER_ROW, "most") - 1
-        claims = claims.withColumn("seat", F.explode(F.sequence("first", last)))
-
-        quotient = F.col("target") / (2 * F.col("seat") + 1)
-        claims = claims.select("rank", "seat", (-quotient).alias("order"))
-        ranked = with_position(claims, ["order", "rank"], "block", first=0)
-        shard = _whole(F.col("block") * self._settings.shards, max(seats, 1)).cast("int")
-        won = ranked.where(F.col("block") < seats)
-        return won.select("rank", "seat", "block", shard.alias("shard"))
+        """The input rows, each as often as the mix takes its middle token, so that none is cut.
+
+        Repeated rows go by the middle of them all. Texts are shuffled only if there are too many
+        sources to broadcast.
+        """
+        middle = F.col("offset") + _whole(F.col("size") * F.col("rows"), 2)
+        whole, place = F.nullifzero("source_size"), self._place()
+        cuts = self._stream.groupBy("source_key").agg(
+            F.max(_whole(F.col("end"), whole)).alias("laps"),
+            F.max(F.when(middle < F.col("origin"), place)).alias("before_origin"),
+            F.max(F.when(middle < F.col("end") % whole, place)).alias("before_end"),
+        )
+
+        def lies(cut: str) -> Column:
+            return F.when(place <= F.col(cut), 1).otherwise(0)
+
+        with_words = self._docs.where(stripped(corpus.text()) != "")
+        rows = with_words.select(corpus.doc_key(), _source_key(), F.struct("*").alias("row"))
+        rows = Lookup.keep(cuts).join_to(rows, ["source_key"], "inner", row_id=["doc"])
+        times = F.col("laps") + lies("before_end") - lies("before_origin")
+        return rows.select(F.inline(F.array_repeat("row", times.cast("int"))))
+
+    def _apportion(self, targets: DataFrame, seats: int) -> DataFrame:
+        """Per ``shard`` and source ``rank``: its ``blocks``, and its ``seats`` up to that shard."""
+        width, shards = self.block_tokens, self._settings.shards
+        most = _whole(self._supply() + width - 1, width).alias("most")
+        parties = targets.select("rank", F.col("target").alias("votes"), most)
+        won = sainte_lague(parties, [-(-seats * (shard + 1) // shards) for shard in range(shards)])
+        earlier = F.lag("seats", 1, 0).over(Window.partitionBy("rank").orderBy("house"))
+        quotas = won.withColumn("blocks", F.col("seats") - earlier).where(F.col("blocks") > 0)
+        return quotas.withColumnRenamed("house", "shard")
+
+    def _with_stretches(self, targets: DataFrame) -> DataFrame:
+        """Add where each source's blocks begin and stop, ``origin`` and ``end``, laps counted."""
+        width, draw = self.block_tokens, F.xxhash64(F.lit(self._settings.seed), "source_key")
+        origin = _whole(F.pmod(draw, F.greatest("source_size", F.lit(1))), width) * width
+        end = origin + F.least(or_zero("blocks") * width, self._supply())
+        blocks = self._quotas.groupBy("rank").agg(F.sum("blocks").alias("blocks"))
+        sources = targets.join(blocks, "rank", "left")
+        return sources.select(*targets.columns, origin.alias("origin"), end.alias("end"))
 
     def _lay_out(self, sizes: DataFrame) -> DataFrame:
-        """One row per input row, with its source's figures and its ``offset`` in their stream."""
-        order = F.struct(F.xxhash64(F.lit(self._settings.seed), "doc"), "doc")
-        sizes = sizes.withColumn("span", F.col("size") * F.col("rows"))
-        stream = with_running_totals(sizes, order, ["span"], ["source_key"])
-        stream = stream.withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
-        offset = F.col("span_through") - F.col("copy") * F.col("size")
-        stream = stream.select("doc", "source_key", "size", "rows", "copy", offset.alias("offset"))
-        return Lookup.measure(self._sources).join_to(stream, ["source_key"], row_id=["doc"])
-
-    def _slices(self) -> DataFrame:
-        """Cut every pass over every document at the block edges, and keep what has a seat."""
-        settings, width, whole = self._settings, self.block_tokens, F.col("source_size")
-        draw = F.xxhash64(F.lit(settings.seed), "source_key")
-        origin = _whole(F.pmod(draw, whole), width) * width
-        laps = F.explode(F.sequence(F.lit(0), F.lit(settings.max_passes)))
-        visits = self._stream.where(F.col("size") > 0).withColumn("lap", laps)
-        visits = visits.withColumn("at", F.col("offset") + F.col("lap") * whole - origin)
-        low = F.greatest("at", F.lit(0))
-        high = F.least(F.col("at") + F.col("size"), whole * settings.max_passes)
-        seats = F.explode(F.sequence(_whole(low, width), _whole(high - 1, width)))
-        pieces = visits.where(low < high).withColumn("seat", seats)
+        """Add the ``offset`` in their source's order at which each document's ``rows`` begin."""
+        spans = sizes.withColumn("span", F.col("size") * F.col("rows"))
+        stream = with_running_totals(spans, self._place(), ["span"], ["source_key"])
+        offset = F.col("span_through") - F.col("span")
+        return stream.select(*sizes.columns, offset.alias("offset"))
+
+    def _rows(self) -> DataFrame:
+        """One row per input row, with its own ``offset`` and its source's figures."""
+        copies = self._stream.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+        return copies.withColumn("offset", F.col("offset") + F.col("copy") * F.col("size"))
+
+    def _blocks(self) -> DataFrame:
+        """One row per ``block`` of the mix: its ``shard``, source ``rank`` and ``seat``."""
+        last = F.col("seats")
+        seats = each_seat(self._named_quotas(), last - F.col("blocks") + 1, last)
+        seats = seats.select("shard", "rank", "seat", claim_order("target").alias("order"))
+        return with_position(seats, ["order"], "block", first=0).drop("order")
+
+    def _named_quotas(self) -> DataFrame:
+        return self._sources.join_to(self._quotas, ["rank"], row_id=["shard"])
+
+    def _place(self) -> Column:
+        """What sorts a source's documents into their seeded order."""
+        return F.struct(F.xxhash64(F.lit(self._settings.seed), "doc").alias("draw"), "doc")
 
-        start = F.greatest(low, F.col("seat") * width)
-        end = F.least(high, (F.col("seat") + 1) * width)
-        pieces = pieces.withColumns({"start": start - F.col("at"), "tokens": end - start})
-        return pieces.join(self._seats, ["rank", "seat"])
+    def _supply(self) -> Column:
+        return F.col("source_size") * self._settings.max_passes
 
 
 def _targets(sizes: DataFrame, settings: MixSettings) -> DataFrame:
@@ -202,5 +235,5 @@ def _source_name() -> Column:
     return F.when(key != "-", F.substr(key, F.lit(2))).alias("source")
 
 
-def _whole(dividend: Column, divisor: int) -> Column:
+def _whole(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
