@@ -50,6 +50,24 @@ def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, capsys):
     assert len(re.findall(r"\) Exchange\nInput.*(?:row|text)#", capsys.readouterr().out)) == 1
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_texts_with_unique_ids_are_never_sorted(spark, capsys, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    kept = drop_near_duplicates(documents(spark, [(at, prose(at % 4, 50)) for at in range(12)]))
+    kept.explain("formatted")
+    steps = re.findall(r"\) (Exchange|Sort)\nInput.*(?:row|text)#", capsys.readouterr().out)
+    assert steps == ["Exchange"] * large
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_flood_of_one_row_leaves_one(spark):
+    rows = [(at, prose(at, 30)) for at in range(5)]
+    kept = drop_near_duplicates(documents(spark, [*rows, *[rows[2]] * 300, *[(9, rows[3][1])] * 2]))
+    assert in_any_order(kept.select("doc_id", "text")) == in_any_order(rows)
+
+
 @pytest.mark.parametrize("fixed", [0, 2**64 - 1 - 0b10111])
 def test_any_two_differing_bits_leave_a_mask_intact(fixed):
     free = [1 << bit for bit in range(64) if not fixed >> bit & 1]

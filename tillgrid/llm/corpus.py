@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgrid.operators.joins import Lookup
 from tillgrid.sources.tables import table_path
 
 _KEY_TYPE = "struct<doc_id:bigint,text_hash:bigint>"
@@ -47,3 +48,10 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join a narrow table on ``doc`` by hashing it, so that the texts in ``rows`` aren't sorted."""
     return rows.join(findings.hint("shuffle_hash"), "doc", how)
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``doc`` isn't in ``keys``. Texts move only if those are many, and unsorted."""
+    listed = Lookup.keep(keys.select("doc"))
+    unwanted = listed.table.hint("broadcast" if listed.is_small else "shuffle_hash")
+    return keyed_rows(docs).join(unwanted, "doc", "anti").select("row.*")

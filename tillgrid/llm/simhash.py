@@ -25,7 +25,7 @@ from tillgrid.errors import InvalidRunError
 from tillgrid.llm import corpus
 from tillgrid.llm.components import EDGE, connect, stars
 from tillgrid.llm.tasks import Columns, map_groups, map_partitions, map_texts
-from tillgrid.operators.joins import salted_join
+from tillgrid.operators.joins import join_lookup, salted_join
 from tillgrid.operators.ordering import first_per_key
 from tillgrid.operators.reshape import union_all
 from tillgrid.workspace import checkpoint, materialize
@@ -85,13 +85,21 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
     It is the row with the least id, null last. Among rows of one id, hashes of their content
-    decide.
+    decide. Only rows that are equal in id and text are ever sorted, after each task has cut its own
+    down to one.
     """
-    first = F.min(F.struct(F.isnull("doc.doc_id"), "doc"))["doc"].alias("doc")
-    keepers = _grouped(docs, simhash).groupBy("group").agg(first).select("doc")
-    kept = corpus.with_findings(corpus.keyed_rows(docs), keepers, "semi")
+    grouped = _grouped(docs, simhash)
+    keys = grouped.groupBy("doc", "group").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.isnull("doc.doc_id"), "doc", "rows")).alias("first")
+    keepers = checkpoint(keys.groupBy("group").agg(first).select("first.doc", "first.rows"))
+    unique, repeated = (keepers.where(test).select("doc") for test in ("rows = 1", "rows > 1"))
+    others = corpus.with_findings(grouped.select("doc").distinct(), unique, "anti")
+    kept = corpus.without(docs, others)
+    if repeated.isEmpty():
+        return kept
+    copies = join_lookup(corpus.keyed_rows(docs), repeated, ["doc"], "semi")
     other_columns = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    return first_per_key(kept, ["doc"], [other_columns]).select("row.*")
+    return kept.union(first_per_key(copies, ["doc"], [other_columns]).select("row.*"))
 
 
 def fingerprint_roots(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
