@@ -47,6 +47,15 @@ def test_a_full_sieve_and_a_hot_passage_change_nothing(spark):
     assert in_any_order(result) == in_any_order(brute_force.overlap(docs, ITEMS, 6))
 
 
+def test_an_instruction_that_all_items_share_names_them_all(spark):
+    instruction = prose(6, 15)
+    items = [(at, f"{instruction} {prose(at, 4)}") for at in range(100, 400)]
+    docs = [(0, f"{instruction} and {instruction}"), (1, items[7][1]), (2, prose(6, 12))]
+    result = benchmark_overlap(documents(spark, docs), benchmark(spark, items)).collect()
+    assert in_any_order(result) == in_any_order(brute_force.overlap(docs, items))
+    assert {row.doc_id: len(row["items"]) for row in result} == {0: 300, 1: 300, 2: 0}
+
+
 def test_a_twentieth_of_the_words_is_enough_to_drop_a_document(spark):
     docs = documents(spark, DOCS)
     kept = drop_contaminated(docs, benchmark(spark))

@@ -3,7 +3,8 @@
 A window of a benchmark item is a set of word shingles. Ordered from the rarest in the corpus to the
 commonest, its first shingle is all the prefix that full containment needs: a document without it
 can't hold the window. Documents are joined to windows on that token alone, length and position
-bounds discard alignments that don't fit, and the words of the rest are compared exactly.
+bounds discard alignments that don't fit, and the words of the rest are compared exactly. A window
+that many items share, such as an instruction before every question, is looked for only once.
 
 Texts are never shuffled. Tasks sieve their shingles through a bitmap of fixed size, and only those
 that pass leave the task. A larger benchmark lets more through, which costs time but no accuracy.
@@ -24,7 +25,7 @@ from tillgrid.llm import corpus
 from tillgrid.llm.expressions import covered_length
 from tillgrid.llm.tasks import Columns, map_texts
 from tillgrid.llm.words import Words, shingle_hashes
-from tillgrid.operators.joins import Lookup, join_lookup
+from tillgrid.operators.joins import join_lookup
 from tillgrid.workspace import checkpoint, materialize
 
 WINDOW_WORDS = 13
@@ -66,8 +67,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``benchmark_overlap`` doesn't find contaminated, with all their columns."""
     overlap = _overlap(docs, benchmark, window_words, min_hit_percent, SIEVE_POWER)
-    tainted = Lookup.measure(checkpoint(overlap.where("contaminated").select("doc")))
-    return corpus.keyed_rows(docs).join(tainted.hinted(), "doc", "anti").select("row.*")
+    return corpus.without(docs, overlap.where("contaminated"))
 
 
 class _Sieve:
@@ -99,23 +99,17 @@ def _overlap(
     docs: DataFrame, benchmark: DataFrame, window_words: int, min_hit_percent: float, power: int
 ) -> DataFrame:
     texts = docs.select(corpus.doc_key(), corpus.text_bytes())
-    tokens = _window_tokens(benchmark, window_words)
-    widths = tokens.select(F.least("length", F.lit(SHINGLE_WORDS))).distinct()
+    windows = _windows(benchmark, window_words)
+    each = F.posexplode("shingles").alias("offset", "shingle")
+    tokens = windows.drop("item_id").distinct().select("window", "length", each)
+    widths = windows.select(F.least("length", F.lit(SHINGLE_WORDS))).distinct()
     widths = [width for (width,) in widths.collect()]
 
     prefixes = _rarest_tokens(tokens, texts, _Sieve(tokens, widths, power))
     probe = partial(_probe, _Sieve(prefixes, widths, power), window_words)
     scanned = materialize(map_texts(texts, probe, _SCAN), "probes")
 
-    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    hits = (
-        _occurrences(scanned.where(F.isnotnull("position")), prefixes)
-        .groupBy("doc")
-        .agg(
-            covered_length(F.collect_set(span)).alias("n_hit"),
-            F.sort_array(F.collect_set("item_id")).alias("items"),
-        )
-    )
+    hits = _hits(_occurrences(scanned.where(F.isnotnull("position")), prefixes), windows)
     n_words, n_hit = F.col("n_words").cast("bigint"), or_zero("n_hit")
     rows = scanned.where(F.isnull("position"))
     return corpus.with_findings(rows, hits).select(
@@ -127,8 +121,8 @@ def _overlap(
     )
 
 
-def _window_tokens(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Every ``shingle`` of every item's ``window`` of ``length`` words, with its ``offset``."""
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Every ``item_id``'s distinct ``window``s of ``length`` words, with their ``shingles``."""
 
     def cut(piece: pa.RecordBatch) -> Iterator[Columns]:
         words = Words(piece["text"].to_pylist())
@@ -144,9 +138,7 @@ def _window_tokens(benchmark: DataFrame, window_words: int) -> DataFrame:
 
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), corpus.text_bytes())
     schema = "item_id string, window binary, length int, shingles array<bigint>"
-    windows = checkpoint(map_texts(items, cut, schema).distinct())
-    each = F.posexplode("shingles").alias("offset", "shingle")
-    return windows.select("item_id", "window", "length", each)
+    return checkpoint(map_texts(items, cut, schema).distinct())
 
 
 def _rarest_tokens(tokens: DataFrame, texts: DataFrame, sieve: _Sieve) -> DataFrame:
@@ -158,9 +150,9 @@ def _rarest_tokens(tokens: DataFrame, texts: DataFrame, sieve: _Sieve) -> DataFr
 
     counts = map_texts(texts.select("text"), count, "shingle bigint, times bigint")
     counts = checkpoint(counts.groupBy("shingle").agg(F.sum("times").alias("times")))
-    counted = join_lookup(tokens, counts, ["shingle"], row_id=["item_id", "window"])
+    counted = join_lookup(tokens, counts, ["shingle"], row_id=["window"])
     rarest = F.min(F.struct(or_zero("times"), "shingle", "offset")).alias("rarest")
-    prefixes = counted.groupBy("item_id", "window", "length").agg(rarest)
+    prefixes = counted.groupBy("window", "length").agg(rarest)
     return checkpoint(prefixes.select("*", "rarest.shingle", "rarest.offset").drop("rarest"))
 
 
@@ -184,7 +176,7 @@ def _probe(sieve: _Sieve, window_words: int, piece: pa.RecordBatch) -> Iterator[
 
 
 def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Where in a ``doc`` a window of an item really ``start``s."""
+    """Where in a ``doc`` a ``window`` really occurs: each such ``span`` of words."""
     candidates = join_lookup(probes, prefixes, ["shingle"], "inner", row_id=["doc", "position"])
     start, length = F.col("position") - F.col("offset"), F.col("length")
     long_enough = F.col("n_words") >= length
@@ -192,4 +184,15 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     context = F.split(F.col("context").cast("string"), " ")
     aligned = F.array_join(F.slice(context, F.col("lead") - F.col("offset") + 1, length), " ")
     contained = F.when(long_enough & in_bounds, aligned == F.col("window").cast("string"))
-    return candidates.where(contained).select("doc", "item_id", start.alias("start"), "length")
+    span = F.struct(start.alias("start"), (start + length).alias("end"))
+    return candidates.where(contained).select("doc", "window", span.alias("span"))
+
+
+def _hits(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each ``doc`` with an occurrence: ``n_hit``, and the ``items`` that have its windows."""
+    owners = windows.select("window", "item_id")
+    named = join_lookup(occurrences, owners, ["window"], "inner", row_id=["doc", "span"])
+    return named.groupBy("doc").agg(
+        covered_length(F.collect_set("span")).alias("n_hit"),
+        F.sort_array(F.collect_set("item_id")).alias("items"),
+    )
