@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.columns import PAIR, PAIR_ID, TARGET
+from tillgrid.forecasting.logistic import fit_logistic
 from tillgrid.forecasting.model_inputs import ITEM_MEAN_LAST_MONTH, MODEL_FEATURES
 from tillgrid.forecasting.ridge import PREDICTION, LinearModel, fit_ridge
 from tillgrid.functions.numbers import clip, or_zero, root_mean_squared
@@ -91,21 +91,12 @@ def sale_probabilities(cells: DataFrame, timeline: Timeline = DEFAULT_TIMELINE)
     """For each cell of the validation month: whether it sold, and a logistic model's chance."""
     splits = timeline.splits()
     labelled = cells.withColumn("sold", F.col(TARGET) > 0)
-    log_odds = _fit_log_odds(labelled.where(splits["train"]))
+    train = labelled.where(splits["train"])
+    log_odds = fit_logistic(train, MODEL_FEATURES, F.col("sold"), penalty=0.001)
     probability = (1 / (1 + F.exp(-F.col(PREDICTION)))).alias("probability")
     return log_odds.transform(labelled.where(splits["valid"])).select(*PAIR, "sold", probability)
 
 
-def _fit_log_odds(train: DataFrame) -> LinearModel:
-    if train.isEmpty():
-        return LinearModel(0.0, {})
-    examples = _assembler(MODEL_FEATURES).transform(train)
-    classifier = LogisticRegression(family="binomial", regParam=0.001, maxIter=40, tol=1e-4)
-    fitted = classifier.fit(examples.withColumn("label", F.col("sold").cast("double")))
-    weights = fitted.coefficients.toArray().tolist()
-    return LinearModel(fitted.intercept, dict(zip(MODEL_FEATURES, weights)))
-
-
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
