@@ -1,6 +1,7 @@
 """What keeps large runs small and quick: row order, codecs, task sizes and compiled code."""
 
 import itertools
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from tests.sample_tables import SMALL_TIMELINE, sale, write_tables
 from tillgrid.columns import BLOCK, CATEGORY, ITEM
 from tillgrid.features.builder import FeatureOptions
 from tillgrid.operators import partitioning
+from tillgrid.plans.feature_job import FeatureRun, run_feature_job
 from tillgrid.plans.history_job import run_history_job
 from tillgrid.session import METHOD_LIMIT_SETTING, SETTINGS, wide_rows
 from tillgrid.sources.tables import read_inputs
@@ -78,3 +80,11 @@ def test_the_method_limit_is_lent_only_while_needed_and_never_overrides(plain_se
 def test_history_snapshots_are_compact_with_one_file_per_bucket(spark, chain_dir, tmp_path):
     run_history_job(read_inputs(spark, chain_dir), str(tmp_path), OPTIONS)
     assert [compact_files(table) for table in tmp_path.glob("history_*")] == [5] * 3
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_resumed_run_keeps_its_snapshots_compact(spark, chain_dir, tmp_path):
+    inputs, run = read_inputs(spark, chain_dir), FeatureRun(str(tmp_path / "out"), str(tmp_path))
+    run_feature_job(inputs, replace(run, steps=[1], save_after=[1]), OPTIONS)
+    run_feature_job(inputs, replace(run, resume_from=1, steps=[5], save_after=[5]), OPTIONS)
+    assert [compact_files(table) for table in tmp_path.glob("*_step_*")] == [5] * 2
