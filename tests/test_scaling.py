@@ -88,3 +88,10 @@ def test_a_resumed_run_keeps_its_snapshots_compact(spark, chain_dir, tmp_path):
     run_feature_job(inputs, replace(run, steps=[1], save_after=[1]), OPTIONS)
     run_feature_job(inputs, replace(run, resume_from=1, steps=[5], save_after=[5]), OPTIONS)
     assert [compact_files(table) for table in tmp_path.glob("*_step_*")] == [5] * 2
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_every_snapshot_of_one_run_is_compact(spark, chain_dir, tmp_path):
+    run = FeatureRun(str(tmp_path / "out"), str(tmp_path), steps=(1, 4, 5), save_after=(1, 4, 5))
+    run_feature_job(read_inputs(spark, chain_dir), run, OPTIONS)
+    assert [compact_files(table) for table in tmp_path.glob("*_step_*")] == [5] * 3
