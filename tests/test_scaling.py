@@ -5,10 +5,14 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.sample_tables import SMALL_TIMELINE, sale, write_tables
-from tillgrid.columns import BLOCK, CATEGORY, ITEM
+from tillgrid.columns import BLOCK, CATEGORY, ITEM, PAIR_ID, SHOP, TARGET
 from tillgrid.features.builder import FeatureOptions
+from tillgrid.forecasting.demand import forecast_next_month
+from tillgrid.forecasting.model_inputs import MODEL_FEATURES
 from tillgrid.operators import partitioning
 from tillgrid.plans.feature_job import FeatureRun, run_feature_job
 from tillgrid.plans.history_job import run_history_job
@@ -46,6 +50,24 @@ def plain_session(spark, configure):
     return spark
 
 
+@pytest.fixture
+def wide_cells(plain_session):
+    """Model cells of blocks 30 to 34, which fail any task that lacks the method limit."""
+    setting, limit = METHOD_LIMIT_SETTING, METHOD_LIMIT
+
+    def guard(batches):
+        if TaskContext.get().getLocalProperty(setting) != limit:
+            raise RuntimeError("wide rows were computed without the method limit")
+        yield from batches
+
+    row = F.col("id")
+    keys = {BLOCK: (row % 5 + 30).cast("int"), SHOP: row % 2, ITEM: row, PAIR_ID: row}
+    names = (*MODEL_FEATURES, TARGET)
+    values = {name: (row * (at + 1) % 37 / 10) for at, name in enumerate(names)}
+    rows = plain_session.range(0, 100, 1, 1).mapInArrow(guard, "id bigint")
+    return rows.withColumns(keys | values)
+
+
 def lie_together(values):
     runs = [value for value, _ in itertools.groupby(values)]
     return len(runs) == len(set(runs))
@@ -95,3 +117,7 @@ def test_every_snapshot_of_one_run_is_compact(spark, chain_dir, tmp_path):
     run = FeatureRun(str(tmp_path / "out"), str(tmp_path), steps=(1, 4, 5), save_after=(1, 4, 5))
     run_feature_job(read_inputs(spark, chain_dir), run, OPTIONS)
     assert [compact_files(table) for table in tmp_path.glob("*_step_*")] == [5] * 3
+
+
+def test_a_forecast_runs_under_the_method_limit(wide_cells, tmp_path):
+    assert forecast_next_month(wide_cells, str(tmp_path)).count() == 20

@@ -20,6 +20,7 @@ from tillgrid.forecasting.logistic import fit_logistic
 from tillgrid.forecasting.model_inputs import ITEM_MEAN_LAST_MONTH, MODEL_FEATURES
 from tillgrid.forecasting.ridge import PREDICTION, LinearModel, fit_ridge
 from tillgrid.functions.numbers import clip, or_zero, root_mean_squared
+from tillgrid.session import wide_rows
 from tillgrid.sources.stored import write_table
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 from tillgrid.workspace import checkpoint
@@ -82,7 +83,8 @@ def forecast_next_month(
     """Fit on all labelled months, predict every test pair, and write the table ``forecast``."""
     model = learn(cells.where(timeline.in_history()), features)
     scored = _predict(model, cells.where(timeline.splits()["test"]))
-    forecast = checkpoint(scored.select(PAIR_ID, *PAIR, PREDICTION))
+    with wide_rows(cells.sparkSession):
+        forecast = checkpoint(scored.select(PAIR_ID, *PAIR, PREDICTION))
     write_table(forecast.select(PAIR_ID, PREDICTION), output_dir, "forecast")
     return forecast
 

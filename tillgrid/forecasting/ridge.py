@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillgrid.columns import BLOCK, TARGET
 from tillgrid.functions.numbers import add_up
+from tillgrid.session import wide_rows
 
 PREDICTION = "prediction"
 DEFAULT_PENALTY = 0.001
@@ -90,7 +91,8 @@ class MonthlyMoments:
             .groupBy(BLOCK)
             .agg(F.sort_array(F.collect_list(F.struct("place", "total")))["total"])
         )
-        self._products = {block: np.array(products) for block, products in totals.collect()}
+        with wide_rows(cells.sparkSession):
+            self._products = {block: np.array(products) for block, products in totals.collect()}
 
     @property
     def blocks(self) -> list[int]:
@@ -126,10 +128,10 @@ def _products_per_task(values: DataFrame) -> DataFrame:
         sums = {}
         for batch in batches:
             blocks, *columns = (column.to_numpy() for column in batch.columns)
-            matrix = np.column_stack(columns)
-            for block in np.unique(blocks).tolist():
-                month = matrix[blocks == block]
-                sums[block] = sums.get(block, 0.0) + (month.T @ month).ravel()
+            matrix, present = np.array(columns), np.unique(blocks).tolist()
+            for block in present:
+                month = matrix if len(present) == 1 else matrix.compress(blocks == block, axis=1)
+                sums[block] = sums.get(block, 0.0) + (month @ month.T).ravel()
         products = pa.array(list(sums.values()), pa.list_(pa.float64()))
         yield pa.record_batch({BLOCK: pa.array(list(sums), pa.int32()), "products": products})
 
