@@ -13,6 +13,7 @@ from tillgrid.columns import BLOCK, CATEGORY, ITEM, PAIR_ID, SHOP, TARGET
 from tillgrid.features.builder import FeatureOptions
 from tillgrid.forecasting.demand import forecast_next_month
 from tillgrid.forecasting.model_inputs import MODEL_FEATURES
+from tillgrid.forecasting.selection import feature_importance
 from tillgrid.operators import partitioning
 from tillgrid.plans.feature_job import FeatureRun, run_feature_job
 from tillgrid.plans.history_job import run_history_job
@@ -121,3 +122,7 @@ def test_every_snapshot_of_one_run_is_compact(spark, chain_dir, tmp_path):
 
 def test_a_forecast_runs_under_the_method_limit(wide_cells, tmp_path):
     assert forecast_next_month(wide_cells, str(tmp_path)).count() == 20
+
+
+def test_feature_importance_runs_under_the_method_limit(wide_cells):
+    assert feature_importance(wide_cells).count() == len(MODEL_FEATURES)
