@@ -53,11 +53,13 @@ def _rmse(cells: DataFrame, features: Sequence[str], predict: _Predict) -> dict[
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks, targets, *columns = (column.to_numpy() for column in batch.columns)
-            matrix = np.column_stack(columns)
+            matrix = np.array(columns)
             for block in np.unique(blocks).tolist():
                 month = blocks == block
-                errors = predict(block, matrix[month]).clip(*TARGET_RANGE) - targets[month, None]
-                squares = (errors**2).sum(axis=0)
+                errors = predict(block, matrix.compress(month, axis=1).T)
+                errors.clip(*TARGET_RANGE, out=errors)
+                errors -= targets[month, None]
+                squares = np.einsum("ij,ij->j", errors, errors)
                 sums = {BLOCK: [block], "cells": [len(errors)], "squares": [squares]}
                 yield pa.record_batch(sums)
 
