@@ -13,7 +13,7 @@ from tillgrid.columns import BLOCK, CATEGORY, ITEM, PAIR_ID, SHOP, TARGET
 from tillgrid.features.builder import FeatureOptions
 from tillgrid.forecasting.demand import forecast_next_month
 from tillgrid.forecasting.model_inputs import MODEL_FEATURES
-from tillgrid.forecasting.selection import compare_candidates, feature_importance
+from tillgrid.forecasting.selection import compare_candidates, feature_importance, screen_features
 from tillgrid.operators import partitioning
 from tillgrid.plans.feature_job import FeatureRun, run_feature_job
 from tillgrid.plans.history_job import run_history_job
@@ -130,3 +130,7 @@ def test_feature_importance_runs_under_the_method_limit(wide_cells):
 
 def test_candidates_are_compared_under_the_method_limit(wide_cells):
     assert compare_candidates(wide_cells, max_lags=[1], penalties=[0.01]).count() == 13
+
+
+def test_features_are_screened_under_the_method_limit(wide_cells):
+    assert len(screen_features(wide_cells, MODEL_FEATURES[:3], by=SHOP).collect()) == 6

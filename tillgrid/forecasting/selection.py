@@ -23,7 +23,9 @@ from tillgrid.forecasting.model_inputs import (
     MODEL_FEATURES,
 )
 from tillgrid.forecasting.ridge import DEFAULT_PENALTY, Moments, MonthlyMoments
+from tillgrid.session import wide_rows
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
+from tillgrid.workspace import checkpoint
 
 # Features that are taken or left together, each with the number of months that it looks back.
 FEATURE_GROUPS = {
@@ -154,7 +156,8 @@ def screen_features(cells: DataFrame, features: Sequence[str], by: str = SPLIT)
         )
 
     per_group = cells.groupBy(by).agg(F.array(*map(figures, features)).alias("figures"))
-    return per_group.select(by, F.inline("figures"))
+    with wide_rows(cells.sparkSession):
+        return checkpoint(per_group.select(by, F.inline("figures")))
 
 
 def _add_greedily(folds: Collection[_Fold], max_lag: int, penalty: float) -> Iterator[_Candidate]:
