@@ -2,6 +2,7 @@
 
 import itertools
 from dataclasses import replace
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from tillgrid.forecasting.demand import forecast_next_month
 from tillgrid.forecasting.model_inputs import MODEL_FEATURES
 from tillgrid.forecasting.selection import compare_candidates, feature_importance, screen_features
 from tillgrid.operators import partitioning
+from tillgrid.plans.export import export_splits
 from tillgrid.plans.feature_job import FeatureRun, run_feature_job
 from tillgrid.plans.history_job import run_history_job
 from tillgrid.session import METHOD_LIMIT_SETTING, SETTINGS, wide_rows
@@ -134,3 +136,8 @@ def test_candidates_are_compared_under_the_method_limit(wide_cells):
 
 def test_features_are_screened_under_the_method_limit(wide_cells):
     assert len(screen_features(wide_cells, MODEL_FEATURES[:3], by=SHOP).collect()) == 6
+
+
+def test_splits_are_exported_under_the_method_limit(wide_cells, tmp_path):
+    tables = export_splits(wide_cells, str(tmp_path), date(2024, 11, 1))
+    assert [table.rows.count() for table in tables] == [60, 20, 20]
