@@ -19,7 +19,9 @@ from tillgrid.operators import partitioning
 from tillgrid.plans.export import export_splits
 from tillgrid.plans.feature_job import FeatureRun, run_feature_job
 from tillgrid.plans.history_job import run_history_job
+from tillgrid.plans.monthly_refresh import FeatureStore
 from tillgrid.session import METHOD_LIMIT_SETTING, SETTINGS, wide_rows
+from tillgrid.sources.stored import MonthlyTable
 from tillgrid.sources.tables import read_inputs
 
 OPTIONS = FeatureOptions(SMALL_TIMELINE)
@@ -141,3 +143,21 @@ def test_features_are_screened_under_the_method_limit(wide_cells):
 def test_splits_are_exported_under_the_method_limit(wide_cells, tmp_path):
     tables = export_splits(wide_cells, str(tmp_path), date(2024, 11, 1))
     assert [table.rows.count() for table in tables] == [60, 20, 20]
+
+
+def test_monthly_features_are_written_under_the_method_limit(
+    plain_session, chain_dir, tmp_path, monkeypatch
+):
+    limits, write = [], MonthlyTable._write_months
+
+    def watched(table, *arguments):
+        if table.path.endswith("features"):
+            limits.append(plain_session.conf.get(METHOD_LIMIT_SETTING, None))
+        write(table, *arguments)
+
+    monkeypatch.setattr(MonthlyTable, "_write_months", watched)
+    inputs = read_inputs(plain_session, chain_dir)
+    store = FeatureStore(plain_session, str(tmp_path), replace(OPTIONS, encodings=()))
+    store.create(inputs, last_block=2)
+    store.add_month(inputs, 3)
+    assert limits == [METHOD_LIMIT] * 2
