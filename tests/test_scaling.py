@@ -1,6 +1,7 @@
 """What keeps large runs small and quick: row order, codecs, task sizes and compiled code."""
 
 import itertools
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -16,6 +17,7 @@ from tillgrid.forecasting.demand import forecast_next_month
 from tillgrid.forecasting.model_inputs import MODEL_FEATURES
 from tillgrid.forecasting.selection import compare_candidates, feature_importance, screen_features
 from tillgrid.operators import partitioning
+from tillgrid.operators.queries import shop_id_merge
 from tillgrid.plans.export import export_splits
 from tillgrid.plans.feature_job import FeatureRun, run_feature_job
 from tillgrid.plans.history_job import run_history_job
@@ -89,6 +91,13 @@ def compact_files(table):
     return len(parts)
 
 
+def is_spread_before_grouping(result):
+    """Whether the plan shuffles scanned rows over five tasks without aggregating them first."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    below = re.search(r"(?s), 5\), REPARTITION_BY_NUM(.*?)FileScan", plan)
+    return below is not None and "Aggregate" not in below[1]
+
+
 def test_the_method_limit_is_lent_only_while_needed_and_never_overrides(plain_session):
     conf = plain_session.conf
     with pytest.raises(ZeroDivisionError), wide_rows(plain_session):
@@ -161,3 +170,8 @@ def test_monthly_features_are_written_under_the_method_limit(
     store.create(inputs, last_block=2)
     store.add_month(inputs, 3)
     assert limits == [METHOD_LIMIT] * 2
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_merged_shops_are_grouped_in_tasks_of_bounded_size(spark, chain_dir):
+    assert is_spread_before_grouping(shop_id_merge(spark, chain_dir))

@@ -22,6 +22,15 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def spread_by_size(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Count ``rows`` and partition them by ``keys``, over more tasks the more there are.
+
+    Use it before grouping by keys that are nearly unique. Spark would first gather each input
+    split's groups in memory, which merges little, and a split can hold tens of millions of sales.
+    """
+    return rows.repartition(tasks_for(rows.sparkSession, rows.count()), *keys)
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """The session's full width, or more if a task would get over ``ROWS_PER_TASK`` of ``rows``."""
     return max(shuffle_partitions(spark), -(-rows // ROWS_PER_TASK))

@@ -21,6 +21,7 @@ from tillgrid.operators.dimensions import category_codes, item_codes, shop_codes
 from tillgrid.operators.duplicates import shop_groups, with_merge_effects
 from tillgrid.operators.narrowing import narrow, narrowing_report
 from tillgrid.operators.ordering import first_per_key, with_label_codes
+from tillgrid.operators.partitioning import spread_by_size
 from tillgrid.operators.reshape import stack
 from tillgrid.operators.totals import sales_totals
 from tillgrid.sources.stored import write_table
@@ -99,8 +100,10 @@ def shop_id_merge(
     sales = read_sales(spark, data_dir).withColumn(COUNT, or_zero(COUNT))
     tests = read_table(spark, data_dir, "test_pairs")
     tests = tests.withColumn(BLOCK, F.lit(DEFAULT_TIMELINE.test_block))
+    rows = stack({"daily_sales": sales, "test_pairs": tests}, "table_name")
+    # A merge changes neither item nor month, so one shuffle serves both groupings.
     per_source_shop = (
-        stack({"daily_sales": sales, "test_pairs": tests}, "table_name")
+        spread_by_size(rows, ITEM, BLOCK)
         .groupBy("table_name", *CELL)
         .agg(F.count("*").alias("row_count"), F.sum(COUNT).alias(NET_UNITS))
     )
