@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.sample_tables import SMALL_TIMELINE, sale, write_tables
 from tillgrid.columns import BLOCK, CATEGORY, ITEM, PAIR_ID, SHOP, TARGET
 from tillgrid.features.builder import FeatureOptions
+from tillgrid.features.queries import panel_sort
 from tillgrid.forecasting.demand import forecast_next_month
 from tillgrid.forecasting.model_inputs import MODEL_FEATURES
 from tillgrid.forecasting.selection import compare_candidates, feature_importance, screen_features
@@ -175,3 +176,15 @@ def test_monthly_features_are_written_under_the_method_limit(
 @pytest.mark.usefixtures("small_tasks")
 def test_merged_shops_are_grouped_in_tasks_of_bounded_size(spark, chain_dir):
     assert is_spread_before_grouping(shop_id_merge(spark, chain_dir))
+
+
+def test_positions_take_a_few_lookups_per_cell_and_pass_over_closed_months(spark, tmp_path):
+    months = {1: [0, 1, 2, 5, 33], 2: [1, 3, 4, 5], 3: [33]}
+    sales = [sale(block, shop, (block + shop) % 4) for shop in months for block in months[shop]]
+    result = panel_sort(spark, write_tables(tmp_path, {"daily_sales": sales}))
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"_lesser_items#\d+\[", plan)) == 4
+    cells = result.collect()
+    for name, order in (("month", (BLOCK, SHOP, ITEM)), ("pair", (SHOP, ITEM, BLOCK))):
+        cells.sort(key=lambda cell: [cell[key] for key in order])
+        assert [cell[f"{name}_position"] for cell in cells] == list(range(1, len(cells) + 1))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgrid.columns import BLOCK, ITEM, SHOP
 from tillgrid.features.panel import Panel
-from tillgrid.functions.numbers import add_up, or_zero
+from tillgrid.functions.numbers import or_zero
 from tillgrid.operators.ordering import with_running_totals
 
 
@@ -16,18 +16,21 @@ def add_positions(panel: Panel) -> Panel:
 
     By month, a cell comes after all earlier shop-months and its month's lesser items. By pair, it
     comes after all lesser shops, the lesser items of every month in which its shop was open, and
-    its pair's earlier cells. Only the list of items has to be sorted to count those.
+    its pair's earlier cells. Only the list of items has to be sorted to count those. The counts
+    run on from month to month, so a cell takes one difference for each spell of open months.
     """
     blocks = range(panel.timeline.months)
     panel = panel.for_blocks(blocks).checkpointed()
-    lesser_items, is_open = F.col("_lesser_items"), F.col("_is_open")
-    by_month = F.col("_before_shop_month") + lesser_items[F.col(BLOCK)]
-    by_pair = (
-        F.col("_before_shop")
-        + add_up(lesser_items[block] * is_open[block] for block in blocks)
-        + panel.presence.earlier_cells()
-    )
-    shop_values = {name: (name, 0) for name in ("_before_shop_month", "_before_shop", "_is_open")}
+
+    def lesser_items(first: Column, last: Column) -> Column:
+        return F.col("_lesser_items")[last + 1] - F.col("_lesser_items")[first]
+
+    def add_spell(so_far: Column, spell: Column) -> Column:
+        return so_far + lesser_items(spell["first"], spell["last"])
+
+    by_month = F.col("_before_shop_month") + lesser_items(F.col(BLOCK), F.col(BLOCK))
+    by_pair = F.aggregate("_spells", "_before_shop", add_spell) + panel.presence.earlier_cells()
+    shop_values = {name: (name, 0) for name in ("_before_shop_month", "_before_shop", "_spells")}
     return (
         panel.with_item_values(_lesser_items(panel.items, blocks))
         .with_shop_history(_shop_starts(panel, blocks), shop_values)
@@ -36,16 +39,16 @@ def add_positions(panel: Panel) -> Panel:
 
 
 def _lesser_items(items: DataFrame, blocks: range) -> DataFrame:
-    """For each item, an array with the number of lesser items that are active in each month."""
-    active = {f"in_{block}": F.count_if(F.col(BLOCK) == block) for block in blocks}
+    """For each item, an array of the lesser items' active months before each block, and in all."""
+    active = {f"to_{block}": F.count_if(F.col(BLOCK) <= block) for block in blocks}
     flags = items.groupBy(ITEM).agg(*[flag.alias(name) for name, flag in active.items()])
-    counts = F.array(*[F.col(f"{name}_through") - F.col(name) for name in active])
+    counts = F.array(F.lit(0), *[F.col(f"{name}_through") - F.col(name) for name in active])
     counted = with_running_totals(flags, F.col(ITEM), list(active))
     return counted.select(ITEM, counts.alias("_lesser_items"))
 
 
 def _shop_starts(panel: Panel, blocks: range) -> DataFrame:
-    """For each shop-month, the cells before it in either order, and the shop's open months.
+    """For each shop-month, the cells before it in either order, and the shop's open spells.
 
     There is one row per shop and month, however many items there are, so one task orders them.
     """
@@ -53,11 +56,13 @@ def _shop_starts(panel: Panel, blocks: range) -> DataFrame:
     cells, shop = F.sum("cells"), Window.partitionBy(SHOP)
     earlier = Window.orderBy(BLOCK, SHOP).rowsBetween(Window.unboundedPreceding, -1)
     months = panel.shop_months().join(sizes, BLOCK)
-    is_open = F.array(*[F.array_contains("open_blocks", block).cast("int") for block in blocks])
+    opened = F.sort_array("open_blocks")
+    firsts = F.filter(opened, lambda block: ~F.array_contains("open_blocks", block - 1))
+    lasts = F.filter(opened, lambda block: ~F.array_contains("open_blocks", block + 1))
     return months.withColumn("open_blocks", F.collect_list(BLOCK).over(shop)).withColumns(
         {
             "_before_shop_month": or_zero(cells.over(earlier)),
             "_before_shop": cells.over(Window.orderBy(SHOP)) - cells.over(shop),
-            "_is_open": is_open,
+            "_spells": F.arrays_zip(firsts.alias("first"), lasts.alias("last")),
         }
     )
