@@ -14,7 +14,7 @@ from tests.sample_tables import SMALL_TIMELINE, sale, write_tables
 from tillgrid.columns import BLOCK, CATEGORY, ITEM, PAIR_ID, SHOP, TARGET
 from tillgrid.features.builder import FeatureOptions
 from tillgrid.features.queries import panel_sort
-from tillgrid.forecasting.demand import forecast_next_month
+from tillgrid.forecasting.demand import forecast_next_month, validate_model
 from tillgrid.forecasting.model_inputs import MODEL_FEATURES
 from tillgrid.forecasting.selection import compare_candidates, feature_importance, screen_features
 from tillgrid.operators import partitioning
@@ -188,3 +188,7 @@ def test_positions_take_a_few_lookups_per_cell_and_pass_over_closed_months(spark
     for name, order in (("month", (BLOCK, SHOP, ITEM)), ("pair", (SHOP, ITEM, BLOCK))):
         cells.sort(key=lambda cell: [cell[key] for key in order])
         assert [cell[f"{name}_position"] for cell in cells] == list(range(1, len(cells) + 1))
+
+
+def test_a_model_is_validated_under_the_method_limit(wide_cells):
+    assert validate_model(wide_cells).predictions.count() == 20

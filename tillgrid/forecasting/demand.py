@@ -63,10 +63,12 @@ def validate_model(
     splits = timeline.splits()
     train = cells.where(splits["train"])
     scored = _predict(learn(train, features), cells.where(splits["valid"]))
-    scored = checkpoint(scored.select(*PAIR, TARGET, PREDICTION, ITEM_MEAN_LAST_MONTH))
+    with wide_rows(cells.sparkSession):
+        scored = checkpoint(scored.select(*PAIR, TARGET, PREDICTION, ITEM_MEAN_LAST_MONTH))
+        train_mean = train.agg(or_zero(F.avg(TARGET))).first()[0]
     forecasts = {
         "rmse_model": F.col(PREDICTION),
-        "rmse_train_mean": F.lit(train.agg(or_zero(F.avg(TARGET))).first()[0]),
+        "rmse_train_mean": F.lit(train_mean),
         "rmse_item_mean": F.col(ITEM_MEAN_LAST_MONTH),
     }
     errors = [root_mean_squared(forecasts[name] - F.col(TARGET)).alias(name) for name in forecasts]
