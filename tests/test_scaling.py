@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.sample_tables import SMALL_TIMELINE, sale, write_tables
 from tillgrid.columns import BLOCK, CATEGORY, ITEM, PAIR_ID, SHOP, TARGET
 from tillgrid.features.builder import FeatureOptions
-from tillgrid.features.queries import panel_sort
+from tillgrid.features.queries import mean_encoding_suite, panel_sort
 from tillgrid.forecasting.demand import forecast_next_month, validate_model
 from tillgrid.forecasting.model_inputs import MODEL_FEATURES
 from tillgrid.forecasting.selection import compare_candidates, feature_importance, screen_features
@@ -192,3 +192,11 @@ def test_positions_take_a_few_lookups_per_cell_and_pass_over_closed_months(spark
 
 def test_a_model_is_validated_under_the_method_limit(wide_cells):
     assert validate_model(wide_cells).predictions.count() == 20
+
+
+def test_encoded_cells_come_out_by_month_and_category_with_shops_in_one_order(spark, chain_dir):
+    cells = mean_encoding_suite(spark, chain_dir).withColumn("task", F.spark_partition_id())
+    rows = cells.collect()
+    assert lie_together((row.task, row[BLOCK], row[ITEM] % 2) for row in rows)
+    item_months = itertools.groupby(rows, lambda row: (row[BLOCK], row[ITEM]))
+    assert len({tuple(row[SHOP] for row in group) for _, group in item_months}) == 1
