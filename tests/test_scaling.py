@@ -23,6 +23,7 @@ from tillgrid.plans.export import export_splits
 from tillgrid.plans.feature_job import FeatureRun, run_feature_job
 from tillgrid.plans.history_job import run_history_job
 from tillgrid.plans.monthly_refresh import FeatureStore
+from tillgrid.profiling.queries import panel_density
 from tillgrid.session import METHOD_LIMIT_SETTING, SETTINGS, wide_rows
 from tillgrid.sources.stored import MonthlyTable
 from tillgrid.sources.tables import read_inputs
@@ -200,3 +201,8 @@ def test_encoded_cells_come_out_by_month_and_category_with_shops_in_one_order(sp
     assert lie_together((row.task, row[BLOCK], row[ITEM] % 2) for row in rows)
     item_months = itertools.groupby(rows, lambda row: (row[BLOCK], row[ITEM]))
     assert len({tuple(row[SHOP] for row in group) for _, group in item_months}) == 1
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_density_is_counted_in_tasks_of_bounded_size(spark, chain_dir):
+    assert is_spread_before_grouping(panel_density(spark, chain_dir))

@@ -9,6 +9,7 @@ from tillgrid.columns import BLOCK, CATEGORY, CELL, COUNT, ITEM, NET_UNITS, PAIR
 from tillgrid.functions.numbers import TARGET_RANGE, clip, net_sum
 from tillgrid.operators.joins import join_lookup
 from tillgrid.operators.ordering import with_running_totals
+from tillgrid.operators.partitioning import spread_by_size
 from tillgrid.operators.reshape import union_all
 from tillgrid.operators.totals import sales_totals
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
@@ -64,7 +65,7 @@ def density(sales: DataFrame, timeline: Timeline = DEFAULT_TIMELINE) -> DataFram
     shops, items = F.count_distinct(SHOP), F.count_distinct(ITEM)
     cells = shops * items
     return (
-        sales_totals(sales.where(timeline.in_history()), CELL)
+        sales_totals(spread_by_size(sales.where(timeline.in_history()), ITEM, BLOCK), CELL)
         .groupBy(BLOCK)
         .agg(
             shops.alias("shop_count"),
