@@ -15,6 +15,7 @@ from tillgrid.columns import BLOCK, CATEGORY, ITEM, PAIR_ID, SHOP, TARGET
 from tillgrid.features.builder import FeatureOptions
 from tillgrid.features.queries import mean_encoding_suite, panel_sort
 from tillgrid.forecasting.demand import forecast_next_month, validate_model
+from tillgrid.forecasting.diagnostics import drift_report
 from tillgrid.forecasting.model_inputs import MODEL_FEATURES
 from tillgrid.forecasting.selection import compare_candidates, feature_importance, screen_features
 from tillgrid.operators import partitioning
@@ -206,3 +207,11 @@ def test_encoded_cells_come_out_by_month_and_category_with_shops_in_one_order(sp
 @pytest.mark.usefixtures("small_tasks")
 def test_density_is_counted_in_tasks_of_bounded_size(spark, chain_dir):
     assert is_spread_before_grouping(panel_density(spark, chain_dir))
+
+
+def test_drift_is_counted_across_batches_under_the_method_limit(wide_cells, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "30"})
+    level = F.when(F.col(ITEM) >= 25, F.when(F.col(BLOCK) == 34, 1).otherwise(0))
+    report = drift_report(wide_cells.withColumn("level", level), ["level"])
+    expected = [("test", "level", 0.25, 0.25, 1.0), ("valid", "level", 0.25, 0.25, 0.0)]
+    assert sorted(map(tuple, report.collect())) == expected

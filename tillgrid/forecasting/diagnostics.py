@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgrid.columns import CATEGORY, CITY, ITEM, SHOP, SPLIT, TARGET
+from tillgrid.columns import BLOCK, CATEGORY, CITY, ITEM, SHOP, SPLIT, TARGET
 from tillgrid.features.recency import ITEM_AGE
 from tillgrid.forecasting.model_inputs import ITEM_MEAN_LAST_MONTH
 from tillgrid.forecasting.ridge import PREDICTION
 from tillgrid.functions.numbers import net_sum, root_mean_squared
 from tillgrid.operators.ordering import with_running_totals
 from tillgrid.operators.reshape import union_all
+from tillgrid.session import wide_rows
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
 from tillgrid.workspace import checkpoint
 
@@ -63,16 +66,15 @@ def drift_report(
     the shuffle, and the counts are accumulated range by range, so no feature is sorted in one task.
     """
     splits = timeline.splits()
-    values = F.array(*[F.col(name).cast("double") for name in features])
-    marked = cells.where(timeline.after_warm_up()).select(
-        *[rows.cast("int").alias(split) for split, rows in splits.items()],
-        F.posexplode(values).alias("feature", "value"),
+    marked = _counts_per_batch(cells.where(timeline.after_warm_up()), features).withColumns(
+        {split: rows.cast("int") * F.col("cells") for split, rows in splits.items()}
     )
     totals = [F.sum(split).alias(split) for split in splits]
     # Rounding is slow, so it is done once for each distinct value.
     exact = marked.groupBy("feature", "value").agg(*totals)
     rounded = F.round("value", DRIFT_DECIMALS).alias("value")
-    counts = checkpoint(exact.groupBy("feature", rounded).agg(*totals))
+    with wide_rows(cells.sparkSession):
+        counts = checkpoint(exact.groupBy("feature", rounded).agg(*totals))
 
     def null_share(split: str) -> Column:
         return F.try_divide(net_sum(F.when(F.isnull("value"), F.col(split))), F.sum(split))
@@ -100,3 +102,24 @@ def drift_report(
     )
     both = F.array(figures("valid"), figures("test")).alias("both")
     return steps.groupBy("feature").agg(both).select(F.inline("both"))
+
+
+def _counts_per_batch(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How many ``cells`` of an Arrow batch and month have each ``value`` of each ``feature``.
+
+    Neighbouring cells share most values, so this gives far fewer rows than cells times features.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch[BLOCK].to_numpy()
+            for block in np.unique(blocks).tolist() if features else []:
+                month = batch.filter(pa.array(blocks == block))
+                found = [column.value_counts() for column in month.columns[1:]]
+                places = np.repeat(np.arange(len(found), dtype=np.int32), list(map(len, found)))
+                columns = [np.full(len(places), block), places, *pa.concat_arrays(found).flatten()]
+                yield pa.record_batch(columns, names=[BLOCK, "feature", "value", "cells"])
+
+    values = [F.col(name).cast("double").alias(f"_{at}") for at, name in enumerate(features)]
+    schema = f"{BLOCK} bigint, feature int, value double, cells bigint"
+    return cells.select(BLOCK, *values).mapInArrow(count, schema)
