@@ -24,7 +24,7 @@ from tillgrid.plans.export import export_splits
 from tillgrid.plans.feature_job import FeatureRun, run_feature_job
 from tillgrid.plans.history_job import run_history_job
 from tillgrid.plans.monthly_refresh import FeatureStore
-from tillgrid.profiling.queries import panel_density
+from tillgrid.profiling.queries import input_validation, panel_density
 from tillgrid.session import METHOD_LIMIT_SETTING, SETTINGS, wide_rows
 from tillgrid.sources.stored import MonthlyTable
 from tillgrid.sources.tables import read_inputs
@@ -215,3 +215,8 @@ def test_drift_is_counted_across_batches_under_the_method_limit(wide_cells, conf
     report = drift_report(wide_cells.withColumn("level", level), ["level"])
     expected = [("test", "level", 0.25, 0.25, 1.0), ("valid", "level", 0.25, 0.25, 0.0)]
     assert sorted(map(tuple, report.collect())) == expected
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_repeated_rows_are_found_in_tasks_of_bounded_size(spark, chain_dir):
+    assert is_spread_before_grouping(input_validation(spark, chain_dir))

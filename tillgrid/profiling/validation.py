@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillgrid.columns import BLOCK, CATEGORY, COUNT, DATE_TEXT, ITEM, PRICE, SHOP
 from tillgrid.functions.dates import block_of, parse_day_first
 from tillgrid.functions.numbers import net_sum
+from tillgrid.operators.partitioning import spread_by_size
 from tillgrid.operators.reshape import union_all
 from tillgrid.sources.tables import Inputs
 from tillgrid.timeline import DEFAULT_TIMELINE, Timeline
@@ -61,7 +62,10 @@ def _check_amounts(sales: DataFrame) -> DataFrame:
 
 
 def _check_repeats(sales: DataFrame) -> DataFrame:
-    return _tally(sales.groupBy(*sales.columns).count(), {"repeated_row": F.col("count") - 1})
+    # Spark groups by a normalized copy of a float, and would shuffle again if one were a key here.
+    keys = [name for name, kind in sales.dtypes if kind not in ("float", "double")]
+    copies = spread_by_size(sales, *keys).groupBy(*sales.columns).count()
+    return _tally(copies, {"repeated_row": F.col("count") - 1})
 
 
 def _check_listed(rule: str, rows: DataFrame, key: str, listing: DataFrame) -> DataFrame:
