@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.samples import documents, in_any_order, odd_rows, prose
+from tillgrid.llm import repeated_spans
 from tillgrid.llm.anchors import WINDOWS_AT_ONCE, fragments_of
 from tillgrid.llm.repeated_spans import remove_repeated_spans
 from tillgrid.llm.suffix_sort import COVER, PERIOD, SuffixSorter
@@ -73,5 +74,20 @@ def test_dealing_overfull_buckets_again_changes_nothing(spark, configure):
     assert in_any_order(result) == in_any_order(brute_force.without_repeats(rows, 40))
 
 
+def test_more_copies_send_no_more_fragments_to_the_buckets(spark, monkeypatch):
+    sent, thin = [], repeated_spans._thin_buckets
+
+    def counted(fragments, *settings):
+        sent.append(fragments.count())
+        return thin(fragments, *settings)
+
+    monkeypatch.setattr(repeated_spans, "_thin_buckets", counted)
+    for copies in (60, 600):
+        rows = [*((at, prose(1, 80)) for at in range(copies)), (copies, prose(1, 80)[30:300])]
+        result = remove_repeated_spans(documents(spark, rows))
+        assert in_any_order(result) == in_any_order(brute_force.without_repeats(rows, 200))
+    assert sent[0] == sent[1]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).count() == 0

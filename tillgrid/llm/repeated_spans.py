@@ -5,7 +5,8 @@ buckets by an anchor that equal windows share (see ``anchors``), and each bucket
 itself:
 
 1. Only anchors are shuffled at first. One that occurs once is a bucket with nothing to compare.
-2. The fragments of the other anchors are cut from their texts.
+2. The fragments of the other anchors are cut from their texts. Equal ones that are cut together
+   are repeats already, and only the first of them goes on.
 3. Where a bucket is too full, equal fragments are merged and the rest are dealt again by wider
    anchors, so that no passage, however common, lands in one task.
 4. Tasks sort their buckets' suffixes a block at a time (see ``suffix_sort``). Neighbours in that
@@ -16,6 +17,7 @@ Hashes only route the suffixes. Whether two windows are equal is always decided
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -42,7 +44,7 @@ _ANCHOR_PIECE_BYTES = 4 << 20
 # A periodic text has a fragment at nearly every byte, so they are asked for by 32 bytes at a time.
 _STRETCH_BITS = 5
 _ANCHOR = f"{corpus.DOC_KEY}, start int, anchor bigint, recurs boolean"
-_FRAGMENT = f"{corpus.DOC_KEY}, start int, anchor bigint, text binary"
+_FRAGMENT = f"{corpus.DOC_KEY}, start int, anchor bigint, text binary, copied_bytes int"
 _SPAN = f"{corpus.DOC_KEY}, start int, end int"
 _PLACE = ("doc", "start")
 
@@ -70,11 +72,11 @@ def remove_repeated_spans(
 
     wanted = corpus.with_findings(texts, _shared_stretches(texts, min_bytes, widths[0]), "inner")
     cut = partial(_cut_documents, min_bytes, widths[0])
-    fragments = materialize(map_texts(wanted, cut, _FRAGMENT), "fragments")
+    fragments, settled = _store_fragments(map_texts(wanted, cut, _FRAGMENT))
     fragments, copies = _thin_buckets(fragments, min_bytes, widths[1:], bucket_limit)
 
     repeats = map_groups(fragments, "anchor", partial(_sort_and_match, min_bytes), _SPAN)
-    found = settle(_spans_by_document(union_all([repeats, *copies]), min_bytes))
+    found = settle(_spans_by_document(union_all([repeats, settled, *copies]), min_bytes))
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start:int,end:int>>, kept binary"
     return map_texts(corpus.with_findings(texts, found), _cut_out, schema)
 
@@ -120,7 +122,7 @@ def _cut_documents(window: int, width: int, piece: pa.RecordBatch) -> Iterator[C
     for rows, anchors, starts, ends in _fragments(texts, window, width):
         chosen = np.isin((rows << 32) + (starts >> _STRETCH_BITS), wanted)
         rows, starts, ends = rows[chosen], starts[chosen], ends[chosen]
-        yield piece["doc"].take(rows), starts, anchors[chosen], _slices(texts, rows, starts, ends)
+        yield piece["doc"].take(rows), starts, anchors[chosen], *_slices(texts, rows, starts, ends)
 
 
 def _cut_fragments(window: int, width: int, piece: pa.RecordBatch) -> Iterator[Columns]:
@@ -128,11 +130,23 @@ def _cut_fragments(window: int, width: int, piece: pa.RecordBatch) -> Iterator[C
     texts, origins = piece["text"].to_pylist(), piece["start"].to_numpy()
     for rows, anchors, starts, ends in _fragments(texts, window, width):
         contents = _slices(texts, rows, starts, ends)
-        yield piece["doc"].take(rows), origins[rows] + starts, anchors, contents
+        yield piece["doc"].take(rows), origins[rows] + starts, anchors, *contents
 
 
-def _slices(texts: list[bytes], *places: np.ndarray) -> list[bytes]:
-    return [texts[row][start:end] for row, start, end in zip(*(each.tolist() for each in places))]
+def _slices(texts: list[bytes], *places: np.ndarray) -> Columns:
+    """Each slice's bytes unless an earlier one is equal, and its length if any other is."""
+    slices = [texts[row][start:end] for row, start, end in zip(*(each.tolist() for each in places))]
+    counts = Counter(slices)
+    copied = [len(content) if counts[content] > 1 else None for content in slices]
+    return [content if counts.pop(content, 0) else None for content in slices], copied
+
+
+def _store_fragments(cut: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fragments that still have to meet others, and the spans of those known to be copies."""
+    stored = materialize(cut, "fragments")
+    end = (F.col("start") + F.col("copied_bytes")).alias("end")
+    settled = stored.where(F.isnotnull("copied_bytes")).select(*_PLACE, end)
+    return stored.where(F.isnotnull("text")).drop("copied_bytes"), settled
 
 
 def _thin_buckets(
@@ -163,7 +177,8 @@ def _thin_buckets(
         fragments = merged.drop("copies")
         if width:
             cut = partial(_cut_fragments, window, width)
-            fragments = materialize(map_texts(fragments, cut, _FRAGMENT), "fragments")
+            fragments, settled = _store_fragments(map_texts(fragments, cut, _FRAGMENT))
+            copies.append(settled)
     return union_all([*thinned, fragments]), copies
 
 
