@@ -10,6 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, executed_plans
 from tests.sample_tables import SMALL_TIMELINE, sale, write_tables
 from tillgrid.columns import BLOCK, CATEGORY, ITEM, PAIR_ID, SHOP, TARGET
 from tillgrid.features.builder import FeatureOptions
@@ -20,7 +21,7 @@ from tillgrid.forecasting.model_inputs import MODEL_FEATURES
 from tillgrid.forecasting.selection import compare_candidates, feature_importance, screen_features
 from tillgrid.operators import partitioning
 from tillgrid.operators.queries import shop_id_merge
-from tillgrid.plans.export import export_splits
+from tillgrid.plans.export import export_splits, labelled_rows
 from tillgrid.plans.feature_job import FeatureRun, run_feature_job
 from tillgrid.plans.history_job import run_history_job
 from tillgrid.plans.monthly_refresh import FeatureStore
@@ -136,6 +137,29 @@ def test_every_snapshot_of_one_run_is_compact(spark, chain_dir, tmp_path):
     assert [compact_files(table) for table in tmp_path.glob("*_step_*")] == [5] * 3
 
 
+def test_later_snapshots_move_no_values_that_an_earlier_one_holds(spark, chain_dir, tmp_path):
+    steps = (1, 2, 3, 4, 5)
+    run = FeatureRun(str(tmp_path / "out"), str(tmp_path), steps=steps, save_after=steps)
+    with executed_plans(spark) as plans:
+        run_feature_job(read_inputs(spark, chain_dir), run, OPTIONS)
+    shuffles = [each for plan in plans for each in re.findall(r"\) Exchange\nInput.*", plan)]
+    with_prices = [each for each in shuffles if "_price_change_1" in each]
+    assert with_prices
+    assert not any("avg_item_cnt" in each or "units_by_shop" in each for each in with_prices)
+
+
+def test_saving_snapshots_changes_no_row_even_if_ids_repeat(spark, chain_dir, tmp_path):
+    inputs = read_inputs(spark, chain_dir)
+    items, shops = inputs.item_catalog, inputs.shops
+    inputs = replace(inputs, item_catalog=items.union(items), shops=shops.union(shops))
+
+    def published(name, save_after):
+        run = FeatureRun(str(tmp_path / name), str(tmp_path), steps=(1, 3, 4, 6))
+        return labelled_rows(run_feature_job(inputs, replace(run, save_after=save_after), OPTIONS))
+
+    assert_same_rows(published("saved", [3]), published("direct", []))
+
+
 def test_a_forecast_runs_under_the_method_limit(wide_cells, tmp_path):
     assert forecast_next_month(wide_cells, str(tmp_path)).count() == 20
 
