@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, executed_plans
 from tests.sample_tables import SMALL_TIMELINE, sale, write_tables
-from tillgrid.columns import BLOCK, CATEGORY, ITEM, PAIR_ID, SHOP, TARGET
+from tillgrid.columns import BLOCK, CATEGORY, ITEM, PAIR_ID, SHOP, TARGET, TYPE
 from tillgrid.features.builder import FeatureOptions
 from tillgrid.features.queries import mean_encoding_suite, panel_sort
 from tillgrid.forecasting.demand import forecast_next_month, validate_model
@@ -181,6 +181,16 @@ def test_splits_are_exported_under_the_method_limit(wide_cells, tmp_path):
     assert [table.rows.count() for table in tables] == [60, 20, 20]
 
 
+def test_each_file_of_a_split_holds_a_range_of_its_own(spark, chain_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 60)
+    run = FeatureRun(str(tmp_path), str(tmp_path / "snapshots"), steps=(1, 6))
+    run_feature_job(read_inputs(spark, chain_dir), run, OPTIONS)
+    parts = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.glob("train_*/part-*"))]
+    keys = [[(row[BLOCK], row[TYPE], row[ITEM]) for row in part] for part in parts]
+    assert sum(map(len, keys)) == 240 and max(map(len, keys)) <= 60
+    assert all(max(one) < min(following) for one, following in itertools.pairwise(keys))
+
+
 def test_monthly_features_are_written_under_the_method_limit(
     plain_session, chain_dir, tmp_path, monkeypatch
 ):

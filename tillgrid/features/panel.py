@@ -213,13 +213,21 @@ class Panel:
         return replace(self, items=items, shops=shops, columns=columns, stored=cells)
 
     def for_export(self) -> Panel:
-        """The months after the warm-up, stored now so that each split reads only its own."""
+        """The months after the warm-up, stored now so that each split reads only its own.
+
+        Each task gets a bounded range of months and kinds of item. Its cells share few group
+        values, which makes them quicker to look up and to write, and smaller once written.
+        """
         late = self.items.where(self.timeline.after_warm_up())
         late = late.withColumn(SPLIT, self.timeline.split_name())
         sides = [lambda: materialize(late, "items", SPLIT), lambda: checkpoint(self.shops)]
         items, shops = map_concurrently(late.sparkSession, lambda store: store(), sides)
         shops = shops.where(self.timeline.after_warm_up())
-        return replace(self, items=spread(items.drop(SPLIT), ITEM), shops=shops)
+        panel = replace(self, items=items.drop(SPLIT), shops=shops)
+        if self.stored is not None:
+            return panel
+        order = [*storage_order(items.columns), ITEM]
+        return replace(panel, items=panel.items.repartitionByRange(panel.buckets(), *order))
 
     def buckets(self) -> int:
         """How many buckets a snapshot needs for each to be sorted in memory as it is written.
