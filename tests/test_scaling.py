@@ -191,6 +191,14 @@ def test_each_file_of_a_split_holds_a_range_of_its_own(spark, chain_dir, tmp_pat
     assert all(max(one) < min(following) for one, following in itertools.pairwise(keys))
 
 
+def test_a_split_of_many_files_is_read_back_whole_in_several_tasks_per_core(spark, tmp_path):
+    parts = 3 * spark.sparkContext.defaultParallelism
+    cells = spark.range(0, parts, 1, parts).withColumn(BLOCK, F.lit(20))
+    train = export_splits(cells, str(tmp_path / "the splits"), date(2024, 11, 1))[0].rows
+    assert train.select(F.spark_partition_id()).distinct().count() == parts
+    assert_same_rows(train, cells)
+
+
 def test_monthly_features_are_written_under_the_method_limit(
     plain_session, chain_dir, tmp_path, monkeypatch
 ):
