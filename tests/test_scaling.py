@@ -10,10 +10,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, executed_plans
-from tests.sample_tables import SMALL_TIMELINE, sale, write_tables
+from tests.comparison import assert_same_rows, executed_plans, rows_of
+from tests.sample_tables import SMALL_TIMELINE, frame, sale, write_tables
 from tillgrid.columns import BLOCK, CATEGORY, ITEM, PAIR_ID, SHOP, TARGET, TYPE
 from tillgrid.features.builder import FeatureOptions
+from tillgrid.features.history import History
 from tillgrid.features.queries import mean_encoding_suite, panel_sort
 from tillgrid.forecasting.demand import forecast_next_month, validate_model
 from tillgrid.forecasting.diagnostics import drift_report
@@ -262,3 +263,13 @@ def test_drift_is_counted_across_batches_under_the_method_limit(wide_cells, conf
 @pytest.mark.usefixtures("small_tasks")
 def test_repeated_rows_are_found_in_tasks_of_bounded_size(spark, chain_dir):
     assert is_spread_before_grouping(input_validation(spark, chain_dir))
+
+
+def test_a_summary_gathers_its_shops_once_and_sums_their_revenue_once(spark):
+    sales = [sale(0, shop, item, count=shop * item) for shop in (3, 1, 2) for item in (1, 2)]
+    with executed_plans(spark) as plans:
+        history = History.summarize(frame(spark, "daily_sales", sales))
+        for _ in range(2):
+            assert rows_of(history.shop_months) == [(1, 0, 30), (2, 0, 60), (3, 0, 90)]
+    assert len(set(re.findall(r"partial_collect_list\(.*?\)", "".join(plans)))) == 1
+    assert sum("Generate" in plan for plan in plans) == 1

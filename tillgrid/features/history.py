@@ -66,26 +66,30 @@ class History:
     @classmethod
     def summarize(cls, sales: DataFrame) -> History:
         """Read the sales once and write the summary to the shared folder, for repeated use."""
-        revenue_by_shop = map_of(SHOP, "revenue").alias("revenue_by_shop")
-        summary = materialize(_gathered(sales_totals(sales, CELL), revenue_by_shop), "history")
-        revenue = summary.select(BLOCK, F.explode("revenue_by_shop").alias(SHOP, "revenue"))
+        summary = materialize(_gathered(sales_totals(sales, CELL), "revenue"), "history")
+        by_shop = F.arrays_zip(F.map_keys(UNITS_BY_SHOP), "revenue")
+        revenue = summary.select(BLOCK, F.inline(by_shop).alias(SHOP, "revenue"))
         shop_months = revenue.groupBy(SHOP, BLOCK).agg(F.sum("revenue").alias("revenue"))
-        return cls(summary.drop("revenue_by_shop"), shop_months)
+        return cls(summary.drop("revenue"), checkpoint(shop_months))
 
 
 def _shop_revenue(sales: DataFrame) -> DataFrame:
     return sales_totals(sales, [SHOP, BLOCK]).select(SHOP, BLOCK, "revenue")
 
 
-def _gathered(cell_totals: DataFrame, *more: Column) -> DataFrame:
-    """Totals per block, shop and item gathered into one row per item and month."""
+def _gathered(cell_totals: DataFrame, *listed: str) -> DataFrame:
+    """Totals per block, shop and item gathered into one row per item and month.
+
+    The ``listed`` totals become arrays, in the order of the shops in ``units_by_shop``.
+    """
+    shops = F.collect_list(F.struct(SHOP, NET_UNITS, *listed))
     return (
         spread(cell_totals, ITEM)
         .groupBy(ITEM, BLOCK)
         .agg(
             F.sum("price_total").alias("price_total"),
             F.sum("priced_rows").alias("priced_rows"),
-            map_of(SHOP, NET_UNITS).alias(UNITS_BY_SHOP),
-            *more,
+            F.map_from_arrays(shops[SHOP], shops[NET_UNITS]).alias(UNITS_BY_SHOP),
+            *[shops[name].alias(name) for name in listed],
         )
     )
