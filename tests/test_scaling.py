@@ -247,6 +247,12 @@ def test_encoded_cells_come_out_by_month_and_category_with_shops_in_one_order(sp
     assert len({tuple(row[SHOP] for row in group) for _, group in item_months}) == 1
 
 
+def test_item_means_are_lagged_where_the_items_are_stored(spark, chain_dir):
+    plan = mean_encoding_suite(spark, chain_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Bucketed: true" in plan
+    assert not re.search(r"\bExchange hashpartitioning\(item_id", plan)
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_density_is_counted_in_tasks_of_bounded_size(spark, chain_dir):
     assert is_spread_before_grouping(panel_density(spark, chain_dir))
