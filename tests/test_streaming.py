@@ -12,7 +12,7 @@ from tests.sample_tables import arrow_table, awkward_chain, frame, sale
 from tillgrid.streaming.feed import EnrichedSalesStream, FeedLatenessStream, ShopRevenueStream
 from tillgrid.streaming.job import STATE_SETTINGS
 from tillgrid.streaming.sales import TrainingPanelStream
-from tillgrid.streaming.tables import AppendTable, UpsertTable
+from tillgrid.streaming.tables import AppendTable, SumTable, UpsertTable
 from tillgrid.streaming.uploads import UploadStream
 
 SCHEMA = "key int, value string"
@@ -88,6 +88,40 @@ def test_compaction_keeps_the_rows_and_shortens_reads(spark, tmp_path):
     assert not any("batch_id=0" in path for path in table.read().inputFiles())
 
 
+def test_sums_count_a_repeated_batch_once_before_and_after_compaction(spark, tmp_path):
+    schema = "key int, amount double"
+    table = SumTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
+    assert rows_of(table.read()) == []
+    batches = [[(1, 25), (2, 1)], [(1, -3), (3, 4)], [(2, 6)]]
+    for batch_id in (0, 0, 1, 1, 2, 2):
+        table.upsert(frame(spark, schema, batches[batch_id]), batch_id)
+    assert rows_of(table.read()) == [(1, 22), (2, 7), (3, 4)]
+    assert not any("batch_id=0" in path for path in table.read().inputFiles())
+
+
+def test_the_panel_is_current_after_each_delivery_without_state(spark, tmp_path):
+    job, inbox = TrainingPanelStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    for at, (count, net, clipped) in enumerate([(25, 25, 20), (-3, 22, 20), (-7, 15, 15)]):
+        pq.write_table(arrow_table("daily_sales", [sale(count=count)]), inbox / f"{at}.parquet")
+        query = job.start(str(inbox))
+        query.awaitTermination()
+        assert not query.recentProgress[0].stateOperators
+        assert rows_of(job.result()) == [(0, 1, 1, net, clipped)]
+
+
+def test_the_panel_refuses_a_checkpoint_that_holds_state(spark, tmp_path):
+    class Stateful(TrainingPanelStream):
+        def transform(self, stream):
+            return super().transform(stream).distinct()
+
+    inbox = deliver_in_two_files(tmp_path / "inbox", "daily_sales")
+    Stateful(spark, str(tmp_path)).catch_up(inbox)
+    pq.write_table(arrow_table("daily_sales", [sale()]), f"{inbox}/later.parquet")
+    with pytest.raises(StreamingQueryException, match="STATEFUL_OPERATOR_NOT_MATCH"):
+        TrainingPanelStream(spark, str(tmp_path)).catch_up(inbox)
+
+
 def test_the_oldest_sale_is_corrected_from_state_alone(spark, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": "1"})
     job, inbox = ShopRevenueStream(spark, str(tmp_path / "job")), tmp_path / "inbox"

@@ -56,12 +56,16 @@ class History:
         return cls.of_units(sales_totals(sales, CELL))
 
     @classmethod
-    def of_units(cls, units: DataFrame) -> History:
-        """From one pass over ``net_units`` per block, shop and item; without prices or revenue."""
+    def of_units(cls, units: DataFrame, by_item: bool = False) -> History:
+        """From one pass over ``net_units`` per block, shop and item; without prices or revenue.
+
+        ``by_item`` says that the units are partitioned by item already, and can stay as they are.
+        """
+        units = units if by_item else spread(units, ITEM)
         by_shop = map_of(SHOP, NET_UNITS).alias(UNITS_BY_SHOP)
-        by_item = checkpoint(spread(units, ITEM).groupBy(ITEM, BLOCK).agg(by_shop))
-        shops = by_item.select(F.explode(F.map_keys(UNITS_BY_SHOP)).alias(SHOP), BLOCK)
-        return cls(by_item, shops.distinct())
+        items = checkpoint(units.groupBy(ITEM, BLOCK).agg(by_shop))
+        shops = items.select(F.explode(F.map_keys(UNITS_BY_SHOP)).alias(SHOP), BLOCK)
+        return cls(items, shops.distinct())
 
     @classmethod
     def summarize(cls, sales: DataFrame) -> History:

@@ -2,36 +2,49 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgrid.columns import BLOCK, CELL, COUNT, NET_UNITS, PAIR, SALE_DATE, SHOP, TARGET
+from tillgrid.columns import BLOCK, CELL, COUNT, ITEM, NET_UNITS, PAIR, SALE_DATE, SHOP, TARGET
 from tillgrid.features.history import History
 from tillgrid.features.panel import Panel, net_units
 from tillgrid.features.recency import SINCE_LAST
 from tillgrid.functions.numbers import net_sum
 from tillgrid.operators.cleaning import with_readable_date
 from tillgrid.profiling.trends import TOTAL_UNITS, with_smoothed_units
-from tillgrid.streaming.job import AggregateJob
+from tillgrid.sources.tables import SCHEMAS
+from tillgrid.streaming.job import AggregateJob, StreamJob
+from tillgrid.streaming.tables import SumTable
 
 
-class TrainingPanelStream(AggregateJob):
+class TrainingPanelStream(StreamJob):
     """The dense monthly panel.
 
     Only the unclipped totals of cells with sales are kept. Zero cells and clipping are added on
-    reading, so a shop that opens mid-month costs one row, not one for every item.
+    reading, so a shop that opens mid-month costs one row, not one for every item. Each batch adds
+    its own sums to the stored totals, so Spark keeps no second copy of them as state.
     """
 
     source_table = "daily_sales"
-    table_name = "monthly_totals"
-    keys = CELL
+    table_name = "monthly_units"
+
+    @cached_property
+    def table(self) -> SumTable:
+        no_input = self.spark.createDataFrame([], SCHEMAS[self.source_table])
+        path, schema = f"{self.folder}/{self.table_name}", _cell_units(no_input).schema.toDDL()
+        return SumTable(self.spark, path, schema, (ITEM, BLOCK, SHOP))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        cells = stream.where(self.timeline.in_history()).groupBy(*CELL)
-        return cells.agg(net_sum(COUNT).alias(NET_UNITS))
+        return stream.where(self.timeline.in_history()).select(*CELL, COUNT)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.upsert(_cell_units(rows), batch_id)
 
     def result(self) -> DataFrame:
-        panel = Panel.of(History.of_units(self.table.read()), timeline=self.timeline)
+        history = History.of_units(self.table.read(), by_item=True)
+        panel = Panel.of(history, timeline=self.timeline)
         return panel.with_columns({NET_UNITS: net_units()}).cells().select(*CELL, NET_UNITS, TARGET)
 
 
@@ -75,3 +88,7 @@ class PairRecencyStream(AggregateJob):
     def result(self) -> DataFrame:
         since_last = self.timeline.test_block - F.col("last_block")
         return self.table.read().withColumn(SINCE_LAST, since_last)
+
+
+def _cell_units(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*CELL).agg(net_sum(COUNT).alias(NET_UNITS))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgrid.operators.partitioning import spread_by_size
 from tillgrid.sources.stored import finished_tables, write_table
 
 BATCH_ID = "batch_id"
@@ -77,12 +78,12 @@ class UpsertTable:
         written = self._changes.write(rows, batch_id)
         if (batch_id + 1) % self._compact_every == 0:
             changed = written.withColumn(BATCH_ID, F.lit(batch_id))
-            current = self._latest(self._versions(before=batch_id).unionByName(changed))
+            current = self._current(self._versions(before=batch_id).unionByName(changed))
             self._full_copies.write(current, batch_id)
 
     def read(self) -> DataFrame:
         """Every key's current row."""
-        return self._latest(self._versions())
+        return self._current(self._versions())
 
     def _versions(self, before: int | None = None) -> DataFrame:
         full = self._full_copies.batch_ids(before)[-1:]
@@ -90,12 +91,24 @@ class UpsertTable:
         changes = self._changes.batches(later)
         return changes.unionByName(self._full_copies.batches(full)) if full else changes
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _current(self, versions: DataFrame) -> DataFrame:
         values = versions.drop(*self._keys, BATCH_ID).columns
         latest = [F.max_by(name, BATCH_ID).alias(name) for name in values]
         return versions.groupBy(*self._keys).agg(*latest)
 
 
+class SumTable(UpsertTable):
+    """Running sums over many keys. A batch's row adds to its key's sums instead of replacing them.
+
+    Its rows are read partitioned by the first key, in tasks of bounded size.
+    """
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        amounts = versions.drop(BATCH_ID)
+        sums = [F.sum(name).alias(name) for name in amounts.drop(*self._keys).columns]
+        return spread_by_size(amounts, self._keys[0]).groupBy(*self._keys).agg(*sums)
+
+
 class TotalsTable:
     """Running totals over few keys, such as shops and months, which every batch writes in full."""
 
